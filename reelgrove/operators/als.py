@@ -1,0 +1,314 @@
+"""Alternating least squares on explicit ratings, without biases.
+
+The objective is that of ``pyspark.ml``'s ALS. That estimator is not used here because it takes only
+32-bit ids, puts all ratings of a user or movie into one task, cannot continue from saved vectors
+and shows nothing of its iterations.
+
+One iteration replaces every user's vector, then every movie's. :func:`rating_matrix` chooses
+between two layouts that give the same numbers.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import count, islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.functions.arrow import to_lists, to_matrix
+from reelgrove.functions.draws import DEFAULT_SEED, uniform
+from reelgrove.functions.least_squares import build_equations, equations_width, solve_owners
+from reelgrove.operators.factors import FactorModel
+from reelgrove.operators.partitioning import broadcast_rows, collect_within
+from reelgrove.operators.vector_fitting import (
+    CELL_SUMS,
+    DEFAULT_REG,
+    EQUATIONS_SCHEMA,
+    equations_batch,
+    fit_vectors,
+    rating_cells,
+    solve_partials,
+)
+from reelgrove.sources.scratch import materialize
+from reelgrove.sources.tables import local_table
+
+CELLS_PER_BLOCK = 1 << 19
+MIN_RATINGS_PER_TASK = 50_000
+MAX_RATINGS_PER_TASK = 16_000_000
+RUNNING_SUM_BYTES = 64 << 20
+
+_BLOCK_SCHEMA = (
+    "user_ids array<bigint>, sizes array<bigint>, movies array<int>, by_movie array<int>, "
+    "cells array<double>"
+)
+
+
+class AlsSettings(NamedTuple):
+    """Vector length, number of iterations and regularisation."""
+
+    rank: int = 20
+    iterations: int = 15
+    reg: float = DEFAULT_REG
+
+
+class Iteration(NamedTuple):
+    """The state after one iteration. ``model()`` builds the model, which costs nothing until used.
+
+    ``loss`` is the mean over ratings of the squared error plus ``reg`` times both squared lengths.
+    """
+
+    number: int
+    train_rmse: float
+    loss: float
+    model: Callable[[], FactorModel]
+
+
+class RatingMatrix(ABC):
+    """Usable ratings, laid out once for any number of fits."""
+
+    n_ratings: int
+    movie_ids: DataFrame
+
+    def fit(
+        self, settings: AlsSettings, seed: int = DEFAULT_SEED, start: DataFrame | None = None
+    ) -> FactorModel:
+        """The model after ``settings.iterations`` iterations."""
+        if settings.iterations < 1:
+            raise ValueError("At least one iteration is needed.")
+        iterations = self.iterate(settings.rank, settings.reg, seed, start)
+        return next(islice(iterations, settings.iterations - 1, None)).model()
+
+    def iterate(
+        self,
+        rank: int,
+        reg: float,
+        seed: int = DEFAULT_SEED,
+        start: DataFrame | None = None,
+        concurrent_fits: int = 1,
+    ) -> Iterator[Iteration]:
+        """Iterate for as long as the caller asks.
+
+        Movies begin with their vector in ``start`` if they have one, else with a random vector
+        drawn from their id. ``concurrent_fits`` tells how many fits share the cluster.
+        """
+        if rank < 1 or reg <= 0:
+            raise ValueError("Rank and regularisation must be positive.")
+        features = F.transform(
+            F.sequence(F.lit(1), F.lit(rank)),
+            lambda place: (uniform(seed, "movie_id", place) - 0.5) * math.sqrt(12 / rank)
+            + (place == 1).cast("double"),
+        )
+        movies = self.movie_ids
+        if start is not None:
+            movies = movies.join(start.select("movie_id", "features"), "movie_id", "left")
+            features = F.coalesce(F.col("features").cast("array<double>"), features)
+        movies = movies.select("movie_id", features.alias("features"))
+
+        n = max(self.n_ratings, 1)
+        steps = self._steps(movies, rank, reg, concurrent_fits)
+        for number, (squared_error, penalty, model) in zip(count(1), steps):
+            yield Iteration(number, math.sqrt(squared_error / n), (squared_error + penalty) / n, model)
+
+    @abstractmethod
+    def _steps(self, movies: DataFrame, rank: int, reg: float, concurrent_fits: int) -> Iterator:
+        """Per iteration: the summed squared error, the summed penalty and a maker of the model."""
+
+
+@contextmanager
+def rating_matrix(ratings: DataFrame, max_rank: int) -> Iterator[RatingMatrix]:
+    """Lay out usable ratings for fits of up to ``max_rank``. Models stay valid after the block."""
+    per_movie = ratings.groupBy("movie_id").count()
+    catalogue = collect_within(per_movie, broadcast_rows(ratings.sparkSession, 8 * (max_rank + 1)))
+    if catalogue is None:
+        yield _JoinedMatrix(ratings)
+        return
+    matrix = _UserBlockMatrix(ratings, catalogue)
+    try:
+        yield matrix
+    finally:
+        matrix.blocks.unpersist()
+
+
+def train_als(
+    ratings: DataFrame,
+    settings: AlsSettings = AlsSettings(),
+    seed: int = DEFAULT_SEED,
+    start: DataFrame | None = None,
+) -> FactorModel:
+    """Fit one model to usable ratings. Repeated rows and pairs all count."""
+    with rating_matrix(ratings, settings.rank) as matrix:
+        model = matrix.fit(settings, seed, start).in_single_precision()
+        return FactorModel(materialize(model.users, "users"), model.movies, model.rank)
+
+
+def trace_convergence(
+    ratings: DataFrame,
+    start: DataFrame,
+    settings: AlsSettings,
+    min_improvement: float = 0.001,
+) -> DataFrame:
+    """``iteration``, ``train_rmse`` and ``loss``, until the loss levels off or iterations run out.
+
+    The loss falls out of the movies' normal equations, so tracing it costs no pass of its own.
+    """
+    trace = []
+    with rating_matrix(ratings, settings.rank) as matrix:
+        iterations = matrix.iterate(settings.rank, settings.reg, start=start)
+        previous_loss = math.inf
+        for step in islice(iterations, settings.iterations if matrix.n_ratings else 0):
+            trace.append((step.number, step.train_rmse, step.loss))
+            if step.loss >= (1 - min_improvement) * previous_loss:
+                break
+            previous_loss = step.loss
+    return local_table(ratings.sparkSession, trace, "iteration int, train_rmse double, loss double")
+
+
+class _UserBlockMatrix(RatingMatrix):
+    """The layout for a catalogue whose vectors may be broadcast; users are unlimited.
+
+    Ratings are cached in blocks of whole users and never move again. A user has at most one cell
+    per movie, so even the heaviest fits in a block. In one pass a task solves its users and sums
+    its share of every movie's equations. Only those sums are shuffled, which is why a movie's
+    popularity costs nothing, and user vectors never leave their task.
+    """
+
+    def __init__(self, ratings: DataFrame, catalogue: pa.Table):
+        self._spark = ratings.sparkSession
+        catalogue = catalogue.sort_by([("count", "descending"), ("movie_id", "ascending")])
+        self._ids = np.asarray(catalogue["movie_id"])
+        self.movie_ids = self._spark.createDataFrame(catalogue.select(["movie_id"]))
+        self.n_ratings = int(np.sum(catalogue["count"]))
+
+        by_user = rating_cells(ratings).repartition(self._tasks(), "user_id")
+        ordered = by_user.sortWithinPartitions("user_id", "movie_id")
+        self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), _BLOCK_SCHEMA).persist()
+        self.blocks.count()
+
+    def _steps(self, movies: DataFrame, rank: int, reg: float, concurrent_fits: int) -> Iterator:
+        tasks = self._tasks(concurrent_fits)
+        blocks = self.blocks.coalesce(tasks)
+        vectors = self._in_catalogue_order(movies.toArrow(), rank)
+        while True:
+            shared = self._spark.sparkContext.broadcast((self._ids, vectors))
+            partials = blocks.mapInArrow(partial(_movie_equations, shared, reg), EQUATIONS_SCHEMA)
+            solved = solve_partials(partials, reg, min(tasks, len(self._ids))).toArrow()
+            shared.destroy()
+            solved = solved.rename_columns({"id": "movie_id"})
+            model = partial(self._model, vectors, solved, reg)
+            yield math.fsum(solved["squared_error"].to_numpy()), math.fsum(solved["penalty"].to_numpy()), model
+            vectors = self._in_catalogue_order(solved, rank)
+
+    def _model(self, previous_vectors: np.ndarray, solved: pa.Table, reg: float) -> FactorModel:
+        shared = self._spark.sparkContext.broadcast(previous_vectors)
+        users = self.blocks.mapInArrow(
+            partial(_user_vectors, shared, reg),
+            "user_id bigint, n_ratings bigint, features array<double>",
+        )
+        movies = self._spark.createDataFrame(solved.select(["movie_id", "n_ratings", "features"]))
+        return FactorModel(users, movies, previous_vectors.shape[1])
+
+    def _in_catalogue_order(self, movies: pa.Table, rank: int) -> np.ndarray:
+        places = _places_in(np.asarray(movies["movie_id"]), self._ids)
+        return to_matrix(movies["features"]).reshape(-1, rank)[places]
+
+    def _tasks(self, concurrent_fits: int = 1) -> int:
+        cores = self._spark.sparkContext.defaultParallelism // concurrent_fits
+        worthwhile = min(cores, self.n_ratings // MIN_RATINGS_PER_TASK)
+        return max(1, worthwhile, math.ceil(self.n_ratings / MAX_RATINGS_PER_TASK))
+
+
+class _JoinedMatrix(RatingMatrix):
+    """The layout for any number of movies: each half of an iteration is a salted join."""
+
+    def __init__(self, ratings: DataFrame):
+        self._cells = materialize(rating_cells(ratings), "cells")
+        self.movie_ids = self._cells.select("movie_id").distinct()
+        self.n_ratings = int(self._cells.agg(F.sum("n")).first()[0])
+
+    def _steps(self, movies: DataFrame, rank: int, reg: float, concurrent_fits: int) -> Iterator:
+        measures = ("squared_error", "penalty")
+        movies = materialize(movies, "movies")
+        while True:
+            users = materialize(fit_vectors(self._cells, movies, "user_id", reg), "users")
+            movies = materialize(fit_vectors(self._cells, users, "movie_id", reg), "movies")
+            squared_error, penalty = movies.agg(*map(F.sum, measures)).first()
+            model = partial(FactorModel, users.drop(*measures), movies.drop(*measures), rank)
+            yield squared_error, penalty, model
+
+
+def _places_in(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    order = np.argsort(ids)
+    return order[np.searchsorted(ids[order], wanted)]
+
+
+def _pack_blocks(movie_ids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Turn cells sorted by user into rows that each hold some whole users."""
+
+    def block(cells: pa.Table) -> pa.RecordBatch:
+        user_ids, sizes = np.unique(cells["user_id"], return_counts=True)
+        movies = _places_in(movie_ids, np.asarray(cells["movie_id"])).astype(np.int32)
+        arrays = {
+            "user_ids": user_ids,
+            "sizes": sizes,
+            "movies": movies,
+            "by_movie": np.argsort(movies, kind="stable").astype(np.int32),
+            "cells": np.column_stack([cells[name] for name in CELL_SUMS]),
+        }
+        return pa.record_batch({name: to_lists(a.reshape(1, -1)) for name, a in arrays.items()})
+
+    held = []
+    for batch in batches:
+        if sum(map(len, held)) >= CELLS_PER_BLOCK:
+            last_user = held[-1]["user_id"][-1].as_py()
+            cut = np.searchsorted(batch["user_id"], last_user, side="right")
+            if cut < len(batch):
+                yield block(pa.Table.from_batches([*held, batch[:cut]]))
+                held, batch = [], batch[cut:]
+        held.append(batch)
+    if held:
+        yield block(pa.Table.from_batches(held))
+
+
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    for batch in batches:
+        for row in range(len(batch)):
+            *arrays, cells = (np.asarray(column[row].values) for column in batch.columns)
+            yield *arrays, cells.reshape(-1, len(CELL_SUMS))
+
+
+def _user_vectors(shared: Broadcast, reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for user_ids, sizes, movies, _, cells in _unpack_blocks(batches):
+        vectors = solve_owners(sizes, movies, cells, shared.value, reg)
+        counts = np.add.reduceat(cells[:, 0], np.cumsum(sizes) - sizes).astype(np.int64)
+        yield pa.record_batch({"user_id": user_ids, "n_ratings": counts, "features": to_lists(vectors)})
+
+
+def _movie_equations(shared: Broadcast, reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Solve a task's users and emit its share of the movies' equations.
+
+    The most rated movies come first in the catalogue. Their shares are summed over all of the
+    task's blocks, as far as memory allows; the long tail is passed on block by block.
+    """
+    movie_ids, vectors = shared.value
+    width = equations_width(vectors.shape[1])
+    running = np.zeros((min(len(movie_ids), RUNNING_SUM_BYTES // (8 * width)), width))
+    for _, sizes, movies, by_movie, cells in _unpack_blocks(batches):
+        users = solve_owners(sizes, movies, cells, vectors, reg)
+        raters = np.repeat(np.arange(len(sizes)), sizes)[by_movie]
+        rater_counts = np.bincount(movies)
+        rated = np.flatnonzero(rater_counts)
+        for owners, equations in build_equations(rater_counts[rated], raters, cells[by_movie], users):
+            places = rated[owners]
+            popular = places < len(running)
+            running[places[popular]] += equations[popular]
+            if not popular.all():
+                yield equations_batch(movie_ids[places[~popular]], equations[~popular])
+    seen = np.flatnonzero(running[:, -1])
+    yield equations_batch(movie_ids[seen], running[seen])

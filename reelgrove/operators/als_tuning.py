@@ -1,0 +1,139 @@
+"""Choosing and checking the recommender's parameters on held-out ratings."""
+
+import math
+import time
+from functools import reduce
+from itertools import islice
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.functions.draws import DEFAULT_SEED
+from reelgrove.functions.metrics import error_sums, rmse_columns
+from reelgrove.operators.als import AlsSettings, Iteration, RatingMatrix, train_als
+from reelgrove.operators.factors import FactorModel, predict, rmse
+from reelgrove.operators.ratings import usable_ratings
+from reelgrove.operators.splits import FOLDS, HOLDOUTS, fold_column, with_user_position
+from reelgrove.operators.tuning import Outcome, Search, mean_of_defined
+from reelgrove.session import run_concurrently
+from reelgrove.sources.scratch import materialize, scratch_scope
+from reelgrove.sources.tables import local_table
+
+# The standard searches: one parameter at a time around a base, and the full grid.
+ALS_SWEEP_BASE = AlsSettings(rank=10, iterations=10, reg=0.1)
+ALS_SWEEPS = {
+    "rank": (5, 10, 15, 20, 50, 100),
+    "iterations": (5, 10, 15, 20, 25),
+    "reg": (0.05, 0.1, 1.0, 5.0, 10.0),
+}
+ALS_GRID = {
+    "rank": (5, 10, 15, 20, 25),
+    "iterations": (5, 10, 15, 20, 25),
+    "reg": (0.05, 0.1, 1.0, 5.0, 10.0),
+}
+
+RATING_COLUMNS = ("line_id", "user_id", "movie_id", "rating")
+
+
+class AlsSearch(Search):
+    """Trials on one training matrix, judged by their RMSE over all validation rows.
+
+    A fit with fewer iterations is the beginning of a longer one, so one run per rank and
+    regularisation serves all iteration counts. ``train_ms`` is its time up to the trial's iteration.
+    """
+
+    settings_type = AlsSettings
+    settings_schema = "rank int, iterations int, reg double"
+    metric_name = "rmse"
+    maximize = False
+
+    def __init__(
+        self,
+        train: RatingMatrix,
+        validation: DataFrame,
+        log_path: str | None = None,
+        seed: int = DEFAULT_SEED,
+    ):
+        super().__init__(validation, log_path)
+        self._train, self._validation, self._seed = train, validation, seed
+        self._leader: tuple[float, AlsSettings | None, Iteration | None] = (math.inf, None, None)
+
+    def model(self, settings: AlsSettings) -> FactorModel:
+        """A trial's model. The best one of this search is at hand; any other is fitted again."""
+        _, leading_settings, step = self._leader
+        return step.model() if settings == leading_settings else self._train.fit(settings, self._seed)
+
+    def _family(self, settings: AlsSettings, timed: bool) -> tuple:
+        return settings.rank, settings.reg
+
+    def _run_family(self, family: list[AlsSettings], concurrent_fits: int) -> list[Outcome]:
+        rank, _, reg = family[0]
+        wanted = [settings.iterations for settings in family]
+        if min(wanted) < 1:
+            raise ValueError("At least one iteration is needed.")
+        reached = {}
+        started = time.perf_counter()
+        steps = self._train.iterate(rank, reg, self._seed, concurrent_fits=concurrent_fits)
+        for step in islice(steps, max(wanted)):
+            if step.number in wanted:
+                reached[step.number] = step, int(1000 * (time.perf_counter() - started))
+
+        def validate(iterations: int) -> Outcome:
+            step, train_ms = reached[iterations]
+            with scratch_scope():
+                model = step.model()
+                model = FactorModel(materialize(model.users, "users"), model.movies, model.rank)
+                error = rmse(model, self._validation).first().rmse
+            with self._lock:
+                if error is not None and error < self._leader[0]:
+                    self._leader = error, AlsSettings(rank, iterations, reg), step
+            return Outcome(error, train_ms)
+
+        return run_concurrently(self._spark, validate, wanted, len(wanted))
+
+
+def cross_validate_als(
+    ratings: DataFrame, settings: AlsSettings = AlsSettings(), folds: int = FOLDS
+) -> DataFrame:
+    """Per contiguous fold of a rating log: the RMSE of a model trained on the other folds.
+
+    ``baseline_rmse`` is that of predicting the mean training rating for the same scored rows.
+    """
+    rows = usable_ratings(ratings).withColumn("fold", fold_column(ratings, folds))
+
+    def validate(fold: int) -> tuple:
+        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
+        baseline = F.sum(F.when(F.col("prediction").isNotNull(), (F.col("rating") - mean) ** 2))
+        predictions = predict(train_als(train, settings), test, keep_unscored=True)
+        sums = predictions.agg(*error_sums(), baseline.alias("baseline"))
+        errors = sums.select(*rmse_columns(), F.sqrt(F.try_divide("baseline", "n_rows")))
+        return fold, *errors.drop("rmse_scored").first()
+
+    results = run_concurrently(ratings.sparkSession, validate, range(1, folds + 1), folds)
+    mean_rmse = mean_of_defined(fold_rmse for *_, fold_rmse, _ in results)
+    return local_table(
+        ratings.sparkSession,
+        [(*result, mean_rmse) for result in results],
+        "fold int, n_test bigint, n_scored bigint, rmse double, baseline_rmse double, "
+        "mean_rmse double",
+    )
+
+
+def holdout_predictions(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    """For each standard holdout of a rating log: its usable test rows, predicted from its base."""
+    numbered = with_user_position(ratings.select(*RATING_COLUMNS))
+    rows = materialize(usable_ratings(numbered), "numbered")
+
+    def predict_holdout(name: str) -> DataFrame:
+        is_test = F.col("user_position").between(*HOLDOUTS[name])
+        model = train_als(rows.where(~is_test), settings)
+        return predict(model, rows.where(is_test), keep_unscored=True).select(
+            F.lit(name).alias("set_name"),
+            *RATING_COLUMNS,
+            F.col("prediction").isNotNull().alias("is_scored"),
+            "prediction",
+        )
+
+    sets = run_concurrently(ratings.sparkSession, predict_holdout, HOLDOUTS, len(HOLDOUTS))
+    return reduce(DataFrame.union, sets)

@@ -1,0 +1,100 @@
+"""A trained recommender as two tables of vectors, and the ratings that it predicts."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelgrove.functions.metrics import error_sums, rmse_columns
+from reelgrove.functions.vectors import dot
+from reelgrove.operators.partitioning import lookup_join
+from reelgrove.sources import files
+from reelgrove.sources.scratch import store
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """One ``features`` vector of length ``rank`` per ``user_id`` and per ``movie_id``.
+
+    The predicted rating of a pair is the unclipped dot product of its two vectors.
+    """
+
+    users: DataFrame
+    movies: DataFrame
+    rank: int
+
+    @classmethod
+    def from_tables(cls, users: DataFrame, movies: DataFrame) -> Self:
+        """A model from stored factor tables."""
+        return cls(users, movies, vector_length(movies))
+
+    @classmethod
+    def from_mllib(cls, model: ALSModel) -> Self:
+        """A model that was trained with ``pyspark.ml``."""
+        users = model.userFactors.selectExpr("bigint(id) AS user_id", "features")
+        movies = model.itemFactors.selectExpr("bigint(id) AS movie_id", "features")
+        return cls(users, movies, model.rank)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A model written by :meth:`save`."""
+        users, movies = (spark.read.parquet(f"{folder}/{side}") for side in ("users", "movies"))
+        return cls(users, movies, files.read_json(spark, f"{folder}/parameters.json")["rank"])
+
+    def save(self, folder: str, parameters: dict | None = None) -> Self:
+        """Write both tables and the parameters used, and return the model as it was stored."""
+        users, movies = store(self.users, f"{folder}/users"), store(self.movies, f"{folder}/movies")
+        parameters = {"rank": self.rank, **(parameters or {})}
+        files.write_json(users.sparkSession, f"{folder}/parameters.json", parameters)
+        return type(self)(users, movies, self.rank)
+
+    def in_single_precision(self) -> Self:
+        """The model with 32-bit vectors, at half the size."""
+        features = F.col("features").cast("array<float>")
+        users, movies = (side.withColumn("features", features) for side in (self.users, self.movies))
+        return type(self)(users, movies, self.rank)
+
+    def as_table(self) -> DataFrame:
+        """Both sides of a trained model: ``side``, ``id``, ``n_ratings`` and ``features``."""
+        users = self.users.selectExpr("'user' AS side", "user_id AS id", "n_ratings", "features")
+        return users.union(self.movies.selectExpr("'movie'", "movie_id", "n_ratings", "features"))
+
+
+def vector_length(factors: DataFrame) -> int:
+    """The length of a factor table's vectors; 1 for an empty table."""
+    first = factors.select(F.size("features")).first()
+    return first[0] if first else 1
+
+
+def predict(model: FactorModel, ratings: DataFrame, keep_unscored: bool = False) -> DataFrame:
+    """Add ``prediction`` to the rows whose user and movie both have a vector.
+
+    Other rows are dropped, or kept with a null prediction. Repeated pairs are never multiplied.
+    """
+    how = "left" if keep_unscored else "inner"
+    users = model.users.select("user_id", F.col("features").alias("user_vector"))
+    movies = model.movies.select("movie_id", F.col("features").alias("movie_vector"))
+    with_user = lookup_join(ratings, users, "user_id", how)
+    with_both = lookup_join(with_user, movies, "movie_id", how, keys_like=ratings)
+    prediction = dot("user_vector", "movie_vector", model.rank)
+    return with_both.select(*ratings.columns, prediction.alias("prediction"))
+
+
+def prediction_errors(model: FactorModel, ratings: DataFrame, *by: Column | str) -> DataFrame:
+    """The additive parts of :func:`rmse`, overall or per group."""
+    return predict(model, ratings, keep_unscored=True).groupBy(*by).agg(*error_sums())
+
+
+def rmse(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """One row: ``n_rows``, ``n_scored``, ``rmse`` over all rows and ``rmse_scored``."""
+    return prediction_errors(model, ratings).select(*rmse_columns())
+
+
+def rmse_by_movie(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """Per movie: its coverage, and the error, mean rating and mean prediction of its scored rows."""
+    scored_rating = F.when(F.col("prediction").isNotNull(), F.col("rating"))
+    means = [F.avg(scored_rating).alias("mean_rating"), F.avg("prediction").alias("mean_prediction")]
+    sums = predict(model, ratings, keep_unscored=True).groupBy("movie_id").agg(*error_sums(), *means)
+    return sums.select("movie_id", *rmse_columns(), "mean_rating", "mean_prediction").drop("rmse")

@@ -1,0 +1,113 @@
+"""Turning typed pages into feature vectors, and describing their measures."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.functions.fields import UNKNOWN_MARKER, strip_quotes, to_number, computed_once
+from reelgrove.functions.vectors import one_hot
+from reelgrove.operators.ordering import number_sorted
+from reelgrove.operators.partitioning import broadcast_rows, collect_within, lookup_join, spread
+from reelgrove.sources.tables import MEASURES, local_table
+
+CATEGORY_BYTES = 1024
+QUANTILE_ERROR = 0.001
+
+
+def category_dictionary(pages: DataFrame) -> DataFrame:
+    """Each distinct ``category`` with its feature slot ``idx``, from 0 in code point order."""
+    spark = pages.sparkSession
+    categories = pages.select("category").distinct()
+    few = collect_within(categories, broadcast_rows(spark, CATEGORY_BYTES))
+    if few is None:
+        numbered = number_sorted(categories, ["category"], "number")
+        return numbered.select("category", (F.col("number") - 1).cast("int").alias("idx"))
+    names = sorted(few["category"].to_pylist())
+    return local_table(spark, zip(names, range(len(names))), "category string, idx int")
+
+
+def with_features(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``features``: one 0/1 slot per category of the dictionary, then the measures, unscaled.
+
+    It is null for a category that the dictionary lacks.
+    """
+    slots = one_hot(F.col("idx"), dictionary.count())
+    indexed = lookup_join(pages, dictionary, "category", "left")
+    return indexed.select(*pages.columns, F.concat(slots, "measures").alias("features"))
+
+
+def feature_names(dictionary: DataFrame) -> DataFrame:
+    """``idx`` and ``feature``: the name by which a saved tree knows each slot of the vector."""
+    first = dictionary.count()
+    slots = dictionary.select("idx", F.concat(F.lit("category="), "category").alias("feature"))
+    measures = enumerate(MEASURES, first)
+    return slots.union(local_table(dictionary.sparkSession, measures, "idx int, feature string"))
+
+
+def flag_unseen_categories(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give otherwise good pages a ``reason`` to be rejected if training lacked their category."""
+    indexed = lookup_join(parsed, dictionary, "category", "left")
+    unseen = F.when(F.col("idx").isNull(), "unseen_category")
+    return indexed.withColumn("reason", F.coalesce("reason", unseen)).select(parsed.columns)
+
+
+def encode_for_scoring(parsed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each parsed page's ``status``, and its ``features`` if that is ``ok``."""
+    status = (
+        F.when(F.col("reason").isNotNull(), "bad_page")
+        .when(F.col("features").isNull(), "unseen_category")
+        .otherwise("ok")
+    )
+    features = F.when(F.col("reason").isNull(), F.col("features"))
+    encoded = with_features(parsed, dictionary)
+    return encoded.select("line_id", "url", status.alias("status"), features.alias("features"))
+
+
+def count_reasons(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per ``file_name`` in ``files``: its parsed page lines, by the reason that rejects them."""
+    reasons = ("bad_width", "bad_measure", "bad_label", "unseen_category")
+    counts = parsed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in reasons),
+        F.count_if(F.col("reason").isNull()).alias("n_good"),
+    )
+    return files.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+
+
+def profile_measures(raw_pages: DataFrame) -> DataFrame:
+    """Per measure of a table of raw fields: how many values are numbers, unknown or bad.
+
+    Range and mean cover the numbers; ``mean_filled`` also counts each unknown value as 0.
+    """
+    fields = spread(raw_pages).select(F.posexplode(F.array(*MEASURES)).alias("place", "raw"))
+    text = F.col("text")
+    values = computed_once(
+        fields.select("place", strip_quotes(F.col("raw")).alias("text")),
+        value=to_number(text),
+        is_unknown=text.eqNullSafe(UNKNOWN_MARKER),
+    )
+    numbers, unknown = F.count("value"), F.count_if("is_unknown")
+    profile = values.groupBy("place").agg(
+        numbers.alias("n_numbers"),
+        unknown.alias("n_unknown"),
+        (F.count("*") - numbers - unknown).alias("n_bad"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        F.avg(F.when(F.col("is_unknown"), 0.0).otherwise(F.col("value"))).alias("mean_filled"),
+    )
+    names = local_table(raw_pages.sparkSession, enumerate(MEASURES), "place int, feature string")
+    complete = names.join(profile, "place", "left").drop("place")
+    return complete.fillna(0, ["n_numbers", "n_unknown", "n_bad"])
+
+
+def measure_bins(pages: DataFrame, bins: int = 10) -> DataFrame:
+    """The thresholds that cut each measure into about equally full bins, from mergeable summaries."""
+    columns = pages.selectExpr(*(f"measures[{i}] AS {name}" for i, name in enumerate(MEASURES)))
+    shares = [cut / bins for cut in range(1, bins)]
+    quantiles = columns.approxQuantile(list(MEASURES), shares, QUANTILE_ERROR)
+    rows = [
+        (name, cut, threshold)
+        for name, thresholds in zip(MEASURES, quantiles)
+        for cut, threshold in enumerate(thresholds, 1)
+    ]
+    return local_table(pages.sparkSession, rows, "feature string, cut int, threshold double")

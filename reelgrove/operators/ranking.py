@@ -1,0 +1,211 @@
+"""Exact ranking of one factor table against another by dot product.
+
+Both tables have ``id`` and ``features``. Scores are computed block against block inside tasks, and
+only list entries and counts come out: no table of all pairs ever exists. A side that passes the
+size check is broadcast. If neither does, both are hashed into blocks that meet in a cogroup.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelgrove.functions.matching import best_matches, count_better
+from reelgrove.functions.vectors import dot
+from reelgrove.operators.partitioning import (
+    broadcast_rows,
+    collect_within,
+    lookup_join,
+    shuffle_partitions,
+    spread,
+)
+from reelgrove.sources.scratch import materialize
+
+CANDIDATES_PER_BLOCK = 200_000
+PILOT_CANDIDATES = 1000
+QUANTILE_ACCURACY = 10_000
+
+_LIST_SCHEMA = "id bigint, rank int, candidate_id bigint, score double"
+_COUNT_SCHEMA = "id bigint, candidate_id bigint, n_better bigint"
+
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def top_candidates(
+    targets: DataFrame,
+    candidates: DataFrame,
+    length: int,
+    k: int,
+    excluded: DataFrame | None = None,
+    few_targets: bool = False,
+) -> DataFrame:
+    """Each target's ``k`` best candidates: ``id``, ``rank``, ``candidate_id`` and ``score``.
+
+    Ties go to the lower candidate id. ``length`` is that of the vectors. ``excluded`` lists distinct
+    pairs (``id``, ``candidate_id``) to leave out. ``few_targets`` says that the targets are the side
+    to try for a broadcast first.
+    """
+    if k < 1:
+        raise ValueError("k must be positive.")
+    kernel = partial(best_matches, k=k)
+    limit = _block_rows(targets, length)
+    if few_targets and excluded is None:
+        if (block := collect_within(targets, limit)) is not None:
+            return _merge_lists(_broadcast_targets(block, candidates, kernel), k)
+    if (block := collect_within(candidates, limit)) is not None:
+        targets = _with_exclusions(spread(targets), candidates, excluded)
+        return _broadcast_candidates(targets, block, kernel, _LIST_SCHEMA)
+    return _merge_lists(_by_blocks(targets, candidates, excluded, limit, kernel, _LIST_SCHEMA), k)
+
+
+def rank_pairs(
+    pairs: DataFrame,
+    targets: DataFrame,
+    candidates: DataFrame,
+    length: int,
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """The ``rank`` of distinct pairs (``id``, ``candidate_id``) in their target's complete list.
+
+    The candidates ahead of a pair are counted, so the lists are never built. Pairs without both
+    vectors give no row.
+    """
+    own = candidates.select(F.col("id").alias("candidate_id"), F.col("features").alias("own"))
+    paired = lookup_join(pairs, targets, "id", row_id=["candidate_id"])
+    paired = lookup_join(paired, own, "candidate_id", row_id=["id"], keys_like=pairs)
+    score = dot("features", "own", length).alias("score")
+    scored = materialize(paired.select("id", "features", "candidate_id", score), "pairs")
+
+    limit = _block_rows(targets, length)
+    if (block := collect_within(candidates, limit)) is not None:
+        scored = _with_exclusions(spread(scored), candidates, excluded)
+        counts = _broadcast_candidates(scored, block, count_better, _COUNT_SCHEMA)
+    else:
+        counts = _by_blocks(scored, candidates, excluded, limit, count_better, _COUNT_SCHEMA)
+        counts = counts.groupBy("id", "candidate_id").agg(F.sum("n_better").alias("n_better"))
+    return counts.select("id", "candidate_id", (F.col("n_better") + 1).alias("rank"))
+
+
+def shortlist(
+    targets: DataFrame, candidates: DataFrame, length: int, k: int, recall: float
+) -> DataFrame:
+    """The candidates that suffice for lists in which at least ``recall`` of all entries are exact.
+
+    A pilot ranks only the longest vectors. A score is at most the product of two lengths, so each
+    pilot entry can only be beaten by candidates above a certain length. Keeping all candidates that
+    could beat a ``recall`` share of the entries makes that share exact, on any data.
+    """
+    norm = F.sqrt(dot("features", "features", length))
+    size = candidates.count()
+    pilot_size = max(k, min(PILOT_CANDIDATES, size // 10)) + 2 * size / QUANTILE_ACCURACY
+    if size <= pilot_size:
+        return candidates
+    pilot_norm = _low_quantile(candidates, norm, 1 - pilot_size / size)
+    pilot = candidates.where(norm >= pilot_norm)
+    entries = top_candidates(targets, pilot, length, k, few_targets=True).join(targets, "id")
+    length_to_beat = F.coalesce(F.try_divide("score", norm), F.lit(pilot_norm))
+    needed_norm = _low_quantile(entries, length_to_beat, 1 - recall)
+    return candidates.where(norm >= min(pilot_norm, needed_norm))
+
+
+def _low_quantile(rows: DataFrame, value: Column, share: float) -> float:
+    """A value with at most ``share`` of the rows below it, allowing for the sketch's error."""
+    error = 1 / QUANTILE_ACCURACY
+    found = rows.select(value.alias("value")).approxQuantile("value", [max(0, share - error)], error)
+    return found[0] if found else 0.0
+
+
+def _block_rows(factors: DataFrame, length: int) -> int:
+    return broadcast_rows(factors.sparkSession, 8 * (length + 1))
+
+
+def _merge_lists(partial_lists: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate_id")
+    return partial_lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def _broadcast_candidates(
+    targets: DataFrame, candidates: pa.Table, kernel: Kernel, schema: str
+) -> DataFrame:
+    shared = targets.sparkSession.sparkContext.broadcast(candidates.combine_chunks())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) and len(shared.value):
+                yield from kernel(pa.table(batch), shared.value).to_batches()
+
+    return targets.mapInArrow(score, schema)
+
+
+def _broadcast_targets(targets: pa.Table, candidates: DataFrame, kernel: Kernel) -> DataFrame:
+    shared = candidates.sparkSession.sparkContext.broadcast(targets.combine_chunks())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _larger_blocks(batches):
+            if len(shared.value):
+                yield from kernel(shared.value, block).to_batches()
+
+    return spread(candidates).mapInArrow(score, _LIST_SCHEMA)
+
+
+def _larger_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= CANDIDATES_PER_BLOCK:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _by_blocks(
+    targets: DataFrame,
+    candidates: DataFrame,
+    excluded: DataFrame | None,
+    block_rows: int,
+    kernel: Kernel,
+    schema: str,
+) -> DataFrame:
+    """Run the kernel once for each target block and candidate block; both have a bounded size."""
+
+    def block_of(blocks: int, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def score(target_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
+        if len(target_block) and len(candidate_block):
+            return kernel(target_block, candidate_block)
+        return pa.table({})
+
+    rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (targets, candidates))
+    target_key = [name for name in ("id", "candidate_id") if name in targets.columns]
+    left = targets.withColumn("row", block_of(rows, *target_key)).withColumn("column", every(columns))
+    left = _with_exclusions(left, candidates, excluded, column=block_of(columns, "candidate_id"))
+    right = candidates.withColumn("column", block_of(columns, "id")).withColumn("row", every(rows))
+
+    # The work lies in the scoring and not in the bytes, so Spark must not merge these partitions.
+    tasks = min(rows * columns, shuffle_partitions(targets.sparkSession))
+    left, right = (
+        side.toDF(*side.columns).repartition(tasks, "row", "column").groupBy("row", "column")
+        for side in (left, right)
+    )
+    return left.cogroup(right).applyInArrow(score, schema)
+
+
+def _with_exclusions(
+    targets: DataFrame, candidates: DataFrame, excluded: DataFrame | None, **block: Column
+) -> DataFrame:
+    """Add each target's list of excluded ids, which is no longer than one block of candidates."""
+    if excluded is None:
+        return targets
+    known = candidates.select(F.col("id").alias("candidate_id"))
+    pairs = lookup_join(excluded, known, "candidate_id", "left_semi", row_id=["id"])
+    keys = ["id", *block]
+    lists = pairs.withColumns(block).groupBy(keys).agg(F.collect_list("candidate_id").alias("excluded"))
+    return targets.join(lists, keys, "left")

@@ -1,0 +1,141 @@
+"""Recommendation lists from a factor model, and reports on how good and how varied they are.
+
+Lists run by descending score with ties to the lower id. Scores are not clipped to the rating scale.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.functions.fields import is_finite
+from reelgrove.operators.factors import FactorModel
+from reelgrove.operators.partitioning import lookup_join
+from reelgrove.operators.ranking import rank_pairs, shortlist, top_candidates
+from reelgrove.operators.ratings import PAIR, attach_titles
+from reelgrove.operators.splits import with_user_position
+from reelgrove.sources.scratch import materialize
+
+LIST_LENGTH = 10
+
+# The choices that a request can make. Any other, such as "3" for leaving, gets no answer.
+MOVIES_FOR_USER = "1"
+USERS_FOR_MOVIE = "2"
+
+ANSWER_SCHEMA = (
+    "request_id bigint, choice string, rank int, user_id bigint, movie_id bigint, title string, "
+    "score double"
+)
+
+
+def recommend_movies(
+    model: FactorModel, k: int = LIST_LENGTH, exclude: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` best movies of every user, leaving out the user-movie pairs in ``exclude``."""
+    excluded = None if exclude is None else _as_pairs(exclude).distinct()
+    lists = top_candidates(_users(model), _movies(model), model.rank, k, excluded)
+    return lists.toDF("user_id", "rank", "movie_id", "score")
+
+
+def recommend_users(model: FactorModel, k: int = LIST_LENGTH, recall: float = 1.0) -> DataFrame:
+    """The ``k`` best users of every movie.
+
+    With a ``recall`` below 1, users are filtered before any scoring, and at least that share of
+    the returned rows still belongs in the exact lists.
+    """
+    movies, users = _movies(model), _users(model)
+    if recall < 1:
+        users = shortlist(movies, users, model.rank, k, recall)
+    lists = top_candidates(movies, users, model.rank, k, few_targets=True)
+    return lists.toDF("movie_id", "rank", "user_id", "score")
+
+
+def titled(lists: DataFrame, titles: DataFrame) -> DataFrame:
+    """Put each movie's ``title`` after its id."""
+    columns = lists.columns
+    columns.insert(columns.index("movie_id") + 1, "title")
+    return attach_titles(lists, titles, row_id=["user_id"]).select(columns)
+
+
+def answer_requests(
+    model: FactorModel, requests: DataFrame, titles: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """A titled list for each distinct request whose target has a vector.
+
+    A list is computed once per target, however many requests ask for it.
+    """
+    choice = F.col("choice")
+    target = F.when(choice == MOVIES_FOR_USER, F.col("user_id")).when(
+        choice == USERS_FOR_MOVIE, F.col("movie_id")
+    )
+    asked = requests.select("request_id", "choice", target.alias("target")).dropna().distinct()
+
+    def only_asked(factors: DataFrame, key: str, asking_choice: str) -> DataFrame:
+        targets = requests.where(choice == asking_choice).select(key).distinct()
+        return factors.join(targets, key, "left_semi")
+
+    def labelled(lists: DataFrame, key: str, asking_choice: str) -> DataFrame:
+        return lists.withColumn("list_id", F.concat_ws(":", F.lit(asking_choice), key))
+
+    users = only_asked(model.users, "user_id", MOVIES_FOR_USER)
+    movies = only_asked(model.movies, "movie_id", USERS_FOR_MOVIE)
+    for_users = recommend_movies(FactorModel(users, model.movies, model.rank), k)
+    for_movies = recommend_users(FactorModel(model.users, movies, model.rank), k)
+    lists = labelled(for_users, "user_id", MOVIES_FOR_USER).unionByName(
+        labelled(for_movies, "movie_id", USERS_FOR_MOVIE)
+    )
+    lists = titled(materialize(lists, "lists"), titles)
+
+    asked = asked.withColumn("list_id", F.concat_ws(":", "choice", "target"))
+    answers = lookup_join(asked, materialize(lists, "lists"), "list_id", row_id=["request_id"])
+    return answers.select("request_id", "choice", "rank", *PAIR, "title", "score")
+
+
+def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per movie of the model: the users' lists that hold it, those it leads, and its ratings."""
+    listed = recommend_movies(model, k).groupBy("movie_id").agg(
+        F.count("*").alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first")
+    )
+    rated = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
+    movies = model.movies.select("movie_id")
+    return movies.join(listed, "movie_id", "left").join(rated, "movie_id", "left").fillna(0)
+
+
+def ranking_quality(
+    model: FactorModel,
+    ratings: DataFrame,
+    held_out: int = 10,
+    liked_from: float = 4.0,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Per user: how high the model places the favourites among their first ``held_out`` rows.
+
+    Movies in a user's later rows are no candidates. A candidate is relevant if a held-out row gives
+    it at least ``liked_from`` stars, and a hit if it ranks in the first ``k``. Users without a
+    relevant movie give no row.
+    """
+    is_later = F.col("user_position") > held_out
+    is_liked = is_finite(F.col("rating")) & (F.col("rating") >= liked_from)
+    numbered = with_user_position(ratings.select("line_id", *PAIR, "rating")).dropna(subset=PAIR)
+    pairs = numbered.groupBy(*PAIR).agg(F.max(is_later).alias("seen"), F.max(is_liked).alias("liked"))
+    pairs = materialize(pairs, "pairs")
+
+    relevant, seen = _as_pairs(pairs.where("liked AND NOT seen")), _as_pairs(pairs.where("seen"))
+    ranked = rank_pairs(relevant, _users(model), _movies(model), model.rank, excluded=seen)
+    hits = F.count_if(F.col("rank") <= k)
+    return ranked.groupBy(F.col("id").alias("user_id")).agg(
+        F.count("*").alias("n_relevant"),
+        hits.alias("n_hits"),
+        (hits / F.count("*")).alias("recall"),
+        F.min("rank").alias("best_rank"),
+    )
+
+
+def _users(model: FactorModel) -> DataFrame:
+    return model.users.select(F.col("user_id").alias("id"), "features")
+
+
+def _movies(model: FactorModel) -> DataFrame:
+    return model.movies.select(F.col("movie_id").alias("id"), "features")
+
+
+def _as_pairs(ratings: DataFrame) -> DataFrame:
+    return ratings.select(*PAIR).toDF("id", "candidate_id")

@@ -1,0 +1,124 @@
+"""Training the page classifier with ``pyspark.ml``, and saving it as a readable table of nodes."""
+
+import time
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelgrove.functions.draws import DEFAULT_SEED
+from reelgrove.operators.features import feature_names, with_features
+from reelgrove.operators.trees import PageClassifier, auc
+from reelgrove.sources import files
+from reelgrove.sources.scratch import scratch_folder, scratch_scope, store
+from reelgrove.sources.tables import local_table
+
+# Keeps rounding noise from passing for a gain.
+MIN_INFO_GAIN = 1e-12
+# Says that there are two classes, even if the training pages show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_SAVED_NODE_SCHEMA = (
+    "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int, "
+    "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+)
+
+
+class TreeSettings(NamedTuple):
+    """The impurity (``gini`` or ``entropy``), the greatest depth and the bins per feature."""
+
+    impurity: str = "entropy"
+    max_depth: int = 10
+    max_bins: int = 10
+
+
+@dataclass(frozen=True)
+class FittedTree:
+    """A trained tree and the duration of its fit. Without training pages it predicts class 0."""
+
+    model: DecisionTreeClassificationModel | None
+    settings: TreeSettings
+    train_ms: int
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add the 0/1 ``prediction`` to rows of :func:`training_examples`."""
+        if self.model is None:
+            return examples.withColumn("prediction", F.lit(0))
+        prediction = F.col("prediction").cast("int").alias("prediction", metadata={})
+        return self.model.transform(examples).select(*examples.columns, prediction)
+
+    def auc(self, examples: DataFrame) -> float | None:
+        """The AUC of the hard predictions; None unless both labels occur."""
+        return auc(self.predict(examples)).first().auc
+
+    def nodes(self, dictionary: DataFrame) -> DataFrame:
+        """The tree as a table of nodes, with the training pages that reached each."""
+        spark = dictionary.sparkSession
+        nodes = local_table(
+            spark,
+            _numbered_nodes(spark, self.model) if self.model else [(1, None, 0.0, 0, 0, 0)],
+            "node_no bigint, idx int, threshold double, node_class int, n_pages bigint, "
+            "n_evergreen bigint",
+        )
+        return nodes.join(feature_names(dictionary), "idx", "left").select(
+            F.lit(1).cast("bigint").alias("tree_no"),
+            "node_no",
+            F.col("idx").isNull().alias("is_leaf"),
+            F.coalesce("feature", F.lit("")).alias("feature"),
+            "threshold",
+            "node_class",
+            F.coalesce(F.try_divide("n_evergreen", "n_pages"), F.lit(0.0)).alias("node_score"),
+            "n_pages",
+            "n_evergreen",
+        )
+
+    def save(self, folder: str, dictionary: DataFrame) -> PageClassifier:
+        """Write the nodes, the dictionary and the settings, and return them as they were stored."""
+        files.write_json(dictionary.sparkSession, f"{folder}/parameters.json", self.settings._asdict())
+        nodes = store(self.nodes(dictionary), f"{folder}/nodes")
+        return PageClassifier(nodes, store(dictionary, f"{folder}/categories"))
+
+
+def training_examples(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Typed labeled pages with a ``vector`` column, in which every feature is continuous."""
+    vector = array_to_vector(F.col("features")).alias("vector")
+    return with_features(pages, dictionary).select(*pages.columns, vector)
+
+
+def train_tree(
+    examples: DataFrame, settings: TreeSettings = TreeSettings(), seed: int = DEFAULT_SEED
+) -> FittedTree:
+    """Fit a two-class tree to rows of :func:`training_examples`."""
+    if examples.isEmpty():
+        return FittedTree(None, settings, 0)
+    estimator = DecisionTreeClassifier(
+        featuresCol="vector",
+        impurity=settings.impurity,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInfoGain=MIN_INFO_GAIN,
+        seed=seed,
+    )
+    started = time.perf_counter()
+    model = estimator.fit(examples.withMetadata("label", _TWO_CLASSES))
+    return FittedTree(model, settings, int(1000 * (time.perf_counter() - started)))
+
+
+def _numbered_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> list[tuple]:
+    """Spark only shows a tree's nodes in its saved form, so they are read from there."""
+    with scratch_scope():
+        path = f"{scratch_folder(spark, 'tree')}/model"
+        model.save(path)
+        saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").toArrow()
+    rows, numbers = [], {0: 1}
+    # Saved ids are in pre-order, so a node is numbered before its children are met.
+    for node in saved.sort_by("id").to_pylist():
+        number, feature, threshold = numbers[node["id"]], None, 0.0
+        if node["leftChild"] >= 0:
+            numbers[node["leftChild"]], numbers[node["rightChild"]] = 2 * number, 2 * number + 1
+            feature, [threshold] = node["split"].values()
+        ephemeral, evergreen = map(int, node["impurityStats"])
+        rows.append((number, feature, threshold, int(node["prediction"]), ephemeral + evergreen, evergreen))
+    return rows

@@ -1,0 +1,134 @@
+"""Choosing and checking the page classifier's parameters on held-out pages."""
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.functions.draws import DEFAULT_SEED
+from reelgrove.operators.features import category_dictionary
+from reelgrove.operators.splits import FOLDS, fold_column, union_splits
+from reelgrove.operators.tree_training import (
+    FittedTree,
+    TreeSettings,
+    train_tree,
+    training_examples,
+)
+from reelgrove.operators.trees import auc, cut_to_depths, route
+from reelgrove.operators.tuning import (
+    DEFAULT_PARALLELISM,
+    Outcome,
+    ParameterLists,
+    Search,
+    mean_of_defined,
+)
+from reelgrove.session import run_concurrently
+from reelgrove.sources.tables import local_table
+
+# The standard searches: one parameter at a time around a base, and the full grid.
+TREE_SWEEP_BASE = TreeSettings(impurity="gini", max_depth=10, max_bins=10)
+TREE_SWEEPS = {
+    "impurity": ("gini", "entropy"),
+    "max_depth": (3, 5, 10, 15, 20, 25),
+    "max_bins": (3, 5, 10, 50, 100, 200),
+}
+TREE_GRID = {
+    "impurity": ("gini", "entropy"),
+    "max_depth": (3, 5, 10, 15, 20),
+    "max_bins": (3, 5, 10, 50, 100),
+}
+
+MIN_PAGES_PER_TASK = 5_000
+MAX_PAGES_PER_TASK = 1_000_000
+
+
+class TrainingSet(NamedTuple):
+    """Cached examples and the dictionary of their categories."""
+
+    examples: DataFrame
+    dictionary: DataFrame
+
+
+@contextmanager
+def training_set(pages: DataFrame) -> Iterator[TrainingSet]:
+    """Prepare stored, typed, labeled pages for any number of fits.
+
+    Spark samples by partition to place its bins, so the pages are laid out by ``line_id``: a fit
+    then does not depend on how the input was stored.
+    """
+    size = pages.count()
+    worthwhile = min(pages.sparkSession.sparkContext.defaultParallelism, size // MIN_PAGES_PER_TASK)
+    tasks = max(1, worthwhile, math.ceil(size / MAX_PAGES_PER_TASK))
+    dictionary = category_dictionary(pages)
+    examples = training_examples(pages.drop("file_name", "url"), dictionary)
+    examples = examples.repartition(tasks, "line_id").sortWithinPartitions("line_id").persist()
+    try:
+        examples.count()
+        yield TrainingSet(examples, dictionary)
+    finally:
+        examples.unpersist()
+
+
+class TreeSearch(Search):
+    """Trials on the ``split`` of a training set, judged by their validation AUC.
+
+    Trees grow greedily, so a shallow one is the top of a deeper one with the same impurity and
+    bins. A grid therefore fits only the deepest and cuts the others from it, and their ``train_ms``
+    is that of the shared fit. Sweeps exist to compare fit times, and fit every tree on its own.
+    """
+
+    settings_type = TreeSettings
+    settings_schema = "impurity string, max_depth int, max_bins int"
+    metric_name = "auc"
+    maximize = True
+
+    def __init__(self, data: TrainingSet, log_path: str | None = None, seed: int = DEFAULT_SEED):
+        super().__init__(data.examples, log_path)
+        self._data, self._seed = data, seed
+
+    def grid_and_refit(
+        self, values: ParameterLists = TREE_GRID, parallelism: int = DEFAULT_PARALLELISM
+    ) -> tuple[FittedTree, DataFrame]:
+        """Search the grid, then fit the winner's settings to train and validation together."""
+        winner, trials = self.grid(values, parallelism)
+        seen = union_splits(self._data.examples, "train", "validation")
+        return train_tree(seen, winner, self._seed), trials
+
+    def _family(self, settings: TreeSettings, timed: bool) -> tuple:
+        return settings if timed else (settings.impurity, settings.max_bins)
+
+    def _run_family(self, family: list[TreeSettings], concurrent_fits: int) -> list[Outcome]:
+        examples, dictionary = self._data
+        validation = union_splits(examples, "validation")
+        depths = [settings.max_depth for settings in family]
+        deepest = family[0]._replace(max_depth=max(depths))
+        tree = train_tree(union_splits(examples, "train"), deepest, self._seed)
+        if len(family) == 1:
+            return [Outcome(tree.auc(validation), tree.train_ms)]
+        routed = route(validation, cut_to_depths(tree.nodes(dictionary), depths))
+        by_depth = dict(auc(routed, "tree_no").select("tree_no", "auc").collect())
+        return [Outcome(by_depth.get(depth), tree.train_ms) for depth in depths]
+
+
+def cross_validate_tree(
+    pages: DataFrame, settings: TreeSettings = TreeSettings(), folds: int = FOLDS
+) -> DataFrame:
+    """Per contiguous fold of stored, typed, labeled pages: the AUC of a tree fitted to the others."""
+    with training_set(pages.withColumn("fold", fold_column(pages, folds))) as (examples, _):
+
+        def validate(fold: int) -> tuple:
+            tree = train_tree(examples.where(F.col("fold") != fold), settings)
+            tp, fp, tn, fn, area = auc(tree.predict(examples.where(F.col("fold") == fold))).first()
+            return fold, tp + fp + tn + fn, tp + fn, tp, tn, area
+
+        results = run_concurrently(pages.sparkSession, validate, range(1, folds + 1), folds)
+    mean_auc = mean_of_defined(area for *_, area in results)
+    return local_table(
+        pages.sparkSession,
+        [(*result, mean_auc) for result in results],
+        "fold int, n_test bigint, n_evergreen bigint, tp bigint, tn bigint, auc double, "
+        "mean_auc double",
+    )

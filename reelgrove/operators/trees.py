@@ -1,0 +1,182 @@
+"""Classifying pages with decision trees that are stored as tables of nodes.
+
+A page starts at node 1. From inner node n it goes to 2n if its value of the node's ``feature`` is
+at most the ``threshold``, else to 2n+1. A feature is a measure, or ``category=X``, which is 1 for
+pages of exactly that category and 0 for others.
+"""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelgrove.functions.fields import computed_once
+from reelgrove.functions.metrics import auc_column, confusion_counts
+from reelgrove.functions.vectors import array_constant
+from reelgrove.operators.features import flag_unseen_categories
+from reelgrove.operators.partitioning import (
+    broadcast_rows,
+    collect_within,
+    is_small,
+    lookup_join,
+    sized,
+)
+from reelgrove.sources.scratch import materialize, store
+
+CLASS_NAMES = ("ephemeral", "evergreen")
+VERDICT_COLUMNS = ("line_id", "url", "prediction", "class_name")
+CATEGORY_PREFIX = "category="
+# What one node costs as a literal in a query plan, counting the copies made during planning.
+NODE_BYTES = 2048
+
+_NODE_FIELDS = (
+    "is_leaf boolean, measure int, category string, threshold double, node_class int, "
+    "node_score double"
+)
+_NODE_NAMES = [field.split()[0] for field in _NODE_FIELDS.split(",")]
+
+
+@dataclass(frozen=True)
+class PageClassifier:
+    """The nodes of one tree, with the dictionary of the categories that it was trained on."""
+
+    nodes: DataFrame
+    dictionary: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A classifier written by :meth:`save`."""
+        return cls(spark.read.parquet(f"{folder}/nodes"), spark.read.parquet(f"{folder}/categories"))
+
+    def save(self, folder: str) -> Self:
+        """Write both tables, and return the classifier as it was stored."""
+        nodes = store(self.nodes, f"{folder}/nodes")
+        return type(self)(nodes, store(self.dictionary, f"{folder}/categories"))
+
+    def classify(self, parsed: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``class_name`` to parsed pages.
+
+        Both are null where a page is bad or training never saw its category; ``reason`` says which.
+        """
+        routed = route(flag_unseen_categories(parsed, self.dictionary), self.nodes)
+        prediction = F.when(F.col("reason").isNull(), F.col("prediction"))
+        classified = routed.select(*parsed.columns, prediction.alias("prediction"))
+        return classified.withColumn("class_name", class_name(F.col("prediction")))
+
+
+def newest_tree(nodes: DataFrame) -> DataFrame:
+    """The nodes of the tree with the highest ``tree_no``, which is the one in service."""
+    return nodes.where(F.col("tree_no") == nodes.agg(F.max("tree_no")).first()[0])
+
+
+def cut_to_depths(nodes: DataFrame, depths: list[int]) -> DataFrame:
+    """Copies of one tree that end at each of the depths, with the depth as their ``tree_no``."""
+    first_of_last_level = F.expr("shiftleft(1L, int(tree_no))")
+    copies = nodes.withColumn("tree_no", F.explode(array_constant(depths, "bigint")))
+    is_leaf = F.col("is_leaf") | (F.col("node_no") >= first_of_last_level)
+    return copies.where(F.col("node_no") < 2 * first_of_last_level).withColumn("is_leaf", is_leaf)
+
+
+def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per typed page and tree, with ``tree_no`` and the leaf's ``prediction`` and ``score``.
+
+    Trees that pass the size check become part of the plan, and pages are not shuffled. Larger ones
+    are joined level by level.
+    """
+    is_category = F.col("feature").startswith(CATEGORY_PREFIX)
+    tests = {
+        "measure": F.when(~is_category, F.substr("feature", F.lit(2)).try_cast("int")),
+        "category": F.when(is_category, F.substr("feature", F.lit(len(CATEGORY_PREFIX) + 1))),
+    }
+    nodes = nodes.withColumns(tests).select("tree_no", "node_no", *_NODE_NAMES)
+    few = collect_within(nodes, broadcast_rows(pages.sparkSession, NODE_BYTES))
+    at_leaf = _route_by_joins(pages, nodes) if few is None else _route_in_place(pages, few.to_pylist())
+    verdict = F.col("node.node_class").alias("prediction"), F.col("node.node_score").alias("score")
+    return at_leaf.select(*pages.columns, "tree_no", *verdict)
+
+
+def class_name(prediction: Column, names: tuple[str, str] = CLASS_NAMES) -> Column:
+    """The name of class 0 or 1."""
+    return F.when(prediction == 0, names[0]).when(prediction == 1, names[1])
+
+
+def auc(predicted: DataFrame, *by: str) -> DataFrame:
+    """The confusion counts and ``auc`` of ``prediction`` against ``label``, overall or per group."""
+    return predicted.groupBy(*by).agg(*confusion_counts()).withColumn("auc", auc_column())
+
+
+def compare_trees(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """:func:`auc` of every tree in one pass. The highest ``is_best``, and the newest on ties."""
+    trees = nodes.select("tree_no").distinct()
+    results = trees.join(auc(route(pages, nodes), "tree_no"), "tree_no", "left")
+    best_first = Window.orderBy(F.desc_nulls_last("auc"), F.desc("tree_no"))
+    counted = results.fillna(0, ["tp", "fp", "tn", "fn"])
+    return counted.withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
+def roc_curve(pages: DataFrame, tree: DataFrame) -> DataFrame:
+    """Per leaf score as ``cutoff``: the pages of each label at or above it, and their shares.
+
+    The running sums go over one row per distinct score, so over no more rows than there are leaves.
+    """
+    per_score = route(pages, tree).groupBy(F.col("score").alias("cutoff")).agg(
+        F.count_if(F.col("label") == 1).alias("positive"),
+        F.count_if(F.col("label") == 0).alias("negative"),
+    )
+    from_top = Window.orderBy(F.desc("cutoff"))
+    whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tp, fp = F.sum("positive"), F.sum("negative")
+    return per_score.select(
+        "cutoff",
+        tp.over(from_top).alias("tp"),
+        fp.over(from_top).alias("fp"),
+        F.try_divide(tp.over(from_top), tp.over(whole)).alias("tpr"),
+        F.try_divide(fp.over(from_top), fp.over(whole)).alias("fpr"),
+    )
+
+
+def _goes_right(node: Column) -> Column:
+    """1 if the page in this row takes the node's second branch, else 0."""
+    in_category = (F.col("category") == node["category"]).cast("double")
+    value = F.coalesce(F.get("measures", node["measure"]), in_category)
+    return F.when(value <= node["threshold"], 0).otherwise(1)
+
+
+def _route_in_place(pages: DataFrame, nodes: list[dict]) -> DataFrame:
+    """Walk an array of all nodes, in which each node knows the place of its first child."""
+    nodes.sort(key=lambda node: (node["tree_no"], node["node_no"]))
+    places = {(node["tree_no"], node["node_no"]): place for place, node in enumerate(nodes)}
+    for node in nodes:
+        node["first_child"] = places.get((node["tree_no"], 2 * node["node_no"]))
+    depth = max((node["node_no"] for node in nodes), default=1).bit_length() - 1
+
+    node_type = f"struct<tree_no bigint, first_child int, {_NODE_FIELDS}>"
+    all_nodes = array_constant(nodes, node_type)
+    roots = array_constant([node for node in nodes if node["node_no"] == 1], node_type)
+
+    def descend(node: Column, _level: Column) -> Column:
+        child = F.get(all_nodes, node["first_child"] + _goes_right(node))
+        return F.when(node["is_leaf"], node).otherwise(child)
+
+    leaf = F.aggregate(F.array_repeat(F.lit(0), depth), F.col("root"), descend)
+    started = pages.withColumn("root", F.explode(roots))
+    return computed_once(started, node=leaf).withColumn("tree_no", F.col("node.tree_no"))
+
+
+def _route_by_joins(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    tree_numbers, last_node = nodes.agg(F.collect_set("tree_no"), F.max("node_no")).first()
+    key = F.concat_ws(":", "tree_no", "node_no").alias("node_key")
+    walking = pages.withColumn("tree_no", F.explode(array_constant(tree_numbers, "bigint")))
+    walking = walking.withColumns({"node_no": F.lit(1).cast("bigint"), "node": F.lit(None)})
+    for depth in range(last_node.bit_length()):
+        level = nodes.where(F.col("node_no").between(2**depth, 2 ** (depth + 1) - 1))
+        level = sized(level.select(key, F.struct(*_NODE_NAMES).alias("reached")))
+        walking = walking.withColumn("node_key", F.when(F.col("node_no").isNotNull(), key))
+        if not is_small(level):
+            walking = materialize(walking, "walking")
+        node = F.coalesce("reached", "node")
+        next_no = F.when(~node["is_leaf"], 2 * F.col("node_no") + _goes_right(node))
+        walking = lookup_join(walking, level, "node_key", "left")
+        walking = walking.select(*pages.columns, "tree_no", next_no.alias("node_no"), node.alias("node"))
+    return walking

@@ -1,0 +1,137 @@
+"""Fitting the vectors of one side of the rating matrix while the other side stands still.
+
+A vector minimises its ratings' summed squared error plus ``reg`` times their count times its
+squared length (Zhou et al., 2008). Its normal equations are sums over its ratings, so they are
+aggregated like any sum: in part where the ratings are, and in full after a shuffle.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.functions.arrow import pack_rows, to_lists, to_matrix, unpack_rows
+from reelgrove.functions.least_squares import build_equations, solve_equations
+from reelgrove.operators.factors import FactorModel
+from reelgrove.operators.partitioning import SALT, hot_keys, lookup_join, sample_rows, with_salt
+from reelgrove.operators.ratings import PAIR
+from reelgrove.sources.scratch import materialize
+
+DEFAULT_REG = 0.1
+CELL_SUMS = ("n", "total", "squares")
+EQUATIONS_SCHEMA = "id bigint, equations binary"
+SOLUTION_SCHEMA = (
+    "id bigint, n_ratings bigint, features array<double>, squared_error double, penalty double"
+)
+
+
+def rating_cells(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie, which stands for all of that pair's ratings in a fit."""
+    rating = F.col("rating")
+    sums = (F.count("*").cast("double"), F.sum(rating), F.sum(rating * rating))
+    return ratings.groupBy(*PAIR).agg(*sums).toDF(*PAIR, *CELL_SUMS)
+
+
+def fit_vectors(cells: DataFrame, fixed: DataFrame, key: str, reg: float) -> DataFrame:
+    """The best vector for each ``key`` (``user_id`` or ``movie_id``), given the other side's.
+
+    Cells whose other id has no vector in ``fixed`` are ignored. Both sides may have any size.
+    """
+    [other_key] = set(PAIR) - {key}
+    paired = lookup_join(cells, fixed.select(other_key, "features"), other_key, row_id=[key])
+    hot = hot_keys(cells.sparkSession, sample_rows(cells.select(key)), key)
+    grouped = with_salt(paired, hot, key, [other_key]).repartition(key, SALT)
+
+    def equations_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = np.unique(batch[key], return_counts=True)
+        sums = np.column_stack([batch[name] for name in CELL_SUMS])
+        parts = build_equations(sizes, np.arange(len(sums)), sums, to_matrix(batch["features"]))
+        owners, equations = map(np.concatenate, zip(*parts))
+        return ids, equations[np.argsort(owners)]
+
+    def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, equations in _add_up(map(equations_of, batches)):
+            yield equations_batch(ids, equations)
+
+    ordered = grouped.sortWithinPartitions(key, other_key).select(key, *CELL_SUMS, "features")
+    partials = ordered.mapInArrow(partial_equations, EQUATIONS_SCHEMA)
+    return solve_partials(partials, reg).withColumnRenamed("id", key)
+
+
+def equations_batch(ids: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
+    """Rows for :func:`solve_partials`."""
+    return pa.record_batch({"id": ids, "equations": pack_rows(equations)})
+
+
+def solve_partials(partials: DataFrame, reg: float, tasks: int | None = None) -> DataFrame:
+    """Add up each id's partial equations, in a repeatable order, and solve them."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((np.asarray(batch["id"]), unpack_rows(batch["equations"])) for batch in batches)
+        for ids, equations in _add_up(parts):
+            yield _solution_batch(ids, equations, reg)
+
+    tagged = partials.withColumn("part", F.spark_partition_id())
+    by_id = tagged.repartition(tasks, "id") if tasks else tagged.repartition("id")
+    return by_id.sortWithinPartitions("id", "part").mapInArrow(solve, SOLUTION_SCHEMA)
+
+
+def equation_sums(rank: int) -> Column:
+    """The equations of rows with ``features`` and ``rating`` as a plain aggregate, for streams."""
+    values = [f"double(features[{i}])" for i in range(rank)]
+    gram = [f"{left} * {right}" for i, left in enumerate(values) for right in values[i:]]
+    terms = [*gram, *(f"{value} * rating" for value in values), "rating * rating", "1D"]
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("equations")
+
+
+def solve_sums(sums: DataFrame, key: str, reg: float) -> DataFrame:
+    """``key``, ``n_ratings`` and ``features`` from complete rows of :func:`equation_sums`."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _solution_batch(np.asarray(batch[key]), to_matrix(batch["equations"]), reg)
+
+    solved = sums.mapInArrow(solve, SOLUTION_SCHEMA)
+    return solved.select(F.col("id").alias(key), "n_ratings", "features")
+
+
+def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_REG) -> DataFrame:
+    """Vectors for the users that a model lacks, from their ratings of the movies that it knows."""
+    known = model.users.select("user_id")
+    cells = rating_cells(lookup_join(ratings, known, "user_id", "left_anti"))
+    fitted = fit_vectors(materialize(cells, "cells"), model.movies, "user_id", reg)
+    return fitted.select("user_id", "n_ratings", "features")
+
+
+def _add_up(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sum the rows of each id in a stream that is sorted by id, holding one part at a time."""
+    held_ids = held_sums = None
+    for ids, rows in parts:
+        ids, starts = np.unique(ids, return_index=True)
+        sums = np.add.reduceat(rows, starts) if len(ids) < len(rows) else rows.copy()
+        if held_ids is not None:
+            if held_ids[-1] == ids[0]:
+                sums[0] += held_sums[-1]
+                held_ids, held_sums = held_ids[:-1], held_sums[:-1]
+            if len(held_ids):
+                yield held_ids, held_sums
+        held_ids, held_sums = ids, sums
+    if held_ids is not None:
+        yield held_ids, held_sums
+
+
+def _solution_batch(ids: np.ndarray, equations: np.ndarray, reg: float) -> pa.RecordBatch:
+    vectors, squared_error, penalty = solve_equations(equations, reg)
+    return pa.record_batch(
+        {
+            "id": ids,
+            "n_ratings": equations[:, -1].astype(np.int64),
+            "features": to_lists(vectors),
+            "squared_error": squared_error,
+            "penalty": penalty,
+        }
+    )
