@@ -23,24 +23,22 @@ def equations_width(rank: int) -> int:
 
 
 def build_equations(
-    sizes: np.ndarray, partners: np.ndarray, cells: np.ndarray, vectors: np.ndarray
+    owners: np.ndarray, partners: np.ndarray, cells: np.ndarray, vectors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield owner numbers with their equations, a bounded number at a time.
+    """Yield distinct owners with their equations, a bounded number at a time.
 
-    Cells are grouped by owner, ``sizes`` says how many each owner has, and ``partners`` gives each
-    cell's row in ``vectors``.
+    The first three arguments have one entry per cell and are sorted by owner. A partner is given
+    as its row in ``vectors``.
     """
-    rank = vectors.shape[1]
-    upper = np.flatnonzero(np.tri(rank).T)
-    totals = np.add.reduceat(cells, np.cumsum(sizes) - sizes)
-    for owners, design, target in _stacks(sizes, partners, cells, vectors):
-        gram = (design.mT @ design).reshape(len(owners), -1).take(upper, axis=1)
+    upper = np.flatnonzero(np.tri(vectors.shape[1]).T)
+    for stack, design, target, totals in _stacks(owners, partners, cells, vectors):
+        gram = (design.mT @ design).reshape(len(stack), -1).take(upper, axis=1)
         moments = (design.mT @ target)[..., 0]
-        yield owners, np.column_stack([gram, moments, totals[owners, 2], totals[owners, 0]])
+        yield stack, np.column_stack([gram, moments, totals[:, 2], totals[:, 0]])
 
 
 def solve_equations(equations: np.ndarray, reg: float) -> tuple[np.ndarray, ...]:
-    """Each owner's best vector, with the squared error and the penalty that its ratings then have.
+    """Each owner's best vector, and the squared error and penalty that its ratings then have.
 
     The penalty charges every rating ``reg`` times the squared lengths of both of its vectors.
     """
@@ -48,42 +46,43 @@ def solve_equations(equations: np.ndarray, reg: float) -> tuple[np.ndarray, ...]
     rows, columns = np.triu_indices(rank)
     places = np.empty((rank, rank), dtype=np.intp)
     places[rows, columns] = places[columns, rows] = np.arange(len(rows))
-    system = equations.take(places, axis=1)
+    gram = equations.take(places, axis=1)
     moments, squares, counts = equations[:, len(rows) : -2], equations[:, -2], equations[:, -1]
 
-    partner_penalty = reg * np.trace(system, axis1=1, axis2=2)
-    vectors = _solve_ridge(system, moments[..., None], reg * counts)[..., 0]
+    partner_penalty = reg * np.trace(gram, axis1=1, axis2=2)
+    vectors = _solve_ridge(gram, moments[..., None], reg * counts)[..., 0]
     own_penalty = reg * counts * np.vecdot(vectors, vectors)
     squared_error = np.maximum(squares - np.vecdot(vectors, moments) - own_penalty, 0.0)
     return vectors, squared_error, own_penalty + partner_penalty
 
 
 def solve_owners(
-    sizes: np.ndarray, partners: np.ndarray, cells: np.ndarray, vectors: np.ndarray, reg: float
-) -> np.ndarray:
-    """Best vectors of owners whose cells are all at hand; arguments as in `build_equations`."""
-    rank = vectors.shape[1]
-    ridge = reg * np.add.reduceat(cells[:, 0], np.cumsum(sizes) - sizes)
-    solved = np.empty((len(sizes), rank))
-    for owners, design, target in _stacks(sizes, partners, cells, vectors):
-        if design.shape[1] < rank:
+    owners: np.ndarray, partners: np.ndarray, cells: np.ndarray, vectors: np.ndarray, reg: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like :func:`build_equations`, but yields the best vectors. All their cells must be given."""
+    for stack, design, target, totals in _stacks(owners, partners, cells, vectors):
+        ridge = reg * totals[:, 0]
+        if design.shape[1] < vectors.shape[1]:
             # With fewer cells than dimensions, the dual system is the smaller one.
-            result = design.mT @ _solve_ridge(design @ design.mT, target, ridge[owners])
+            solved = design.mT @ _solve_ridge(design @ design.mT, target, ridge)
         else:
-            result = _solve_ridge(design.mT @ design, design.mT @ target, ridge[owners])
-        solved[owners] = result[..., 0]
-    return solved
+            solved = _solve_ridge(design.mT @ design, design.mT @ target, ridge)
+        yield stack, solved[..., 0]
 
 
 def _stacks(
-    sizes: np.ndarray, partners: np.ndarray, cells: np.ndarray, vectors: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield owners of similar size with their weighted design matrices and targets.
+    owners: np.ndarray, partners: np.ndarray, cells: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield owners of similar size with their weighted design matrices, targets and cell totals.
 
     Padding with zero rows gives them one shape, so that a whole stack takes one NumPy call.
     """
+    if not len(owners):
+        return
     rank = vectors.shape[1]
-    starts = np.cumsum(sizes) - sizes
+    starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+    sizes = np.diff(starts, append=len(owners))
+    totals = np.add.reduceat(cells, starts)
     weights = np.sqrt(cells[:, 0])
     targets = cells[:, 1] / weights
     size_classes = np.ceil(3 * np.log2(sizes))
@@ -92,12 +91,13 @@ def _stacks(
         steps = np.arange(sizes[members].max())
         stack_size = max(1, VALUES_PER_STACK // (max(len(steps), rank) * rank))
         for first in range(0, len(members), stack_size):
-            owners = members[first : first + stack_size]
-            filled = steps < sizes[owners, None]
-            places = starts[owners, None] + steps * filled
+            stack = members[first : first + stack_size]
+            filled = steps < sizes[stack, None]
+            places = starts[stack, None] + steps * filled
             design = vectors.take(partners[places], axis=0)
             design *= (weights[places] * filled)[..., None]
-            yield owners, design, (targets[places] * filled)[..., None]
+            target = (targets[places] * filled)[..., None]
+            yield owners[starts[stack]], design, target, totals[stack]
 
 
 def _solve_ridge(systems: np.ndarray, right: np.ndarray, ridge: np.ndarray) -> np.ndarray:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
-from reelgrove.operators.features import feature_names, with_features
-from reelgrove.operators.trees import PageClassifier, auc
+from reelgrove.operators.classifier.features import feature_names, with_features
+from reelgrove.operators.classifier.trees import PageClassifier, auc
 from reelgrove.sources import files
 from reelgrove.sources.scratch import scratch_folder, scratch_scope, store
 from reelgrove.sources.tables import local_table

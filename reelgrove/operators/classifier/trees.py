@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelgrove.functions.fields import computed_once
 from reelgrove.functions.metrics import auc_column, confusion_counts
 from reelgrove.functions.vectors import array_constant
-from reelgrove.operators.features import flag_unseen_categories
+from reelgrove.operators.classifier.features import flag_unseen_categories
 from reelgrove.operators.partitioning import (
     broadcast_rows,
     collect_within,

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
-from reelgrove.operators.features import category_dictionary
+from reelgrove.operators.classifier.features import category_dictionary
 from reelgrove.operators.splits import FOLDS, fold_column, union_splits
-from reelgrove.operators.tree_training import (
+from reelgrove.operators.classifier.training import (
     FittedTree,
     TreeSettings,
     train_tree,
     training_examples,
 )
-from reelgrove.operators.trees import auc, cut_to_depths, route
+from reelgrove.operators.classifier.trees import auc, cut_to_depths, route
 from reelgrove.operators.tuning import (
     DEFAULT_PARALLELISM,
     Outcome,
@@ -86,7 +86,7 @@ class TreeSearch(Search):
     maximize = True
 
     def __init__(self, data: TrainingSet, log_path: str | None = None, seed: int = DEFAULT_SEED):
-        super().__init__(data.examples, log_path)
+        super().__init__(data.examples.sparkSession, log_path)
         self._data, self._seed = data, seed
 
     def grid_and_refit(

@@ -1,5 +1,6 @@
 """A trained recommender as two tables of vectors, and the ratings that it predicts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -68,7 +69,12 @@ def vector_length(factors: DataFrame) -> int:
     return first[0] if first else 1
 
 
-def predict(model: FactorModel, ratings: DataFrame, keep_unscored: bool = False) -> DataFrame:
+def predict(
+    model: FactorModel,
+    ratings: DataFrame,
+    keep_unscored: bool = False,
+    row_id: Sequence[str] = ("line_id",),
+) -> DataFrame:
     """Add ``prediction`` to the rows whose user and movie both have a vector.
 
     Other rows are dropped, or kept with a null prediction. Repeated pairs are never multiplied.
@@ -76,8 +82,8 @@ def predict(model: FactorModel, ratings: DataFrame, keep_unscored: bool = False)
     how = "left" if keep_unscored else "inner"
     users = model.users.select("user_id", F.col("features").alias("user_vector"))
     movies = model.movies.select("movie_id", F.col("features").alias("movie_vector"))
-    with_user = lookup_join(ratings, users, "user_id", how)
-    with_both = lookup_join(with_user, movies, "movie_id", how, keys_like=ratings)
+    with_user = lookup_join(ratings, users, "user_id", how, row_id)
+    with_both = lookup_join(with_user, movies, "movie_id", how, row_id, keys_like=ratings)
     prediction = dot("user_vector", "movie_vector", model.rank)
     return with_both.select(*ratings.columns, prediction.alias("prediction"))
 

@@ -6,6 +6,7 @@ aggregated like any sum: in part where the ratings are, and in full after a shuf
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.arrow import pack_rows, to_lists, to_matrix, unpack_rows
-from reelgrove.functions.least_squares import build_equations, solve_equations
-from reelgrove.operators.factors import FactorModel
+from reelgrove.functions.least_squares import build_equations, equations_width, solve_equations
 from reelgrove.operators.partitioning import SALT, hot_keys, lookup_join, sample_rows, with_salt
 from reelgrove.operators.ratings import PAIR
+from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.sources.scratch import materialize
 
 DEFAULT_REG = 0.1
 CELL_SUMS = ("n", "total", "squares")
-EQUATIONS_SCHEMA = "id bigint, equations binary"
+
+# A share of one id's ratings: their equations if `summed`, else one cell and its partner's vector.
+SHARE_SCHEMA = "id bigint, summed boolean, numbers binary"
 SOLUTION_SCHEMA = (
     "id bigint, n_ratings bigint, features array<double>, squared_error double, penalty double"
 )
 
+Batches = Iterator[pa.RecordBatch]
+Equations = tuple[np.ndarray, np.ndarray]
+
 
-def rating_cells(ratings: DataFrame) -> DataFrame:
+def rating_cells(ratings: DataFrame, *also_by: Column) -> DataFrame:
     """One row per user and movie, which stands for all of that pair's ratings in a fit."""
     rating = F.col("rating")
     sums = (F.count("*").cast("double"), F.sum(rating), F.sum(rating * rating))
-    return ratings.groupBy(*PAIR).agg(*sums).toDF(*PAIR, *CELL_SUMS)
+    return ratings.groupBy(*PAIR, *also_by).agg(*(s.alias(n) for s, n in zip(sums, CELL_SUMS)))
 
 
 def fit_vectors(cells: DataFrame, fixed: DataFrame, key: str, reg: float) -> DataFrame:
@@ -39,43 +45,52 @@ def fit_vectors(cells: DataFrame, fixed: DataFrame, key: str, reg: float) -> Dat
 
     Cells whose other id has no vector in ``fixed`` are ignored. Both sides may have any size.
     """
+
+    def sum_shares(batches: Batches) -> Batches:
+        parts = (
+            _equations_of(b[key], np.column_stack(b.select(CELL_SUMS).columns), to_matrix(b["features"]))
+            for b in batches
+        )
+        for ids, equations in _add_up(parts):
+            yield share_batch(ids, equations, summed=True)
+
     [other_key] = set(PAIR) - {key}
     paired = lookup_join(cells, fixed.select(other_key, "features"), other_key, row_id=[key])
     hot = hot_keys(cells.sparkSession, sample_rows(cells.select(key)), key)
-    grouped = with_salt(paired, hot, key, [other_key]).repartition(key, SALT)
-
-    def equations_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = np.unique(batch[key], return_counts=True)
-        sums = np.column_stack([batch[name] for name in CELL_SUMS])
-        parts = build_equations(sizes, np.arange(len(sums)), sums, to_matrix(batch["features"]))
-        owners, equations = map(np.concatenate, zip(*parts))
-        return ids, equations[np.argsort(owners)]
+    pieces = with_salt(paired, hot, key, [other_key]).repartition(key, SALT)
+    ordered = pieces.sortWithinPartitions(key, other_key).select(key, *CELL_SUMS, "features")
+    shares = ordered.mapInArrow(sum_shares, SHARE_SCHEMA)
+    return solve_shares(shares, reg).withColumnRenamed("id", key)
 
-    def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, equations in _add_up(map(equations_of, batches)):
-            yield equations_batch(ids, equations)
 
-    ordered = grouped.sortWithinPartitions(key, other_key).select(key, *CELL_SUMS, "features")
-    partials = ordered.mapInArrow(partial_equations, EQUATIONS_SCHEMA)
-    return solve_partials(partials, reg).withColumnRenamed("id", key)
+def share_batch(ids: np.ndarray, numbers: np.ndarray, summed: bool) -> pa.RecordBatch:
+    """Rows for :func:`solve_shares`. All shares of one id must be of the same kind."""
+    kind = np.full(len(ids), summed)
+    return pa.record_batch({"id": ids, "summed": kind, "numbers": pack_rows(numbers)})
 
 
-def equations_batch(ids: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
-    """Rows for :func:`solve_partials`."""
-    return pa.record_batch({"id": ids, "equations": pack_rows(equations)})
+def solve_shares(shares: DataFrame, reg: float, tasks: int | None = None) -> DataFrame:
+    """Bring each id's shares together, add them up in a repeatable order, and solve."""
+    tagged = shares.withColumn("origin", F.monotonically_increasing_id())
+    by_id = tagged.repartition(tasks, "id") if tasks else tagged.repartition("id")
+    ordered = by_id.sortWithinPartitions("summed", "id", "origin")
+    return ordered.mapInArrow(partial(solve_sorted_shares, reg), SOLUTION_SCHEMA)
 
 
-def solve_partials(partials: DataFrame, reg: float, tasks: int | None = None) -> DataFrame:
-    """Add up each id's partial equations, in a repeatable order, and solve them."""
+def solve_sorted_shares(reg: float, batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The task of :func:`solve_shares`, for shares sorted by kind and id."""
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((np.asarray(batch["id"]), unpack_rows(batch["equations"])) for batch in batches)
-        for ids, equations in _add_up(parts):
-            yield _solution_batch(ids, equations, reg)
+    def parts() -> Iterator[Equations]:
+        for batch in batches:
+            n_single = batch["summed"].false_count
+            if len(single := batch[:n_single]):
+                numbers = unpack_rows(single["numbers"])
+                yield _equations_of(single["id"], *np.hsplit(numbers, [len(CELL_SUMS)]))
+            if len(summed := batch[n_single:]):
+                yield np.asarray(summed["id"]), unpack_rows(summed["numbers"])
 
-    tagged = partials.withColumn("part", F.spark_partition_id())
-    by_id = tagged.repartition(tasks, "id") if tasks else tagged.repartition("id")
-    return by_id.sortWithinPartitions("id", "part").mapInArrow(solve, SOLUTION_SCHEMA)
+    for ids, equations in _add_up(parts()):
+        yield _solution_batch(ids, equations, reg)
 
 
 def equation_sums(rank: int) -> Column:
@@ -89,7 +104,7 @@ def equation_sums(rank: int) -> Column:
 def solve_sums(sums: DataFrame, key: str, reg: float) -> DataFrame:
     """``key``, ``n_ratings`` and ``features`` from complete rows of :func:`equation_sums`."""
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Batches) -> Batches:
         for batch in batches:
             yield _solution_batch(np.asarray(batch[key]), to_matrix(batch["equations"]), reg)
 
@@ -105,14 +120,22 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_R
     return fitted.select("user_id", "n_ratings", "features")
 
 
-def _add_up(
-    parts: Iterable[tuple[np.ndarray, np.ndarray]],
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _equations_of(ids: pa.Array, cells: np.ndarray, partner_vectors: np.ndarray) -> Equations:
+    """The equations of cells that are sorted by id and each carry their partner's vector."""
+    distinct, owners = np.unique(ids, return_inverse=True)
+    vectors = np.ascontiguousarray(partner_vectors)
+    equations = np.empty((len(distinct), equations_width(vectors.shape[1])))
+    for stack, rows in build_equations(owners, np.arange(len(cells)), cells, vectors):
+        equations[stack] = rows
+    return distinct, equations
+
+
+def _add_up(parts: Iterable[Equations]) -> Iterator[Equations]:
     """Sum the rows of each id in a stream that is sorted by id, holding one part at a time."""
     held_ids = held_sums = None
     for ids, rows in parts:
         ids, starts = np.unique(ids, return_index=True)
-        sums = np.add.reduceat(rows, starts) if len(ids) < len(rows) else rows.copy()
+        sums = np.add.reduceat(rows, starts) if len(ids) < len(rows) else np.require(rows, None, "W")
         if held_ids is not None:
             if held_ids[-1] == ids[0]:
                 sums[0] += held_sums[-1]

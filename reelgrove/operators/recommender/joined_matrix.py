@@ -1,0 +1,43 @@
+"""The layout of the rating matrix for any number of users and movies."""
+
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgrove.operators.ratings import PAIR
+from reelgrove.operators.recommender.factors import FactorModel, predict
+from reelgrove.operators.recommender.fitting import CELL_SUMS, fit_vectors
+from reelgrove.operators.recommender.matrix import HeldOutErrors, Iteration, RatingMatrix
+from reelgrove.sources.scratch import materialize
+
+
+class JoinedMatrix(RatingMatrix):
+    """Stored cells. Each half of an iteration is a salted join, and its vectors are stored too."""
+
+    def __init__(self, cells: DataFrame):
+        self._cells = materialize(cells, "cells")
+        self.movie_ids = self._cells.select("movie_id").distinct()
+
+    def _iterate(
+        self, movies: DataFrame, rank: int, reg: float, held_out: int, concurrent_fits: int
+    ) -> Iterator[Iteration]:
+        is_held_out = F.col("part") == held_out
+        train, test = self._cells.where(~is_held_out), self._cells.where(is_held_out)
+        measures = ("squared_error", "penalty")
+        movies = materialize(movies, "movies")
+        while True:
+            users = materialize(fit_vectors(train, movies, "user_id", reg).drop(*measures), "users")
+            movies = materialize(fit_vectors(train, users, "movie_id", reg), "movies")
+            sums = movies.agg(*map(F.sum, ("n_ratings", *measures))).fillna(0).first()
+            model = partial(FactorModel, users, movies.drop(*measures), rank)
+            yield Iteration(*sums, model, partial(_errors, model(), test))
+
+
+def _errors(model: FactorModel, cells: DataFrame) -> HeldOutErrors:
+    prediction, (n, total, squares) = F.col("prediction"), map(F.col, CELL_SUMS)
+    terms = (n, total, squares, squares - prediction * (2 * total - prediction * n))
+    scored_sums = (F.sum(F.when(prediction.isNotNull(), term)) for term in terms)
+    sums = predict(model, cells, keep_unscored=True, row_id=PAIR).agg(F.sum(n), *scored_sums)
+    return HeldOutErrors(*(value or 0.0 for value in sums.first()))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import is_finite
-from reelgrove.operators.factors import FactorModel
+from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.partitioning import lookup_join
-from reelgrove.operators.ranking import rank_pairs, shortlist, top_candidates
+from reelgrove.operators.recommender.ranking import rank_pairs, shortlist, top_candidates
 from reelgrove.operators.ratings import PAIR, attach_titles
 from reelgrove.operators.splits import with_user_position
 from reelgrove.sources.scratch import materialize

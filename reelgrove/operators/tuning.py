@@ -8,7 +8,7 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.session import run_concurrently
@@ -76,8 +76,8 @@ class Search(ABC):
     metric_name: str
     maximize: bool
 
-    def __init__(self, rows: DataFrame, log_path: str | None = None):
-        self._spark = rows.sparkSession
+    def __init__(self, spark: SparkSession, log_path: str | None = None):
+        self._spark = spark
         self._outcomes: dict[tuple, Outcome] = {}
         self._lock = threading.Lock()
         self._log = None

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
-from reelgrove.operators.features import category_dictionary
+from reelgrove.operators.classifier.features import category_dictionary
 from reelgrove.operators.splits import random_split, split_sizes, union_splits
-from reelgrove.operators.tree_training import TreeSettings, train_tree
-from reelgrove.operators.tree_tuning import (
+from reelgrove.operators.classifier.training import TreeSettings, train_tree
+from reelgrove.operators.classifier.tuning import (
     TREE_GRID,
     TREE_SWEEP_BASE,
     TREE_SWEEPS,
     TreeSearch,
     training_set,
 )
-from reelgrove.operators.trees import VERDICT_COLUMNS, PageClassifier
+from reelgrove.operators.classifier.trees import VERDICT_COLUMNS, PageClassifier
 from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, keep_split
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.lines import LineSource, read_lines, screen

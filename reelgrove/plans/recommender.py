@@ -1,25 +1,23 @@
 """Jobs that train, tune, refresh and apply the movie recommender."""
 
-from itertools import islice
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.functions.metrics import error_sums, rmse_columns
-from reelgrove.operators.als import AlsSettings, rating_matrix, train_als
-from reelgrove.operators.als_tuning import (
+from reelgrove.operators.recommender.als import AlsSettings, rating_matrix, train_als
+from reelgrove.operators.recommender.tuning import (
     ALS_GRID,
     ALS_SWEEP_BASE,
     ALS_SWEEPS,
     RATING_COLUMNS,
-    AlsSearch,
+    als_search,
     holdout_predictions,
 )
-from reelgrove.operators.factors import FactorModel, rmse, vector_length
+from reelgrove.operators.recommender.factors import FactorModel, rmse, vector_length
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import current_titles, rating_summary, usable_ratings
-from reelgrove.operators.recommendations import (
+from reelgrove.operators.recommender.lists import (
     LIST_LENGTH,
     answer_requests,
     recommend_movies,
@@ -27,7 +25,7 @@ from reelgrove.operators.recommendations import (
 )
 from reelgrove.operators.splits import random_split, split_sizes, union_splits
 from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, fingerprint, keep_split
-from reelgrove.operators.vector_fitting import DEFAULT_REG, fold_in_users
+from reelgrove.operators.recommender.fitting import DEFAULT_REG, fold_in_users
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.catalogue import read_titles
 from reelgrove.sources.lines import LineSource
@@ -79,8 +77,7 @@ def als_evaluation_job(
         run.note(**rating_summary(rows).first().asDict(), **sizes)
 
         max_rank = max(ALS_SWEEP_BASE.rank, *grid["rank"], *sweeps.get("rank", ()))
-        with rating_matrix(union_splits(rows, "train"), max_rank) as train:
-            search = AlsSearch(train, union_splits(rows, "validation"), trial_log, seed)
+        with als_search(rows, max_rank, trial_log, seed) as search:
             run.write("sweeps", search.sweep(ALS_SWEEP_BASE, sweeps))
             winner, trials = search.grid(grid, parallelism)
             model = search.model(winner).in_single_precision().save(run.path("model"), winner._asdict())
@@ -179,8 +176,8 @@ def warm_start_job(
     start = spark.read.parquet(reached[done]) if done else saved
 
     with publishing(spark, output) as run, rating_matrix(rows, settings.rank) as matrix:
-        for step in islice(matrix.iterate(settings.rank, reg, start=start), iterations - done):
-            number = done + step.number
+        steps = matrix.iterate(settings.rank, reg, start=start)
+        for number, step in zip(range(done + 1, iterations + 1), steps):
             if number % save_every == 0 and number < iterations and number not in reached:
                 with progress.publish(number) as folder:
                     step.model().movies.write.parquet(folder)
@@ -198,5 +195,6 @@ def _train_and_save(
 ) -> FactorModel:
     parameters = {**settings._asdict(), "seed": seed}
     with rating_matrix(usable_ratings(as_table(spark, ratings, "ratings")), settings.rank) as matrix:
-        run.note(n_ratings=matrix.n_ratings, **parameters)
-        return matrix.fit(settings, seed).in_single_precision().save(run.path("model"), parameters)
+        fitted = matrix.fit(settings, seed=seed)
+        run.note(**parameters, n_ratings=fitted.n_ratings, train_rmse=fitted.train_rmse)
+        return fitted.model().in_single_precision().save(run.path("model"), parameters)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrove.operators.als import AlsSettings, rating_matrix, trace_convergence
-from reelgrove.operators.als_tuning import ALS_SWEEP_BASE, ALS_SWEEPS, AlsSearch, cross_validate_als
-from reelgrove.operators.factors import FactorModel, vector_length
+from reelgrove.operators.recommender.als import AlsSettings, trace_convergence
+from reelgrove.operators.recommender.tuning import ALS_SWEEP_BASE, ALS_SWEEPS, als_search, cross_validate_als
+from reelgrove.operators.recommender.factors import FactorModel, vector_length
 from reelgrove.operators.partitioning import lookup_join
-from reelgrove.operators.splits import random_split, union_splits
+from reelgrove.operators.splits import random_split
 from reelgrove.plans import recommender as jobs
 from reelgrove.queries.shared import output_folder, saved_recommender, usable_log
 from reelgrove.sources.tables import read_table
@@ -52,8 +52,8 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE against fit time, as rank, iterations and regularisation vary one by one."""
     rows = random_split(usable_log(spark, data_dir))
-    with rating_matrix(union_splits(rows, "train"), max(ALS_SWEEPS["rank"])) as train:
-        return AlsSearch(train, union_splits(rows, "validation")).sweep(ALS_SWEEP_BASE, ALS_SWEEPS)
+    with als_search(rows, max(ALS_SWEEPS["rank"])) as search:
+        return search.sweep(ALS_SWEEP_BASE, ALS_SWEEPS)
 
 
 def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

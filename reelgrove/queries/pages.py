@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrove.operators import features, trees
+from reelgrove.operators.classifier import features, trees
 from reelgrove.operators.ordering import first_rows
 from reelgrove.plans import classifier as jobs
 from reelgrove.queries.shared import (

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrove.operators import factors, recommendations
 from reelgrove.operators.ratings import attach_titles
+from reelgrove.operators.recommender import factors, lists
 from reelgrove.queries.shared import (
     NUMBERED_RATINGS_SQL,
     PREDICTED_RATINGS_SQL,
@@ -77,8 +77,8 @@ SELECT user_id, rank, movie_id, title, score FROM user_lists LEFT JOIN titles US
 
 def top_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best movies, with titles, for every user of the model."""
-    lists = recommendations.recommend_movies(saved_recommender(spark, data_dir))
-    return recommendations.titled(lists, catalogue_titles(spark, data_dir))
+    best = lists.recommend_movies(saved_recommender(spark, data_dir))
+    return lists.titled(best, catalogue_titles(spark, data_dir))
 
 
 TOP_USERS_SQL = f"""
@@ -89,13 +89,13 @@ SELECT movie_id, title, rank, user_id, score FROM movie_lists LEFT JOIN titles U
 
 def top_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users most likely to enjoy each movie, out of all users of the model."""
-    lists = recommendations.recommend_users(saved_recommender(spark, data_dir))
-    return recommendations.titled(lists, catalogue_titles(spark, data_dir))
+    best = lists.recommend_users(saved_recommender(spark, data_dir))
+    return lists.titled(best, catalogue_titles(spark, data_dir))
 
 
 def approx_top_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten users per movie from a shortlist; at least 95% of the rows are in the exact lists."""
-    return recommendations.recommend_users(saved_recommender(spark, data_dir), recall=0.95)
+    return lists.recommend_users(saved_recommender(spark, data_dir), recall=0.95)
 
 
 ANSWERS_SQL = f"""
@@ -113,7 +113,7 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies for a user, or ten users for a movie, once for each request."""
     requests = read_table(spark, data_dir, "rec_requests")
     model, titles = saved_recommender(spark, data_dir), catalogue_titles(spark, data_dir)
-    return recommendations.answer_requests(model, requests, titles)
+    return lists.answer_requests(model, requests, titles)
 
 
 TOP_UNRATED_MOVIES_SQL = f"""
@@ -127,7 +127,7 @@ QUALIFY rank <= 10
 def top_unrated_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten best movies that none of their logged rows names."""
     log = read_table(spark, data_dir, "ratings")
-    return recommendations.recommend_movies(saved_recommender(spark, data_dir), exclude=log)
+    return lists.recommend_movies(saved_recommender(spark, data_dir), exclude=log)
 
 
 RANKING_QUALITY_SQL = f"""
@@ -145,7 +145,7 @@ GROUP BY user_id
 def holdout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how high the model ranks the favourites among their first ten ratings."""
     log = read_table(spark, data_dir, "ratings")
-    return recommendations.ranking_quality(saved_recommender(spark, data_dir), log)
+    return lists.ranking_quality(saved_recommender(spark, data_dir), log)
 
 
 EXPOSURE_SQL = f"""
@@ -160,4 +160,4 @@ FROM movie_factors m
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, how many top-ten lists hold it or start with it, beside how often it is rated."""
-    return recommendations.exposure(saved_recommender(spark, data_dir), usable_log(spark, data_dir))
+    return lists.exposure(saved_recommender(spark, data_dir), usable_log(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrove.operators.factors import FactorModel
-from reelgrove.operators.features import category_dictionary
+from reelgrove.operators.recommender.factors import FactorModel
+from reelgrove.operators.classifier.features import category_dictionary
 from reelgrove.operators.ratings import current_titles, usable_ratings
-from reelgrove.operators.trees import PageClassifier, newest_tree
+from reelgrove.operators.classifier.trees import PageClassifier, newest_tree
 from reelgrove.sources.pages import good_pages
 from reelgrove.sources.scratch import scratch_folder
 from reelgrove.sources.tables import MEASURES, read_table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.operators.splits import random_split
-from reelgrove.operators.tree_tuning import (
+from reelgrove.operators.classifier.tuning import (
     TREE_SWEEP_BASE,
     TREE_SWEEPS,
     TreeSearch,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrove.operators.trees import PageClassifier
+from reelgrove.operators.classifier.trees import PageClassifier
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.lines import accepted, rejected, without_accepted_text
 from reelgrove.sources.pages import parse_page_table

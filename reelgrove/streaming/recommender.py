@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.dates import utc_day
-from reelgrove.operators.als import AlsSettings, rating_matrix
-from reelgrove.operators.factors import FactorModel, prediction_errors, vector_length
+from reelgrove.operators.recommender.als import AlsSettings, rating_matrix
+from reelgrove.operators.recommender.factors import FactorModel, prediction_errors, vector_length
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import usable_ratings
-from reelgrove.operators.recommendations import ANSWER_SCHEMA, LIST_LENGTH, answer_requests
-from reelgrove.operators.vector_fitting import DEFAULT_REG, equation_sums, solve_sums
+from reelgrove.operators.recommender.lists import ANSWER_SCHEMA, LIST_LENGTH, answer_requests
+from reelgrove.operators.recommender.fitting import DEFAULT_REG, equation_sums, solve_sums
 from reelgrove.sources import files
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.tables import SCHEMAS
@@ -94,7 +94,7 @@ def retrain(
             fit = settings._replace(iterations=refresh_iterations)
         if size > (1 + min_growth) * trained_on:
             with models.publish() as folder, rating_matrix(rows, fit.rank) as matrix:
-                model = matrix.fit(fit, start=start).in_single_precision()
+                model = matrix.fit(fit, start=start).model().in_single_precision()
                 model.save(folder, {**fit._asdict(), "n_ratings": size})
 
     return Stream(start_batches(usable_ratings(ratings), output, process, every), {"log": log})
