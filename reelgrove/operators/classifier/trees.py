@@ -5,13 +5,14 @@ at most the ``threshold``, else to 2n+1. A feature is a measure, or ``category=X
 pages of exactly that category and 0 for others.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgrove.functions.fields import computed_once
 from reelgrove.functions.metrics import auc_column, confusion_counts
 from reelgrove.functions.vectors import array_constant
 from reelgrove.operators.classifier.features import flag_unseen_categories
@@ -59,11 +60,15 @@ class PageClassifier:
 
         Both are null where a page is bad or training never saw its category; ``reason`` says which.
         """
-        routed = route(flag_unseen_categories(parsed, self.dictionary), self.nodes)
+        routed = self._route(flag_unseen_categories(parsed, self.dictionary))
         prediction = F.when(F.col("reason").isNull(), F.col("prediction"))
         classified = routed.select(*parsed.columns, prediction.alias("prediction"))
         return classified.withColumn("class_name", class_name(F.col("prediction")))
 
+    @cached_property
+    def _route(self) -> Callable[[DataFrame], DataFrame]:
+        return router(self.nodes)
+
 
 def newest_tree(nodes: DataFrame) -> DataFrame:
     """The nodes of the tree with the highest ``tree_no``, which is the one in service."""
@@ -79,7 +84,12 @@ def cut_to_depths(nodes: DataFrame, depths: list[int]) -> DataFrame:
 
 
 def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per typed page and tree, with ``tree_no`` and the leaf's ``prediction`` and ``score``.
+    """One row per typed page and tree, with ``tree_no`` and its leaf's ``prediction`` and ``score``."""
+    return router(nodes)(pages)
+
+
+def router(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`route`, prepared once for any number of page tables.
 
     Trees that pass the size check become part of the plan, and pages are not shuffled. Larger ones
     are joined level by level.
@@ -90,10 +100,18 @@ def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
         "category": F.when(is_category, F.substr("feature", F.lit(len(CATEGORY_PREFIX) + 1))),
     }
     nodes = nodes.withColumns(tests).select("tree_no", "node_no", *_NODE_NAMES)
-    few = collect_within(nodes, broadcast_rows(pages.sparkSession, NODE_BYTES))
-    at_leaf = _route_by_joins(pages, nodes) if few is None else _route_in_place(pages, few.to_pylist())
-    verdict = F.col("node.node_class").alias("prediction"), F.col("node.node_score").alias("score")
-    return at_leaf.select(*pages.columns, "tree_no", *verdict)
+    few = collect_within(nodes, broadcast_rows(nodes.sparkSession, NODE_BYTES))
+    leaves = None if few is None else _leaves_reached(few.to_pylist())
+
+    def route_pages(pages: DataFrame) -> DataFrame:
+        if leaves is None:
+            arrived = _route_by_joins(pages, nodes)
+        else:
+            arrived = pages.withColumn("node", F.explode(leaves)).select("*", "node.tree_no")
+        verdict = "node.node_class AS prediction", "node.node_score AS score"
+        return arrived.selectExpr(*pages.columns, "tree_no", *verdict)
+
+    return route_pages
 
 
 def class_name(prediction: Column, names: tuple[str, str] = CLASS_NAMES) -> Column:
@@ -143,8 +161,8 @@ def _goes_right(node: Column) -> Column:
     return F.when(value <= node["threshold"], 0).otherwise(1)
 
 
-def _route_in_place(pages: DataFrame, nodes: list[dict]) -> DataFrame:
-    """Walk an array of all nodes, in which each node knows the place of its first child."""
+def _leaves_reached(nodes: list[dict]) -> Column:
+    """The page's leaf in each tree, found in an array where nodes know their first child's place."""
     nodes.sort(key=lambda node: (node["tree_no"], node["node_no"]))
     places = {(node["tree_no"], node["node_no"]): place for place, node in enumerate(nodes)}
     for node in nodes:
@@ -159,9 +177,8 @@ def _route_in_place(pages: DataFrame, nodes: list[dict]) -> DataFrame:
         child = F.get(all_nodes, node["first_child"] + _goes_right(node))
         return F.when(node["is_leaf"], node).otherwise(child)
 
-    leaf = F.aggregate(F.array_repeat(F.lit(0), depth), F.col("root"), descend)
-    started = pages.withColumn("root", F.explode(roots))
-    return computed_once(started, node=leaf).withColumn("tree_no", F.col("node.tree_no"))
+    levels = F.array_repeat(F.lit(0), depth)
+    return F.transform(roots, lambda root: F.aggregate(levels, root, descend))
 
 
 def _route_by_joins(pages: DataFrame, nodes: DataFrame) -> DataFrame:

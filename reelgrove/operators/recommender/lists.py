@@ -3,7 +3,9 @@
 Lists run by descending score with ties to the lower id. Scores are not clipped to the rating scale.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import is_finite
@@ -13,6 +15,7 @@ from reelgrove.operators.recommender.ranking import rank_pairs, shortlist, top_c
 from reelgrove.operators.ratings import PAIR, attach_titles
 from reelgrove.operators.splits import with_user_position
 from reelgrove.sources.scratch import materialize
+from reelgrove.sources.tables import local_table
 
 LIST_LENGTH = 10
 
@@ -55,6 +58,14 @@ def titled(lists: DataFrame, titles: DataFrame) -> DataFrame:
     return attach_titles(lists, titles, row_id=["user_id"]).select(columns)
 
 
+def requests_for(spark: SparkSession, users: Sequence[int], movies: Sequence[int]) -> DataFrame:
+    """Numbered requests for the best movies of some users and the best users of some movies."""
+    asked = [(MOVIES_FOR_USER, user, None) for user in users]
+    asked += [(USERS_FOR_MOVIE, None, movie) for movie in movies]
+    rows = [(number, *request) for number, request in enumerate(asked, 1)]
+    return local_table(spark, rows, "request_id bigint, choice string, user_id bigint, movie_id bigint")
+
+
 def answer_requests(
     model: FactorModel, requests: DataFrame, titles: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:

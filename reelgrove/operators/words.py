@@ -55,7 +55,8 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(group)
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches; with a grouping key it never has to.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total")
     )
     return (

@@ -1,11 +1,13 @@
 """Jobs that train, tune, refresh and apply the movie recommender."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.functions.metrics import error_sums, rmse_columns
-from reelgrove.operators.recommender.als import AlsSettings, rating_matrix, train_als
+from reelgrove.operators.recommender.als import AlsSettings, rating_matrix
 from reelgrove.operators.recommender.tuning import (
     ALS_GRID,
     ALS_SWEEP_BASE,
@@ -16,20 +18,21 @@ from reelgrove.operators.recommender.tuning import (
 )
 from reelgrove.operators.recommender.factors import FactorModel, rmse, vector_length
 from reelgrove.operators.partitioning import lookup_join
-from reelgrove.operators.ratings import current_titles, rating_summary, usable_ratings
+from reelgrove.operators.ratings import rating_summary, usable_ratings
 from reelgrove.operators.recommender.lists import (
     LIST_LENGTH,
     answer_requests,
     recommend_movies,
+    requests_for,
     titled,
 )
 from reelgrove.operators.splits import random_split, split_sizes, union_splits
 from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, fingerprint, keep_split
 from reelgrove.operators.recommender.fitting import DEFAULT_REG, fold_in_users
 from reelgrove.plans.run import Run, publishing
-from reelgrove.sources.catalogue import read_titles
+from reelgrove.sources.catalogue import as_titles, read_titles
 from reelgrove.sources.lines import LineSource
-from reelgrove.sources.ratings import read_ratings
+from reelgrove.sources.ratings import as_rating_log, read_ratings
 from reelgrove.sources.tables import TableSource, as_table
 from reelgrove.sources.versions import Versions
 
@@ -42,16 +45,38 @@ def recommendation_job(
     output: str,
     settings: AlsSettings = AlsSettings(),
     k: int = LIST_LENGTH,
+    seed: int = DEFAULT_SEED,
     strict: bool = False,
     encoding: str = "UTF-8",
 ) -> Run:
-    """Train once on all rating files, and publish titled ``answers`` to all requests."""
+    """Train once on all rating files, and publish the ``model`` and titled ``answers`` to requests."""
     with publishing(spark, output) as run:
         rows = read_ratings(spark, ratings, run.path("quarantine/ratings"), strict)
         titles = read_titles(spark, catalogue, run.path("quarantine/catalogue"), strict, encoding)
         run.note(**rating_summary(rows).first().asDict())
-        requests = as_table(spark, requests, "rec_requests")
-        run.write("answers", answer_requests(train_als(rows, settings), requests, titles, k))
+        model = _train_and_save(rows, run, settings, seed)
+        run.write("answers", answer_requests(model, as_table(spark, requests, "rec_requests"), titles, k))
+    return run
+
+
+def answer_job(
+    spark: SparkSession,
+    model: FactorModel,
+    movies: TableSource,
+    output: str,
+    requests: TableSource | None = None,
+    for_users: Sequence[int] = (),
+    for_movies: Sequence[int] = (),
+    k: int = LIST_LENGTH,
+) -> Run:
+    """Publish a saved model's ``answers``, either to a table of requests or for some given ids."""
+    if (requests is None) != bool(for_users or for_movies):
+        raise ValueError("Give either requests, or ids of users and movies.")
+    if requests is None:
+        requests = requests_for(spark, for_users, for_movies)
+    requests = as_table(spark, requests, "rec_requests")
+    with publishing(spark, output) as run:
+        run.write("answers", answer_requests(model, requests, as_titles(spark, movies), k))
     return run
 
 
@@ -98,7 +123,7 @@ def train_recommender_job(
 ) -> Run:
     """Train on a whole rating log, and publish both factor tables as ``model``."""
     with publishing(spark, output) as run:
-        _train_and_save(spark, ratings, run, settings, seed)
+        _train_and_save(usable_ratings(as_rating_log(spark, ratings)), run, settings, seed)
     return run
 
 
@@ -113,9 +138,8 @@ def publish_recommendations_job(
 ) -> Run:
     """Retrain, and publish the ``model`` and every user's titled ``lists`` as one version."""
     with publishing(spark, output) as run:
-        model = _train_and_save(spark, ratings, run, settings, seed)
-        titles = current_titles(as_table(spark, movies, "movies"))
-        run.write("lists", titled(recommend_movies(model, k), titles))
+        model = _train_and_save(usable_ratings(as_rating_log(spark, ratings)), run, settings, seed)
+        run.write("lists", titled(recommend_movies(model, k), as_titles(spark, movies)))
     return run
 
 
@@ -124,7 +148,7 @@ def holdout_evaluation_job(
 ) -> Run:
     """Publish ``predictions`` for both per-user holdouts, and report each one's RMSE and counts."""
     with publishing(spark, output) as run:
-        predictions = holdout_predictions(as_table(spark, ratings, "ratings"), settings)
+        predictions = holdout_predictions(as_rating_log(spark, ratings), settings)
         sums = run.write("predictions", predictions).groupBy("set_name").agg(*error_sums())
         for name, errors in sorted(sums.select("set_name", F.struct(*rmse_columns())).collect()):
             run.note(**{name: errors.asDict()})
@@ -140,7 +164,7 @@ def fold_in_job(
 ) -> Run:
     """Publish vectors for the users that a model lacks as ``new_users``, and a ``model`` with them."""
     with publishing(spark, output) as run:
-        rows = usable_ratings(as_table(spark, ratings, "ratings"))
+        rows = usable_ratings(as_rating_log(spark, ratings))
         added = run.write("new_users", fold_in_users(model, rows, reg))
         known = model.users.select("user_id", "features")
         added = added.select("user_id", F.col("features").cast(known.schema["features"].dataType))
@@ -167,7 +191,7 @@ def warm_start_job(
         raise ValueError("At least one iteration is needed.")
     saved = as_table(spark, movie_factors, "movie_factors").select("movie_id", "features")
     settings = AlsSettings(vector_length(saved), iterations, reg)
-    rows = usable_ratings(as_table(spark, ratings, "ratings")).select(*RATING_COLUMNS)
+    rows = usable_ratings(as_rating_log(spark, ratings)).select(*RATING_COLUMNS)
     rows = lookup_join(rows, saved.select("movie_id"), "movie_id", "left_semi")
 
     progress = Versions(spark, f"{output}/progress/{fingerprint(rows)}-{fingerprint(saved)}-{reg}")
@@ -190,11 +214,9 @@ def warm_start_job(
     return run
 
 
-def _train_and_save(
-    spark: SparkSession, ratings: TableSource, run: Run, settings: AlsSettings, seed: int
-) -> FactorModel:
+def _train_and_save(ratings: DataFrame, run: Run, settings: AlsSettings, seed: int) -> FactorModel:
     parameters = {**settings._asdict(), "seed": seed}
-    with rating_matrix(usable_ratings(as_table(spark, ratings, "ratings")), settings.rank) as matrix:
+    with rating_matrix(ratings, settings.rank) as matrix:
         fitted = matrix.fit(settings, seed=seed)
         run.note(**parameters, n_ratings=fitted.n_ratings, train_rmse=fitted.train_rmse)
         return fitted.model().in_single_precision().save(run.path("model"), parameters)

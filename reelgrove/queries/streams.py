@@ -11,7 +11,6 @@ from reelgrove.queries.shared import (
     PARSED_RATINGS_SQL,
     PREDICTED_RATINGS_SQL,
     USABLE_RATINGS_SQL,
-    catalogue_titles,
     output_folder,
     saved_classifier,
     saved_recommender,
@@ -96,8 +95,8 @@ def stream_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved recommender's answers to the arriving requests, each given once."""
     requests = _replayed(spark, data_dir, "rec_requests")
-    model, titles = saved_recommender(spark, data_dir), catalogue_titles(spark, data_dir)
-    stream = recommender.serve_requests(requests, model, titles, output_folder(spark))
+    model, movies = saved_recommender(spark, data_dir), read_table(spark, data_dir, "movies")
+    stream = recommender.serve_requests(requests, model, movies, output_folder(spark))
     return stream.finish()["answers"].drop("model_version")
 
 
@@ -113,7 +112,7 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     Ratings and requests arrive in three waves. After each wave the trainer and then the server
     resume from their checkpoints, so the result is repeatable.
     """
-    trainer, server, titles = output_folder(spark), output_folder(spark), catalogue_titles(spark, data_dir)
+    trainer, server, movies = output_folder(spark), output_folder(spark), read_table(spark, data_dir, "movies")
     waves = zip(
         replay_in_waves(read_table(spark, data_dir, "ratings"), output_folder(spark), "line_id"),
         replay_in_waves(read_table(spark, data_dir, "rec_requests"), output_folder(spark), "request_id"),
@@ -121,7 +120,7 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     for log, requests in waves:
         recommender.retrain(log, trainer).query.awaitTermination()
         if recommender.model_versions(spark, trainer).complete():
-            recommender.serve_from_newest(requests, trainer, titles, server).query.awaitTermination()
+            recommender.serve_from_newest(requests, trainer, movies, server).query.awaitTermination()
     return recommender.answers_table(spark, server).read()
 
 

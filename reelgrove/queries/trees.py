@@ -37,7 +37,7 @@ def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved nodes of a default tree trained on all good labeled pages."""
     pages = read_table(spark, data_dir, "labeled_pages")
     run = jobs.train_classifier_job(spark, pages, output_folder(spark))
-    return run.tables["nodes"].drop("tree_no", "node_score")
+    return run.tables["nodes"].where("n_pages > 0").drop("tree_no", "node_score")
 
 
 def tree_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import to_integer, computed_once
 from reelgrove.operators.ratings import current_titles
-from reelgrove.sources.lines import LineSource, read_lines, screen
+from reelgrove.sources.lines import LineSource, accepted, read_lines, screen
+from reelgrove.sources.tables import TableSource, as_table, is_text
 
 
 def parse_catalogue(lines: DataFrame) -> DataFrame:
@@ -28,3 +29,10 @@ def read_titles(
     """One title per movie, from its last good line; bad lines go to the quarantine."""
     parsed = parse_catalogue(read_lines(spark, source, encoding))
     return current_titles(screen(parsed, quarantine_path, strict))
+
+
+def as_titles(spark: SparkSession, source: TableSource) -> DataFrame:
+    """One title per movie, from a ``movies`` table or from the good lines of a catalogue file."""
+    if is_text(spark, source):
+        return current_titles(accepted(parse_catalogue(read_lines(spark, source))))
+    return current_titles(as_table(spark, source, "movies"))

@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder unless it exists."""
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelgrove.functions.fields import to_integer, to_number, computed_once
 from reelgrove.operators.partitioning import spread
 from reelgrove.sources.lines import LineSource, read_lines, screen
+from reelgrove.sources.tables import TableSource, as_table, is_text
 
 FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"}
 
@@ -60,3 +61,10 @@ def with_exported_fields(lines: DataFrame) -> DataFrame:
 def read_exported_ratings(spark: SparkSession, source: LineSource) -> DataFrame:
     """Well-formed rating files as a rating log in file order; a malformed line is an error."""
     return with_exported_fields(read_lines(spark, source).select("line_id", "line"))
+
+
+def as_rating_log(spark: SparkSession, source: TableSource) -> DataFrame:
+    """A rating log from a DataFrame, a Parquet table or well-formed rating files."""
+    if is_text(spark, source):
+        return read_exported_ratings(spark, source)
+    return as_table(spark, source, "ratings")

@@ -42,6 +42,13 @@ SCHEMAS = {
 TableSource = DataFrame | str
 
 
+def is_text(spark: SparkSession, source: TableSource) -> bool:
+    """Whether a source is a path that neither is nor holds a ``.parquet`` file."""
+    if isinstance(source, DataFrame) or source.rstrip("/").endswith(".parquet"):
+        return False
+    return not any(name.endswith(".parquet") for name in spark.read.text(source).inputFiles())
+
+
 def as_table(spark: SparkSession, source: TableSource, name: str) -> DataFrame:
     """A DataFrame as it is, or the Parquet data at a path, read with the schema of table ``name``."""
     if isinstance(source, DataFrame):

@@ -25,9 +25,9 @@ def classify_pages(
     tables = page_tables(pages.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            tables["pages"].add(accepted(batch), batch_id)
-            tables["quarantine"].add(rejected(batch), batch_id)
+        classified = model.classify(parse_page_table(batch)).drop("measures")
+        with cached(without_accepted_text(classified)) as classified:
+            tables["pages"].add(accepted(classified), batch_id)
+            tables["quarantine"].add(rejected(classified), batch_id)
 
-    classified = without_accepted_text(model.classify(parse_page_table(pages)).drop("measures"))
-    return Stream(start_batches(classified, output, process, every), tables)
+    return Stream(start_batches(pages, output, process, every), tables)

@@ -13,8 +13,9 @@ from reelgrove.operators.ratings import usable_ratings
 from reelgrove.operators.recommender.lists import ANSWER_SCHEMA, LIST_LENGTH, answer_requests
 from reelgrove.operators.recommender.fitting import DEFAULT_REG, equation_sums, solve_sums
 from reelgrove.sources import files
+from reelgrove.sources.catalogue import as_titles
 from reelgrove.sources.incremental import IncrementalTable
-from reelgrove.sources.tables import SCHEMAS
+from reelgrove.sources.tables import SCHEMAS, TableSource, as_table
 from reelgrove.sources.versions import Versions
 from reelgrove.streaming.feeds import Stream, cached, start_batches
 
@@ -27,19 +28,19 @@ def answers_table(spark: SparkSession, output: str) -> IncrementalTable:
 def serve_requests(
     requests: DataFrame,
     model: FactorModel,
-    titles: DataFrame,
+    movies: TableSource,
     output: str,
     k: int = LIST_LENGTH,
     every: str | None = None,
 ) -> Stream:
     """Append to ``answers`` once per request, however late or often it is delivered."""
-    return _serve(requests, lambda: (None, model), titles, output, k, every)
+    return _serve(requests, lambda: (None, model), movies, output, k, every)
 
 
 def serve_from_newest(
     requests: DataFrame,
     trainer_output: str,
-    titles: DataFrame,
+    movies: TableSource,
     output: str,
     k: int = LIST_LENGTH,
     every: str | None = None,
@@ -57,7 +58,7 @@ def serve_from_newest(
         number, folder = max(versions.complete().items())
         return number, FactorModel.load(spark, folder)
 
-    return _serve(requests, newest, titles, output, k, every)
+    return _serve(requests, newest, movies, output, k, every)
 
 
 def model_versions(spark: SparkSession, output: str) -> Versions:
@@ -136,7 +137,7 @@ def user_factors_table(spark: SparkSession, output: str) -> IncrementalTable:
 
 def track_user_factors(
     ratings: DataFrame,
-    movie_factors: DataFrame,
+    movie_factors: TableSource,
     output: str,
     reg: float = DEFAULT_REG,
     every: str | None = None,
@@ -147,7 +148,7 @@ def track_user_factors(
     how much they rate. Each batch solves and upserts only the users that it touched.
     """
     users = user_factors_table(ratings.sparkSession, output)
-    vectors = movie_factors.select("movie_id", "features")
+    vectors = as_table(ratings.sparkSession, movie_factors, "movie_factors").select("movie_id", "features")
     paired = lookup_join(usable_ratings(ratings), vectors, "movie_id")
     sums = paired.groupBy("user_id").agg(equation_sums(vector_length(vectors)))
 
@@ -161,12 +162,13 @@ def track_user_factors(
 def _serve(
     requests: DataFrame,
     current_model: Callable[[], tuple[int | None, FactorModel]],
-    titles: DataFrame,
+    movies: TableSource,
     output: str,
     k: int,
     every: str | None,
 ) -> Stream:
     answers = answers_table(requests.sparkSession, output)
+    titles = as_titles(requests.sparkSession, movies)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
