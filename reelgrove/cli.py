@@ -15,6 +15,7 @@ from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.matrix import AlsSettings
 from reelgrove.operators.tuning import ParameterLists
 from reelgrove.plans import classifier, datasets, ingest, recommender, words
+from reelgrove.plans.run import current_run
 from reelgrove.session import get_session
 from reelgrove.sources.lines import LineSource, RejectedInputError
 from reelgrove.sources.tables import SCHEMAS
@@ -52,6 +53,7 @@ JOBS = {
     "load-catalogue": ingest.load_catalogue_job,
     "load-pages": ingest.load_pages_job,
     "check-pages": ingest.check_pages_job,
+    "current": current_run,
 }
 
 # Each stream, with the table whose Parquet files arrive in its inbox; None stands for text files.

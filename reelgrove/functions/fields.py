@@ -1,14 +1,15 @@
 """Strict parsing of raw text fields. A field that breaks its grammar becomes null."""
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's casts also accept text such as " 7", "1f" and "NaN", so the grammar is checked first.
 # The quantifiers are possessive to keep very long fields linear.
-INTEGER = r"\A[+-]?[0-9]++\z"
-NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+INTEGER = r"[+-]?[0-9]++"
+NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 UNKNOWN_MARKER = "?"
 
@@ -20,13 +21,13 @@ def is_finite(value: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """A 64-bit integer with an optional sign and no spaces around it."""
-    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(rf"\A{INTEGER}\z"), text.try_cast("bigint"))
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal number, which spaces may surround."""
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & is_finite(value), value)
+    return F.when(text.rlike(rf"\A{NUMBER}\z") & is_finite(value), value)
 
 
 def strip_quotes(text: Column) -> Column:
@@ -34,9 +35,21 @@ def strip_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit(""))
 
 
-def impute_numeric(text: Column, marker: str = UNKNOWN_MARKER, fill: float = 0.0) -> Column:
-    """A number, or ``fill`` where the text is exactly ``marker``."""
-    return F.when(text == marker, fill).otherwise(to_number(text))
+def impute_numbers(fields: Column, count: int, fill: int = 0) -> Column:
+    """Exactly ``count`` tab-separated numbers as an array, with ``fill`` for each unknown one.
+
+    Checking all fields with one pattern is several times faster than checking each. A number
+    beyond the range of a double comes out infinite; see :func:`all_finite`.
+    """
+    field = f"(?:{re.escape(UNKNOWN_MARKER)}|{NUMBER})"
+    filled = F.replace(fields, F.lit(UNKNOWN_MARKER), F.lit(str(fill)))
+    is_valid = fields.rlike(rf"\A{field}(?:\t{field}){{{count - 1}}}\z")
+    return F.when(is_valid, F.split(filled, "\t").cast("array<double>"))
+
+
+def all_finite(values: Column) -> Column:
+    """Whether there is an array, and all of its values are finite."""
+    return (is_finite(F.array_min(values)) & is_finite(F.array_max(values))).eqNullSafe(True)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -32,7 +32,7 @@ def confusion_counts() -> list[Column]:
     """Aggregates of 0/1 ``prediction`` against ``label``, with 1 as the positive class."""
     outcomes = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
     return [
-        F.count_if((F.col("prediction") == predicted) & (F.col("label") == actual)).alias(name)
+        F.expr(f"count_if(prediction = {predicted} AND label = {actual}) AS {name}")
         for name, (predicted, actual) in outcomes.items()
     ]
 
@@ -42,5 +42,4 @@ def auc_column() -> Column:
 
     That is the mean of the true-positive and true-negative rates; null if a class is absent.
     """
-    tp, fp, tn, fn = (F.col(name) for name in ("tp", "fp", "tn", "fn"))
-    return ((F.try_divide(tp, tp + fn) + F.try_divide(tn, tn + fp)) / 2).alias("auc")
+    return F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2")

@@ -29,4 +29,4 @@ def one_hot(index: Column, width: int) -> Column:
 
 def array_constant(values: list, element_type: str) -> Column:
     """An array literal that reaches the JVM in one call rather than one call per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>", {"mode": "FAILFAST"})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrove.functions.fields import UNKNOWN_MARKER, strip_quotes, to_number, computed_once
+from reelgrove.functions.fields import UNKNOWN_MARKER, computed_once, strip_quotes, to_number
 from reelgrove.functions.vectors import one_hot
 from reelgrove.operators.ordering import number_sorted
 from reelgrove.operators.partitioning import broadcast_rows, collect_within, lookup_join, spread

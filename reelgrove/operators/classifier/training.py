@@ -1,7 +1,9 @@
 """Training the page classifier with ``pyspark.ml``, and saving it as a readable table of nodes."""
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.operators.classifier.features import feature_names, with_features
 from reelgrove.operators.classifier.trees import PageClassifier, auc
+from reelgrove.operators.partitioning import lookup_join
 from reelgrove.sources import files
-from reelgrove.sources.scratch import scratch_folder, scratch_scope, store
+from reelgrove.sources.scratch import scratch_folder, scratch_scope
 from reelgrove.sources.tables import local_table
 
 # Keeps rounding noise from passing for a gain.
@@ -34,6 +37,17 @@ class TreeSettings(NamedTuple):
     max_bins: int = 10
 
 
+class _Node(NamedTuple):
+    """``idx`` is the slot of the feature that the node tests; None for a leaf."""
+
+    node_no: int
+    idx: int | None
+    threshold: float
+    node_class: int
+    n_pages: int
+    n_evergreen: int
+
+
 @dataclass(frozen=True)
 class FittedTree:
     """A trained tree and the duration of its fit. Without training pages it predicts class 0."""
@@ -53,12 +67,27 @@ class FittedTree:
         """The AUC of the hard predictions; None unless both labels occur."""
         return auc(self.predict(examples)).first().auc
 
+    def auc_by_depth(self, examples: DataFrame, depths: Sequence[int]) -> list[float | None]:
+        """:meth:`auc` of the tree cut off at each depth, from one pass over the examples."""
+        if self.model is None or min(depths) >= self.model.depth:
+            return [self.auc(examples)] * len(depths)
+        classes = {node.node_no: node.node_class for node in self._nodes}
+        leaves = [node.node_no for node in self._nodes if node.idx is None]
+        verdicts = [
+            (float(place), [classes[leaf >> max(0, leaf.bit_length() - 1 - depth)] for depth in depths])
+            for place, leaf in enumerate(leaves)
+        ]
+        verdicts = local_table(examples.sparkSession, verdicts, "leaf double, classes array<int>")
+        reached = lookup_join(self.model.transform(examples), verdicts, "leaf")
+        cut = reached.select("label", F.posexplode("classes").alias("cut", "prediction"))
+        areas = dict(auc(cut, "cut").select("cut", "auc").collect())
+        return [areas.get(place) for place in range(len(depths))]
+
     def nodes(self, dictionary: DataFrame) -> DataFrame:
         """The tree as a table of nodes, with the training pages that reached each."""
-        spark = dictionary.sparkSession
         nodes = local_table(
-            spark,
-            _numbered_nodes(spark, self.model) if self.model else [(1, None, 0.0, 0, 0, 0)],
+            dictionary.sparkSession,
+            self._nodes,
             "node_no bigint, idx int, threshold double, node_class int, n_pages bigint, "
             "n_evergreen bigint",
         )
@@ -77,14 +106,17 @@ class FittedTree:
     def save(self, folder: str, dictionary: DataFrame) -> PageClassifier:
         """Write the nodes, the dictionary and the settings, and return them as they were stored."""
         files.write_json(dictionary.sparkSession, f"{folder}/parameters.json", self.settings._asdict())
-        nodes = store(self.nodes(dictionary), f"{folder}/nodes")
-        return PageClassifier(nodes, store(dictionary, f"{folder}/categories"))
+        return PageClassifier(self.nodes(dictionary), dictionary).save(folder)
+
+    @cached_property
+    def _nodes(self) -> list[_Node]:
+        return _read_nodes(self.model) if self.model else [_Node(1, None, 0.0, 0, 0, 0)]
 
 
 def training_examples(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Typed labeled pages with a ``vector`` column, in which every feature is continuous."""
+    """Typed labeled pages with one ``vector``, all continuous, for their category and measures."""
     vector = array_to_vector(F.col("features")).alias("vector")
-    return with_features(pages, dictionary).select(*pages.columns, vector)
+    return with_features(pages, dictionary).select(*pages.columns, vector).drop("category", "measures")
 
 
 def train_tree(
@@ -95,6 +127,7 @@ def train_tree(
         return FittedTree(None, settings, 0)
     estimator = DecisionTreeClassifier(
         featuresCol="vector",
+        leafCol="leaf",
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -106,19 +139,19 @@ def train_tree(
     return FittedTree(model, settings, int(1000 * (time.perf_counter() - started)))
 
 
-def _numbered_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> list[tuple]:
-    """Spark only shows a tree's nodes in its saved form, so they are read from there."""
+def _read_nodes(model: DecisionTreeClassificationModel) -> list[_Node]:
+    """A tree's nodes in pre-order. Spark shows their counts only in the saved form."""
+    spark = SparkSession.active()
     with scratch_scope():
         path = f"{scratch_folder(spark, 'tree')}/model"
         model.save(path)
         saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").toArrow()
-    rows, numbers = [], {0: 1}
-    # Saved ids are in pre-order, so a node is numbered before its children are met.
+    nodes, numbers = [], {0: 1}
     for node in saved.sort_by("id").to_pylist():
-        number, feature, threshold = numbers[node["id"]], None, 0.0
+        number, idx, threshold = numbers[node["id"]], None, 0.0
         if node["leftChild"] >= 0:
             numbers[node["leftChild"]], numbers[node["rightChild"]] = 2 * number, 2 * number + 1
-            feature, [threshold] = node["split"].values()
-        ephemeral, evergreen = map(int, node["impurityStats"])
-        rows.append((number, feature, threshold, int(node["prediction"]), ephemeral + evergreen, evergreen))
-    return rows
+            idx, [threshold] = node["split"].values()
+        counts = [int(count) for count in node["impurityStats"]]
+        nodes.append(_Node(number, idx, threshold, int(node["prediction"]), sum(counts), counts[1]))
+    return nodes

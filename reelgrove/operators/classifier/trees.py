@@ -75,14 +75,6 @@ def newest_tree(nodes: DataFrame) -> DataFrame:
     return nodes.where(F.col("tree_no") == nodes.agg(F.max("tree_no")).first()[0])
 
 
-def cut_to_depths(nodes: DataFrame, depths: list[int]) -> DataFrame:
-    """Copies of one tree that end at each of the depths, with the depth as their ``tree_no``."""
-    first_of_last_level = F.expr("shiftleft(1L, int(tree_no))")
-    copies = nodes.withColumn("tree_no", F.explode(array_constant(depths, "bigint")))
-    is_leaf = F.col("is_leaf") | (F.col("node_no") >= first_of_last_level)
-    return copies.where(F.col("node_no") < 2 * first_of_last_level).withColumn("is_leaf", is_leaf)
-
-
 def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per typed page and tree, with ``tree_no`` and its leaf's ``prediction`` and ``score``."""
     return router(nodes)(pages)
@@ -182,18 +174,17 @@ def _leaves_reached(nodes: list[dict]) -> Column:
 
 
 def _route_by_joins(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each page carries its last ``node`` and the number of its next one, null after a leaf."""
     tree_numbers, last_node = nodes.agg(F.collect_set("tree_no"), F.max("node_no")).first()
-    key = F.concat_ws(":", "tree_no", "node_no").alias("node_key")
     walking = pages.withColumn("tree_no", F.explode(array_constant(tree_numbers, "bigint")))
     walking = walking.withColumns({"node_no": F.lit(1).cast("bigint"), "node": F.lit(None)})
+    node = F.coalesce("reached", "node")
+    step = {"node": node, "node_no": F.when(~node.is_leaf, 2 * F.col("node_no") + _goes_right(node))}
     for depth in range(last_node.bit_length()):
         level = nodes.where(F.col("node_no").between(2**depth, 2 ** (depth + 1) - 1))
-        level = sized(level.select(key, F.struct(*_NODE_NAMES).alias("reached")))
-        walking = walking.withColumn("node_key", F.when(F.col("node_no").isNotNull(), key))
+        level = sized(level.select("tree_no", "node_no", F.struct(*_NODE_NAMES).alias("reached")))
         if not is_small(level):
             walking = materialize(walking, "walking")
-        node = F.coalesce("reached", "node")
-        next_no = F.when(~node["is_leaf"], 2 * F.col("node_no") + _goes_right(node))
-        walking = lookup_join(walking, level, "node_key", "left")
-        walking = walking.select(*pages.columns, "tree_no", next_no.alias("node_no"), node.alias("node"))
+        walking = lookup_join(walking, level, ["tree_no", "node_no"], "left")
+        walking = walking.withColumns(step).drop("reached")
     return walking

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.operators.classifier.features import category_dictionary
-from reelgrove.operators.splits import FOLDS, fold_column, union_splits
 from reelgrove.operators.classifier.training import (
     FittedTree,
     TreeSettings,
     train_tree,
     training_examples,
 )
-from reelgrove.operators.classifier.trees import auc, cut_to_depths, route
+from reelgrove.operators.classifier.trees import auc
+from reelgrove.operators.splits import FOLDS, fold_column, union_splits
 from reelgrove.operators.tuning import (
     DEFAULT_PARALLELISM,
     Outcome,
@@ -25,7 +25,7 @@ from reelgrove.operators.tuning import (
     Search,
     mean_of_defined,
 )
-from reelgrove.session import run_concurrently
+from reelgrove.session import cached, run_concurrently
 from reelgrove.sources.tables import local_table
 
 # The standard searches: one parameter at a time around a base, and the full grid.
@@ -63,13 +63,10 @@ def training_set(pages: DataFrame) -> Iterator[TrainingSet]:
     worthwhile = min(pages.sparkSession.sparkContext.defaultParallelism, size // MIN_PAGES_PER_TASK)
     tasks = max(1, worthwhile, math.ceil(size / MAX_PAGES_PER_TASK))
     dictionary = category_dictionary(pages)
-    examples = training_examples(pages.drop("file_name", "url"), dictionary)
-    examples = examples.repartition(tasks, "line_id").sortWithinPartitions("line_id").persist()
-    try:
+    examples = training_examples(pages, dictionary).repartition(tasks, "line_id")
+    with cached(examples.sortWithinPartitions("line_id")) as examples:
         examples.count()
         yield TrainingSet(examples, dictionary)
-    finally:
-        examples.unpersist()
 
 
 class TreeSearch(Search):
@@ -77,7 +74,7 @@ class TreeSearch(Search):
 
     Trees grow greedily, so a shallow one is the top of a deeper one with the same impurity and
     bins. A grid therefore fits only the deepest and cuts the others from it, and their ``train_ms``
-    is that of the shared fit. Sweeps exist to compare fit times, and fit every tree on its own.
+    is that of the shared fit. Sweeps, and grids that are ``timed``, fit every tree on its own.
     """
 
     settings_type = TreeSettings
@@ -85,32 +82,29 @@ class TreeSearch(Search):
     metric_name = "auc"
     maximize = True
 
-    def __init__(self, data: TrainingSet, log_path: str | None = None, seed: int = DEFAULT_SEED):
-        super().__init__(data.examples.sparkSession, log_path)
-        self._data, self._seed = data, seed
+    def __init__(self, examples: DataFrame, log_path: str | None = None, seed: int = DEFAULT_SEED):
+        super().__init__(examples.sparkSession, log_path)
+        self._examples, self._seed = examples, seed
 
     def grid_and_refit(
-        self, values: ParameterLists = TREE_GRID, parallelism: int = DEFAULT_PARALLELISM
+        self,
+        values: ParameterLists = TREE_GRID,
+        parallelism: int = DEFAULT_PARALLELISM,
+        timed: bool = False,
     ) -> tuple[FittedTree, DataFrame]:
         """Search the grid, then fit the winner's settings to train and validation together."""
-        winner, trials = self.grid(values, parallelism)
-        seen = union_splits(self._data.examples, "train", "validation")
+        winner, trials = self.grid(values, parallelism, timed)
+        seen = union_splits(self._examples, "train", "validation")
         return train_tree(seen, winner, self._seed), trials
 
     def _family(self, settings: TreeSettings, timed: bool) -> tuple:
         return settings if timed else (settings.impurity, settings.max_bins)
 
     def _run_family(self, family: list[TreeSettings], concurrent_fits: int) -> list[Outcome]:
-        examples, dictionary = self._data
-        validation = union_splits(examples, "validation")
+        train, validation = (union_splits(self._examples, name) for name in ("train", "validation"))
         depths = [settings.max_depth for settings in family]
-        deepest = family[0]._replace(max_depth=max(depths))
-        tree = train_tree(union_splits(examples, "train"), deepest, self._seed)
-        if len(family) == 1:
-            return [Outcome(tree.auc(validation), tree.train_ms)]
-        routed = route(validation, cut_to_depths(tree.nodes(dictionary), depths))
-        by_depth = dict(auc(routed, "tree_no").select("tree_no", "auc").collect())
-        return [Outcome(by_depth.get(depth), tree.train_ms) for depth in depths]
+        tree = train_tree(train, family[0]._replace(max_depth=max(depths)), self._seed)
+        return [Outcome(area, tree.train_ms) for area in tree.auc_by_depth(validation, depths)]
 
 
 def cross_validate_tree(

@@ -66,7 +66,7 @@ def number_within(rows: DataFrame, key: str, name: str, order_by: str = "line_id
     Only hot keys are cut into ranges, so the table is shuffled once and the offsets stay few.
     """
     sample = sample_rows(rows.select(key, order_by))
-    hot = hot_keys(rows.sparkSession, sample, key).select(key, F.lit(True).alias("_is_hot"))
+    hot = hot_keys(rows.sparkSession, sample.select([key])).select(key, F.lit(True).alias("_is_hot"))
     ranged = _with_range(rows, order_by, sample)
 
     sizes = ranged.join(hot, key).groupBy(key, _RANGE).count()
@@ -107,10 +107,11 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     return stored.join(offsets, list(run)).select(*rows.columns, number)
 
 
-def partition_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """One consecutive range per partition, so that written files follow each other by name."""
-    partitions = min(shuffle_partitions(rows.sparkSession), MAX_ORDERED_FILES)
-    return rows.repartitionByRange(partitions, *order_by)
+def sort_for_files(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort so that the written files, read in name order, give the rows in order."""
+    if shuffle_partitions(rows.sparkSession) <= MAX_ORDERED_FILES:
+        return rows.orderBy(*order_by)
+    return rows.repartitionByRange(MAX_ORDERED_FILES, *order_by).sortWithinPartitions(*order_by)
 
 
 def first_rows(rows: DataFrame, n: int, order_by: str = "line_id") -> DataFrame:

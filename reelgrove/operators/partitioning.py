@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,49 +73,52 @@ def sample_rows(rows: DataFrame) -> pa.Table:
     return rows.sample(wanted / max(rows.count(), wanted), seed=0).toArrow()
 
 
-def hot_keys(spark: SparkSession, sample: pa.Table, key: str) -> DataFrame:
-    """The keys that fill more than one slice, with the number of pieces to cut each into.
+def hot_keys(spark: SparkSession, sample: pa.Table) -> DataFrame:
+    """The keys in a sample that fill more than one slice, with the pieces to cut each into.
 
     There are fewer of them than slices, so the result is safe to broadcast.
     """
-    keys, counts = pc.value_counts(sample[key].drop_null()).flatten()
-    pieces = np.ceil(np.asarray(counts) * slice_count(spark) / max(sample.num_rows, 1))
-    hot = pa.table({key: keys, _PIECES: pieces.astype(np.int64)}).filter(pieces > 1)
+    counted = sample.drop_null().group_by(sample.column_names).aggregate([([], "count_all")])
+    shares = np.asarray(counted["count_all"]) / max(sample.num_rows, 1)
+    pieces = np.ceil(shares * slice_count(spark)).astype(np.int64)
+    hot = counted.select(sample.column_names).append_column(_PIECES, [pieces]).filter(pieces > 1)
     return F.broadcast(spark.createDataFrame(hot))
 
 
-def with_salt(rows: DataFrame, hot: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
-    """Add a column that cuts each hot key, and the null key, into pieces.
+def with_salt(rows: DataFrame, hot: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Add a column that cuts each of the :func:`hot_keys`, and the null key, into pieces.
 
     It is a hash of ``row_id``, the columns that tell a key's rows apart, so a retried task salts
     its rows in the same way.
     """
-    pieces = F.when(F.col(key).isNull(), MAX_SLICES).otherwise(F.coalesce(_PIECES, F.lit(1)))
-    salt = F.pmod(F.xxhash64(*row_id), pieces)
-    return rows.join(hot, key, "left").withColumn(SALT, salt).drop(_PIECES)
+    *keys, _ = hot.columns
+    of_null_key = (F.when(F.col(key).isNull(), MAX_SLICES) for key in keys)
+    salt = F.pmod(F.xxhash64(*row_id), F.coalesce(*of_null_key, _PIECES, F.lit(1)))
+    return rows.join(hot, keys, "left").withColumn(SALT, salt).drop(_PIECES)
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     row_id: Sequence[str] = ("line_id",),
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows whose ``key`` may be skewed to a table with few rows per key.
+    """Join rows whose key may be skewed to a table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a small lookup
     table. Beyond that the join is a shuffle, in which the hot keys are salted and only their lookup
     rows are copied. ``keys_like`` is a cheaper table to find the hot keys in than ``rows``.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if rows.isStreaming or is_small(lookup):
-        return rows.join(lookup, key, how)
-    keys = (rows if keys_like is None else keys_like).select(key)
-    hot = hot_keys(rows.sparkSession, sample_rows(keys), key)
+        return rows.join(lookup, keys, how)
+    sampled = rows if keys_like is None else keys_like
+    hot = hot_keys(rows.sparkSession, sample_rows(sampled.select(keys)))
     salts = F.sequence(F.lit(0), F.coalesce(_PIECES, F.lit(1)) - 1)
-    copies = lookup.join(hot, key, "left").withColumn(SALT, F.explode(salts)).drop(_PIECES)
-    return with_salt(rows, hot, key, row_id).join(copies, [key, SALT], how).drop(SALT)
+    copies = lookup.join(hot, keys, "left").withColumn(SALT, F.explode(salts)).drop(_PIECES)
+    return with_salt(rows, hot, row_id).join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

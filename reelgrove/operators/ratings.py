@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.dates import utc_month
 from reelgrove.functions.fields import is_finite
-from reelgrove.operators.ordering import partition_in_order
+from reelgrove.operators.ordering import sort_for_files
 from reelgrove.operators.partitioning import lookup_join, sized
 from reelgrove.operators.splits import FOLDS, SPLIT_WEIGHTS, fold_column
 
 PAIR = ("user_id", "movie_id")
-EXPORT_ORDER = (*PAIR, "line_id")
 SKETCH_BITS = 14
 
 
@@ -113,7 +112,7 @@ def sort_ratings(ratings: DataFrame) -> DataFrame:
 
     With ``line_id`` in the sort key, a heavy user or pair spans as many tasks as it needs.
     """
-    return partition_in_order(ratings, EXPORT_ORDER).sortWithinPartitions(*EXPORT_ORDER)
+    return sort_for_files(ratings, (*PAIR, "line_id"))
 
 
 def fold_cold_starts(ratings: DataFrame, folds: int = FOLDS) -> DataFrame:

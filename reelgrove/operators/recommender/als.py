@@ -19,7 +19,6 @@ from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import rating_cells
 from reelgrove.operators.recommender.joined_matrix import JoinedMatrix
 from reelgrove.operators.recommender.matrix import AlsSettings, RatingMatrix
-from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import local_table
 
 
@@ -51,8 +50,7 @@ def train_als(
 ) -> FactorModel:
     """Fit one model to usable ratings. Repeated rows and pairs all count."""
     with rating_matrix(ratings, settings.rank) as matrix:
-        model = matrix.fit(settings, seed=seed).model().in_single_precision()
-        return FactorModel(materialize(model.users, "users"), model.movies, model.rank)
+        return matrix.fit(settings, seed=seed).model().in_single_precision().materialized()
 
 
 def trace_convergence(

@@ -7,6 +7,7 @@ with a movie's popularity, and no table of user vectors exists until a model is
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from reelgrove.functions.arrow import to_lists, to_matrix
+from reelgrove.functions.arrow import pack_rows, to_lists, to_matrix, unpack_rows
 from reelgrove.functions.least_squares import build_equations, equations_width, solve_owners
 from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import (
@@ -37,10 +38,6 @@ MIN_WORK_PER_TASK = 1_500_000
 MAX_SUMMED_BYTES = 256 << 20
 SHARES_PER_BATCH = 10_000
 
-_BLOCK_SCHEMA = (
-    "user_ids array<bigint>, users array<int>, movies array<int>, parts array<int>, "
-    "by_movie array<int>, cells array<double>"
-)
 _USER_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>"
 _ERRORS_SCHEMA = ", ".join(f"{name} double" for name in HeldOutErrors._fields)
 
@@ -60,7 +57,7 @@ class BlockedMatrix(RatingMatrix):
 
         by_user = cells.repartition(self._tasks(max_rank), "user_id")
         ordered = by_user.sortWithinPartitions("user_id", "movie_id", "part")
-        self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), _BLOCK_SCHEMA).persist()
+        self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), "block binary").persist()
 
     def _iterate(
         self, movies: DataFrame, rank: int, reg: float, held_out: int, concurrent_fits: int
@@ -129,14 +126,23 @@ class BlockedMatrix(RatingMatrix):
 
 
 class _Block(NamedTuple):
-    """Cells sorted by user. ``users`` and ``movies`` are places; ``by_movie`` reorders the cells."""
+    """Cells sorted by user. ``users`` and ``movies`` are places; ``by_movie`` reorders the cells.
+
+    Few cells differ in their three sums, so each names one of the distinct ``sums`` by its kind.
+    With integers no wider than needed, a cell takes about a dozen bytes of cache.
+    """
 
     user_ids: np.ndarray
+    sums: np.ndarray
+    kinds: np.ndarray
     users: np.ndarray
     movies: np.ndarray
     parts: np.ndarray
     by_movie: np.ndarray
-    cells: np.ndarray
+
+    def select(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The users, movies and sums of some cells."""
+        return self.users[which], self.movies[which], self.sums.take(self.kinds[which], axis=0)
 
 
 def _places_in(ids: np.ndarray, wanted: pa.ChunkedArray) -> np.ndarray:
@@ -144,15 +150,22 @@ def _places_in(ids: np.ndarray, wanted: pa.ChunkedArray) -> np.ndarray:
     return order[np.searchsorted(ids[order], wanted)]
 
 
+def _narrow(naturals: np.ndarray | pa.Array | pa.ChunkedArray) -> np.ndarray:
+    naturals = np.asarray(naturals)
+    return naturals.astype(np.min_scalar_type(naturals.max()))
+
+
 def _pack_blocks(movie_ids: np.ndarray, batches: Batches) -> Batches:
     """Turn cells sorted by user into rows that each hold some whole users."""
 
     def pack(cells: pa.Table) -> pa.RecordBatch:
         user_ids, users = np.unique(cells["user_id"], return_inverse=True)
         movies = _places_in(movie_ids, cells["movie_id"])
-        places = np.int32([users, movies, cells["part"], np.argsort(movies, kind="stable")])
-        block = _Block(user_ids, *places, np.column_stack(cells.select(CELL_SUMS).columns))
-        return pa.record_batch([to_lists(array.reshape(1, -1)) for array in block], block._fields)
+        kinds = pack_rows(np.column_stack(cells.select(CELL_SUMS).columns)).dictionary_encode()
+        by_movie = np.argsort(_narrow(movies), kind="stable")
+        numbers = map(_narrow, (kinds.indices, users, movies, cells["part"], by_movie))
+        block = user_ids, unpack_rows(kinds.dictionary), *numbers
+        return pa.record_batch({"block": [pickle.dumps(block)]})
 
     held = []
     for batch in batches:
@@ -172,13 +185,11 @@ def _solved_blocks(
 ) -> Iterator[tuple[_Block, np.ndarray, np.ndarray]]:
     """Each block, which of its cells train, and its users' vectors (NaN without such cells)."""
     for batch in batches:
-        for row in range(len(batch)):
-            *arrays, cells = (np.asarray(column[row].values) for column in batch.columns)
-            block = _Block(*arrays, cells.reshape(-1, len(CELL_SUMS)))
+        for packed in batch["block"]:
+            block = _Block(*pickle.loads(packed.as_buffer()))
             trains = block.parts != held_out
-            training = block.users[trains], block.movies[trains], block.cells.compress(trains, 0)
             vectors = np.full((len(block.user_ids), movie_vectors.shape[1]), np.nan)
-            for users, solved in solve_owners(*training, movie_vectors, reg):
+            for users, solved in solve_owners(*block.select(trains), movie_vectors, reg):
                 vectors[users] = solved
             yield block, trains, vectors
 
@@ -190,12 +201,11 @@ def _movie_shares(
     movie_ids, movie_vectors = shared.value
     sums = np.zeros((n_summed, equations_width(movie_vectors.shape[1])))
     for block, trains, vectors in _solved_blocks(batches, movie_vectors, reg, held_out):
-        order = block.by_movie[trains[block.by_movie]]
-        movies, users, cells = block.movies[order], block.users[order], block.cells.take(order, 0)
+        users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
         cut = np.searchsorted(movies, n_summed)
         for stack, equations in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
             sums[stack] += equations
-        for first in range(cut, len(order), SHARES_PER_BATCH):
+        for first in range(cut, len(cells), SHARES_PER_BATCH):
             rows = slice(first, first + SHARES_PER_BATCH)
             numbers = np.hstack([cells[rows], vectors[users[rows]]])
             yield share_batch(movie_ids[movies[rows]], numbers, summed=False)
@@ -212,7 +222,7 @@ def _solve_unshuffled(shares: partial, reg: float, batches: Batches) -> Batches:
 
 def _user_rows(shared: Broadcast, reg: float, held_out: int, batches: Batches) -> Batches:
     for block, trains, vectors in _solved_blocks(batches, shared.value, reg, held_out):
-        counts = np.bincount(block.users, block.cells[:, 0] * trains).astype(np.int64)
+        counts = np.bincount(block.users, block.sums[block.kinds, 0] * trains).astype(np.int64)
         users = {"user_id": block.user_ids, "n_ratings": counts, "features": to_lists(vectors)}
         yield pa.record_batch(users).filter(counts > 0)
 
@@ -222,8 +232,8 @@ def _task_errors(shared: Broadcast, reg: float, held_out: int, batches: Batches)
     before, after = shared.value
     sums = np.zeros(len(HeldOutErrors._fields))
     for block, trains, vectors in _solved_blocks(batches, before, reg, held_out):
-        cells = block.cells[~trains]
-        predictions = np.vecdot(vectors[block.users[~trains]], after[block.movies[~trains]])
+        users, movies, cells = block.select(~trains)
+        predictions = np.vecdot(vectors[users], after[movies])
         scored = ~np.isnan(predictions)
         (n, total, squares), predictions = cells[scored].T, predictions[scored]
         squared_error = squares - predictions * (2 * total - predictions * n)

@@ -1,7 +1,7 @@
 """A trained recommender as two tables of vectors, and the ratings that it predicts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.recommendation import ALSModel
@@ -12,7 +12,7 @@ from reelgrove.functions.metrics import error_sums, rmse_columns
 from reelgrove.functions.vectors import dot
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.sources import files
-from reelgrove.sources.scratch import store
+from reelgrove.sources.scratch import materialize, store
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,20 @@ class FactorModel:
         users, movies = store(self.users, f"{folder}/users"), store(self.movies, f"{folder}/movies")
         parameters = {"rank": self.rank, **(parameters or {})}
         files.write_json(users.sparkSession, f"{folder}/parameters.json", parameters)
-        return type(self)(users, movies, self.rank)
+        return replace(self, users=users, movies=movies)
+
+    def materialized(self) -> Self:
+        """The model with its user vectors computed once, for a caller that reads them often."""
+        return replace(self, users=materialize(self.users, "users"))
 
     def in_single_precision(self) -> Self:
         """The model with 32-bit vectors, at half the size."""
         features = F.col("features").cast("array<float>")
-        users, movies = (side.withColumn("features", features) for side in (self.users, self.movies))
-        return type(self)(users, movies, self.rank)
+        return replace(
+            self,
+            users=self.users.withColumn("features", features),
+            movies=self.movies.withColumn("features", features),
+        )
 
     def as_table(self) -> DataFrame:
         """Both sides of a trained model: ``side``, ``id``, ``n_ratings`` and ``features``."""
@@ -88,6 +95,11 @@ def predict(
     return with_both.select(*ratings.columns, prediction.alias("prediction"))
 
 
+def join_predictions(predicted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Set stored predictions, one per user and movie, beside every rating of the same pair."""
+    return lookup_join(ratings, predicted, ["user_id", "movie_id"])
+
+
 def prediction_errors(model: FactorModel, ratings: DataFrame, *by: Column | str) -> DataFrame:
     """The additive parts of :func:`rmse`, overall or per group."""
     return predict(model, ratings, keep_unscored=True).groupBy(*by).agg(*error_sums())

@@ -5,6 +5,7 @@ squared length (Zhou et al., 2008). Its normal equations are sums over its ratin
 aggregated like any sum: in part where the ratings are, and in full after a shuffle.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -22,6 +23,7 @@ from reelgrove.sources.scratch import materialize
 
 DEFAULT_REG = 0.1
 CELL_SUMS = ("n", "total", "squares")
+VALUES_PER_PART = 1 << 22
 
 # A share of one id's ratings: their equations if `summed`, else one cell and its partner's vector.
 SHARE_SCHEMA = "id bigint, summed boolean, numbers binary"
@@ -46,20 +48,12 @@ def fit_vectors(cells: DataFrame, fixed: DataFrame, key: str, reg: float) -> Dat
     Cells whose other id has no vector in ``fixed`` are ignored. Both sides may have any size.
     """
 
-    def sum_shares(batches: Batches) -> Batches:
-        parts = (
-            _equations_of(b[key], np.column_stack(b.select(CELL_SUMS).columns), to_matrix(b["features"]))
-            for b in batches
-        )
-        for ids, equations in _add_up(parts):
-            yield share_batch(ids, equations, summed=True)
-
     [other_key] = set(PAIR) - {key}
     paired = lookup_join(cells, fixed.select(other_key, "features"), other_key, row_id=[key])
-    hot = hot_keys(cells.sparkSession, sample_rows(cells.select(key)), key)
-    pieces = with_salt(paired, hot, key, [other_key]).repartition(key, SALT)
+    hot = hot_keys(cells.sparkSession, sample_rows(cells.select(key)))
+    pieces = with_salt(paired, hot, [other_key]).repartition(key, SALT)
     ordered = pieces.sortWithinPartitions(key, other_key).select(key, *CELL_SUMS, "features")
-    shares = ordered.mapInArrow(sum_shares, SHARE_SCHEMA)
+    shares = ordered.mapInArrow(_sum_sorted_cells, SHARE_SCHEMA)
     return solve_shares(shares, reg).withColumnRenamed("id", key)
 
 
@@ -85,7 +79,7 @@ def solve_sorted_shares(reg: float, batches: Iterable[pa.RecordBatch]) -> Batche
             n_single = batch["summed"].false_count
             if len(single := batch[:n_single]):
                 numbers = unpack_rows(single["numbers"])
-                yield _equations_of(single["id"], *np.hsplit(numbers, [len(CELL_SUMS)]))
+                yield from _equations_of(single["id"], *np.hsplit(numbers, [len(CELL_SUMS)]))
             if len(summed := batch[n_single:]):
                 yield np.asarray(summed["id"]), unpack_rows(summed["numbers"])
 
@@ -120,14 +114,29 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_R
     return fitted.select("user_id", "n_ratings", "features")
 
 
-def _equations_of(ids: pa.Array, cells: np.ndarray, partner_vectors: np.ndarray) -> Equations:
-    """The equations of cells that are sorted by id and each carry their partner's vector."""
-    distinct, owners = np.unique(ids, return_inverse=True)
-    vectors = np.ascontiguousarray(partner_vectors)
-    equations = np.empty((len(distinct), equations_width(vectors.shape[1])))
-    for stack, rows in build_equations(owners, np.arange(len(cells)), cells, vectors):
-        equations[stack] = rows
-    return distinct, equations
+def _sum_sorted_cells(batches: Batches) -> Batches:
+    """One summed share per id, from rows of id, cell sums and partner vector sorted by id."""
+
+    def parts() -> Iterator[Equations]:
+        for batch in batches:
+            ids, *sums, features = batch.columns
+            yield from _equations_of(ids, np.column_stack(sums), to_matrix(features))
+
+    for ids, equations in _add_up(parts()):
+        yield share_batch(ids, equations, summed=True)
+
+
+def _equations_of(ids: pa.Array, cells: np.ndarray, vectors: np.ndarray) -> Iterator[Equations]:
+    """Equations, in parts of bounded size, of sorted cells that each have their partner's vector."""
+    width = equations_width(vectors.shape[1])
+    ids, vectors = np.asarray(ids), np.ascontiguousarray(vectors)
+    n_parts = min(len(ids), math.ceil(len(ids) * width / VALUES_PER_PART))
+    for rows in np.array_split(np.arange(len(ids)), n_parts):
+        distinct, owners = np.unique(ids[rows], return_inverse=True)
+        equations = np.empty((len(distinct), width))
+        for stack, stack_equations in build_equations(owners, rows, cells[rows], vectors):
+            equations[stack] = stack_equations
+        yield distinct, equations
 
 
 def _add_up(parts: Iterable[Equations]) -> Iterator[Equations]:

@@ -1,7 +1,8 @@
 """The layout of the rating matrix for any number of users and movies."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from reelgrove.operators.ratings import PAIR
 from reelgrove.operators.recommender.factors import FactorModel, predict
 from reelgrove.operators.recommender.fitting import CELL_SUMS, fit_vectors
 from reelgrove.operators.recommender.matrix import HeldOutErrors, Iteration, RatingMatrix
-from reelgrove.sources.scratch import materialize
+from reelgrove.sources.scratch import materialize, scratch_folder, scratch_scope, store
+
+_MEASURES = ("squared_error", "penalty")
 
 
 class JoinedMatrix(RatingMatrix):
-    """Stored cells. Each half of an iteration is a salted join, and its vectors are stored too."""
+    """Stored cells. Each half of an iteration is a salted join; only movie vectors are kept."""
 
     def __init__(self, cells: DataFrame):
         self._cells = materialize(cells, "cells")
@@ -25,19 +28,30 @@ class JoinedMatrix(RatingMatrix):
     ) -> Iterator[Iteration]:
         is_held_out = F.col("part") == held_out
         train, test = self._cells.where(~is_held_out), self._cells.where(is_held_out)
-        measures = ("squared_error", "penalty")
-        movies = materialize(movies, "movies")
-        while True:
-            users = materialize(fit_vectors(train, movies, "user_id", reg).drop(*measures), "users")
-            movies = materialize(fit_vectors(train, users, "movie_id", reg), "movies")
-            sums = movies.agg(*map(F.sum, ("n_ratings", *measures))).fillna(0).first()
-            model = partial(FactorModel, users, movies.drop(*measures), rank)
-            yield Iteration(*sums, model, partial(_errors, model(), test))
-
-
-def _errors(model: FactorModel, cells: DataFrame) -> HeldOutErrors:
+        folder = scratch_folder(train.sparkSession, "movie-vectors")
+        before = store(movies, f"{folder}/0")
+        for number in count(1):
+            with scratch_scope():
+                users = materialize(fit_vectors(train, before, "user_id", reg), "users")
+                after = store(fit_vectors(train, users, "movie_id", reg), f"{folder}/{number}")
+            sums = after.agg(*map(F.sum, ("n_ratings", *_MEASURES))).fillna(0).first()
+            model = partial(_model, train, before, after, rank, reg)
+            yield Iteration(*sums, model, partial(_errors, model, test))
+            before = after
+
+
+def _model(
+    train: DataFrame, before: DataFrame, after: DataFrame, rank: int, reg: float
+) -> FactorModel:
+    users = fit_vectors(train, before, "user_id", reg)
+    return FactorModel(users.drop(*_MEASURES), after.drop(*_MEASURES), rank)
+
+
+def _errors(model: Callable[[], FactorModel], cells: DataFrame) -> HeldOutErrors:
     prediction, (n, total, squares) = F.col("prediction"), map(F.col, CELL_SUMS)
     terms = (n, total, squares, squares - prediction * (2 * total - prediction * n))
     scored_sums = (F.sum(F.when(prediction.isNotNull(), term)) for term in terms)
-    sums = predict(model, cells, keep_unscored=True, row_id=PAIR).agg(F.sum(n), *scored_sums)
-    return HeldOutErrors(*(value or 0.0 for value in sums.first()))
+    with scratch_scope():
+        predicted = predict(model().materialized(), cells, keep_unscored=True, row_id=PAIR)
+        sums = predicted.agg(F.sum(n), *scored_sums).first()
+    return HeldOutErrors(*(value or 0.0 for value in sums))

@@ -4,15 +4,16 @@ Lists run by descending score with ties to the lower id. Scores are not clipped
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import is_finite
-from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.partitioning import lookup_join
-from reelgrove.operators.recommender.ranking import rank_pairs, shortlist, top_candidates
 from reelgrove.operators.ratings import PAIR, attach_titles
+from reelgrove.operators.recommender.factors import FactorModel
+from reelgrove.operators.recommender.ranking import rank_pairs, shortlist, top_candidates
 from reelgrove.operators.splits import with_user_position
 from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import local_table
@@ -67,36 +68,39 @@ def requests_for(spark: SparkSession, users: Sequence[int], movies: Sequence[int
 
 
 def answer_requests(
-    model: FactorModel, requests: DataFrame, titles: DataFrame, k: int = LIST_LENGTH
+    model: FactorModel,
+    requests: DataFrame,
+    titles: DataFrame,
+    k: int = LIST_LENGTH,
+    movie_lists: DataFrame | None = None,
 ) -> DataFrame:
     """A titled list for each distinct request whose target has a vector.
 
-    A list is computed once per target, however many requests ask for it.
+    A list is computed once per target, however many requests ask for it. Ranking users means
+    reading them all, so a caller with many batches can pass the stored result of
+    :func:`recommend_users` as ``movie_lists``.
     """
     choice = F.col("choice")
-    target = F.when(choice == MOVIES_FOR_USER, F.col("user_id")).when(
-        choice == USERS_FOR_MOVIE, F.col("movie_id")
-    )
-    asked = requests.select("request_id", "choice", target.alias("target")).dropna().distinct()
+    target = F.when(choice == MOVIES_FOR_USER, F.col("user_id"))
+    target = target.when(choice == USERS_FOR_MOVIE, F.col("movie_id"))
+    asked = requests.select("request_id", "choice", target.alias("target")).dropna()
 
-    def only_asked(factors: DataFrame, key: str, asking_choice: str) -> DataFrame:
-        targets = requests.where(choice == asking_choice).select(key).distinct()
+    def only_asked(factors: DataFrame, key: str, wanted: str) -> DataFrame:
+        targets = asked.where(choice == wanted).select(F.col("target").alias(key)).distinct()
         return factors.join(targets, key, "left_semi")
 
-    def labelled(lists: DataFrame, key: str, asking_choice: str) -> DataFrame:
-        return lists.withColumn("list_id", F.concat_ws(":", F.lit(asking_choice), key))
+    def for_choice(lists: DataFrame, key: str, wanted: str) -> DataFrame:
+        return lists.withColumns({"choice": F.lit(wanted), "target": F.col(key)})
 
-    users = only_asked(model.users, "user_id", MOVIES_FOR_USER)
-    movies = only_asked(model.movies, "movie_id", USERS_FOR_MOVIE)
-    for_users = recommend_movies(FactorModel(users, model.movies, model.rank), k)
-    for_movies = recommend_users(FactorModel(model.users, movies, model.rank), k)
-    lists = labelled(for_users, "user_id", MOVIES_FOR_USER).unionByName(
-        labelled(for_movies, "movie_id", USERS_FOR_MOVIE)
-    )
-    lists = titled(materialize(lists, "lists"), titles)
+    of_user, of_movie = ("user_id", MOVIES_FOR_USER), ("movie_id", USERS_FOR_MOVIE)
+    user_lists = recommend_movies(replace(model, users=only_asked(model.users, *of_user)), k)
+    if movie_lists is None:
+        movie_lists = recommend_users(replace(model, movies=only_asked(model.movies, *of_movie)), k)
+    lists = for_choice(user_lists, *of_user).unionByName(for_choice(movie_lists, *of_movie))
+    lists = materialize(lists, "lists")
 
-    asked = asked.withColumn("list_id", F.concat_ws(":", "choice", "target"))
-    answers = lookup_join(asked, materialize(lists, "lists"), "list_id", row_id=["request_id"])
+    answers = lookup_join(asked.distinct(), lists, ["choice", "target"], row_id=["request_id"])
+    answers = attach_titles(answers, titles, row_id=["request_id"])
     return answers.select("request_id", "choice", "rank", *PAIR, "title", "score")
 
 

@@ -138,8 +138,8 @@ def holdout_predictions(ratings: DataFrame, settings: AlsSettings = AlsSettings(
 
     def predict_holdout(name: str) -> DataFrame:
         model = matrix.fit(settings, held_out=parts[name], concurrent_fits=len(parts)).model()
-        model = FactorModel(materialize(model.users, "users"), model.movies, model.rank)
-        return predict(model, rows.where(rows.part == parts[name]), keep_unscored=True).select(
+        test = rows.where(rows.part == parts[name])
+        return predict(model.materialized(), test, keep_unscored=True).select(
             F.lit(name).alias("set_name"),
             *RATING_COLUMNS,
             F.col("prediction").isNotNull().alias("is_scored"),

@@ -15,7 +15,6 @@ from reelgrove.sources.scratch import materialize
 
 SPLIT_WEIGHTS = {"train": 0.8, "validation": 0.1, "test": 0.1}
 FOLDS = 5
-SIDES = ("base", "test")
 # The standard holdouts: which of each user's ratings they test on, counted from 1.
 HOLDOUTS = {"ua": (1, 10), "ub": (11, 20)}
 
@@ -108,11 +107,11 @@ def user_holdout(
     return sides.withColumn("side", side(is_candidate & (F.col("line_id") <= last_line_id)))
 
 
-def evaluation_sides(rows: DataFrame) -> dict[str, Column]:
-    """A row's side in each standard set: folds ``u1`` to ``u5``, and holdouts ``ua`` and ``ub``.
+def evaluation_sets(rows: DataFrame) -> dict[str, Column]:
+    """Whether a row is a test row of each standard set: folds ``u1`` to ``u5``, ``ua`` and ``ub``.
 
-    The expressions read ``line_id`` and the column of :func:`with_user_position`.
+    The conditions are never null. They read ``line_id`` and the column of `with_user_position`.
     """
     fold = fold_column(rows)
-    by_fold = {f"u{number}": side(fold == number) for number in range(1, FOLDS + 1)}
-    return by_fold | {name: holdout_side(*span) for name, span in HOLDOUTS.items()}
+    by_fold = {f"u{number}": fold == number for number in range(1, FOLDS + 1)}
+    return by_fold | {name: holdout_side(*span) == "test" for name, span in HOLDOUTS.items()}

@@ -88,6 +88,11 @@ class Search(ABC):
             for *settings, metric, train_ms in self._log.read().collect():
                 self._outcomes[self.settings_type(*settings)] = Outcome(metric, train_ms)
 
+    def trial(self, settings: tuple) -> Outcome:
+        """One timed fit and its validation metric."""
+        [outcome] = self._run([settings], parallelism=1, timed=True)
+        return outcome
+
     def sweep(self, base: tuple, sweeps: ParameterLists, parallelism: int = 1) -> DataFrame:
         """Vary one parameter of ``base`` at a time. Fits run one by one to keep times comparable."""
         varied = [name for name, values in sweeps.items() for _ in values]
@@ -98,14 +103,17 @@ class Search(ABC):
         return local_table(self._spark, rows, f"{schema}, train_ms bigint")
 
     def grid(
-        self, values: ParameterLists, parallelism: int = DEFAULT_PARALLELISM
+        self, values: ParameterLists, parallelism: int = DEFAULT_PARALLELISM, timed: bool = False
     ) -> tuple[tuple, DataFrame]:
-        """Try every combination, the first parameter varying slowest. Gives the winner and all trials."""
+        """The winner and the trials of every combination, the first parameter varying slowest.
+
+        With ``timed``, trials share a fit only where that leaves each its own exact fit time.
+        """
         fields = self.settings_type._fields
         trials = [self.settings_type(*point) for point in product(*(values[name] for name in fields))]
         if not trials:
             raise ValueError("Every parameter needs at least one value.")
-        outcomes = self._run(trials, parallelism, timed=False)
+        outcomes = self._run(trials, parallelism, timed)
         best = best_trial([outcome.metric for outcome in outcomes], self.maximize)
         rows = [(n, *trial, *outcomes[n], n == best) for n, trial in enumerate(trials)]
         schema = f"trial int, {self.settings_schema}, validation_{self.metric_name} double"

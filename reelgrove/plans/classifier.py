@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.operators.classifier.features import category_dictionary
-from reelgrove.operators.splits import random_split, split_sizes, union_splits
 from reelgrove.operators.classifier.training import TreeSettings, train_tree
+from reelgrove.operators.classifier.trees import VERDICT_COLUMNS, PageClassifier
 from reelgrove.operators.classifier.tuning import (
     TREE_GRID,
     TREE_SWEEP_BASE,
@@ -14,7 +14,7 @@ from reelgrove.operators.classifier.tuning import (
     TreeSearch,
     training_set,
 )
-from reelgrove.operators.classifier.trees import VERDICT_COLUMNS, PageClassifier
+from reelgrove.operators.splits import random_split, split_sizes, union_splits
 from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, keep_split
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.lines import LineSource, read_lines, screen
@@ -35,6 +35,7 @@ def page_classification_job(
     sweeps: ParameterLists = TREE_SWEEPS,
     seed: int = DEFAULT_SEED,
     parallelism: int = DEFAULT_PARALLELISM,
+    time_each_tree: bool = False,
     strict: bool = False,
 ) -> Run:
     """Train on labeled page files, report the AUC, and publish the ``model`` and classified ``pages``.
@@ -52,9 +53,9 @@ def page_classification_job(
         with training_set(pages) as data:
             run.note(**split_sizes(data.examples))
             if tune:
-                search = TreeSearch(data, trial_log, seed)
+                search = TreeSearch(data.examples, trial_log, seed)
                 run.write("sweeps", search.sweep(TREE_SWEEP_BASE, sweeps))
-                tree, trials = search.grid_and_refit(grid, parallelism)
+                tree, trials = search.grid_and_refit(grid, parallelism, time_each_tree)
                 run.write("grid", trials)
             else:
                 tree = train_tree(union_splits(data.examples, "train"), seed=seed)
@@ -127,6 +128,7 @@ def tree_grid_search_job(
     grid: ParameterLists = TREE_GRID,
     seed: int = DEFAULT_SEED,
     parallelism: int = DEFAULT_PARALLELISM,
+    time_each_tree: bool = False,
 ) -> Run:
     """Publish the trials of the ``grid`` and, as ``model``, the winner refitted with validation.
 
@@ -136,7 +138,7 @@ def tree_grid_search_job(
     pages = random_split(training_pages(spark, pages), seed=seed)
     pages, trial_log = keep_split(pages, f"{output}/progress/seed-{seed}")
     with publishing(spark, output) as run, training_set(pages) as data:
-        tree, trials = TreeSearch(data, trial_log, seed).grid_and_refit(grid, parallelism)
+        tree, trials = TreeSearch(data.examples, trial_log, seed).grid_and_refit(grid, parallelism, time_each_tree)
         tree.save(run.path("model"), data.dictionary)
         test_auc = tree.auc(union_splits(data.examples, "test"))
         run.note(**tree.settings._asdict(), test_auc=test_auc)

@@ -9,7 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrove.operators.classifier.features import category_dictionary, count_reasons, flag_unseen_categories
+from reelgrove.operators.classifier.features import (
+    category_dictionary,
+    count_reasons,
+    flag_unseen_categories,
+)
 from reelgrove.operators.ratings import PAIR, latest_rows, usable_ratings
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.catalogue import read_titles

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.functions.metrics import error_sums, rmse_columns
-from reelgrove.operators.recommender.als import AlsSettings, rating_matrix
-from reelgrove.operators.recommender.tuning import (
-    ALS_GRID,
-    ALS_SWEEP_BASE,
-    ALS_SWEEPS,
-    RATING_COLUMNS,
-    als_search,
-    holdout_predictions,
-)
-from reelgrove.operators.recommender.factors import FactorModel, rmse, vector_length
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import rating_summary, usable_ratings
+from reelgrove.operators.recommender.als import rating_matrix
+from reelgrove.operators.recommender.factors import FactorModel, rmse, vector_length
+from reelgrove.operators.recommender.fitting import DEFAULT_REG, fold_in_users
 from reelgrove.operators.recommender.lists import (
     LIST_LENGTH,
     answer_requests,
@@ -26,9 +19,17 @@ from reelgrove.operators.recommender.lists import (
     requests_for,
     titled,
 )
+from reelgrove.operators.recommender.matrix import AlsSettings
+from reelgrove.operators.recommender.tuning import (
+    ALS_GRID,
+    ALS_SWEEP_BASE,
+    ALS_SWEEPS,
+    RATING_COLUMNS,
+    als_search,
+    holdout_predictions,
+)
 from reelgrove.operators.splits import random_split, split_sizes, union_splits
 from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, fingerprint, keep_split
-from reelgrove.operators.recommender.fitting import DEFAULT_REG, fold_in_users
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.catalogue import as_titles, read_titles
 from reelgrove.sources.lines import LineSource

@@ -37,6 +37,12 @@ class Run:
         logger.info(", ".join(f"{name}={value}" for name, value in figures.items()))
 
 
+def current_run(spark: SparkSession, output: str) -> Run:
+    """Find the folder and the report of an output's current version."""
+    folder = Versions(spark, output).current()
+    return Run(folder, files.read_json(spark, f"{folder}/report.json"))
+
+
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[Run]:
     """Fill a new version of ``output``, which replaces the current one if the block succeeds."""

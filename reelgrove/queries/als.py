@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrove.operators.recommender.als import AlsSettings, trace_convergence
-from reelgrove.operators.recommender.tuning import ALS_SWEEP_BASE, ALS_SWEEPS, als_search, cross_validate_als
-from reelgrove.operators.recommender.factors import FactorModel, vector_length
 from reelgrove.operators.partitioning import lookup_join
+from reelgrove.operators.recommender.als import trace_convergence
+from reelgrove.operators.recommender.factors import FactorModel, vector_length
+from reelgrove.operators.recommender.matrix import AlsSettings
+from reelgrove.operators.recommender.tuning import (
+    ALS_SWEEP_BASE,
+    ALS_SWEEPS,
+    als_search,
+    cross_validate_als,
+)
 from reelgrove.operators.splits import random_split
 from reelgrove.plans import recommender as jobs
 from reelgrove.queries.shared import output_folder, saved_recommender, usable_log
-from reelgrove.sources.tables import read_table
+from reelgrove.sources.tables import local_table, read_table
 
 
 def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,14 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.holdout_evaluation_job(spark, log, output_folder(spark)).tables["predictions"]
 
 
+def als_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One timed fit with the default settings, and its RMSE on a random validation set."""
+    settings = AlsSettings()
+    with als_search(random_split(usable_log(spark, data_dir)), settings.rank) as search:
+        row = (*settings, *search.trial(settings))
+    return local_table(spark, [row], f"{search.settings_schema}, rmse double, train_ms bigint")
+
+
 def als_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE against fit time, as rank, iterations and regularisation vary one by one."""
     rows = random_split(usable_log(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrove.operators.ratings import attach_titles
+from reelgrove.operators.ratings import PAIR, attach_titles
 from reelgrove.operators.recommender import factors, lists
 from reelgrove.queries.shared import (
     NUMBERED_RATINGS_SQL,
@@ -14,6 +14,7 @@ from reelgrove.queries.shared import (
     score_sql,
     usable_log,
 )
+from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import read_table
 
 # The SQL versions rank by brute force, which makes them an independent check on small tables.
@@ -148,6 +149,20 @@ def holdout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.ranking_quality(saved_recommender(spark, data_dir), log)
 
 
+RATED_RECOMMENDATIONS_SQL = f"""
+WITH {_LISTS_SQL}, {USABLE_RATINGS_SQL}
+SELECT line_id, user_id, movie_id, rank, score AS prediction, rating
+FROM usable JOIN user_lists USING (user_id, movie_id)
+"""
+
+
+def join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users really gave the movies in their top-ten lists, beside what the model promised."""
+    promised = materialize(lists.recommend_movies(saved_recommender(spark, data_dir)), "lists")
+    joined = factors.join_predictions(promised, usable_log(spark, data_dir))
+    return joined.selectExpr("line_id", *PAIR, "rank", "score AS prediction", "rating")
+
+
 EXPOSURE_SQL = f"""
 WITH {_LISTS_SQL}, {USABLE_RATINGS_SQL}
 SELECT movie_id,

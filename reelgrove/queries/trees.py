@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrove.operators.splits import random_split
 from reelgrove.operators.classifier.tuning import (
     TREE_SWEEP_BASE,
     TREE_SWEEPS,
@@ -11,6 +10,7 @@ from reelgrove.operators.classifier.tuning import (
     cross_validate_tree,
     training_set,
 )
+from reelgrove.operators.splits import random_split
 from reelgrove.plans import classifier as jobs
 from reelgrove.plans.run import Run
 from reelgrove.queries.shared import output_folder
@@ -55,7 +55,7 @@ def tree_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC against fit time, as impurity, depth and bins vary one by one."""
     pages = jobs.training_pages(spark, read_table(spark, data_dir, "labeled_pages"))
     with training_set(random_split(pages)) as data:
-        return TreeSearch(data).sweep(TREE_SWEEP_BASE, TREE_SWEEPS)
+        return TreeSearch(data.examples).sweep(TREE_SWEEP_BASE, TREE_SWEEPS)
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Creating a Spark session, and running several Spark jobs on it side by side."""
+"""Creating a Spark session, caching on it, and running several jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +26,15 @@ def get_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached while the block uses them several times. Their lineage stays intact."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable, items: Iterable, parallelism: int
 ) -> list:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrove.functions.fields import to_integer, computed_once
+from reelgrove.functions.fields import computed_once, to_integer
 from reelgrove.operators.ratings import current_titles
 from reelgrove.sources.lines import LineSource, accepted, read_lines, screen
 from reelgrove.sources.tables import TableSource, as_table, is_text

@@ -33,13 +33,16 @@ class IncrementalTable:
         self._batches = Versions(spark, f"{path}/batches")
         self._snapshots = Versions(spark, f"{path}/snapshots")
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Add a batch, all or nothing. One with the id of a stored batch is skipped (False)."""
+    def add(self, rows: DataFrame, batch_id: int | None = None, is_merged: bool = False) -> bool:
+        """Add a batch, all or nothing. One with the id of a stored batch is skipped (False).
+
+        ``is_merged`` says that ``merge`` would leave the rows as they are.
+        """
         stored = self._batches.complete()
         if batch_id in stored:
             return False
         with self._batches.publish(batch_id) as folder:
-            self._merged(rows).write.parquet(folder)
+            (rows if is_merged else self._merged(rows)).write.parquet(folder)
         if self._merge and (len(stored) + 1) % BATCHES_PER_COMPACTION_CHECK == 0:
             snapshot, batches = self._live_folders()
             # Waiting until the batches outweigh the snapshot keeps all rewriting linear in the input.

@@ -7,7 +7,7 @@ label. Fields are read with every double quote deleted, and an unknown measure (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrove.functions.fields import impute_numeric, strip_quotes, computed_once
+from reelgrove.functions.fields import all_finite, computed_once, impute_numbers, strip_quotes
 from reelgrove.operators.partitioning import sized, spread
 from reelgrove.sources.lines import LineSource, accepted, read_lines, screen
 from reelgrove.sources.tables import MEASURES
@@ -45,7 +45,7 @@ def parse_page_lines(lines: DataFrame, labeled: bool) -> DataFrame:
         has_width=F.size(fields) == LABEL_FIELD + labeled,
         url=F.get(fields, URL_FIELD),
         category=F.get(fields, CATEGORY_FIELD),
-        measures=F.slice(fields, FIRST_MEASURE_FIELD + 1, len(MEASURES)),
+        measures=F.array_join(F.slice(fields, FIRST_MEASURE_FIELD + 1, len(MEASURES)), "\t"),
         label=F.get(fields, LABEL_FIELD) if labeled else None,
     ).drop("fields")
 
@@ -54,11 +54,11 @@ def parse_page_table(pages: DataFrame) -> DataFrame:
     """As :func:`parse_page_lines`, for a table of raw fields; ``line`` is the raw row as JSON."""
     labeled = "label" in pages.columns
     parsed = _with_page_fields(
-        spread(pages).withColumn("raw", F.struct(*pages.columns)),
+        spread(pages).withColumn("raw", F.struct("*")),
         has_width=F.lit(True),
         url=strip_quotes(F.col("url")),
         category=strip_quotes(F.col("category")),
-        measures=F.transform(F.array(*MEASURES), strip_quotes),
+        measures=strip_quotes(F.array_join(F.array(*MEASURES), "\t", null_replacement="")),
         label=strip_quotes(F.col("label")) if labeled else None,
     )
     typed = ["url", "category", "measures"] + ["label"] * labeled
@@ -88,12 +88,12 @@ def _with_page_fields(
     typed = {
         "has_width": has_width,
         "category": category,
-        "measures": F.transform(measures, lambda text: impute_numeric(text)),
+        "measures": impute_numbers(measures, len(MEASURES)),
     }
     reason = (
         F.when(~F.col("has_width"), "bad_width")
         .when(F.col("category").isNull(), "no_category")
-        .when(F.exists("measures", F.isnull), "bad_measure")
+        .when(~all_finite(F.col("measures")), "bad_measure")
     )
     if label is not None:
         typed["label"] = F.when(label == "0", 0).when(label == "1", 1)

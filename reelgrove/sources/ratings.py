@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrove.functions.fields import to_integer, to_number, computed_once
+from reelgrove.functions.fields import computed_once, to_integer, to_number
 from reelgrove.operators.partitioning import spread
 from reelgrove.sources.lines import LineSource, read_lines, screen
 from reelgrove.sources.tables import TableSource, as_table, is_text

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,8 @@ from reelgrove.sources import files
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.scratch import scratch_scope
 
+MIN_ROWS_PER_FILE = 20_000
+
 
 class Stream(NamedTuple):
     """A running query and, by name, the stored tables that it keeps current."""
@@ -49,9 +50,11 @@ def read_text_inbox(spark: SparkSession, folder: str, files_per_batch: int) -> D
 def replay(rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
     """Backfill: copy a stored table, unchanged, into a new inbox and stream it in a few batches."""
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
+    batch_rows = math.ceil(rows.count() / batches)
+    batch_files = max(1, min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(inbox)
     n_files = sum(name.startswith("part-") for name in files.list_names(spark, inbox))
-    return read_inbox(spark, inbox, rows.schema.toDDL(), max(1, n_files // batches))
+    return read_inbox(spark, inbox, rows.schema.toDDL(), math.ceil(n_files / batches))
 
 
 def replay_in_waves(rows: DataFrame, inbox: str, order_by: str, waves: int = 3) -> Iterator[DataFrame]:
@@ -62,15 +65,6 @@ def replay_in_waves(rows: DataFrame, inbox: str, order_by: str, waves: int = 3)
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in memory while it feeds more than one output."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def start_batches(
     rows: DataFrame,
     output: str,

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrove.operators.classifier.trees import PageClassifier
+from reelgrove.session import cached
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.lines import accepted, rejected, without_accepted_text
 from reelgrove.sources.pages import parse_page_table
-from reelgrove.streaming.feeds import Stream, cached, start_batches
+from reelgrove.streaming.feeds import Stream, start_batches
 
 
 def page_tables(spark: SparkSession, output: str) -> dict[str, IncrementalTable]:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.operators.ratings import PAIR, first_per_user, latest_rows, usable_ratings
+from reelgrove.session import cached
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.lines import accepted, rejected
 from reelgrove.sources.ratings import parse_ratings
 from reelgrove.sources.tables import SCHEMAS
-from reelgrove.streaming.feeds import Stream, cached, start_batches
+from reelgrove.streaming.feeds import Stream, start_batches
 
 
 def ingest_tables(spark: SparkSession, output: str) -> dict[str, IncrementalTable]:

@@ -1,23 +1,32 @@
 """Serving, watching and refreshing the recommender while ratings and requests arrive."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.dates import utc_day
-from reelgrove.operators.recommender.als import AlsSettings, rating_matrix
-from reelgrove.operators.recommender.factors import FactorModel, prediction_errors, vector_length
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import usable_ratings
-from reelgrove.operators.recommender.lists import ANSWER_SCHEMA, LIST_LENGTH, answer_requests
+from reelgrove.operators.recommender.als import rating_matrix
+from reelgrove.operators.recommender.factors import FactorModel, prediction_errors, vector_length
 from reelgrove.operators.recommender.fitting import DEFAULT_REG, equation_sums, solve_sums
+from reelgrove.operators.recommender.lists import (
+    ANSWER_SCHEMA,
+    LIST_LENGTH,
+    answer_requests,
+    recommend_users,
+)
+from reelgrove.operators.recommender.matrix import AlsSettings
+from reelgrove.session import cached
 from reelgrove.sources import files
 from reelgrove.sources.catalogue import as_titles
 from reelgrove.sources.incremental import IncrementalTable
+from reelgrove.sources.scratch import scratch_folder, store
 from reelgrove.sources.tables import SCHEMAS, TableSource, as_table
 from reelgrove.sources.versions import Versions
-from reelgrove.streaming.feeds import Stream, cached, start_batches
+from reelgrove.streaming.feeds import Stream, start_batches
 
 
 def answers_table(spark: SparkSession, output: str) -> IncrementalTable:
@@ -34,7 +43,7 @@ def serve_requests(
     every: str | None = None,
 ) -> Stream:
     """Append to ``answers`` once per request, however late or often it is delivered."""
-    return _serve(requests, lambda: (None, model), movies, output, k, every)
+    return _serve(requests, lambda _: model, lambda: None, movies, output, k, every)
 
 
 def serve_from_newest(
@@ -54,11 +63,10 @@ def serve_from_newest(
     versions = model_versions(spark, trainer_output)
     versions.current()
 
-    def newest() -> tuple[int, FactorModel]:
-        number, folder = max(versions.complete().items())
-        return number, FactorModel.load(spark, folder)
+    def load(version: int) -> FactorModel:
+        return FactorModel.load(spark, versions.complete()[version])
 
-    return _serve(requests, newest, movies, output, k, every)
+    return _serve(requests, load, lambda: max(versions.complete()), movies, output, k, every)
 
 
 def model_versions(spark: SparkSession, output: str) -> Versions:
@@ -119,7 +127,7 @@ def track_daily_errors(
     days = daily_errors_table(ratings.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days.add(prediction_errors(model, batch, utc_day(F.col("ts")).alias("day")), batch_id)
+        days.add(prediction_errors(model, batch, utc_day(F.col("ts")).alias("day")), batch_id, is_merged=True)
 
     return Stream(start_batches(usable_ratings(ratings), output, process, every), {"days": days})
 
@@ -153,7 +161,7 @@ def track_user_factors(
     sums = paired.groupBy("user_id").agg(equation_sums(vector_length(vectors)))
 
     def process(touched: DataFrame, batch_id: int) -> None:
-        if not users.add(solve_sums(touched, "user_id", reg), batch_id):
+        if not users.add(solve_sums(touched, "user_id", reg), batch_id, is_merged=True):
             _advance_state(touched)
 
     return Stream(start_batches(sums, output, process, every, "update"), {"users": users})
@@ -161,7 +169,8 @@ def track_user_factors(
 
 def _serve(
     requests: DataFrame,
-    current_model: Callable[[], tuple[int | None, FactorModel]],
+    model_for: Callable[[int | None], FactorModel],
+    newest_version: Callable[[], int | None],
     movies: TableSource,
     output: str,
     k: int,
@@ -169,12 +178,19 @@ def _serve(
 ) -> Stream:
     answers = answers_table(requests.sparkSession, output)
     titles = as_titles(requests.sparkSession, movies)
+    lists_folder = scratch_folder(requests.sparkSession, "movie-lists")
+
+    @lru_cache(maxsize=1)
+    def prepared(version: int | None) -> tuple[FactorModel, DataFrame]:
+        model = model_for(version)
+        return model, store(recommend_users(model, k), f"{lists_folder}/{version or 0}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if batch.count():
-                version, model = current_model()
-                lists = answer_requests(model, batch, titles, k)
+                version = newest_version()
+                model, movie_lists = prepared(version)
+                lists = answer_requests(model, batch, titles, k, movie_lists)
                 answers.add(lists.withColumn("model_version", F.lit(version).cast("bigint")), batch_id)
 
     first_deliveries = requests.dropDuplicates(["request_id"])

@@ -23,6 +23,6 @@ def count_words(lines: DataFrame, output: str, every: str | None = None) -> Stre
     counts = word_count_table(lines.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts.add(word_count(batch), batch_id)
+        counts.add(word_count(batch), batch_id, is_merged=True)
 
     return Stream(start_batches(lines, output, process, every), {"counts": counts})

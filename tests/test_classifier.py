@@ -109,10 +109,11 @@ def test_a_node_table_describes_the_pages_that_walk_it(spark, request, tables):
 
 
 def test_a_reloaded_tree_predicts_like_the_fitted_one(spark, odd_dir, tmp_path):
-    with training_set(jobs.training_pages(spark, f"{odd_dir}/labeled_pages.parquet")) as data:
+    pages = jobs.training_pages(spark, f"{odd_dir}/labeled_pages.parquet")
+    with training_set(pages) as data:
         tree = train_tree(data.examples)
         tree.save(str(tmp_path), data.dictionary)
-        routed = route(data.examples, PageClassifier.load(spark, str(tmp_path)).nodes)
+        routed = route(pages, PageClassifier.load(spark, str(tmp_path)).nodes)
         fitted = tree.predict(data.examples)
         assert rows_of(routed.select("line_id", "prediction")) == rows_of(fitted.select("line_id", "prediction"))
 
@@ -131,8 +132,8 @@ def test_trees_cut_from_a_deep_one_score_like_trees_fitted_alone(spark, supplied
     pages = random_split(jobs.training_pages(spark, f"{supplied_dir}/labeled_pages.parquet"))
     depths = (1, 3, 5, 10, 20)
     with training_set(pages) as data:
-        alone = TreeSearch(data).sweep(TreeSettings("gini", 10, 5), {"max_depth": depths})
-        _, cut = TreeSearch(data).grid({"impurity": ["gini"], "max_depth": depths, "max_bins": [5]})
+        alone = TreeSearch(data.examples).sweep(TreeSettings("gini", 10, 5), {"max_depth": depths})
+        _, cut = TreeSearch(data.examples).grid({"impurity": ["gini"], "max_depth": depths, "max_bins": [5]})
     assert rows_of(cut.select("max_depth", "validation_auc")) == rows_of(alone.select("max_depth", "auc"))
 
 

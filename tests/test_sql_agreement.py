@@ -36,6 +36,7 @@ SQL = {
     recommendations.answer_requests: recommendations.ANSWERS_SQL,
     recommendations.top_unrated_movies_per_user: recommendations.TOP_UNRATED_MOVIES_SQL,
     recommendations.holdout_ranking_quality: recommendations.RANKING_QUALITY_SQL,
+    recommendations.join_predictions: recommendations.RATED_RECOMMENDATIONS_SQL,
     recommendations.recommendation_exposure: recommendations.EXPOSURE_SQL,
     pages.category_dictionary: pages.CATEGORY_DICTIONARY_SQL,
     pages.page_feature_vectors: pages.TRAINING_VECTORS_SQL,
@@ -63,6 +64,7 @@ WITH_SIZE_CHECKS = [
     ingest.validate_page_files,
     recommendations.predict_ratings,
     recommendations.rmse_by_movie,
+    recommendations.join_predictions,
     recommendations.answer_requests,
     recommendations.top_unrated_movies_per_user,
     recommendations.holdout_ranking_quality,
