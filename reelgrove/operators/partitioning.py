@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 40_000
 SAMPLED_ROWS_PER_SLICE = 50
+STREAM_PIECES = 8
 SPREAD_BYTES_PER_TASK = 128 << 10
 
 SALT = "_salt"
@@ -112,13 +113,19 @@ def lookup_join(
     rows are copied. ``keys_like`` is a cheaper table to find the hot keys in than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if rows.isStreaming or is_small(lookup):
+    if is_small(lookup):
         return rows.join(lookup, keys, how)
     sampled = rows if keys_like is None else keys_like
-    hot = hot_keys(rows.sparkSession, sample_rows(sampled.select(keys)))
+    if sampled.isStreaming:
+        # Nothing tells yet which keys of a stream will be hot, so every key gets a few pieces.
+        salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*row_id), F.lit(STREAM_PIECES)))
+        lookup = lookup.withColumn(_PIECES, F.lit(STREAM_PIECES))
+    else:
+        hot = hot_keys(rows.sparkSession, sample_rows(sampled.select(keys)))
+        salted, lookup = with_salt(rows, hot, row_id), lookup.join(hot, keys, "left")
     salts = F.sequence(F.lit(0), F.coalesce(_PIECES, F.lit(1)) - 1)
-    copies = lookup.join(hot, keys, "left").withColumn(SALT, F.explode(salts)).drop(_PIECES)
-    return with_salt(rows, hot, row_id).join(copies, [*keys, SALT], how).drop(SALT)
+    copies = lookup.withColumn(SALT, F.explode(salts)).drop(_PIECES)
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -34,7 +34,7 @@ def recommend_movies(
     model: FactorModel, k: int = LIST_LENGTH, exclude: DataFrame | None = None
 ) -> DataFrame:
     """The ``k`` best movies of every user, leaving out the user-movie pairs in ``exclude``."""
-    excluded = None if exclude is None else _as_pairs(exclude).distinct()
+    excluded = None if exclude is None else _as_pairs(exclude)
     lists = top_candidates(_users(model), _movies(model), model.rank, k, excluded)
     return lists.toDF("user_id", "rank", "movie_id", "score")
 
@@ -153,4 +153,4 @@ def _movies(model: FactorModel) -> DataFrame:
 
 
 def _as_pairs(ratings: DataFrame) -> DataFrame:
-    return ratings.select(*PAIR).toDF("id", "candidate_id")
+    return ratings.withColumnsRenamed({"user_id": "id", "movie_id": "candidate_id"})

@@ -44,7 +44,7 @@ def top_candidates(
 ) -> DataFrame:
     """Each target's ``k`` best candidates: ``id``, ``rank``, ``candidate_id`` and ``score``.
 
-    Ties go to the lower candidate id. ``length`` is that of the vectors. ``excluded`` lists distinct
+    Ties go to the lower candidate id. ``length`` is that of the vectors. ``excluded`` lists
     pairs (``id``, ``candidate_id``) to leave out. ``few_targets`` says that the targets are the side
     to try for a broadcast first.
     """
@@ -205,7 +205,6 @@ def _with_exclusions(
     if excluded is None:
         return targets
     known = candidates.select(F.col("id").alias("candidate_id"))
-    pairs = lookup_join(excluded, known, "candidate_id", "left_semi", row_id=["id"])
-    keys = ["id", *block]
-    lists = pairs.withColumns(block).groupBy(keys).agg(F.collect_list("candidate_id").alias("excluded"))
-    return targets.join(lists, keys, "left")
+    pairs = lookup_join(excluded, known, "candidate_id", "left_semi", row_id=excluded.columns)
+    keys, ids = ["id", *block], F.collect_set("candidate_id").alias("excluded")
+    return targets.join(pairs.withColumns(block).groupBy(keys).agg(ids), keys, "left")

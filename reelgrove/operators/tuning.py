@@ -80,11 +80,9 @@ class Search(ABC):
         self._spark = spark
         self._outcomes: dict[tuple, Outcome] = {}
         self._lock = threading.Lock()
-        self._log = None
-        if log_path:
-            schema = f"{self.settings_schema}, {self.metric_name} double, train_ms bigint"
-            self._log_schema = schema
-            self._log = IncrementalTable(self._spark, log_path, schema)
+        self._trial_schema = f"{self.settings_schema}, {self.metric_name} double, train_ms bigint"
+        self._log = IncrementalTable(spark, log_path, self._trial_schema) if log_path else None
+        if self._log:
             for *settings, metric, train_ms in self._log.read().collect():
                 self._outcomes[self.settings_type(*settings)] = Outcome(metric, train_ms)
 
@@ -99,8 +97,7 @@ class Search(ABC):
         trials = [base._replace(**{name: value}) for name in sweeps for value in sweeps[name]]
         outcomes = self._run(trials, parallelism, timed=True)
         rows = [(n, varied[n], *trial, *outcomes[n]) for n, trial in enumerate(trials)]
-        schema = f"trial int, parameter string, {self.settings_schema}, {self.metric_name} double"
-        return local_table(self._spark, rows, f"{schema}, train_ms bigint")
+        return self._table(rows, f"trial int, parameter string, {self._trial_schema}")
 
     def grid(
         self, values: ParameterLists, parallelism: int = DEFAULT_PARALLELISM, timed: bool = False
@@ -116,8 +113,9 @@ class Search(ABC):
         outcomes = self._run(trials, parallelism, timed)
         best = best_trial([outcome.metric for outcome in outcomes], self.maximize)
         rows = [(n, *trial, *outcomes[n], n == best) for n, trial in enumerate(trials)]
-        schema = f"trial int, {self.settings_schema}, validation_{self.metric_name} double"
-        return trials[best], local_table(self._spark, rows, f"{schema}, train_ms bigint, is_best boolean")
+        table = self._table(rows, f"trial int, {self._trial_schema}, is_best boolean")
+        metric = self.metric_name
+        return trials[best], table.withColumnRenamed(metric, f"validation_{metric}")
 
     @abstractmethod
     def _family(self, settings: tuple, timed: bool) -> Hashable:
@@ -144,7 +142,10 @@ class Search(ABC):
         with self._lock:
             if self._log:
                 rows = [(*settings, *outcome) for settings, outcome in finished.items()]
-                self._log.add(local_table(self._spark, rows, self._log_schema).coalesce(1))
+                self._log.add(self._table(rows, self._trial_schema))
             self._outcomes.update(finished)
         for settings, (metric, train_ms) in finished.items():
             logger.info("%s: %s %s, fitted in %d ms", settings, self.metric_name, metric, train_ms)
+
+    def _table(self, rows: list[tuple], schema: str) -> DataFrame:
+        return local_table(self._spark, rows, schema).coalesce(1)

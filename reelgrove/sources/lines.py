@@ -1,6 +1,8 @@
 """Text files as tables of numbered lines, and the quarantine for lines that cannot be used."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +20,33 @@ class RejectedInputError(ValueError):
 def read_lines(spark: SparkSession, source: LineSource, encoding: str = "UTF-8") -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` for every line of the files, blank ones included.
 
-    Lines are numbered from 1 through the files in path order. ``encoding`` is UTF-8 or a
-    single-byte one such as ISO-8859-1. A DataFrame counts as lines that were read before.
+    Lines are numbered from 1 through the paths as given, and through a folder's files by name.
+    ``encoding`` is UTF-8 or a single-byte one such as ISO-8859-1. A DataFrame counts as lines that
+    were read before.
     """
     if isinstance(source, DataFrame):
         return source
     line = F.col("value")
     if encoding.upper() != "UTF-8":
         line = F.decode(line.cast("binary"), encoding)
-    lines = _read_text(spark, source).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        line.alias("line"),
-    )
-    numbered = number_runs(lines, ["file_name", "block_start"], "line_id")
-    return numbered.select("line_id", "file_name", "line")
+    parts = [
+        spark.read.text(paths).select(
+            F.lit(place).alias("scan"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            line.alias("line"),
+        )
+        for place, paths in enumerate(_ascending_runs(_paths(source)))
+    ]
+    lines = number_runs(reduce(DataFrame.union, parts), ["scan", "file_name", "block_start"], "line_id")
+    return lines.select("line_id", "file_name", "line")
 
 
 def read_unordered_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     """Only ``line``, for work that needs no order and can skip the numbering pass."""
     if isinstance(source, DataFrame):
         return source.select("line")
-    return _read_text(spark, source).select(F.col("value").alias("line"))
+    return spark.read.text(_paths(source)).select(F.col("value").alias("line"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -76,5 +83,17 @@ def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> Dat
     return accepted(stored)
 
 
-def _read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return spark.read.text(paths if isinstance(paths, str) else list(paths))
+def _paths(source: str | Sequence[str]) -> list[str]:
+    if not source:
+        raise ValueError("At least one input path is needed.")
+    return [source] if isinstance(source, str) else list(source)
+
+
+def _ascending_runs(paths: list[str]) -> list[list[str]]:
+    """Paths that are already in name order can share one scan."""
+    runs = [paths[:1]]
+    for previous, path in pairwise(paths):
+        if path <= previous:
+            runs.append([])
+        runs[-1].append(path)
+    return runs

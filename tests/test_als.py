@@ -114,7 +114,7 @@ def test_new_users_are_folded_into_a_copy_of_the_model(spark, odd_dir, either_ro
     assert_same_vectors(vectors(extended, "user_id"), known | expected, tolerance=1e-6)
 
 
-def test_streamed_user_vectors_fit_all_ratings_so_far(spark, odd_dir):
+def test_streamed_user_vectors_fit_all_ratings_so_far(spark, odd_dir, either_route):
     movies, ratings = saved_movies(odd_dir), usable_ratings(odd_dir)
     users = streams.stream_user_factors(spark, odd_dir).collect()
     assert_same_vectors(vectors(users, "user_id"), best_vectors(ratings, "user_id", movies))

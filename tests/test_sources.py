@@ -32,6 +32,11 @@ def test_lines_are_numbered_across_files_splits_and_compression(spark, tmp_path)
     assert lines == list(enumerate(first + second, 1))
 
 
+def test_paths_are_read_in_the_order_given(spark, tmp_path):
+    paths = [write_lines(tmp_path / name, [name]) for name in "bcaa"]
+    assert rows_of(read_lines(spark, paths).select("line_id", "line")) == list(enumerate("bcaa", 1))
+
+
 def test_bad_rating_lines_are_quarantined_with_their_place(spark, tmp_path):
     # Made-up lines, some of them deliberately broken.
     path = write_lines(tmp_path / "r.tsv", ["1\t2\t3\t4\textra", "1\t2", "1.0\t2\t3", "+7\t008\t 4.5"])
