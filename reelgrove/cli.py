@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, and its options are that function's parameters."""
+"""The command line. Each command is a job function, whose parameters are its options."""
 
 import argparse
 import inspect

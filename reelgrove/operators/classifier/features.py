@@ -101,7 +101,7 @@ def profile_measures(raw_pages: DataFrame) -> DataFrame:
 
 
 def measure_bins(pages: DataFrame, bins: int = 10) -> DataFrame:
-    """The thresholds that cut each measure into about equally full bins, from mergeable summaries."""
+    """Thresholds that cut each measure into about equally full bins, from mergeable summaries."""
     columns = pages.selectExpr(*(f"measures[{i}] AS {name}" for i, name in enumerate(MEASURES)))
     shares = [cut / bins for cut in range(1, bins)]
     quantiles = columns.approxQuantile(list(MEASURES), shares, QUANTILE_ERROR)

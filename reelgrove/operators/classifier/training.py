@@ -74,7 +74,10 @@ class FittedTree:
         classes = {node.node_no: node.node_class for node in self._nodes}
         leaves = [node.node_no for node in self._nodes if node.idx is None]
         verdicts = [
-            (float(place), [classes[leaf >> max(0, leaf.bit_length() - 1 - depth)] for depth in depths])
+            (
+                float(place),
+                [classes[leaf >> max(0, leaf.bit_length() - 1 - depth)] for depth in depths],
+            )
             for place, leaf in enumerate(leaves)
         ]
         verdicts = local_table(examples.sparkSession, verdicts, "leaf double, classes array<int>")
@@ -105,7 +108,9 @@ class FittedTree:
 
     def save(self, folder: str, dictionary: DataFrame) -> PageClassifier:
         """Write the nodes, the dictionary and the settings, and return them as they were stored."""
-        files.write_json(dictionary.sparkSession, f"{folder}/parameters.json", self.settings._asdict())
+        files.write_json(
+            dictionary.sparkSession, f"{folder}/parameters.json", self.settings._asdict()
+        )
         return PageClassifier(self.nodes(dictionary), dictionary).save(folder)
 
     @cached_property
@@ -116,7 +121,9 @@ class FittedTree:
 def training_examples(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Typed labeled pages with one ``vector``, all continuous, for their category and measures."""
     vector = array_to_vector(F.col("features")).alias("vector")
-    return with_features(pages, dictionary).select(*pages.columns, vector).drop("category", "measures")
+    return with_features(pages, dictionary).select(*pages.columns, vector).drop(
+        "category", "measures"
+    )
 
 
 def train_tree(

@@ -48,7 +48,9 @@ class PageClassifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A classifier written by :meth:`save`."""
-        return cls(spark.read.parquet(f"{folder}/nodes"), spark.read.parquet(f"{folder}/categories"))
+        return cls(
+            spark.read.parquet(f"{folder}/nodes"), spark.read.parquet(f"{folder}/categories")
+        )
 
     def save(self, folder: str) -> Self:
         """Write both tables, and return the classifier as it was stored."""
@@ -76,7 +78,7 @@ def newest_tree(nodes: DataFrame) -> DataFrame:
 
 
 def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per typed page and tree, with ``tree_no`` and its leaf's ``prediction`` and ``score``."""
+    """One row per typed page and ``tree_no``, with the leaf's ``prediction`` and ``score``."""
     return router(nodes)(pages)
 
 
@@ -112,7 +114,7 @@ def class_name(prediction: Column, names: tuple[str, str] = CLASS_NAMES) -> Colu
 
 
 def auc(predicted: DataFrame, *by: str) -> DataFrame:
-    """The confusion counts and ``auc`` of ``prediction`` against ``label``, overall or per group."""
+    """Confusion counts and ``auc`` of ``prediction`` against ``label``, overall or per group."""
     return predicted.groupBy(*by).agg(*confusion_counts()).withColumn("auc", auc_column())
 
 
@@ -154,7 +156,7 @@ def _goes_right(node: Column) -> Column:
 
 
 def _leaves_reached(nodes: list[dict]) -> Column:
-    """The page's leaf in each tree, found in an array where nodes know their first child's place."""
+    """The page's leaf in each tree, from an array where nodes know their first child's place."""
     nodes.sort(key=lambda node: (node["tree_no"], node["node_no"]))
     places = {(node["tree_no"], node["node_no"]): place for place, node in enumerate(nodes)}
     for node in nodes:
@@ -179,7 +181,10 @@ def _route_by_joins(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     walking = pages.withColumn("tree_no", F.explode(array_constant(tree_numbers, "bigint")))
     walking = walking.withColumns({"node_no": F.lit(1).cast("bigint"), "node": F.lit(None)})
     node = F.coalesce("reached", "node")
-    step = {"node": node, "node_no": F.when(~node.is_leaf, 2 * F.col("node_no") + _goes_right(node))}
+    step = {
+        "node": node,
+        "node_no": F.when(~node.is_leaf, 2 * F.col("node_no") + _goes_right(node)),
+    }
     for depth in range(last_node.bit_length()):
         level = nodes.where(F.col("node_no").between(2**depth, 2 ** (depth + 1) - 1))
         level = sized(level.select("tree_no", "node_no", F.struct(*_NODE_NAMES).alias("reached")))

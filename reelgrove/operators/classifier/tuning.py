@@ -110,7 +110,7 @@ class TreeSearch(Search):
 def cross_validate_tree(
     pages: DataFrame, settings: TreeSettings = TreeSettings(), folds: int = FOLDS
 ) -> DataFrame:
-    """Per contiguous fold of stored, typed, labeled pages: the AUC of a tree fitted to the others."""
+    """Per contiguous fold of typed, labeled pages: the AUC of a tree fitted to the other folds."""
     with training_set(pages.withColumn("fold", fold_column(pages, folds))) as (examples, _):
 
         def validate(fold: int) -> tuple:

@@ -47,7 +47,7 @@ class InputOrder:
         return self._number(self._ranged)
 
     def keys_at(self, positions: Sequence[int]) -> list:
-        """The order column's values at some positions. Only the ranges that hold them are sorted."""
+        """The order column's values at some positions. Only their ranges are sorted."""
         ranges = [bisect_left(self._offsets, position) - 1 for position in positions]
         numbered = self._number(self._ranged.where(F.col(_RANGE).isin(ranges)))
         found = numbered.where(F.col("position").isin(list(positions)))
@@ -66,7 +66,9 @@ def number_within(rows: DataFrame, key: str, name: str, order_by: str = "line_id
     Only hot keys are cut into ranges, so the table is shuffled once and the offsets stay few.
     """
     sample = sample_rows(rows.select(key, order_by))
-    hot = hot_keys(rows.sparkSession, sample.select([key])).select(key, F.lit(True).alias("_is_hot"))
+    hot = hot_keys(rows.sparkSession, sample.select([key])).select(
+        key, F.lit(True).alias("_is_hot")
+    )
     ranged = _with_range(rows, order_by, sample)
 
     sizes = ranged.join(hot, key).groupBy(key, _RANGE).count()

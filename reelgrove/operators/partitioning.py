@@ -58,7 +58,7 @@ def sized(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly per-row work, deal out an input that is too small to fill the cluster itself."""
+    """Before costly per-row work, deal out an input that is too small to fill the cluster."""
     if rows.isStreaming:
         return rows
     spark = rows.sparkSession

@@ -89,7 +89,9 @@ class BlockedMatrix(RatingMatrix):
         if tasks == 1:
             solved = blocks.mapInArrow(partial(_solve_unshuffled, shares, reg), SOLUTION_SCHEMA)
         else:
-            solved = solve_shares(blocks.mapInArrow(shares, SHARE_SCHEMA), reg, min(tasks, len(before)))
+            solved = solve_shares(
+                blocks.mapInArrow(shares, SHARE_SCHEMA), reg, min(tasks, len(before))
+            )
         solved = solved.toArrow().rename_columns({"id": "movie_id"})
         shared.destroy()
         return solved

@@ -111,8 +111,13 @@ def rmse(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def rmse_by_movie(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """Per movie: its coverage, and the error, mean rating and mean prediction of its scored rows."""
+    """Per movie: its coverage, and its scored rows' error, mean rating and mean prediction."""
     scored_rating = F.when(F.col("prediction").isNotNull(), F.col("rating"))
-    means = [F.avg(scored_rating).alias("mean_rating"), F.avg("prediction").alias("mean_prediction")]
-    sums = predict(model, ratings, keep_unscored=True).groupBy("movie_id").agg(*error_sums(), *means)
+    means = [
+        F.avg(scored_rating).alias("mean_rating"),
+        F.avg("prediction").alias("mean_prediction"),
+    ]
+    sums = predict(model, ratings, keep_unscored=True).groupBy("movie_id").agg(
+        *error_sums(), *means
+    )
     return sums.select("movie_id", *rmse_columns(), "mean_rating", "mean_prediction").drop("rmse")

@@ -127,7 +127,7 @@ def _sum_sorted_cells(batches: Batches) -> Batches:
 
 
 def _equations_of(ids: pa.Array, cells: np.ndarray, vectors: np.ndarray) -> Iterator[Equations]:
-    """Equations, in parts of bounded size, of sorted cells that each have their partner's vector."""
+    """Equations, in bounded parts, of sorted cells that each have their partner's vector."""
     width = equations_width(vectors.shape[1])
     ids, vectors = np.asarray(ids), np.ascontiguousarray(vectors)
     n_parts = min(len(ids), math.ceil(len(ids) * width / VALUES_PER_PART))
@@ -144,7 +144,9 @@ def _add_up(parts: Iterable[Equations]) -> Iterator[Equations]:
     held_ids = held_sums = None
     for ids, rows in parts:
         ids, starts = np.unique(ids, return_index=True)
-        sums = np.add.reduceat(rows, starts) if len(ids) < len(rows) else np.require(rows, None, "W")
+        sums = np.add.reduceat(rows, starts) if len(ids) < len(rows) else np.require(
+            rows, None, "W"
+        )
         if held_ids is not None:
             if held_ids[-1] == ids[0]:
                 sums[0] += held_sums[-1]

@@ -64,7 +64,9 @@ def requests_for(spark: SparkSession, users: Sequence[int], movies: Sequence[int
     asked = [(MOVIES_FOR_USER, user, None) for user in users]
     asked += [(USERS_FOR_MOVIE, None, movie) for movie in movies]
     rows = [(number, *request) for number, request in enumerate(asked, 1)]
-    return local_table(spark, rows, "request_id bigint, choice string, user_id bigint, movie_id bigint")
+    return local_table(
+        spark, rows, "request_id bigint, choice string, user_id bigint, movie_id bigint"
+    )
 
 
 def answer_requests(
@@ -130,7 +132,9 @@ def ranking_quality(
     is_later = F.col("user_position") > held_out
     is_liked = is_finite(F.col("rating")) & (F.col("rating") >= liked_from)
     numbered = with_user_position(ratings.select("line_id", *PAIR, "rating")).dropna(subset=PAIR)
-    pairs = numbered.groupBy(*PAIR).agg(F.max(is_later).alias("seen"), F.max(is_liked).alias("liked"))
+    pairs = numbered.groupBy(*PAIR).agg(
+        F.max(is_later).alias("seen"), F.max(is_liked).alias("liked")
+    )
     pairs = materialize(pairs, "pairs")
 
     relevant, seen = _as_pairs(pairs.where("liked AND NOT seen")), _as_pairs(pairs.where("seen"))

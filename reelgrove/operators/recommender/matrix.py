@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED, uniform
@@ -97,10 +97,11 @@ class RatingMatrix(ABC):
         """
         if rank < 1 or reg <= 0:
             raise ValueError("Rank and regularisation must be positive.")
-        features = F.transform(
-            F.sequence(F.lit(1), F.lit(rank)),
-            lambda axis: (axis == 1).cast("int") + (uniform(seed, "movie_id", axis) - 0.5) / rank**0.5,
-        )
+
+        def starting_value(axis: Column) -> Column:
+            return (axis == 1).cast("int") + (uniform(seed, "movie_id", axis) - 0.5) / rank**0.5
+
+        features = F.transform(F.sequence(F.lit(1), F.lit(rank)), starting_value)
         movies = self.movie_ids
         if start is not None:
             movies = movies.join(start.select("movie_id", "features"), "movie_id", "left")

@@ -45,7 +45,7 @@ def top_candidates(
     """Each target's ``k`` best candidates: ``id``, ``rank``, ``candidate_id`` and ``score``.
 
     Ties go to the lower candidate id. ``length`` is that of the vectors. ``excluded`` lists
-    pairs (``id``, ``candidate_id``) to leave out. ``few_targets`` says that the targets are the side
+    pairs (``id``, ``candidate_id``) to leave out. ``few_targets`` makes the targets the side
     to try for a broadcast first.
     """
     if k < 1:
@@ -114,7 +114,9 @@ def shortlist(
 def _low_quantile(rows: DataFrame, value: Column, share: float) -> float:
     """A value with at most ``share`` of the rows below it, allowing for the sketch's error."""
     error = 1 / QUANTILE_ACCURACY
-    found = rows.select(value.alias("value")).approxQuantile("value", [max(0, share - error)], error)
+    found = rows.select(value.alias("value")).approxQuantile(
+        "value", [max(0, share - error)], error
+    )
     return found[0] if found else 0.0
 
 
@@ -124,7 +126,9 @@ def _block_rows(factors: DataFrame, length: int) -> int:
 
 def _merge_lists(partial_lists: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate_id")
-    return partial_lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return partial_lists.withColumn("rank", F.row_number().over(best_first)).where(
+        F.col("rank") <= k
+    )
 
 
 def _broadcast_candidates(
@@ -185,7 +189,9 @@ def _by_blocks(
 
     rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (targets, candidates))
     target_key = [name for name in ("id", "candidate_id") if name in targets.columns]
-    left = targets.withColumn("row", block_of(rows, *target_key)).withColumn("column", every(columns))
+    left = targets.withColumn("row", block_of(rows, *target_key)).withColumn(
+        "column", every(columns)
+    )
     left = _with_exclusions(left, candidates, excluded, column=block_of(columns, "candidate_id"))
     right = candidates.withColumn("column", block_of(columns, "id")).withColumn("row", every(rows))
 

@@ -38,7 +38,7 @@ def random_split(
 
 
 def stable_split(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a ``split`` that keeps each user-movie pair in one set, on any system and as data grows."""
+    """Add a ``split`` that keeps a user-movie pair in one set, on any system and as data grows."""
     return random_split(ratings, ("user_id", "movie_id"), seed=seed, draw=portable_uniform)
 
 

@@ -16,7 +16,7 @@ from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.tables import local_table
 from reelgrove.sources.versions import Versions
 
-DEFAULT_PARALLELISM = 8
+DEFAULT_PARALLELISM = 10
 
 logger = logging.getLogger(__name__)
 
@@ -48,19 +48,20 @@ def mean_of_defined(metrics: Iterable[float | None]) -> float | None:
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """A short name for a table's content, so that saved progress is only reused for the same input."""
+    """A short name for a table's content, so that progress is only reused for the same input."""
     size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
     return f"{size}-{(digest or 0) % 2**64:016x}"
 
 
 def keep_split(rows: DataFrame, progress_root: str) -> tuple[DataFrame, str]:
-    """Store split rows, unless a stopped run already did. Also gives the folder for their trials."""
+    """Store split rows unless a stopped run did, and give them with the path for their trials."""
     folder = f"{progress_root}/{fingerprint(rows)}"
     versions = Versions(rows.sparkSession, f"{folder}/split")
     if not versions.complete():
         with versions.publish() as path:
             rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(versions.current()), f"{folder}/trials"
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(versions.current())
+    return stored, f"{folder}/trials"
 
 
 class Search(ABC):
@@ -92,7 +93,7 @@ class Search(ABC):
         return outcome
 
     def sweep(self, base: tuple, sweeps: ParameterLists, parallelism: int = 1) -> DataFrame:
-        """Vary one parameter of ``base`` at a time. Fits run one by one to keep times comparable."""
+        """Vary one parameter of ``base`` at a time. Fits run in turn to keep times comparable."""
         varied = [name for name, values in sweeps.items() for _ in values]
         trials = [base._replace(**{name: value}) for name in sweeps for value in sweeps[name]]
         outcomes = self._run(trials, parallelism, timed=True)
@@ -107,7 +108,9 @@ class Search(ABC):
         With ``timed``, trials share a fit only where that leaves each its own exact fit time.
         """
         fields = self.settings_type._fields
-        trials = [self.settings_type(*point) for point in product(*(values[name] for name in fields))]
+        trials = [
+            self.settings_type(*point) for point in product(*(values[name] for name in fields))
+        ]
         if not trials:
             raise ValueError("Every parameter needs at least one value.")
         outcomes = self._run(trials, parallelism, timed)
@@ -119,7 +122,7 @@ class Search(ABC):
 
     @abstractmethod
     def _family(self, settings: tuple, timed: bool) -> Hashable:
-        """A key that is equal for trials that can share a fit; if ``timed``, with exact fit times."""
+        """A key that is equal for trials that can share a fit; if ``timed``, with exact times."""
 
     @abstractmethod
     def _run_family(self, family: list[tuple], concurrent_fits: int) -> Iterable[Outcome]:

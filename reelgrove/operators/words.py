@@ -33,7 +33,7 @@ def word_count(lines: DataFrame) -> DataFrame:
 
 
 def add_word_counts(saved: DataFrame, lines: DataFrame) -> DataFrame:
-    """Saved counts together with those of new lines: ``n_saved``, ``n_added`` and their sum ``n``."""
+    """Saved counts with those of new lines: ``n_saved``, ``n_added`` and their sum ``n``."""
     old = saved.select("word", F.col("n").alias("n_saved"), F.lit(0).alias("n_added"))
     new = word_occurrences(lines).withColumns({"n_saved": F.lit(0), "n_added": F.lit(1)})
     sums = (F.sum(name).alias(name) for name in ("n_saved", "n_added"))

@@ -14,10 +14,17 @@ from reelgrove.operators.classifier.tuning import (
     TreeSearch,
     training_set,
 )
+from reelgrove.operators.partitioning import spread
 from reelgrove.operators.splits import random_split, split_sizes, union_splits
 from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, keep_split
 from reelgrove.plans.run import Run, publishing
-from reelgrove.sources.lines import LineSource, read_lines, screen
+from reelgrove.sources.lines import (
+    LineSource,
+    drop_headers,
+    read_numbered_lines,
+    screen,
+    without_accepted_text,
+)
 from reelgrove.sources.pages import good_pages, parse_page_lines, parse_page_table, read_pages
 from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import TableSource, as_table
@@ -38,7 +45,7 @@ def page_classification_job(
     time_each_tree: bool = False,
     strict: bool = False,
 ) -> Run:
-    """Train on labeled page files, report the AUC, and publish the ``model`` and classified ``pages``.
+    """Train on page files, report the AUC, and publish the ``model`` and classified ``pages``.
 
     Without ``tune``, the default tree is fitted on train. With it, the ``sweeps`` and the ``grid``
     run first, and the winner is fitted on train and validation; finished trials are kept in
@@ -64,13 +71,18 @@ def page_classification_job(
         run.note(**tree.settings._asdict(), train_ms=tree.train_ms, test_auc=test_auc)
 
         classifier = tree.save(run.path("model"), data.dictionary)
-        parsed = parse_page_lines(read_lines(spark, unlabeled), labeled=False)
+        lines = spread(drop_headers(read_numbered_lines(spark, unlabeled)))
+        parsed = parse_page_lines(lines, labeled=False)
         _write_classified(run, classifier.classify(parsed), "quarantine/unlabeled", strict)
     return run
 
 
 def score_pages_job(
-    spark: SparkSession, pages: TableSource, model: PageClassifier, output: str, strict: bool = False
+    spark: SparkSession,
+    pages: TableSource,
+    model: PageClassifier,
+    output: str,
+    strict: bool = False,
 ) -> Run:
     """Publish a saved classifier's verdicts on a table of raw pages as ``pages``.
 
@@ -85,7 +97,9 @@ def score_pages_job(
 def category_dictionary_job(spark: SparkSession, pages: TableSource, output: str) -> Run:
     """Publish the numbered ``categories`` of labeled pages, for training and scoring to share."""
     with publishing(spark, output) as run:
-        run.write("categories", category_dictionary(good_pages(as_table(spark, pages, "labeled_pages"))))
+        run.write(
+            "categories", category_dictionary(good_pages(as_table(spark, pages, "labeled_pages")))
+        )
     return run
 
 
@@ -111,13 +125,15 @@ def tree_trial_job(
     settings: TreeSettings = TreeSettings(),
     seed: int = DEFAULT_SEED,
 ) -> Run:
-    """Time one fit, and publish every page's split and prediction so that its AUC can be audited."""
+    """Time one fit, and publish each page's split and prediction so that the AUC can be audited."""
     pages = random_split(training_pages(spark, pages), seed=seed)
     with publishing(spark, output) as run, training_set(pages) as (examples, _):
         tree = train_tree(union_splits(examples, "train"), settings, seed)
         validation_auc = tree.auc(union_splits(examples, "validation"))
         run.note(**settings._asdict(), train_ms=tree.train_ms, validation_auc=validation_auc)
-        run.write("predictions", tree.predict(examples).select("line_id", "label", "split", "prediction"))
+        run.write(
+            "predictions", tree.predict(examples).select("line_id", "label", "split", "prediction")
+        )
     return run
 
 
@@ -138,7 +154,9 @@ def tree_grid_search_job(
     pages = random_split(training_pages(spark, pages), seed=seed)
     pages, trial_log = keep_split(pages, f"{output}/progress/seed-{seed}")
     with publishing(spark, output) as run, training_set(pages) as data:
-        tree, trials = TreeSearch(data.examples, trial_log, seed).grid_and_refit(grid, parallelism, time_each_tree)
+        tree, trials = TreeSearch(data.examples, trial_log, seed).grid_and_refit(
+            grid, parallelism, time_each_tree
+        )
         tree.save(run.path("model"), data.dictionary)
         test_auc = tree.auc(union_splits(data.examples, "test"))
         run.note(**tree.settings._asdict(), test_auc=test_auc)
@@ -154,5 +172,6 @@ def training_pages(spark: SparkSession, pages: TableSource) -> DataFrame:
 
 
 def _write_classified(run: Run, classified: DataFrame, quarantine: str, strict: bool) -> None:
-    scorable = screen(classified.drop("measures"), run.path(quarantine), strict)
+    stored = materialize(without_accepted_text(classified.drop("measures")), "classified")
+    scorable = screen(stored, run.path(quarantine), strict)
     run.note(n_scored=run.write("pages", scorable.select(*VERDICT_COLUMNS)).count())

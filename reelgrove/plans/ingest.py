@@ -14,21 +14,30 @@ from reelgrove.operators.classifier.features import (
     count_reasons,
     flag_unseen_categories,
 )
+from reelgrove.operators.partitioning import spread
 from reelgrove.operators.ratings import PAIR, latest_rows, usable_ratings
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.catalogue import read_titles
 from reelgrove.sources.incremental import IncrementalTable
-from reelgrove.sources.lines import LineSource, accepted, read_lines, rejected
+from reelgrove.sources.lines import (
+    LineSource,
+    accepted,
+    drop_headers,
+    parse_lines,
+    read_numbered_lines,
+    rejected,
+)
 from reelgrove.sources.pages import parse_page_lines, read_pages
 from reelgrove.sources.ratings import parse_ratings, read_ratings
-from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import TableSource, as_table
 
 # Where a current rating came from. On equal times, the later source in this list wins.
 RATING_SOURCES = ("ratings", "rating_lines")
 
 
-def load_ratings_job(spark: SparkSession, files: LineSource, output: str, strict: bool = False) -> Run:
+def load_ratings_job(
+    spark: SparkSession, files: LineSource, output: str, strict: bool = False
+) -> Run:
     """Publish the good lines of rating files as the table ``ratings``."""
     with publishing(spark, output) as run:
         run.write("ratings", read_ratings(spark, files, run.path("quarantine"), strict))
@@ -38,12 +47,16 @@ def load_ratings_job(spark: SparkSession, files: LineSource, output: str, strict
 def check_ratings_job(spark: SparkSession, files: LineSource, output: str) -> Run:
     """Publish, as ``rejected``, every rating line that would stop a strict job, with the reason."""
     with publishing(spark, output) as run:
-        run.write("rejected", rejected(parse_ratings(read_lines(spark, files))))
+        run.write("rejected", rejected(parse_ratings(spread(read_numbered_lines(spark, files)))))
     return run
 
 
 def load_catalogue_job(
-    spark: SparkSession, files: LineSource, output: str, strict: bool = False, encoding: str = "UTF-8"
+    spark: SparkSession,
+    files: LineSource,
+    output: str,
+    strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> Run:
     """Publish one title per movie of a catalogue file as the table ``titles``."""
     with publishing(spark, output) as run:
@@ -64,13 +77,19 @@ def check_pages_job(
     spark: SparkSession, labeled: LineSource, unlabeled: LineSource, output: str
 ) -> Run:
     """Publish, as ``files``, how many lines of each page file would stop training or scoring."""
-    labeled, unlabeled = read_lines(spark, labeled), read_lines(spark, unlabeled)
-    needed = ("line_id", "file_name", "category", "reason")
-    training = materialize(parse_page_lines(labeled, labeled=True).select(*needed), "pages")
-    scoring = parse_page_lines(unlabeled, labeled=False).select(*needed)
-    scoring = flag_unseen_categories(scoring, category_dictionary(accepted(training)))
+
+    def judged(files: LineSource, has_labels: bool) -> DataFrame:
+        unused = ("line", "url", "measures", "label")
+        return parse_lines(
+            spark, files, lambda raw: parse_page_lines(raw, has_labels).drop(*unused)
+        )
+
+    training, scoring = judged(labeled, True), judged(unlabeled, False)
+    dictionary = category_dictionary(accepted(drop_headers(training)))
+    lines = training.union(scoring)
+    verdicts = flag_unseen_categories(drop_headers(lines), dictionary)
     with publishing(spark, output) as run:
-        run.write("files", count_reasons(labeled.union(unlabeled), training.union(scoring)))
+        run.write("files", count_reasons(lines, verdicts))
     return run
 
 

@@ -50,13 +50,15 @@ def recommendation_job(
     strict: bool = False,
     encoding: str = "UTF-8",
 ) -> Run:
-    """Train once on all rating files, and publish the ``model`` and titled ``answers`` to requests."""
+    """Train once on all rating files, and publish the ``model`` and its titled ``answers``."""
     with publishing(spark, output) as run:
         rows = read_ratings(spark, ratings, run.path("quarantine/ratings"), strict)
         titles = read_titles(spark, catalogue, run.path("quarantine/catalogue"), strict, encoding)
         run.note(**rating_summary(rows).first().asDict())
         model = _train_and_save(rows, run, settings, seed)
-        run.write("answers", answer_requests(model, as_table(spark, requests, "rec_requests"), titles, k))
+        run.write(
+            "answers", answer_requests(model, as_table(spark, requests, "rec_requests"), titles, k)
+        )
     return run
 
 
@@ -98,7 +100,9 @@ def als_evaluation_job(
     """
     with publishing(spark, output) as run:
         rows = read_ratings(spark, ratings, run.path("quarantine"), strict).select(*RATING_COLUMNS)
-        rows, trial_log = keep_split(random_split(rows, seed=seed), f"{output}/progress/seed-{seed}")
+        rows, trial_log = keep_split(
+            random_split(rows, seed=seed), f"{output}/progress/seed-{seed}"
+        )
         sizes = split_sizes(rows)
         run.note(**rating_summary(rows).first().asDict(), **sizes)
 
@@ -106,12 +110,18 @@ def als_evaluation_job(
         with als_search(rows, max_rank, trial_log, seed) as search:
             run.write("sweeps", search.sweep(ALS_SWEEP_BASE, sweeps))
             winner, trials = search.grid(grid, parallelism)
-            model = search.model(winner).in_single_precision().save(run.path("model"), winner._asdict())
+            model = search.model(winner).in_single_precision().save(
+                run.path("model"), winner._asdict()
+            )
 
         test_rmse = rmse(model, union_splits(rows, "test")).first().rmse
         run.note(**winner._asdict(), test_rmse=test_rmse)
-        trials = trials.withColumn("test_rmse", F.when(trials.is_best, F.lit(test_rmse).cast("double")))
-        run.write("grid", trials.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()}))
+        trials = trials.withColumn(
+            "test_rmse", F.when(trials.is_best, F.lit(test_rmse).cast("double"))
+        )
+        run.write(
+            "grid", trials.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()})
+        )
     return run
 
 
@@ -163,7 +173,7 @@ def fold_in_job(
     output: str,
     reg: float = DEFAULT_REG,
 ) -> Run:
-    """Publish vectors for the users that a model lacks as ``new_users``, and a ``model`` with them."""
+    """Publish vectors for the ``new_users`` that a model lacks, and a ``model`` that has them."""
     with publishing(spark, output) as run:
         rows = usable_ratings(as_rating_log(spark, ratings))
         added = run.write("new_users", fold_in_users(model, rows, reg))
@@ -210,7 +220,9 @@ def warm_start_job(
         refreshed = step.model()
         unrated = saved.join(matrix.movie_ids, "movie_id", "left_anti")
         movies = refreshed.movies.unionByName(unrated.withColumn("n_ratings", F.lit(0)))
-        FactorModel(refreshed.users, movies, settings.rank).save(run.path("model"), settings._asdict())
+        FactorModel(refreshed.users, movies, settings.rank).save(
+            run.path("model"), settings._asdict()
+        )
         run.note(resumed_after=done, train_rmse=step.train_rmse, loss=step.loss)
     return run
 

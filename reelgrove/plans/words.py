@@ -4,20 +4,20 @@ from pyspark.sql import SparkSession
 
 from reelgrove.operators.words import add_word_counts, word_count
 from reelgrove.plans.run import Run
-from reelgrove.sources.lines import LineSource, read_unordered_lines
+from reelgrove.sources.lines import LineSource, read_lines
 from reelgrove.sources.scratch import materialize
 from reelgrove.sources.word_counts import read_word_counts, write_word_counts
 
 
 def word_count_job(spark: SparkSession, files: LineSource, output: str) -> Run:
     """Count the words of text files and save them as ``(word,count)`` lines."""
-    write_word_counts(word_count(read_unordered_lines(spark, files)), output)
+    write_word_counts(word_count(read_lines(spark, files)), output)
     return Run(output, tables={"counts": read_word_counts(spark, output)})
 
 
 def merge_word_counts_job(spark: SparkSession, saved: str, files: LineSource, output: str) -> Run:
     """Add the words of new text to a saved count, without reading the old text again."""
-    merged = add_word_counts(read_word_counts(spark, saved), read_unordered_lines(spark, files))
+    merged = add_word_counts(read_word_counts(spark, saved), read_lines(spark, files))
     merged = materialize(merged, "counts")
     write_word_counts(merged, output)
     return Run(output, tables={"counts": merged})

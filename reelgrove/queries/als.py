@@ -33,7 +33,8 @@ def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 125 grid trials on the raw rating files, with the winner's error on the test set."""
     lines = read_table(spark, data_dir, "rating_lines")
-    return jobs.als_evaluation_job(spark, lines, output_folder(spark)).tables["grid"].drop("train_ms")
+    run = jobs.als_evaluation_job(spark, lines, output_folder(spark))
+    return run.tables["grid"].drop("train_ms")
 
 
 def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten titled movies, as published together with a newly trained model."""
     log, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return jobs.publish_recommendations_job(spark, log, movies, output_folder(spark)).tables["lists"]
+    run = jobs.publish_recommendations_job(spark, log, movies, output_folder(spark))
+    return run.tables["lists"]
 
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +85,17 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved recommender after 15 more iterations on the current ratings."""
-    log, saved = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movie_factors")
+    log, saved = read_table(spark, data_dir, "ratings"), read_table(
+        spark, data_dir, "movie_factors"
+    )
     run = jobs.warm_start_job(spark, log, saved, output_folder(spark))
     return FactorModel.load(spark, run.path("model")).as_table()
 
 
 def als_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error and loss after each iteration of a refresh, until the loss levels off or 25 are done."""
+    """Error and loss after each of up to 25 iterations of a refresh, until the loss levels off."""
     saved = read_table(spark, data_dir, "movie_factors")
-    rows = lookup_join(usable_log(spark, data_dir), saved.select("movie_id"), "movie_id", "left_semi")
+    rows = lookup_join(
+        usable_log(spark, data_dir), saved.select("movie_id"), "movie_id", "left_semi"
+    )
     return trace_convergence(rows, saved, AlsSettings(rank=vector_length(saved), iterations=25))

@@ -22,7 +22,8 @@ SELECT file_name, user_id, movie_id, rating, ts FROM parsed WHERE reason IS NULL
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good rating lines as a typed table."""
     lines = read_table(spark, data_dir, "rating_lines")
-    return jobs.load_ratings_job(spark, lines, output_folder(spark)).tables["ratings"].drop("line_id")
+    run = jobs.load_ratings_job(spark, lines, output_folder(spark))
+    return run.tables["ratings"].drop("line_id")
 
 
 REJECTED_RATINGS_SQL = f"""

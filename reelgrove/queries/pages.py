@@ -132,7 +132,7 @@ CLASSIFIED_PAGES_SQL = f"{_VERDICTS_SQL} WHERE prediction IS NOT NULL"
 
 
 def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scorable unlabeled page, classified as ephemeral or evergreen by the tree in service."""
+    """Every scorable unlabeled page, judged ephemeral or evergreen by the tree in service."""
     pages, model = read_table(spark, data_dir, "unlabeled_pages"), saved_classifier(spark, data_dir)
     return jobs.score_pages_job(spark, pages, model, output_folder(spark)).tables["pages"]
 
@@ -157,7 +157,7 @@ GROUP BY tree_no
 
 
 def compare_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved tree's confusion counts and AUC on the labeled pages, with the best one marked."""
+    """Every saved tree's confusion counts and AUC on the labeled pages, with the best marked."""
     nodes = read_table(spark, data_dir, "tree_nodes")
     return trees.compare_trees(good_labeled_pages(spark, data_dir), nodes)
 

@@ -57,7 +57,8 @@ def number_sql(text: str) -> str:
     """SQL for the finite number in a raw field, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def measures_sql(texts: str) -> str:

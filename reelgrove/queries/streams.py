@@ -87,7 +87,7 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User vectors that were kept fitted to the arriving ratings, against the saved movie vectors."""
+    """User vectors kept fitted to the arriving ratings, against the saved movie vectors."""
     log, saved = _replayed(spark, data_dir, "ratings"), read_table(spark, data_dir, "movie_factors")
     return recommender.track_user_factors(log, saved, output_folder(spark)).finish()["users"]
 
@@ -102,7 +102,9 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the tree in service on the arriving pages."""
-    crawled, model = _replayed(spark, data_dir, "unlabeled_pages"), saved_classifier(spark, data_dir)
+    crawled, model = _replayed(spark, data_dir, "unlabeled_pages"), saved_classifier(
+        spark, data_dir
+    )
     return pages.classify_pages(crawled, model, output_folder(spark)).finish()["pages"]
 
 
@@ -112,15 +114,19 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     Ratings and requests arrive in three waves. After each wave the trainer and then the server
     resume from their checkpoints, so the result is repeatable.
     """
-    trainer, server, movies = output_folder(spark), output_folder(spark), read_table(spark, data_dir, "movies")
+    trainer, server, movies = output_folder(spark), output_folder(spark), read_table(
+        spark, data_dir, "movies"
+    )
     waves = zip(
         replay_in_waves(read_table(spark, data_dir, "ratings"), output_folder(spark), "line_id"),
-        replay_in_waves(read_table(spark, data_dir, "rec_requests"), output_folder(spark), "request_id"),
+        replay_in_waves(
+            read_table(spark, data_dir, "rec_requests"), output_folder(spark), "request_id"
+        ),
     )
     for log, requests in waves:
-        recommender.retrain(log, trainer).query.awaitTermination()
+        recommender.retrain(log, trainer).finish()
         if recommender.model_versions(spark, trainer).complete():
-            recommender.serve_from_newest(requests, trainer, movies, server).query.awaitTermination()
+            recommender.serve_from_newest(requests, trainer, movies, server).finish()
     return recommender.answers_table(spark, server).read()
 
 

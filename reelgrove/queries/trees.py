@@ -42,13 +42,17 @@ def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good labeled page's split and prediction in one trial, with its validation AUC."""
-    run = jobs.tree_trial_job(spark, read_table(spark, data_dir, "labeled_pages"), output_folder(spark))
+    run = jobs.tree_trial_job(
+        spark, read_table(spark, data_dir, "labeled_pages"), output_folder(spark)
+    )
     return _with_figures(run, "predictions", validation_auc="double")
 
 
 def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default tree's AUC on each of five contiguous folds, and their mean."""
-    return cross_validate_tree(jobs.training_pages(spark, read_table(spark, data_dir, "labeled_pages")))
+    return cross_validate_tree(
+        jobs.training_pages(spark, read_table(spark, data_dir, "labeled_pages"))
+    )
 
 
 def tree_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,8 @@ def tree_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 grid trials, with the test AUC of the winner refitted on train and validation."""
     pages = read_table(spark, data_dir, "labeled_pages")
-    return jobs.tree_grid_search_job(spark, pages, output_folder(spark)).tables["grid"].drop("train_ms")
+    run = jobs.tree_grid_search_job(spark, pages, output_folder(spark))
+    return run.tables["grid"].drop("train_ms")
 
 
 def _with_figures(run: Run, table: str, **types: str) -> DataFrame:

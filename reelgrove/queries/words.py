@@ -48,7 +48,8 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "text_lines")
     saved = jobs.word_count_job(spark, lines, output_folder(spark)).folder
     new_lines = words.document_lines(read_table(spark, data_dir, "documents"))
-    return jobs.merge_word_counts_job(spark, saved, new_lines, output_folder(spark)).tables["counts"]
+    run = jobs.merge_word_counts_job(spark, saved, new_lines, output_folder(spark))
+    return run.tables["counts"]
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import computed_once, to_integer
 from reelgrove.operators.ratings import current_titles
-from reelgrove.sources.lines import LineSource, accepted, read_lines, screen
+from reelgrove.sources.lines import LineSource, accepted, parse_lines, screen, without_accepted_text
 from reelgrove.sources.tables import TableSource, as_table, is_text
 
 
@@ -16,7 +16,7 @@ def parse_catalogue(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("title").isNull(), "too_few_fields").when(
         F.col("movie_id").isNull(), "bad_movie"
     )
-    return parsed.withColumn("reason", reason)
+    return without_accepted_text(parsed.withColumn("reason", reason))
 
 
 def read_titles(
@@ -27,12 +27,12 @@ def read_titles(
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """One title per movie, from its last good line; bad lines go to the quarantine."""
-    parsed = parse_catalogue(read_lines(spark, source, encoding))
+    parsed = parse_lines(spark, source, parse_catalogue, encoding)
     return current_titles(screen(parsed, quarantine_path, strict))
 
 
 def as_titles(spark: SparkSession, source: TableSource) -> DataFrame:
     """One title per movie, from a ``movies`` table or from the good lines of a catalogue file."""
     if is_text(spark, source):
-        return current_titles(accepted(parse_catalogue(read_lines(spark, source))))
+        return current_titles(accepted(parse_lines(spark, source, parse_catalogue)))
     return current_titles(as_table(spark, source, "movies"))

@@ -45,7 +45,7 @@ class IncrementalTable:
             (rows if is_merged else self._merged(rows)).write.parquet(folder)
         if self._merge and (len(stored) + 1) % BATCHES_PER_COMPACTION_CHECK == 0:
             snapshot, batches = self._live_folders()
-            # Waiting until the batches outweigh the snapshot keeps all rewriting linear in the input.
+            # Waiting until the batches outweigh the snapshot keeps rewriting linear in the input.
             if self._bytes(batches) >= self._bytes(snapshot):
                 self.compact()
         return True

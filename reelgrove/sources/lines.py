@@ -1,6 +1,9 @@
-"""Text files as tables of numbered lines, and the quarantine for lines that cannot be used."""
+"""Text files as tables of numbered lines, and the quarantine for lines that cannot be used.
 
-from collections.abc import Sequence
+A *parser* adds typed columns to lines, and a ``reason`` that is null unless the line is bad.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -8,28 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.operators.ordering import number_runs
+from reelgrove.operators.partitioning import sized, spread
 from reelgrove.sources.scratch import materialize, store
 
+# Paths of text files, or a table of lines that were read before.
 LineSource = DataFrame | str | Sequence[str]
 
+_FILE_SPLIT = ("scan", "file_name", "block_start")
+
 
 class RejectedInputError(ValueError):
     """A strict job met input that it cannot use."""
 
 
-def read_lines(spark: SparkSession, source: LineSource, encoding: str = "UTF-8") -> DataFrame:
-    """``line_id``, ``file_name`` and ``line`` for every line of the files, blank ones included.
+def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
+    """Every ``line``, blank ones included, for work that needs no order."""
+    if isinstance(source, DataFrame):
+        return source.select("line")
+    return spark.read.text(_paths(source)).toDF("line")
+
+
+def parse_lines(
+    spark: SparkSession,
+    source: LineSource,
+    parser: Callable[[DataFrame], DataFrame],
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Parse every line once and store the result, with its ``line_id`` and ``file_name``.
 
     Lines are numbered from 1 through the paths as given, and through a folder's files by name.
-    ``encoding`` is UTF-8 or a single-byte one such as ISO-8859-1. A DataFrame counts as lines that
-    were read before.
+    ``encoding`` is UTF-8 or a single-byte one such as ISO-8859-1.
     """
     if isinstance(source, DataFrame):
-        return source
+        return materialize(parser(spread(source)), "parsed")
     line = F.col("value")
     if encoding.upper() != "UTF-8":
         line = F.decode(line.cast("binary"), encoding)
-    parts = [
+    scans = [
         spark.read.text(paths).select(
             F.lit(place).alias("scan"),
             F.col("_metadata.file_path").alias("file_name"),
@@ -38,15 +56,27 @@ def read_lines(spark: SparkSession, source: LineSource, encoding: str = "UTF-8")
         )
         for place, paths in enumerate(_ascending_runs(_paths(source)))
     ]
-    lines = number_runs(reduce(DataFrame.union, parts), ["scan", "file_name", "block_start"], "line_id")
-    return lines.select("line_id", "file_name", "line")
+    parsed = parser(reduce(DataFrame.union, scans))
+    numbered = number_runs(parsed, _FILE_SPLIT, "line_id")
+    return numbered.select("line_id", *parsed.columns).drop("scan", "block_start")
 
 
-def read_unordered_lines(spark: SparkSession, source: LineSource) -> DataFrame:
-    """Only ``line``, for work that needs no order and can skip the numbering pass."""
+def read_numbered_lines(spark: SparkSession, source: LineSource) -> DataFrame:
+    """The lines as they are, numbered as in :func:`parse_lines`."""
     if isinstance(source, DataFrame):
-        return source.select("line")
-    return spark.read.text(_paths(source)).select(F.col("value").alias("line"))
+        return source
+    return parse_lines(spark, source, parser=lambda lines: lines)
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """All lines but the first of each file. No file has to fit in one task."""
+    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
+    return lines.join(sized(headers), "line_id", "left_anti")
+
+
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Keep the raw ``line`` only where the quarantine needs it."""
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -56,31 +86,22 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The other rows: their place, their text as it was, and the reason."""
-    columns = [name for name in ("line_id", "file_name", "line", "reason") if name in parsed.columns]
-    return parsed.where(F.col("reason").isNotNull()).select(columns)
+    place = ["line_id", "file_name"] if "file_name" in parsed.columns else ["line_id"]
+    return parsed.where(F.col("reason").isNotNull()).select(*place, "line", "reason")
 
 
-def without_accepted_text(parsed: DataFrame) -> DataFrame:
-    """Keep the raw ``line`` only where the quarantine needs it."""
-    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-
+def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
+    """Write the rejected rows of a stored table to the quarantine, and return the accepted ones.
 
-def quarantine(rows: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Store rejected rows. If there are any, a strict job then fails."""
-    stored = store(rows, path)
-    if strict and (first := stored.orderBy("line_id").first()):
+    If there are rejected rows, a strict job fails after writing them.
+    """
+    quarantine = store(rejected(parsed), quarantine_path)
+    if strict and (first := quarantine.orderBy("line_id").first()):
         raise RejectedInputError(
-            f"{stored.count()} rows were rejected, the first at line_id {first.line_id} "
-            f"({first.reason}). They are listed in {path}."
+            f"{quarantine.count()} rows were rejected, the first at line_id {first.line_id} "
+            f"({first.reason}). They are listed in {quarantine_path}."
         )
-    return stored
-
-
-def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """Parse the lines once, quarantine the rejected ones and return the accepted rows."""
-    stored = materialize(without_accepted_text(parsed), "parsed")
-    quarantine(rejected(stored), quarantine_path, strict)
-    return accepted(stored)
+    return accepted(parsed)
 
 
 def _paths(source: str | Sequence[str]) -> list[str]:

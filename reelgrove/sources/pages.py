@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import all_finite, computed_once, impute_numbers, strip_quotes
-from reelgrove.operators.partitioning import sized, spread
-from reelgrove.sources.lines import LineSource, accepted, read_lines, screen
+from reelgrove.operators.partitioning import spread
+from reelgrove.sources.lines import (
+    LineSource,
+    accepted,
+    drop_headers,
+    parse_lines,
+    screen,
+    without_accepted_text,
+)
 from reelgrove.sources.tables import MEASURES
 
 LABELED_FILE_PREFIX = "labeled"
@@ -27,19 +34,13 @@ def separate_page_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(is_labeled), lines.where(~is_labeled)
 
 
-def drop_headers(lines: DataFrame) -> DataFrame:
-    """All lines but the first of each file. No file has to fit in one task."""
-    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
-    return lines.join(sized(headers), "line_id", "left_anti")
-
-
 def parse_page_lines(lines: DataFrame, labeled: bool) -> DataFrame:
-    """Add the typed fields to each line below a header, and ``reason`` if the line is bad.
+    """Add the typed fields to each line, and ``reason`` if the line is bad.
 
     Lines are split at every tab, even inside quotes.
     """
     fields = F.col("fields")
-    split = spread(drop_headers(lines)).withColumn("fields", F.split(strip_quotes("line"), "\t"))
+    split = lines.withColumn("fields", F.split(strip_quotes("line"), "\t"))
     return _with_page_fields(
         split,
         has_width=F.size(fields) == LABEL_FIELD + labeled,
@@ -71,10 +72,18 @@ def good_pages(pages: DataFrame) -> DataFrame:
 
 
 def read_pages(
-    spark: SparkSession, source: LineSource, labeled: bool, quarantine_path: str, strict: bool = False
+    spark: SparkSession,
+    source: LineSource,
+    labeled: bool,
+    quarantine_path: str,
+    strict: bool = False,
 ) -> DataFrame:
-    """The good lines of page files as typed rows; bad lines go to the quarantine."""
-    return screen(parse_page_lines(read_lines(spark, source), labeled), quarantine_path, strict)
+    """The good lines below each file's header as typed rows; bad lines go to the quarantine."""
+
+    def parser(lines: DataFrame) -> DataFrame:
+        return without_accepted_text(parse_page_lines(lines, labeled))
+
+    return screen(drop_headers(parse_lines(spark, source, parser)), quarantine_path, strict)
 
 
 def _with_page_fields(

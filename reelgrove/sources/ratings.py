@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import computed_once, to_integer, to_number
-from reelgrove.operators.partitioning import spread
-from reelgrove.sources.lines import LineSource, read_lines, screen
+from reelgrove.sources.lines import LineSource, parse_lines, screen, without_accepted_text
 from reelgrove.sources.tables import TableSource, as_table, is_text
 
 FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"}
@@ -18,7 +17,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     parsed = computed_once(
-        spread(lines).withColumn("fields", F.split("line", "\t", len(FIELD_TYPES) + 1)),
+        lines.withColumn("fields", F.split("line", "\t", len(FIELD_TYPES) + 1)),
         user_id=to_integer(F.get(fields, 0)),
         movie_id=to_integer(F.get(fields, 1)),
         rating=to_number(F.get(fields, 2)),
@@ -31,21 +30,22 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
         .when(F.col("movie_id").isNull(), "bad_movie")
         .when(F.col("rating").isNull(), "bad_rating")
     )
-    return parsed.withColumn("reason", reason).drop("fields", "n_fields")
+    return without_accepted_text(parsed.withColumn("reason", reason)).drop("fields", "n_fields")
 
 
 def read_ratings(
     spark: SparkSession, source: LineSource, quarantine_path: str, strict: bool = False
 ) -> DataFrame:
     """The good lines of rating files as typed rows; bad lines go to the quarantine."""
-    return screen(parse_ratings(read_lines(spark, source)), quarantine_path, strict)
+    return screen(parse_lines(spark, source, parse_ratings), quarantine_path, strict)
 
 
 def rating_line() -> Column:
     """A row as a line of a rating file. Null is an empty field, and whole stars have no ``.0``."""
     fields = {name: F.col(name).cast("string") for name in FIELD_TYPES}
     stars = fields["rating"]
-    fields["rating"] = F.when(stars.endswith(".0"), F.substring_index(stars, ".", 1)).otherwise(stars)
+    whole_stars = F.substring_index(stars, ".", 1)
+    fields["rating"] = F.when(stars.endswith(".0"), whole_stars).otherwise(stars)
     return F.concat_ws("\t", *(F.coalesce(field, F.lit("")) for field in fields.values()))
 
 
@@ -55,12 +55,14 @@ def with_exported_fields(lines: DataFrame) -> DataFrame:
         name: F.nullif(F.col("fields")[place], F.lit("")).cast(data_type)
         for place, (name, data_type) in enumerate(FIELD_TYPES.items())
     }
-    return lines.withColumn("fields", F.split("line", "\t")).withColumns(typed).drop("fields", "line")
+    return lines.withColumn("fields", F.split("line", "\t")).withColumns(typed).drop(
+        "fields", "line"
+    )
 
 
 def read_exported_ratings(spark: SparkSession, source: LineSource) -> DataFrame:
     """Well-formed rating files as a rating log in file order; a malformed line is an error."""
-    return with_exported_fields(read_lines(spark, source).select("line_id", "line"))
+    return parse_lines(spark, source, with_exported_fields).drop("file_name")
 
 
 def as_rating_log(spark: SparkSession, source: TableSource) -> DataFrame:

@@ -50,7 +50,7 @@ def is_text(spark: SparkSession, source: TableSource) -> bool:
 
 
 def as_table(spark: SparkSession, source: TableSource, name: str) -> DataFrame:
-    """A DataFrame as it is, or the Parquet data at a path, read with the schema of table ``name``."""
+    """A DataFrame as it is, or the Parquet data at a path with the schema of table ``name``."""
     if isinstance(source, DataFrame):
         return source
     return spark.read.schema(SCHEMAS[name]).parquet(source)

@@ -1,4 +1,4 @@
-"""File streams: reading an inbox folder, filling one from a stored table, and running a job on it."""
+"""File streams: reading an inbox folder, filling one from a table, and running a job on it."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -51,14 +51,18 @@ def replay(rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
     """Backfill: copy a stored table, unchanged, into a new inbox and stream it in a few batches."""
     spark = rows.sparkSession
     batch_rows = math.ceil(rows.count() / batches)
-    batch_files = max(1, min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE))
+    batch_files = max(
+        1, min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE)
+    )
     rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(inbox)
     n_files = sum(name.startswith("part-") for name in files.list_names(spark, inbox))
     return read_inbox(spark, inbox, rows.schema.toDDL(), math.ceil(n_files / batches))
 
 
-def replay_in_waves(rows: DataFrame, inbox: str, order_by: str, waves: int = 3) -> Iterator[DataFrame]:
-    """Backfill in steps: each step adds the next range of ``order_by`` and yields the inbox's stream."""
+def replay_in_waves(
+    rows: DataFrame, inbox: str, order_by: str, waves: int = 3
+) -> Iterator[DataFrame]:
+    """Backfill in steps: each adds the next range of ``order_by`` and yields the inbox's stream."""
     wave = fold_column(rows, waves, order_by)
     for number in range(1, waves + 1):
         rows.where(wave == number).write.mode("append").parquet(inbox)
@@ -74,7 +78,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Run ``process`` on each batch, resuming from ``output/checkpoint`` if that exists.
 
-    With ``every``, such as ``"1 minute"``, the query runs until it is stopped; without, it ends when
+    With ``every``, such as ``"1 minute"``, the query runs until stopped; without, it ends when
     the input at hand is used up. After a stop Spark repeats the last batch under the same id, which
     an :class:`IncrementalTable` ignores, so each row takes effect exactly once.
     """

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgrove.operators.partitioning import spread
 from reelgrove.operators.ratings import PAIR, first_per_user, latest_rows, usable_ratings
 from reelgrove.session import cached
 from reelgrove.sources.incremental import IncrementalTable
@@ -28,7 +29,7 @@ def ingest_ratings(lines: DataFrame, output: str, every: str | None = None) -> S
     tables = ingest_tables(lines.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_ratings(batch)) as parsed:
+        with cached(parse_ratings(spread(batch))) as parsed:
             tables["ratings"].add(accepted(parsed), batch_id)
             tables["quarantine"].add(rejected(parsed), batch_id)
 
@@ -70,6 +71,6 @@ def holdout_table(spark: SparkSession, output: str, size: int = 10) -> Increment
 def track_user_holdout(
     ratings: DataFrame, output: str, size: int = 10, every: str | None = None
 ) -> Stream:
-    """Keep ``holdout`` current. An early row that arrives late takes its place and ousts the last."""
+    """Keep ``holdout`` current. An early row that arrives late still ousts the user's last one."""
     holdout = holdout_table(ratings.sparkSession, output, size)
     return Stream(start_batches(ratings, output, holdout.add, every), {"holdout": holdout})

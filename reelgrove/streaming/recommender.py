@@ -127,7 +127,11 @@ def track_daily_errors(
     days = daily_errors_table(ratings.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days.add(prediction_errors(model, batch, utc_day(F.col("ts")).alias("day")), batch_id, is_merged=True)
+        days.add(
+            prediction_errors(model, batch, utc_day(F.col("ts")).alias("day")),
+            batch_id,
+            is_merged=True,
+        )
 
     return Stream(start_batches(usable_ratings(ratings), output, process, every), {"days": days})
 
@@ -156,7 +160,9 @@ def track_user_factors(
     how much they rate. Each batch solves and upserts only the users that it touched.
     """
     users = user_factors_table(ratings.sparkSession, output)
-    vectors = as_table(ratings.sparkSession, movie_factors, "movie_factors").select("movie_id", "features")
+    vectors = as_table(ratings.sparkSession, movie_factors, "movie_factors").select(
+        "movie_id", "features"
+    )
     paired = lookup_join(usable_ratings(ratings), vectors, "movie_id")
     sums = paired.groupBy("user_id").agg(equation_sums(vector_length(vectors)))
 
@@ -191,7 +197,9 @@ def _serve(
                 version = newest_version()
                 model, movie_lists = prepared(version)
                 lists = answer_requests(model, batch, titles, k, movie_lists)
-                answers.add(lists.withColumn("model_version", F.lit(version).cast("bigint")), batch_id)
+                answers.add(
+                    lists.withColumn("model_version", F.lit(version).cast("bigint")), batch_id
+                )
 
     first_deliveries = requests.dropDuplicates(["request_id"])
     return Stream(start_batches(first_deliveries, output, process, every), {"answers": answers})

@@ -58,4 +58,5 @@ def ranked(target: np.ndarray, candidates: dict) -> list[tuple[int, float]]:
 def assert_same_vectors(found: dict, expected: dict, tolerance: float = 1e-9) -> None:
     assert found.keys() == expected.keys()
     for id_, vector in expected.items():
-        assert np.linalg.norm(found[id_] - vector) <= tolerance * np.linalg.norm(vector) + 1e-15, id_
+        distance = np.linalg.norm(found[id_] - vector)
+        assert distance <= tolerance * np.linalg.norm(vector) + 1e-15, id_

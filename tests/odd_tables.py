@@ -42,7 +42,10 @@ RATING_LINES = [
     "9223372036854775808\t3\t4\t1",
     "0" * 40 + "7\t3\t4\t1",
     "7\tx\tNaN",
-    *(f"7\t3\t{text}\t1" for text in ("NaN", "Infinity", "1e999", "1e-999", "3,5", "?", "4f", "0x10", ".", "")),
+    *(
+        f"7\t3\t{text}\t1"
+        for text in ("NaN", "Infinity", "1e999", "1e-999", "3,5", "?", "4f", "0x10", ".", "")
+    ),
     "7\t3\t4 \t1",
     "7\t3\t" + "1" * 5000 + "x",
 ]
@@ -86,14 +89,16 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Tables with nulls, repeats, ties, extreme ids, broken text and keys with a third of the rows."""
+    """Nulls, repeats, ties, extreme ids, broken text and keys with a third of the rows."""
     draw = random.Random(seed)
     good_lines = ["\t".join(map(str, row)) for row in _ratings(draw, 200)]
     labeled, unlabeled = _pages(draw, 150, labeled=True), _pages(draw, 60, labeled=False)
     numbered = {
         "ratings": _ratings(draw, 700),
         "rating_lines": [(f"r{draw.randrange(3)}", line) for line in RATING_LINES * 2 + good_lines],
-        "movies": [(draw.choice([None, *MOVIES]), draw.choice([None, "", f' "T{i}" '])) for i in range(60)],
+        "movies": [
+            (draw.choice([None, *MOVIES]), draw.choice([None, "", f' "T{i}" '])) for i in range(60)
+        ],
         "movie_lines": [(line,) for line in MOVIE_LINES],
         "labeled_pages": labeled,
         "unlabeled_pages": unlabeled,
@@ -127,7 +132,10 @@ def _ratings(draw: random.Random, n: int) -> list[tuple]:
         (
             pick([GUEST] * (len(USERS) // 2) + USERS, [None, 900 + i % 9]),
             pick([HIT] * (len(MOVIES) // 2) + MOVIES, [None, 900 + i % 9]),
-            pick([1.0, 2.0, 3.0, 3.5, 4.0, 5.0], [None, math.nan, math.inf, -math.inf, -1.0, 10.0, 0.1]),
+            pick(
+                [1.0, 2.0, 3.0, 3.5, 4.0, 5.0],
+                [None, math.nan, math.inf, -math.inf, -1.0, 10.0, 0.1],
+            ),
             pick(times, [None, -1, 0, 253_402_300_799, 253_402_300_800, 2**63 - 1, -(2**63)]),
         )
         for i in range(n)
@@ -137,7 +145,17 @@ def _ratings(draw: random.Random, n: int) -> list[tuple]:
 def _factors(draw: random.Random, ids: list[int]) -> list[tuple]:
     common = [draw.randint(-300, 300) / 256 for _ in range(10)]
     return [
-        (id_, draw.choice([common, common, [0.0] * 10, *[[draw.randint(-300, 300) / 256 for _ in range(10)]] * 4]))
+        (
+            id_,
+            draw.choice(
+                [
+                    common,
+                    common,
+                    [0.0] * 10,
+                    *[[draw.randint(-300, 300) / 256 for _ in range(10)]] * 4,
+                ]
+            ),
+        )
         for id_ in ids
     ]
 
@@ -162,7 +180,8 @@ def _pages(draw: random.Random, n: int, labeled: bool) -> list[tuple]:
 
     pages = []
     for i in range(n):
-        measures = [draw.choice(["0", "1", "2", "?", " 1.5 ", "-.5", "1e1"]) for _ in range(21)] + ["7"]
+        spellings = ["0", "1", "2", "?", " 1.5 ", "-.5", "1e1"]
+        measures = [draw.choice(spellings) for _ in range(21)] + ["7"]
         label = str(int(measures[0] in ("2", "1e1", " 1.5 ")) ^ (draw.random() < 0.1))
         if i % 9 == 0:
             measures[i % 22] = draw.choice([None, "", "n/a", "0,25", "1e999", " ?", "NaN", "1\t2"])
@@ -178,8 +197,17 @@ def _pages(draw: random.Random, n: int, labeled: bool) -> list[tuple]:
 def _page_lines(draw: random.Random, kind: str, pages: list[tuple]) -> list[tuple]:
     """Files whose lines interleave, whose header may be a good page, and one with no other line."""
     lines = ["\t".join(field or "" for field in page) for page in pages]
-    lines += ["", "cut\tshort", lines[2] + "\t", lines[2].rpartition("\t")[0], "url\tcategory\tlabel"]
-    return [(f"{kind}-header", "url"), *((f"{kind}-{draw.randrange(3)}", line) for line in lines[2:])]
+    lines += [
+        "",
+        "cut\tshort",
+        lines[2] + "\t",
+        lines[2].rpartition("\t")[0],
+        "url\tcategory\tlabel",
+    ]
+    return [
+        (f"{kind}-header", "url"),
+        *((f"{kind}-{draw.randrange(3)}", line) for line in lines[2:]),
+    ]
 
 
 def _trees(draw: random.Random) -> list[tuple]:
@@ -193,7 +221,10 @@ def _trees(draw: random.Random) -> list[tuple]:
 
     deepest = [(2**31 - 1, True, "", 0.0, 1, 1.0)]
     for level in range(1, 31):
-        deepest += [(2**level - 1, False, "f21", 6.0, 0, 0.5), (2 ** (level + 1) - 2, True, "", 0.0, 0, 0.0)]
+        deepest += [
+            (2**level - 1, False, "f21", 6.0, 0, 0.5),
+            (2 ** (level + 1) - 2, True, "", 0.0, 0, 0.0),
+        ]
     bushy = grow(1, 6)
     trees = {-1: grow(1, 0), 2: bushy, 3: deepest, 5: grow(1, 2), 2**40: bushy}
     return [(number, *node) for number, nodes in trees.items() for node in nodes]

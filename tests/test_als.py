@@ -51,7 +51,8 @@ def check_two_iterations(spark, data_dir: str) -> None:
     assert_same_vectors(vectors(model.users.collect(), "user_id"), users)
     rated = {row["movie_id"]: movies[row["movie_id"]] for row in train}
     assert_same_vectors(vectors(model.movies.collect(), "movie_id"), rated)
-    assert (step.n_ratings, step.train_rmse, step.loss) == pytest.approx((len(train), train_rmse, loss))
+    assert step.n_ratings == len(train)
+    assert (step.train_rmse, step.loss) == pytest.approx((train_rmse, loss))
     joined = rmse(model, rows.where(is_held_out)).first()
     assert (errors.n_rows, errors.n_scored, errors.rmse) == pytest.approx(joined[:3])
     assert errors.n_scored < errors.n_rows
@@ -62,7 +63,9 @@ def test_both_layouts_iterate_like_the_row_by_row_version(spark, odd_dir, either
 
 
 @pytest.mark.parametrize("ratings_per_task", [100, 10**6])
-def test_many_tasks_blocks_and_batches_change_nothing(spark, odd_dir, monkeypatch, ratings_per_task):
+def test_many_tasks_blocks_and_batches_change_nothing(
+    spark, odd_dir, monkeypatch, ratings_per_task
+):
     monkeypatch.setattr(blocked_matrix, "MAX_RATINGS_PER_TASK", ratings_per_task)
     monkeypatch.setattr(blocked_matrix, "CELLS_PER_BLOCK", 10)
     monkeypatch.setattr(blocked_matrix, "SHARES_PER_BATCH", 3)
@@ -84,8 +87,12 @@ def test_a_warm_start_matches_and_keeps_unrated_movies(spark, odd_dir):
 def test_a_stopped_warm_start_resumes_to_the_same_model(spark, odd_dir, tmp_path, monkeypatch):
     def run(output: str):
         inputs = f"{odd_dir}/ratings.parquet", f"{odd_dir}/movie_factors.parquet"
-        done = jobs.warm_start_job(spark, *inputs, str(tmp_path / output), iterations=5, save_every=2)
-        return done.report["resumed_after"], rows_of(FactorModel.load(spark, done.path("model")).as_table())
+        done = jobs.warm_start_job(
+            spark, *inputs, str(tmp_path / output), iterations=5, save_every=2
+        )
+        return done.report["resumed_after"], rows_of(
+            FactorModel.load(spark, done.path("model")).as_table()
+        )
 
     _, unbroken = run("unbroken")
     stop_at_call(monkeypatch, blocked_matrix.BlockedMatrix, "_solve_movies", 4)
@@ -157,10 +164,13 @@ def test_cross_validation_beats_the_mean_on_every_fold(spark, supplied_dir):
         train = [row for fold, row in rows if fold != result.fold]
         test = [row for fold, row in rows if fold == result.fold]
         users, movies = ({row[key] for row in train} for key in ("user_id", "movie_id"))
-        scored = np.array([r["rating"] for r in test if r["user_id"] in users and r["movie_id"] in movies])
+        scored = np.array(
+            [r["rating"] for r in test if r["user_id"] in users and r["movie_id"] in movies]
+        )
         mean = np.mean([row["rating"] for row in train])
         assert (result.n_test, result.n_scored) == (len(test), len(scored))
-        assert result.baseline_rmse == pytest.approx(math.sqrt(((scored - mean) ** 2).sum() / len(test)))
+        baseline = math.sqrt(((scored - mean) ** 2).sum() / len(test))
+        assert result.baseline_rmse == pytest.approx(baseline)
         assert result.rmse < 0.85 * result.baseline_rmse
         assert result.mean_rmse == pytest.approx(np.mean([other.rmse for other in results]))
 
@@ -176,16 +186,22 @@ def test_holdouts_are_predicted_from_their_own_base(spark, supplied_dir):
         users, movies = ({r[key] for t, r in rows if t != tens} for key in ("user_id", "movie_id"))
         found = [row for row in predictions if row.set_name == name]
         assert {row.line_id: row.is_scored for row in found} == {
-            r["line_id"]: r["user_id"] in users and r["movie_id"] in movies for t, r in rows if t == tens
+            row["line_id"]: row["user_id"] in users and row["movie_id"] in movies
+            for row_tens, row in rows
+            if row_tens == tens
         }
         errors = [row.prediction - row.rating for row in found if row.is_scored]
-        assert 0.6 < np.sqrt(np.mean(np.square(errors))) < 0.85 * np.std([r["rating"] for _, r in rows])
+        deviation = np.std([row["rating"] for _, row in rows])
+        assert 0.6 < np.sqrt(np.mean(np.square(errors))) < 0.85 * deviation
 
 
 def test_unscored_rows_count_as_no_error_in_the_first_rmse(spark):
     model = FactorModel.from_tables(
         spark.createDataFrame([(1, [1.0] * 40)], "user_id long, features array<float>"),
-        spark.createDataFrame([(1, [3.0] + [0.0] * 39), (2, [0.0] * 39 + [4.0])], "movie_id long, features array<float>"),
+        spark.createDataFrame(
+            [(1, [3.0] + [0.0] * 39), (2, [0.0] * 39 + [4.0])],
+            "movie_id long, features array<float>",
+        ),
     )
     ratings = spark.createDataFrame(
         [(1, 1, 1, 4.0), (2, 1, 2, 2.0), (3, 1, 9, 5.0), (4, 9, 1, 1.0)],

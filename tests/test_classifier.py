@@ -41,7 +41,13 @@ def page_files(tmp_path) -> tuple[str, str]:
     draw = random.Random(0)
     drawn = [(draw.choice(["cooking", "news", "?"]), draw.randrange(4)) for _ in range(400)]
     labeled = [line("u", *page, int(page[0] == "cooking" or page[1] > 2)) for page in drawn]
-    unlabeled = [line("a", "cooking", 0), line("b", "news", 0), line("c", "?", 3), line("d", "new", 3), "cut"]
+    unlabeled = [
+        line("a", "cooking", 0),
+        line("b", "news", 0),
+        line("c", "?", 3),
+        line("d", "new", 3),
+        "cut",
+    ]
     return (
         write_lines(tmp_path / "labeled.tsv", ["header", *labeled]),
         write_lines(tmp_path / "unlabeled.tsv", ["header", *unlabeled]),
@@ -50,7 +56,10 @@ def page_files(tmp_path) -> tuple[str, str]:
 
 def test_category_slots_come_first_in_code_point_order(spark, either_route):
     pages = spark.createDataFrame(
-        [(i, category, [0.0, 2.5]) for i, category in enumerate(["news", "?", "arts", "news", "food"])],
+        [
+            (i, category, [0.0, 2.5])
+            for i, category in enumerate(["news", "?", "arts", "news", "food"])
+        ],
         "line_id long, category string, measures array<double>",
     )
     dictionary = category_dictionary(pages.where("line_id < 4"))
@@ -115,7 +124,8 @@ def test_a_reloaded_tree_predicts_like_the_fitted_one(spark, odd_dir, tmp_path):
         tree.save(str(tmp_path), data.dictionary)
         routed = route(pages, PageClassifier.load(spark, str(tmp_path)).nodes)
         fitted = tree.predict(data.examples)
-        assert rows_of(routed.select("line_id", "prediction")) == rows_of(fitted.select("line_id", "prediction"))
+        columns = ["line_id", "prediction"]
+        assert rows_of(routed.select(columns)) == rows_of(fitted.select(columns))
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -125,7 +135,8 @@ def test_one_class_gives_a_single_leaf(spark, label):
     )
     with training_set(pages) as data:
         [leaf] = train_tree(data.examples).nodes(data.dictionary).collect()
-    assert (leaf.is_leaf, leaf.node_class, leaf.n_pages, leaf.n_evergreen) == (True, label, 9, 9 * label)
+    assert leaf.is_leaf
+    assert (leaf.node_class, leaf.n_pages, leaf.n_evergreen) == (label, 9, 9 * label)
 
 
 def test_trees_cut_from_a_deep_one_score_like_trees_fitted_alone(spark, supplied_dir):
@@ -133,16 +144,21 @@ def test_trees_cut_from_a_deep_one_score_like_trees_fitted_alone(spark, supplied
     depths = (1, 3, 5, 10, 20)
     with training_set(pages) as data:
         alone = TreeSearch(data.examples).sweep(TreeSettings("gini", 10, 5), {"max_depth": depths})
-        _, cut = TreeSearch(data.examples).grid({"impurity": ["gini"], "max_depth": depths, "max_bins": [5]})
-    assert rows_of(cut.select("max_depth", "validation_auc")) == rows_of(alone.select("max_depth", "auc"))
+        _, cut = TreeSearch(data.examples).grid(
+            {"impurity": ["gini"], "max_depth": depths, "max_bins": [5]}
+        )
+    expected = rows_of(alone.select("max_depth", "auc"))
+    assert rows_of(cut.select("max_depth", "validation_auc")) == expected
 
 
 def test_a_trial_can_be_audited_from_its_rows(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = queries.tree_trial(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(p["line_id"], p["label"]) for p in good_pages(data_dir)]
+    labels = [(page["line_id"], page["label"]) for page in good_pages(data_dir)]
+    assert sorted(row[:2] for row in rows) == labels
     [reported] = {row.validation_auc for row in rows}
-    assert reported == pytest.approx(balanced_accuracy([r for r in rows if r.split == "validation"]))
+    validation = [row for row in rows if row.split == "validation"]
+    assert reported == pytest.approx(balanced_accuracy(validation))
     assert reported > 0.65
 
 
@@ -152,7 +168,8 @@ def test_cross_validation_tests_each_contiguous_fold_once(spark, odd_dir):
     for fold, result in enumerate(results):
         labels = [page["label"] for i, page in enumerate(pages) if i * 5 // len(pages) == fold]
         assert result[:3] == (fold + 1, len(labels), sum(labels))
-        assert result.auc == pytest.approx((result.tp / sum(labels) + result.tn / labels.count(0)) / 2)
+        rates = result.tp / labels.count(1), result.tn / labels.count(0)
+        assert result.auc == pytest.approx(np.mean(rates))
         assert result.mean_auc == pytest.approx(np.mean([other.auc for other in results]))
     assert len(results) == 5 and results[0].mean_auc > 0.65
 
@@ -164,7 +181,9 @@ def test_sweeps_give_equal_settings_equal_results(spark, odd_dir):
     assert all(trial.train_ms > 0 for trial in trials)
 
 
-def test_a_stopped_grid_search_resumes_and_refits_with_validation(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_grid_search_resumes_and_refits_with_validation(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     grid = {"impurity": ("gini", "entropy"), "max_depth": (1, 2), "max_bins": (10,)}
     pages = f"{odd_dir}/labeled_pages.parquet"
     stop_at_call(monkeypatch, TreeSearch, "_run_family", 2)
@@ -194,10 +213,12 @@ def test_page_files_are_classified_end_to_end(spark, page_files, tmp_path, tune)
         ("c", 1, "evergreen"),
     ]
     quarantine = spark.read.parquet(run.path("quarantine/unlabeled"))
-    assert rows_of(quarantine.select("line_id", "reason")) == [(5, "unseen_category"), (6, "bad_width")]
+    reasons = rows_of(quarantine.select("line_id", "reason"))
+    assert reasons == [(5, "unseen_category"), (6, "bad_width")]
     report = run.report
     assert report["n_train"] + report["n_validation"] + report["n_test"] == 400
-    assert (report["n_scored"], report["test_auc"], report["max_depth"]) == (3, 1.0, 4 if tune else 10)
+    assert (report["n_scored"], report["test_auc"]) == (3, 1.0)
+    assert report["max_depth"] == (4 if tune else 10)
     assert ("sweeps" in run.tables) == ("grid" in run.tables) == tune
 
 

@@ -35,7 +35,8 @@ def test_every_command_explains_itself_and_needs_its_arguments(command, capsys):
 
 
 def test_word_count_says_when_its_folder_exists(run, tmp_path, capsys):
-    command = f"word-count --files {write_lines(tmp_path / 'text', ['a a'])} --output {tmp_path}/out"
+    text = write_lines(tmp_path / "text", ["a a"])
+    command = f"word-count --files {text} --output {tmp_path}/out"
     assert written_lines(run(command)["folder"]) == ["(a,2)"]
     assert main(command.split()) == 1
     assert "already exists" in capsys.readouterr().err
@@ -62,5 +63,6 @@ def test_a_tuned_model_answers_for_given_ids(spark, run, ratings, tmp_path):
 
 
 def test_a_stream_ends_when_its_inbox_is_used_up(spark, ratings, tmp_path):
-    assert main(f"stream-ingest-ratings --inbox {tmp_path}/inbox --output {tmp_path}/out".split()) == 0
+    command = f"stream-ingest-ratings --inbox {tmp_path}/inbox --output {tmp_path}/out"
+    assert main(command.split()) == 0
     assert ingest_tables(spark, f"{tmp_path}/out")["ratings"].read().count() == 60

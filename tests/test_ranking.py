@@ -24,15 +24,23 @@ def by_id(vectors) -> dict[int, np.ndarray]:
     return {(i * 7919) % 10_007 - 50: np.array(vector) for i, vector in enumerate(vectors)}
 
 
+def without(vectors: dict, ids: list[int]) -> dict:
+    return {id_: vector for id_, vector in vectors.items() if id_ not in ids}
+
+
 def as_block(vectors: dict) -> pa.Table:
     return pa.table({"id": list(vectors), "features": list(vectors.values())})
 
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
-@given(vector_lists, vector_lists, st.integers(1, 6), st.booleans(), st.randoms(use_true_random=False))
+@given(
+    vector_lists, vector_lists, st.integers(1, 6), st.booleans(), st.randoms(use_true_random=False)
+)
 def test_block_kernels_equal_brute_force(targets, candidates, k, excluding, draw):
     targets, candidates = by_id(targets), by_id(candidates)
-    excluded = {t: [c for c in list(candidates)[1:] if excluding and draw.random() < 0.5] for t in targets}
+    excluded = {
+        t: [c for c in list(candidates)[1:] if excluding and draw.random() < 0.5] for t in targets
+    }
     block = as_block(targets)
     if excluding:
         lists = pa.array([ids or None for ids in excluded.values()], pa.list_(pa.int64()))
@@ -40,7 +48,7 @@ def test_block_kernels_equal_brute_force(targets, candidates, k, excluding, draw
     complete = [
         (target, rank, *entry)
         for target, vector in targets.items()
-        for rank, entry in enumerate((e for e in ranked(vector, candidates) if e[0] not in excluded[target]), 1)
+        for rank, entry in enumerate(ranked(vector, without(candidates, excluded[target])), 1)
     ]
     named = [row for row in complete if row[2] == next(iter(candidates))]
     naming = block.append_column("candidate_id", [[row[2] for row in named]])
@@ -58,7 +66,9 @@ def test_every_route_gives_the_brute_force_lists(spark, either_route, few_target
     draw = np.random.default_rng(0)
     targets = by_id([*draw.normal(size=(30, 4)), np.zeros(4)])
     candidates = by_id([*draw.normal(size=(60, 4)), *[np.full(4, 1.1)] * 30])
-    frames = (spark.createDataFrame(as_block(side)).repartition(3) for side in (targets, candidates))
+    frames = (
+        spark.createDataFrame(as_block(side)).repartition(3) for side in (targets, candidates)
+    )
     assert rows_of(top_candidates(*frames, length=4, k=5, few_targets=few_targets)) == sorted(
         (target, rank, *entry)
         for target, vector in targets.items()
@@ -74,7 +84,9 @@ def test_a_shortlist_keeps_its_recall_on_any_data(spark, shape):
         candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
     if shape == "longest point away":
         candidates[:1000] *= -9
-    targets, candidates = (spark.createDataFrame(as_block(by_id(side))) for side in (targets, candidates))
+    targets, candidates = (
+        spark.createDataFrame(as_block(by_id(side))) for side in (targets, candidates)
+    )
     kept = shortlist(targets, candidates, length=4, k=10, recall=0.9)
     found, exact = (rows_of(top_candidates(targets, side, 4, 10)) for side in (kept, candidates))
     assert len(found) == 1000 and len(set(found) & set(exact)) >= 900

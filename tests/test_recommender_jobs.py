@@ -29,7 +29,9 @@ def rating_file(tmp_path) -> str:
     """A complete rank-2 matrix of 40 users and 25 movies."""
     draw = np.random.default_rng(0)
     stars = draw.uniform(0, 1.6, size=(40, 2)) @ draw.uniform(0, 1.6, size=(2, 25))
-    lines = [f"{user}\t{movie}\t{stars[user, movie]:.3f}\t0" for user, movie in np.ndindex(stars.shape)]
+    lines = [
+        f"{user}\t{movie}\t{stars[user, movie]:.3f}\t0" for user, movie in np.ndindex(stars.shape)
+    ]
     return write_lines(tmp_path / "ratings.tsv", lines)
 
 
@@ -51,7 +53,12 @@ def test_requests_are_answered_in_both_directions(spark, rating_file, tmp_path):
     catalogue = write_lines(tmp_path / "titles", [f"{movie}|Film {movie}|x" for movie in range(20)])
     requests = requests_for(spark, users=[3, 999], movies=[24])
     run = jobs.recommendation_job(
-        spark, rating_file, catalogue, requests.union(requests), str(tmp_path / "out"), AlsSettings(3, 4, 0.01)
+        spark,
+        rating_file,
+        catalogue,
+        requests.union(requests),
+        str(tmp_path / "out"),
+        AlsSettings(3, 4, 0.01),
     )
     users, movies = stored_vectors(spark, run)
     for_user = [
@@ -74,7 +81,9 @@ def test_a_stopped_evaluation_skips_finished_trials(spark, rating_file, tmp_path
 
     def evaluate() -> Run:
         output = str(tmp_path / "out")
-        return jobs.als_evaluation_job(spark, rating_file, output, grid, {"iterations": (1, 2)}, parallelism=1)
+        return jobs.als_evaluation_job(
+            spark, rating_file, output, grid, {"iterations": (1, 2)}, parallelism=1
+        )
 
     def recording(search, family, concurrent_fits):
         fitted.extend(family)
@@ -98,7 +107,8 @@ def test_a_stopped_evaluation_skips_finished_trials(spark, rating_file, tmp_path
     rows = random_split(as_rating_log(spark, rating_file))
     on_its_own = train_als(union_splits(rows, "train"), AlsSettings(*winner[1:4]))
     for split, reported in (("validation", winner.validation_rmse), ("test", winner.test_rmse)):
-        assert rmse(on_its_own, union_splits(rows, split)).first().rmse == pytest.approx(reported, rel=1e-4)
+        measured = rmse(on_its_own, union_splits(rows, split)).first().rmse
+        assert measured == pytest.approx(reported, rel=1e-4)
     assert winner.test_rmse < 0.1
 
 
@@ -111,10 +121,14 @@ def test_only_weak_regularisation_beats_the_mean_in_the_sweeps(spark, supplied_d
     assert 0 < trials[6].train_ms < trials[8].train_ms < trials[10].train_ms
 
 
-def test_lists_and_factors_are_replaced_together_or_not_at_all(spark, odd_dir, tmp_path, monkeypatch):
+def test_lists_and_factors_are_replaced_together_or_not_at_all(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     def publish() -> Run:
         inputs = f"{odd_dir}/ratings.parquet", f"{odd_dir}/movies.parquet"
-        return jobs.publish_recommendations_job(spark, *inputs, str(tmp_path), AlsSettings(4, 2, 0.1))
+        return jobs.publish_recommendations_job(
+            spark, *inputs, str(tmp_path), AlsSettings(4, 2, 0.1)
+        )
 
     first = publish()
     stop_at_call(monkeypatch, Run, "write", 1)

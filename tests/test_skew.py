@@ -19,7 +19,9 @@ SIZE = 30_000
 def skewed(spark):
     """User 7 has a third of the rows, and a sixth has no user."""
     user = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 6 != 1, F.col("id") % 1000)
-    rows = spark.range(SIZE).select((F.col("id") * F.col("id")).alias("line_id"), user.alias("user_id"))
+    rows = spark.range(SIZE).select(
+        (F.col("id") * F.col("id")).alias("line_id"), user.alias("user_id")
+    )
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,7 +38,9 @@ def assert_balanced(rows) -> None:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
-    lookup = spark.range(0, 500, 7).select(F.col("id").alias("user_id"), (-F.col("id")).alias("value"))
+    lookup = spark.range(0, 500, 7).select(
+        F.col("id").alias("user_id"), (-F.col("id")).alias("value")
+    )
     plain = skewed.join(lookup, "user_id", how)
     salted = lookup_join(skewed, lookup, "user_id", how)
     assert rows_of(salted) == rows_of(plain)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelgrove.plans import ingest
 from reelgrove.sources import files
 from reelgrove.sources.incremental import IncrementalTable
-from reelgrove.sources.lines import RejectedInputError, read_lines
+from reelgrove.sources.lines import RejectedInputError, read_numbered_lines
 from reelgrove.sources.scratch import scratch_folder, scratch_scope
 from reelgrove.sources.tables import local_table
 from reelgrove.sources.versions import Versions
@@ -28,20 +28,24 @@ def test_lines_are_numbered_across_files_splits_and_compression(spark, tmp_path)
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(second).encode()))
     write_lines(tmp_path / "c empty.txt", [])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = rows_of(read_lines(spark, str(tmp_path)).select("line_id", "line"))
+        lines = rows_of(read_numbered_lines(spark, str(tmp_path)).select("line_id", "line"))
     assert lines == list(enumerate(first + second, 1))
 
 
 def test_paths_are_read_in_the_order_given(spark, tmp_path):
     paths = [write_lines(tmp_path / name, [name]) for name in "bcaa"]
-    assert rows_of(read_lines(spark, paths).select("line_id", "line")) == list(enumerate("bcaa", 1))
+    lines = rows_of(read_numbered_lines(spark, paths).select("line_id", "line"))
+    assert lines == list(enumerate("bcaa", 1))
 
 
 def test_bad_rating_lines_are_quarantined_with_their_place(spark, tmp_path):
     # Made-up lines, some of them deliberately broken.
-    path = write_lines(tmp_path / "r.tsv", ["1\t2\t3\t4\textra", "1\t2", "1.0\t2\t3", "+7\t008\t 4.5"])
+    path = write_lines(
+        tmp_path / "r.tsv", ["1\t2\t3\t4\textra", "1\t2", "1.0\t2\t3", "+7\t008\t 4.5"]
+    )
     run = ingest.load_ratings_job(spark, path, str(tmp_path / "out"))
-    assert rows_of(run.tables["ratings"].drop("file_name")) == [(1, 1, 2, 3.0, 4), (4, 7, 8, 4.5, None)]
+    loaded = rows_of(run.tables["ratings"].drop("file_name"))
+    assert loaded == [(1, 1, 2, 3.0, 4), (4, 7, 8, 4.5, None)]
     assert rows_of(spark.read.parquet(run.path("quarantine")).drop("file_name")) == [
         (2, "1\t2", "too_few_fields"),
         (3, "1.0\t2\t3", "bad_user"),
@@ -66,11 +70,18 @@ def test_the_catalogue_keeps_the_last_title_in_any_single_byte_encoding(spark, t
 def test_every_page_file_loses_one_header(spark, tmp_path):
     header_like_a_page = page_line("header", "news", "1", "1")
     paths = [
-        write_lines(tmp_path / "a" / "pages.tsv", [header_like_a_page, page_line('"u1"', '"a""b"', "?", '"1"')]),
-        write_lines(tmp_path / "b" / "pages.tsv", [header_like_a_page, page_line("u2", "?", "2.5", "0")]),
+        write_lines(
+            tmp_path / "a" / "pages.tsv",
+            [header_like_a_page, page_line('"u1"', '"a""b"', "?", '"1"')],
+        ),
+        write_lines(
+            tmp_path / "b" / "pages.tsv", [header_like_a_page, page_line("u2", "?", "2.5", "0")]
+        ),
     ]
     run = ingest.load_pages_job(spark, paths, str(tmp_path / "out"), labeled=True, strict=True)
-    pages = run.tables["pages"].selectExpr("url", "category", "measures[0]", "size(measures)", "label")
+    pages = run.tables["pages"].selectExpr(
+        "url", "category", "measures[0]", "size(measures)", "label"
+    )
     assert rows_of(pages) == [("u1", "ab", 0.0, 22, 1), ("u2", "?", 2.5, 22, 0)]
 
 

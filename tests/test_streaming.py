@@ -22,9 +22,21 @@ STREAMS = {
     ratings.ingest_ratings: ("rating_lines", lambda spark, folder: []),
     ratings.track_current_ratings: ("ratings", lambda spark, folder: []),
     ratings.track_user_holdout: ("ratings", lambda spark, folder: []),
-    pages.classify_pages: ("unlabeled_pages", lambda spark, folder: [saved_classifier(spark, folder)]),
-    recommender.track_daily_errors: ("ratings", lambda spark, folder: [saved_recommender(spark, folder)]),
-    recommender.track_user_factors: ("ratings", lambda spark, folder: [f"{folder}/movie_factors.parquet"]),
+    pages.classify_pages: (
+        "unlabeled_pages",
+        lambda spark,
+        folder: [saved_classifier(spark, folder)],
+    ),
+    recommender.track_daily_errors: (
+        "ratings",
+        lambda spark,
+        folder: [saved_recommender(spark, folder)],
+    ),
+    recommender.track_user_factors: (
+        "ratings",
+        lambda spark,
+        folder: [f"{folder}/movie_factors.parquet"],
+    ),
     recommender.serve_requests: (
         "rec_requests",
         lambda spark, folder: [saved_recommender(spark, folder), f"{folder}/movies.parquet"],
@@ -33,7 +45,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("start", STREAMS, ids=lambda start: start.__name__)
-def test_a_stop_between_storing_and_checkpointing_changes_nothing(spark, odd_dir, tmp_path, monkeypatch, start):
+def test_a_stop_between_storing_and_checkpointing_changes_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, start
+):
     table, arguments_for = STREAMS[start]
     arguments = [replay(read_table(spark, odd_dir, table), str(tmp_path / "inbox"))]
     arguments += arguments_for(spark, odd_dir)
@@ -43,8 +57,8 @@ def test_a_stop_between_storing_and_checkpointing_changes_nothing(spark, odd_dir
 
     add = IncrementalTable.add
 
-    def add_then_stop(stored, rows, batch_id):
-        added = add(stored, rows, batch_id)
+    def add_then_stop(stored, rows, batch_id, **options):
+        added = add(stored, rows, batch_id, **options)
         if batch_id == 1:
             raise Stopped
         return added
@@ -71,7 +85,9 @@ def test_counts_are_current_after_each_text_file(spark, tmp_path):
         stream.query.stop()
 
 
-def test_the_server_follows_the_trainer_and_ignores_unfinished_models(spark, odd_dir, tmp_path, monkeypatch):
+def test_the_server_follows_the_trainer_and_ignores_unfinished_models(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     log, trainer = read_table(spark, odd_dir, "ratings"), str(tmp_path / "trainer")
 
     def deliver(rows, table: str):
@@ -83,7 +99,9 @@ def test_the_server_follows_the_trainer_and_ignores_unfinished_models(spark, odd
         recommender.retrain(arrived, trainer, AlsSettings(3, 2, 0.1), refresh_iterations=1).finish()
 
     def ask(*request_ids: int) -> list:
-        asked = spark.createDataFrame([(n, None, "1", 1, None) for n in request_ids], SCHEMAS["rec_requests"])
+        asked = spark.createDataFrame(
+            [(n, None, "1", 1, None) for n in request_ids], SCHEMAS["rec_requests"]
+        )
         arguments = trainer, f"{odd_dir}/movies.parquet", str(tmp_path / "server")
         stream = recommender.serve_from_newest(deliver(asked, "rec_requests"), *arguments)
         return sorted(stream.finish()["answers"].collect())
@@ -99,14 +117,21 @@ def test_the_server_follows_the_trainer_and_ignores_unfinished_models(spark, odd
     answers = ask(1, 2)
     assert [(a.request_id, a.model_version) for a in answers] == [(1, 1)] * 10 + [(2, 2)] * 10
     newest = recommender.model_versions(spark, trainer).current()
-    assert files.read_json(spark, f"{newest}/parameters.json")["n_ratings"] == len(usable_ratings(odd_dir))
+    parameters = files.read_json(spark, f"{newest}/parameters.json")
+    assert parameters["n_ratings"] == len(usable_ratings(odd_dir))
     model = FactorModel.load(spark, newest)
-    user, movies = vectors(model.users.collect(), "user_id")[1], vectors(model.movies.collect(), "movie_id")
+    user, movies = vectors(model.users.collect(), "user_id")[1], vectors(
+        model.movies.collect(), "movie_id"
+    )
     assert [(a.movie_id, a.score) for a in answers[10:]] == ranked(user, movies)[:10]
 
 
 def test_later_requests_are_answered_by_later_models(spark, odd_dir):
-    answers = rows_of(queries.stream_retrain_and_serve(spark, odd_dir).select("request_id", "rank", "model_version"))
+    answers = rows_of(
+        queries.stream_retrain_and_serve(spark, odd_dir).select(
+            "request_id", "rank", "model_version"
+        )
+    )
     versions = [version for *_, version in answers]
     assert versions == sorted(versions) and set(versions) == {1, 2, 3}
     assert [rank for _, rank, _ in answers] == list(range(1, 11)) * (len(answers) // 10)

@@ -14,7 +14,9 @@ from tests.helpers import write_lines, written_lines
 
 
 def test_only_trailing_empty_words_are_dropped(spark):
-    lines = spark.createDataFrame([(1, " a  b  "), (2, ""), (3, "  "), (4, "a\tb")], ["line_id", "line"])
+    lines = spark.createDataFrame(
+        [(1, " a  b  "), (2, ""), (3, "  "), (4, "a\tb")], ["line_id", "line"]
+    )
     assert rows_of(tokenize(lines)) == [
         (1, 1, ""),
         (1, 2, "a"),
