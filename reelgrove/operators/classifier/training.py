@@ -108,9 +108,8 @@ class FittedTree:
 
     def save(self, folder: str, dictionary: DataFrame) -> PageClassifier:
         """Write the nodes, the dictionary and the settings, and return them as they were stored."""
-        files.write_json(
-            dictionary.sparkSession, f"{folder}/parameters.json", self.settings._asdict()
-        )
+        parameters = self.settings._asdict()
+        files.write_json(dictionary.sparkSession, f"{folder}/parameters.json", parameters)
         return PageClassifier(self.nodes(dictionary), dictionary).save(folder)
 
     @cached_property
@@ -121,9 +120,8 @@ class FittedTree:
 def training_examples(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Typed labeled pages with one ``vector``, all continuous, for their category and measures."""
     vector = array_to_vector(F.col("features")).alias("vector")
-    return with_features(pages, dictionary).select(*pages.columns, vector).drop(
-        "category", "measures"
-    )
+    others = pages.drop("category", "measures").columns
+    return with_features(pages, dictionary).select(*others, vector)
 
 
 def train_tree(

@@ -23,7 +23,9 @@ from reelgrove.operators.partitioning import (
     lookup_join,
     sized,
 )
+from reelgrove.operators.tuning import best_trial
 from reelgrove.sources.scratch import materialize, store
+from reelgrove.sources.tables import local_table
 
 CLASS_NAMES = ("ephemeral", "evergreen")
 VERDICT_COLUMNS = ("line_id", "url", "prediction", "class_name")
@@ -48,15 +50,19 @@ class PageClassifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A classifier written by :meth:`save`."""
-        return cls(
-            spark.read.parquet(f"{folder}/nodes"), spark.read.parquet(f"{folder}/categories")
-        )
+        nodes = spark.read.parquet(f"{folder}/nodes")
+        return cls(nodes, spark.read.parquet(f"{folder}/categories"))
 
     def save(self, folder: str) -> Self:
         """Write both tables, and return the classifier as it was stored."""
         nodes = store(self.nodes, f"{folder}/nodes")
         return type(self)(nodes, store(self.dictionary, f"{folder}/categories"))
 
+    def verdicts(self, pages: DataFrame) -> DataFrame:
+        """``line_id``, ``url``, ``prediction`` and ``class_name`` of pages known to be scorable."""
+        named = self._route(pages).withColumn("class_name", class_name(F.col("prediction")))
+        return named.select(*VERDICT_COLUMNS)
+
     def classify(self, parsed: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``class_name`` to parsed pages.
 
@@ -122,24 +128,27 @@ def compare_trees(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     """:func:`auc` of every tree in one pass. The highest ``is_best``, and the newest on ties."""
     trees = nodes.select("tree_no").distinct()
     results = trees.join(auc(route(pages, nodes), "tree_no"), "tree_no", "left")
-    best_first = Window.orderBy(F.desc_nulls_last("auc"), F.desc("tree_no"))
-    counted = results.fillna(0, ["tp", "fp", "tn", "fn"])
-    return counted.withColumn("is_best", F.row_number().over(best_first) == 1)
+    rows = sorted(results.fillna(0, ["tp", "fp", "tn", "fn"]).collect())
+    best = best_trial([row.auc for row in rows], maximize=True)
+    marked = [(*row, place == best) for place, row in enumerate(rows)]
+    return local_table(pages.sparkSession, marked, f"{results.schema.toDDL()}, is_best boolean")
 
 
-def roc_curve(pages: DataFrame, tree: DataFrame) -> DataFrame:
-    """Per leaf score as ``cutoff``: the pages of each label at or above it, and their shares.
+def roc_curve(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per tree and leaf score as ``cutoff``: the pages of each label at or above it, and rates.
 
     The running sums go over one row per distinct score, so over no more rows than there are leaves.
     """
-    per_score = route(pages, tree).groupBy(F.col("score").alias("cutoff")).agg(
+    scored = route(pages, nodes).withColumnRenamed("score", "cutoff")
+    per_score = scored.groupBy("tree_no", "cutoff").agg(
         F.count_if(F.col("label") == 1).alias("positive"),
         F.count_if(F.col("label") == 0).alias("negative"),
     )
-    from_top = Window.orderBy(F.desc("cutoff"))
+    from_top = Window.partitionBy("tree_no").orderBy(F.desc("cutoff"))
     whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tp, fp = F.sum("positive"), F.sum("negative")
     return per_score.select(
+        "tree_no",
         "cutoff",
         tp.over(from_top).alias("tp"),
         fp.over(from_top).alias("fp"),

@@ -19,6 +19,7 @@ from reelgrove.functions.vectors import array_constant
 from reelgrove.operators.partitioning import hot_keys, sample_rows, shuffle_partitions, slice_count
 from reelgrove.sources.scratch import materialize
 
+MIN_ROWS_PER_FILE = 20_000
 # Spark numbers part files with five digits; beyond that their names no longer sort.
 MAX_ORDERED_FILES = 100_000
 
@@ -66,9 +67,7 @@ def number_within(rows: DataFrame, key: str, name: str, order_by: str = "line_id
     Only hot keys are cut into ranges, so the table is shuffled once and the offsets stay few.
     """
     sample = sample_rows(rows.select(key, order_by))
-    hot = hot_keys(rows.sparkSession, sample.select([key])).select(
-        key, F.lit(True).alias("_is_hot")
-    )
+    hot = hot_keys(rows.sparkSession, sample.select([key])).selectExpr(key, "true AS _is_hot")
     ranged = _with_range(rows, order_by, sample)
 
     sizes = ranged.join(hot, key).groupBy(key, _RANGE).count()
@@ -109,11 +108,11 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     return stored.join(offsets, list(run)).select(*rows.columns, number)
 
 
-def sort_for_files(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort so that the written files, read in name order, give the rows in order."""
-    if shuffle_partitions(rows.sparkSession) <= MAX_ORDERED_FILES:
-        return rows.orderBy(*order_by)
-    return rows.repartitionByRange(MAX_ORDERED_FILES, *order_by).sortWithinPartitions(*order_by)
+def sort_for_files(rows: DataFrame, order_by: Sequence[str], n_rows: int) -> DataFrame:
+    """Sort ``n_rows`` rows so that the written files, read in name order, give them in order."""
+    worthwhile = max(1, n_rows // MIN_ROWS_PER_FILE)
+    files = min(worthwhile, shuffle_partitions(rows.sparkSession), MAX_ORDERED_FILES)
+    return rows.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
 
 
 def first_rows(rows: DataFrame, n: int, order_by: str = "line_id") -> DataFrame:

@@ -47,9 +47,10 @@ def collect_within(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's threshold for broadcast joins."""
-    return _estimated_bytes(rows) <= _sql_conf(rows.sparkSession).autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether Spark's size estimate, per part, is within its threshold for broadcast joins."""
+    threshold = _sql_conf(rows.sparkSession).autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= parts * threshold
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -115,6 +116,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(lookup, keys, how)
+    fits_in_tasks = is_small(lookup, parts=shuffle_partitions(rows.sparkSession))
     sampled = rows if keys_like is None else keys_like
     if sampled.isStreaming:
         # Nothing tells yet which keys of a stream will be hot, so every key gets a few pieces.
@@ -125,6 +127,9 @@ def lookup_join(
         salted, lookup = with_salt(rows, hot, row_id), lookup.join(hot, keys, "left")
     salts = F.sequence(F.lit(0), F.coalesce(_PIECES, F.lit(1)) - 1)
     copies = lookup.withColumn(SALT, F.explode(salts)).drop(_PIECES)
+    if fits_in_tasks:
+        # Hashing each task's part of the lookup table spares the sort of the larger side.
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 

@@ -107,12 +107,12 @@ def first_per_user(ratings: DataFrame, n: int) -> DataFrame:
     return known.withColumn("user_position", position).where(F.col("user_position") <= n)
 
 
-def sort_ratings(ratings: DataFrame) -> DataFrame:
+def sort_ratings(ratings: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Numeric order of user, then movie, with nulls first; equal pairs keep their input order.
 
     With ``line_id`` in the sort key, a heavy user or pair spans as many tasks as it needs.
     """
-    return sort_for_files(ratings, (*PAIR, "line_id"))
+    return sort_for_files(ratings, (*PAIR, "line_id"), n_rows or ratings.count())
 
 
 def fold_cold_starts(ratings: DataFrame, folds: int = FOLDS) -> DataFrame:

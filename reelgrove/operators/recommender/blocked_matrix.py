@@ -35,6 +35,8 @@ CELLS_PER_BLOCK = 1 << 18
 MAX_RATINGS_PER_TASK = 16_000_000
 # Ratings times rank: with less work than this, a task costs more than it saves.
 MIN_WORK_PER_TASK = 1_500_000
+# Every task of an iteration sends one set of sums, so their number follows the cores, not the data.
+MAX_TASKS_PER_CORE = 4
 MAX_SUMMED_BYTES = 256 << 20
 SHARES_PER_BATCH = 10_000
 
@@ -62,9 +64,9 @@ class BlockedMatrix(RatingMatrix):
     def _iterate(
         self, movies: DataFrame, rank: int, reg: float, held_out: int, concurrent_fits: int
     ) -> Iterator[Iteration]:
-        tasks = self._tasks(rank / concurrent_fits)
         before = self._by_place(movies.toArrow(), rank)
         while True:
+            tasks = min(self._tasks(rank / concurrent_fits), MAX_TASKS_PER_CORE * self._cores())
             solved = self._solve_movies(before, reg, held_out, tasks)
             after = self._by_place(solved, rank)
             yield Iteration(
@@ -89,9 +91,8 @@ class BlockedMatrix(RatingMatrix):
         if tasks == 1:
             solved = blocks.mapInArrow(partial(_solve_unshuffled, shares, reg), SOLUTION_SCHEMA)
         else:
-            solved = solve_shares(
-                blocks.mapInArrow(shares, SHARE_SCHEMA), reg, min(tasks, len(before))
-            )
+            solvers = min(tasks, self._cores(), len(before))
+            solved = solve_shares(blocks.mapInArrow(shares, SHARE_SCHEMA), reg, solvers)
         solved = solved.toArrow().rename_columns({"id": "movie_id"})
         shared.destroy()
         return solved
@@ -124,7 +125,10 @@ class BlockedMatrix(RatingMatrix):
         n_ratings = int(self._counts.sum())
         worthwhile = int(n_ratings * work_per_rating / MIN_WORK_PER_TASK)
         needed = math.ceil(n_ratings / MAX_RATINGS_PER_TASK)
-        return max(1, needed, min(worthwhile, self._spark.sparkContext.defaultParallelism))
+        return max(1, needed, min(worthwhile, self._cores()))
+
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
 
 
 class _Block(NamedTuple):

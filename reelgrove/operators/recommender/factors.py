@@ -117,7 +117,6 @@ def rmse_by_movie(model: FactorModel, ratings: DataFrame) -> DataFrame:
         F.avg(scored_rating).alias("mean_rating"),
         F.avg("prediction").alias("mean_prediction"),
     ]
-    sums = predict(model, ratings, keep_unscored=True).groupBy("movie_id").agg(
-        *error_sums(), *means
-    )
+    predicted = predict(model, ratings, keep_unscored=True)
+    sums = predicted.groupBy("movie_id").agg(*error_sums(), *means)
     return sums.select("movie_id", *rmse_columns(), "mean_rating", "mean_prediction").drop("rmse")

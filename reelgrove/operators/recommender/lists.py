@@ -64,9 +64,8 @@ def requests_for(spark: SparkSession, users: Sequence[int], movies: Sequence[int
     asked = [(MOVIES_FOR_USER, user, None) for user in users]
     asked += [(USERS_FOR_MOVIE, None, movie) for movie in movies]
     rows = [(number, *request) for number, request in enumerate(asked, 1)]
-    return local_table(
-        spark, rows, "request_id bigint, choice string, user_id bigint, movie_id bigint"
-    )
+    schema = "request_id bigint, choice string, user_id bigint, movie_id bigint"
+    return local_table(spark, rows, schema)
 
 
 def answer_requests(
@@ -108,9 +107,8 @@ def answer_requests(
 
 def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per movie of the model: the users' lists that hold it, those it leads, and its ratings."""
-    listed = recommend_movies(model, k).groupBy("movie_id").agg(
-        F.count("*").alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first")
-    )
+    counts = F.count("*").alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first")
+    listed = recommend_movies(model, k).groupBy("movie_id").agg(*counts)
     rated = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
     movies = model.movies.select("movie_id")
     return movies.join(listed, "movie_id", "left").join(rated, "movie_id", "left").fillna(0)

@@ -52,9 +52,8 @@ def top_candidates(
         raise ValueError("k must be positive.")
     kernel = partial(best_matches, k=k)
     limit = _block_rows(targets, length)
-    if few_targets and excluded is None:
-        if (block := collect_within(targets, limit)) is not None:
-            return _merge_lists(_broadcast_targets(block, candidates, kernel), k)
+    if few_targets and excluded is None and (block := collect_within(targets, limit)) is not None:
+        return _merge_lists(_broadcast_targets(block, candidates, kernel), k)
     if (block := collect_within(candidates, limit)) is not None:
         targets = _with_exclusions(spread(targets), candidates, excluded)
         return _broadcast_candidates(targets, block, kernel, _LIST_SCHEMA)
@@ -114,9 +113,8 @@ def shortlist(
 def _low_quantile(rows: DataFrame, value: Column, share: float) -> float:
     """A value with at most ``share`` of the rows below it, allowing for the sketch's error."""
     error = 1 / QUANTILE_ACCURACY
-    found = rows.select(value.alias("value")).approxQuantile(
-        "value", [max(0, share - error)], error
-    )
+    values = rows.select(value.alias("value"))
+    found = values.approxQuantile("value", [max(0, share - error)], error)
     return found[0] if found else 0.0
 
 
@@ -126,9 +124,8 @@ def _block_rows(factors: DataFrame, length: int) -> int:
 
 def _merge_lists(partial_lists: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "candidate_id")
-    return partial_lists.withColumn("rank", F.row_number().over(best_first)).where(
-        F.col("rank") <= k
-    )
+    ranked = partial_lists.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k)
 
 
 def _broadcast_candidates(
@@ -188,10 +185,8 @@ def _by_blocks(
         return pa.table({})
 
     rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (targets, candidates))
-    target_key = [name for name in ("id", "candidate_id") if name in targets.columns]
-    left = targets.withColumn("row", block_of(rows, *target_key)).withColumn(
-        "column", every(columns)
-    )
+    key = [name for name in ("id", "candidate_id") if name in targets.columns]
+    left = targets.withColumn("row", block_of(rows, *key)).withColumn("column", every(columns))
     left = _with_exclusions(left, candidates, excluded, column=block_of(columns, "candidate_id"))
     right = candidates.withColumn("column", block_of(columns, "id")).withColumn("row", every(rows))
 

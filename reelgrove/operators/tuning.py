@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgrove.operators.splits import random_split
 from reelgrove.session import run_concurrently
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.tables import local_table
@@ -53,9 +54,18 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{size}-{(digest or 0) % 2**64:016x}"
 
 
-def keep_split(rows: DataFrame, progress_root: str) -> tuple[DataFrame, str]:
-    """Store split rows unless a stopped run did, and give them with the path for their trials."""
-    folder = f"{progress_root}/{fingerprint(rows)}"
+def with_winner_metric(trials: DataFrame, name: str, value: float | None) -> DataFrame:
+    """Add a column that has the value in the row of the best trial, and null elsewhere."""
+    return trials.withColumn(name, F.when(F.col("is_best"), F.lit(value).cast("double")))
+
+
+def keep_split(rows: DataFrame, progress_root: str, seed: int) -> tuple[DataFrame, str]:
+    """Split rows at random and store them, unless a stopped run already did.
+
+    Gives the stored rows, and the path for the log of the trials on exactly these rows.
+    """
+    folder = f"{progress_root}/seed-{seed}-rows-{fingerprint(rows)}"
+    rows = random_split(rows, seed=seed)
     versions = Versions(rows.sparkSession, f"{folder}/split")
     if not versions.complete():
         with versions.publish() as path:

@@ -1,12 +1,11 @@
 """Jobs that train, tune and apply the classifier of ephemeral and evergreen pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
-from reelgrove.operators.classifier.features import category_dictionary
+from reelgrove.operators.classifier.features import category_dictionary, flag_unseen_categories
 from reelgrove.operators.classifier.training import TreeSettings, train_tree
-from reelgrove.operators.classifier.trees import VERDICT_COLUMNS, PageClassifier
+from reelgrove.operators.classifier.trees import PageClassifier
 from reelgrove.operators.classifier.tuning import (
     TREE_GRID,
     TREE_SWEEP_BASE,
@@ -14,20 +13,18 @@ from reelgrove.operators.classifier.tuning import (
     TreeSearch,
     training_set,
 )
-from reelgrove.operators.partitioning import spread
 from reelgrove.operators.splits import random_split, split_sizes, union_splits
-from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, keep_split
-from reelgrove.plans.run import Run, publishing
-from reelgrove.sources.lines import (
-    LineSource,
-    drop_headers,
-    read_numbered_lines,
-    screen,
-    without_accepted_text,
+from reelgrove.operators.tuning import (
+    DEFAULT_PARALLELISM,
+    ParameterLists,
+    keep_split,
+    with_winner_metric,
 )
-from reelgrove.sources.pages import good_pages, parse_page_lines, parse_page_table, read_pages
+from reelgrove.plans.run import Run, publishing
+from reelgrove.sources.lines import LineSource, accepted, screen, without_accepted_text
+from reelgrove.sources.pages import as_parsed_pages, read_pages
 from reelgrove.sources.scratch import materialize
-from reelgrove.sources.tables import TableSource, as_table
+from reelgrove.sources.tables import TableSource
 
 TRAINING_COLUMNS = ("line_id", "category", "measures", "label")
 
@@ -51,14 +48,18 @@ def page_classification_job(
     run first, and the winner is fitted on train and validation; finished trials are kept in
     ``progress`` and skipped by a later run on the same input.
     """
+    unlabeled = as_parsed_pages(spark, unlabeled, labeled=False)
     with publishing(spark, output) as run:
         pages = read_pages(spark, labeled, True, run.path("quarantine/labeled"), strict)
-        pages = random_split(pages.select(*TRAINING_COLUMNS), seed=seed)
+        pages = pages.select(*TRAINING_COLUMNS)
         if tune:
-            pages, trial_log = keep_split(pages, f"{output}/progress/seed-{seed}")
+            pages, trial_log = keep_split(pages, f"{output}/progress", seed)
+        else:
+            pages = random_split(pages, seed=seed)
 
         with training_set(pages) as data:
-            run.note(**split_sizes(data.examples))
+            scorable = _scorable(run, unlabeled, data.dictionary, strict)
+            run.note(**split_sizes(data.examples), n_scored=scorable.count())
             if tune:
                 search = TreeSearch(data.examples, trial_log, seed)
                 run.write("sweeps", search.sweep(TREE_SWEEP_BASE, sweeps))
@@ -70,10 +71,7 @@ def page_classification_job(
             test_auc = tree.auc(union_splits(data.examples, "test"))
         run.note(**tree.settings._asdict(), train_ms=tree.train_ms, test_auc=test_auc)
 
-        classifier = tree.save(run.path("model"), data.dictionary)
-        lines = spread(drop_headers(read_numbered_lines(spark, unlabeled)))
-        parsed = parse_page_lines(lines, labeled=False)
-        _write_classified(run, classifier.classify(parsed), "quarantine/unlabeled", strict)
+        run.write("pages", tree.save(run.path("model"), data.dictionary).verdicts(scorable))
     return run
 
 
@@ -84,22 +82,21 @@ def score_pages_job(
     output: str,
     strict: bool = False,
 ) -> Run:
-    """Publish a saved classifier's verdicts on a table of raw pages as ``pages``.
+    """Publish a saved classifier's verdicts on unlabeled pages as ``pages``.
 
-    Bad pages and unseen categories go to ``quarantine``, or fail the job if it is ``strict``.
+    Bad pages and unseen categories go to the quarantine, or fail the job if it is ``strict``.
     """
-    parsed = parse_page_table(as_table(spark, pages, "unlabeled_pages"))
+    parsed = as_parsed_pages(spark, pages, labeled=False)
     with publishing(spark, output) as run:
-        _write_classified(run, model.classify(parsed), "quarantine", strict)
+        run.write("pages", model.verdicts(_scorable(run, parsed, model.dictionary, strict)))
     return run
 
 
 def category_dictionary_job(spark: SparkSession, pages: TableSource, output: str) -> Run:
     """Publish the numbered ``categories`` of labeled pages, for training and scoring to share."""
+    good = accepted(as_parsed_pages(spark, pages, labeled=True))
     with publishing(spark, output) as run:
-        run.write(
-            "categories", category_dictionary(good_pages(as_table(spark, pages, "labeled_pages")))
-        )
+        run.write("categories", category_dictionary(good))
     return run
 
 
@@ -131,9 +128,7 @@ def tree_trial_job(
         tree = train_tree(union_splits(examples, "train"), settings, seed)
         validation_auc = tree.auc(union_splits(examples, "validation"))
         run.note(**settings._asdict(), train_ms=tree.train_ms, validation_auc=validation_auc)
-        run.write(
-            "predictions", tree.predict(examples).select("line_id", "label", "split", "prediction")
-        )
+        run.write("predictions", tree.predict(examples).drop("vector"))
     return run
 
 
@@ -151,27 +146,23 @@ def tree_grid_search_job(
     The split and finished trials are kept in ``progress``, so running the job again on the same
     input continues it.
     """
-    pages = random_split(training_pages(spark, pages), seed=seed)
-    pages, trial_log = keep_split(pages, f"{output}/progress/seed-{seed}")
+    pages, trial_log = keep_split(training_pages(spark, pages), f"{output}/progress", seed)
     with publishing(spark, output) as run, training_set(pages) as data:
-        tree, trials = TreeSearch(data.examples, trial_log, seed).grid_and_refit(
-            grid, parallelism, time_each_tree
-        )
+        search = TreeSearch(data.examples, trial_log, seed)
+        tree, trials = search.grid_and_refit(grid, parallelism, time_each_tree)
         tree.save(run.path("model"), data.dictionary)
         test_auc = tree.auc(union_splits(data.examples, "test"))
         run.note(**tree.settings._asdict(), test_auc=test_auc)
-        winner_only = F.when(F.col("is_best"), F.lit(test_auc).cast("double"))
-        run.write("grid", trials.withColumn("test_auc", winner_only))
+        run.write("grid", with_winner_metric(trials, "test_auc", test_auc))
     return run
 
 
 def training_pages(spark: SparkSession, pages: TableSource) -> DataFrame:
-    """The good rows of a table of raw labeled pages, parsed once and stored."""
-    good = good_pages(as_table(spark, pages, "labeled_pages"))
+    """The good labeled pages of a file or table, parsed once and stored."""
+    good = accepted(as_parsed_pages(spark, pages, labeled=True))
     return materialize(good.select(*TRAINING_COLUMNS), "pages")
 
 
-def _write_classified(run: Run, classified: DataFrame, quarantine: str, strict: bool) -> None:
-    stored = materialize(without_accepted_text(classified.drop("measures")), "classified")
-    scorable = screen(stored, run.path(quarantine), strict)
-    run.note(n_scored=run.write("pages", scorable.select(*VERDICT_COLUMNS)).count())
+def _scorable(run: Run, parsed: DataFrame, dictionary: DataFrame, strict: bool) -> DataFrame:
+    flagged = without_accepted_text(flag_unseen_categories(parsed, dictionary))
+    return screen(materialize(flagged, "pages"), run.path("quarantine/unlabeled"), strict)

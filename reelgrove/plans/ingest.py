@@ -80,9 +80,8 @@ def check_pages_job(
 
     def judged(files: LineSource, has_labels: bool) -> DataFrame:
         unused = ("line", "url", "measures", "label")
-        return parse_lines(
-            spark, files, lambda raw: parse_page_lines(raw, has_labels).drop(*unused)
-        )
+        parser = partial(parse_page_lines, labeled=has_labels)
+        return parse_lines(spark, files, lambda lines: parser(lines).drop(*unused))
 
     training, scoring = judged(labeled, True), judged(unlabeled, False)
     dictionary = category_dictionary(accepted(drop_headers(training)))

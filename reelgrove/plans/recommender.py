@@ -1,6 +1,7 @@
 """Jobs that train, tune, refresh and apply the movie recommender."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,14 @@ from reelgrove.operators.recommender.tuning import (
     als_search,
     holdout_predictions,
 )
-from reelgrove.operators.splits import random_split, split_sizes, union_splits
-from reelgrove.operators.tuning import DEFAULT_PARALLELISM, ParameterLists, fingerprint, keep_split
+from reelgrove.operators.splits import split_sizes, union_splits
+from reelgrove.operators.tuning import (
+    DEFAULT_PARALLELISM,
+    ParameterLists,
+    fingerprint,
+    keep_split,
+    with_winner_metric,
+)
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.catalogue import as_titles, read_titles
 from reelgrove.sources.lines import LineSource
@@ -51,14 +58,13 @@ def recommendation_job(
     encoding: str = "UTF-8",
 ) -> Run:
     """Train once on all rating files, and publish the ``model`` and its titled ``answers``."""
+    requests = as_table(spark, requests, "rec_requests")
     with publishing(spark, output) as run:
         rows = read_ratings(spark, ratings, run.path("quarantine/ratings"), strict)
         titles = read_titles(spark, catalogue, run.path("quarantine/catalogue"), strict, encoding)
         run.note(**rating_summary(rows).first().asDict())
         model = _train_and_save(rows, run, settings, seed)
-        run.write(
-            "answers", answer_requests(model, as_table(spark, requests, "rec_requests"), titles, k)
-        )
+        run.write("answers", answer_requests(model, requests, titles, k))
     return run
 
 
@@ -100,28 +106,19 @@ def als_evaluation_job(
     """
     with publishing(spark, output) as run:
         rows = read_ratings(spark, ratings, run.path("quarantine"), strict).select(*RATING_COLUMNS)
-        rows, trial_log = keep_split(
-            random_split(rows, seed=seed), f"{output}/progress/seed-{seed}"
-        )
-        sizes = split_sizes(rows)
-        run.note(**rating_summary(rows).first().asDict(), **sizes)
+        rows, trial_log = keep_split(rows, f"{output}/progress", seed)
+        run.note(**rating_summary(rows).first().asDict(), **split_sizes(rows))
 
-        max_rank = max(ALS_SWEEP_BASE.rank, *grid["rank"], *sweeps.get("rank", ()))
+        max_rank = max([ALS_SWEEP_BASE.rank, *grid["rank"], *sweeps.get("rank", ())])
         with als_search(rows, max_rank, trial_log, seed) as search:
             run.write("sweeps", search.sweep(ALS_SWEEP_BASE, sweeps))
             winner, trials = search.grid(grid, parallelism)
-            model = search.model(winner).in_single_precision().save(
-                run.path("model"), winner._asdict()
-            )
+            model = search.model(winner).in_single_precision()
+            model = model.save(run.path("model"), {**winner._asdict(), "seed": seed})
 
         test_rmse = rmse(model, union_splits(rows, "test")).first().rmse
         run.note(**winner._asdict(), test_rmse=test_rmse)
-        trials = trials.withColumn(
-            "test_rmse", F.when(trials.is_best, F.lit(test_rmse).cast("double"))
-        )
-        run.write(
-            "grid", trials.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()})
-        )
+        run.write("grid", with_winner_metric(trials, "test_rmse", test_rmse))
     return run
 
 
@@ -179,7 +176,7 @@ def fold_in_job(
         added = run.write("new_users", fold_in_users(model, rows, reg))
         known = model.users.select("user_id", "features")
         added = added.select("user_id", F.col("features").cast(known.schema["features"].dataType))
-        FactorModel(known.union(added), model.movies, model.rank).save(run.path("model"))
+        replace(model, users=known.union(added)).save(run.path("model"))
     return run
 
 
@@ -220,9 +217,7 @@ def warm_start_job(
         refreshed = step.model()
         unrated = saved.join(matrix.movie_ids, "movie_id", "left_anti")
         movies = refreshed.movies.unionByName(unrated.withColumn("n_ratings", F.lit(0)))
-        FactorModel(refreshed.users, movies, settings.rank).save(
-            run.path("model"), settings._asdict()
-        )
+        replace(refreshed, movies=movies).save(run.path("model"), settings._asdict())
         run.note(resumed_after=done, train_rmse=step.train_rmse, loss=step.loss)
     return run
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgrove.sources import files
 from reelgrove.sources.scratch import store
@@ -31,6 +32,11 @@ class Run:
         self.tables[name] = store(rows, self.path(name))
         return self.tables[name]
 
+    def with_figures(self, table: str, **types: str) -> DataFrame:
+        """One of the tables, with figures of the report, in the given types, on every row."""
+        figures = {name: F.lit(self.report[name]).cast(types[name]) for name in types}
+        return self.tables[table].withColumns(figures)
+
     def note(self, **figures) -> None:
         """Log figures and keep them for ``report.json``."""
         self.report.update(figures)

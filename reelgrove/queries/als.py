@@ -34,7 +34,8 @@ def als_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 125 grid trials on the raw rating files, with the winner's error on the test set."""
     lines = read_table(spark, data_dir, "rating_lines")
     run = jobs.als_evaluation_job(spark, lines, output_folder(spark))
-    return run.tables["grid"].drop("train_ms")
+    trials = run.with_figures("grid", n_train="bigint", n_validation="bigint", n_test="bigint")
+    return trials.drop("train_ms")
 
 
 def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,8 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved recommender after 15 more iterations on the current ratings."""
-    log, saved = read_table(spark, data_dir, "ratings"), read_table(
-        spark, data_dir, "movie_factors"
-    )
+    log = read_table(spark, data_dir, "ratings")
+    saved = read_table(spark, data_dir, "movie_factors")
     run = jobs.warm_start_job(spark, log, saved, output_folder(spark))
     return FactorModel.load(spark, run.path("model")).as_table()
 
@@ -95,7 +95,6 @@ def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and loss after each of up to 25 iterations of a refresh, until the loss levels off."""
     saved = read_table(spark, data_dir, "movie_factors")
-    rows = lookup_join(
-        usable_log(spark, data_dir), saved.select("movie_id"), "movie_id", "left_semi"
-    )
+    known = saved.select("movie_id")
+    rows = lookup_join(usable_log(spark, data_dir), known, "movie_id", "left_semi")
     return trace_convergence(rows, saved, AlsSettings(rank=vector_length(saved), iterations=25))

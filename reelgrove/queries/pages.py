@@ -186,4 +186,5 @@ WINDOW from_top AS (ORDER BY node_score DESC)
 
 def tree_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of the tree in service, traced from its leaf scores."""
-    return trees.roc_curve(good_labeled_pages(spark, data_dir), saved_tree(spark, data_dir))
+    curve = trees.roc_curve(good_labeled_pages(spark, data_dir), saved_tree(spark, data_dir))
+    return curve.drop("tree_no")

@@ -102,9 +102,8 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the tree in service on the arriving pages."""
-    crawled, model = _replayed(spark, data_dir, "unlabeled_pages"), saved_classifier(
-        spark, data_dir
-    )
+    crawled = _replayed(spark, data_dir, "unlabeled_pages")
+    model = saved_classifier(spark, data_dir)
     return pages.classify_pages(crawled, model, output_folder(spark)).finish()["pages"]
 
 
@@ -114,9 +113,8 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     Ratings and requests arrive in three waves. After each wave the trainer and then the server
     resume from their checkpoints, so the result is repeatable.
     """
-    trainer, server, movies = output_folder(spark), output_folder(spark), read_table(
-        spark, data_dir, "movies"
-    )
+    trainer, server = output_folder(spark), output_folder(spark)
+    movies = read_table(spark, data_dir, "movies")
     waves = zip(
         replay_in_waves(read_table(spark, data_dir, "ratings"), output_folder(spark), "line_id"),
         replay_in_waves(

@@ -1,7 +1,6 @@
 """Training and tuning the page classifier."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelgrove.operators.classifier.tuning import (
     TREE_SWEEP_BASE,
@@ -12,7 +11,6 @@ from reelgrove.operators.classifier.tuning import (
 )
 from reelgrove.operators.splits import random_split
 from reelgrove.plans import classifier as jobs
-from reelgrove.plans.run import Run
 from reelgrove.queries.shared import output_folder
 from reelgrove.sources.pages import separate_page_files
 from reelgrove.sources.tables import read_table
@@ -22,7 +20,7 @@ def page_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw unlabeled pages, classified by a default tree trained on the raw labeled ones."""
     labeled, unlabeled = separate_page_files(read_table(spark, data_dir, "page_lines"))
     run = jobs.page_classification_job(spark, labeled, unlabeled, output_folder(spark))
-    return _with_figures(run, "pages", validation_auc="double", test_auc="double").drop("line_id")
+    return run.with_figures("pages", validation_auc="double", test_auc="double").drop("line_id")
 
 
 def tuned_page_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +28,7 @@ def tuned_page_classification_job(spark: SparkSession, data_dir: str) -> DataFra
     labeled, unlabeled = separate_page_files(read_table(spark, data_dir, "page_lines"))
     run = jobs.page_classification_job(spark, labeled, unlabeled, output_folder(spark), tune=True)
     types = {"impurity": "string", "max_depth": "int", "max_bins": "int", "test_auc": "double"}
-    return _with_figures(run, "pages", **types).drop("line_id")
+    return run.with_figures("pages", **types).drop("line_id")
 
 
 def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +40,15 @@ def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good labeled page's split and prediction in one trial, with its validation AUC."""
-    run = jobs.tree_trial_job(
-        spark, read_table(spark, data_dir, "labeled_pages"), output_folder(spark)
-    )
-    return _with_figures(run, "predictions", validation_auc="double")
+    pages = read_table(spark, data_dir, "labeled_pages")
+    run = jobs.tree_trial_job(spark, pages, output_folder(spark))
+    return run.with_figures("predictions", validation_auc="double")
 
 
 def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default tree's AUC on each of five contiguous folds, and their mean."""
-    return cross_validate_tree(
-        jobs.training_pages(spark, read_table(spark, data_dir, "labeled_pages"))
-    )
+    pages = read_table(spark, data_dir, "labeled_pages")
+    return cross_validate_tree(jobs.training_pages(spark, pages))
 
 
 def tree_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +63,3 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "labeled_pages")
     run = jobs.tree_grid_search_job(spark, pages, output_folder(spark))
     return run.tables["grid"].drop("train_ms")
-
-
-def _with_figures(run: Run, table: str, **types: str) -> DataFrame:
-    """One of a run's tables, with figures from its report on every row."""
-    figures = {name: F.lit(run.report[name]).cast(data_type) for name, data_type in types.items()}
-    return run.tables[table].withColumns(figures)

@@ -14,10 +14,11 @@ from reelgrove.sources.lines import (
     accepted,
     drop_headers,
     parse_lines,
+    read_numbered_lines,
     screen,
     without_accepted_text,
 )
-from reelgrove.sources.tables import MEASURES
+from reelgrove.sources.tables import MEASURES, as_table, is_text
 
 LABELED_FILE_PREFIX = "labeled"
 
@@ -66,6 +67,15 @@ def parse_page_table(pages: DataFrame) -> DataFrame:
     return parsed.select("line_id", F.to_json("raw").alias("line"), *typed, "reason")
 
 
+def as_parsed_pages(spark: SparkSession, source: LineSource, labeled: bool) -> DataFrame:
+    """Parsed pages from page files, a table of their lines or a table of raw fields."""
+    if not is_text(spark, source):
+        source = as_table(spark, source, "labeled_pages" if labeled else "unlabeled_pages")
+        if "line" not in source.columns:
+            return parse_page_table(source)
+    return parse_page_lines(spread(drop_headers(read_numbered_lines(spark, source))), labeled)
+
+
 def good_pages(pages: DataFrame) -> DataFrame:
     """The usable rows of a table of raw fields, typed."""
     return accepted(parse_page_table(pages))

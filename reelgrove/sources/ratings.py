@@ -55,9 +55,8 @@ def with_exported_fields(lines: DataFrame) -> DataFrame:
         name: F.nullif(F.col("fields")[place], F.lit("")).cast(data_type)
         for place, (name, data_type) in enumerate(FIELD_TYPES.items())
     }
-    return lines.withColumn("fields", F.split("line", "\t")).withColumns(typed).drop(
-        "fields", "line"
-    )
+    split = lines.withColumn("fields", F.split("line", "\t"))
+    return split.withColumns(typed).drop("fields", "line")
 
 
 def read_exported_ratings(spark: SparkSession, source: LineSource) -> DataFrame:

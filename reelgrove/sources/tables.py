@@ -3,7 +3,7 @@
 ``line_id`` is unique and never null wherever it appears, and its rising order is the input order.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,12 @@ SCHEMAS = {
 TableSource = DataFrame | str
 
 
-def is_text(spark: SparkSession, source: TableSource) -> bool:
-    """Whether a source is a path that neither is nor holds a ``.parquet`` file."""
-    if isinstance(source, DataFrame) or source.rstrip("/").endswith(".parquet"):
-        return False
-    return not any(name.endswith(".parquet") for name in spark.read.text(source).inputFiles())
+def is_text(spark: SparkSession, source: TableSource | Sequence[str]) -> bool:
+    """Whether a source is a list of paths, or a path that neither is nor holds a Parquet file."""
+    if not isinstance(source, str):
+        return not isinstance(source, DataFrame)
+    names = [source.rstrip("/"), *spark.read.text(source).inputFiles()]
+    return not any(name.endswith(".parquet") for name in names)
 
 
 def as_table(spark: SparkSession, source: TableSource, name: str) -> DataFrame:

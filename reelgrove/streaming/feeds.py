@@ -51,9 +51,8 @@ def replay(rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
     """Backfill: copy a stored table, unchanged, into a new inbox and stream it in a few batches."""
     spark = rows.sparkSession
     batch_rows = math.ceil(rows.count() / batches)
-    batch_files = max(
-        1, min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE)
-    )
+    cores = spark.sparkContext.defaultParallelism
+    batch_files = max(1, min(cores, batch_rows // MIN_ROWS_PER_FILE))
     rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(inbox)
     n_files = sum(name.startswith("part-") for name in files.list_names(spark, inbox))
     return read_inbox(spark, inbox, rows.schema.toDDL(), math.ceil(n_files / batches))

@@ -160,9 +160,8 @@ def track_user_factors(
     how much they rate. Each batch solves and upserts only the users that it touched.
     """
     users = user_factors_table(ratings.sparkSession, output)
-    vectors = as_table(ratings.sparkSession, movie_factors, "movie_factors").select(
-        "movie_id", "features"
-    )
+    saved = as_table(ratings.sparkSession, movie_factors, "movie_factors")
+    vectors = saved.select("movie_id", "features")
     paired = lookup_join(usable_ratings(ratings), vectors, "movie_id")
     sums = paired.groupBy("user_id").agg(equation_sums(vector_length(vectors)))
 
@@ -197,9 +196,8 @@ def _serve(
                 version = newest_version()
                 model, movie_lists = prepared(version)
                 lists = answer_requests(model, batch, titles, k, movie_lists)
-                answers.add(
-                    lists.withColumn("model_version", F.lit(version).cast("bigint")), batch_id
-                )
+                lists = lists.withColumn("model_version", F.lit(version).cast("bigint"))
+                answers.add(lists, batch_id)
 
     first_deliveries = requests.dropDuplicates(["request_id"])
     return Stream(start_batches(first_deliveries, output, process, every), {"answers": answers})

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from reelgrove.operators import ordering
 from reelgrove.operators.partitioning import BROADCAST_LIMIT_SETTING
 from reelgrove.session import get_session
 from tests.helpers import session_settings
@@ -51,6 +52,12 @@ def nothing_fits(spark):
         yield
 
 
+@pytest.fixture
+def many_files(monkeypatch):
+    """Spread even a few sorted rows over several files, as a huge table would be."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_FILE", 1)
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_route(request):
     if request.param == "shuffled":

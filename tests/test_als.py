@@ -74,6 +74,15 @@ def test_many_tasks_blocks_and_batches_change_nothing(
         check_two_iterations(spark, odd_dir)
 
 
+def test_losing_the_cached_blocks_during_a_fit_changes_nothing(spark, odd_dir):
+    with rating_matrix(usable_log(spark, odd_dir), 3) as matrix:
+        undisturbed = matrix.fit(AlsSettings(3, 2, 0.1)).model()
+        steps = matrix.iterate(3, 0.1)
+        next(steps)
+        spark.catalog.clearCache()
+        assert rows_of(next(steps).model().as_table()) == rows_of(undisturbed.as_table())
+
+
 def test_a_warm_start_matches_and_keeps_unrated_movies(spark, odd_dir):
     expected = brute_force.alternate(usable_ratings(odd_dir), saved_movies(odd_dir))
     users, movies, *_ = next(islice(expected, 14, None))

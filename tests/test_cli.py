@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from reelgrove.cli import JOBS, STREAMS, main
 from reelgrove.streaming.ratings import ingest_tables
@@ -66,3 +67,22 @@ def test_a_stream_ends_when_its_inbox_is_used_up(spark, ratings, tmp_path):
     command = f"stream-ingest-ratings --inbox {tmp_path}/inbox --output {tmp_path}/out"
     assert main(command.split()) == 0
     assert ingest_tables(spark, f"{tmp_path}/out")["ratings"].read().count() == 60
+
+
+def test_a_tree_trained_on_a_file_scores_another_file(spark, run, tmp_path):
+    def line(url: str, measure: int, *label: str) -> str:
+        return "\t".join([url, "1", "{}", "news", *[str(measure)] * 22, *label])
+
+    labeled = ["header", *(line("seen", i % 2, str(i % 2)) for i in range(20))]
+    labeled = write_lines(tmp_path / "labeled", labeled)
+    crawled = write_lines(tmp_path / "crawled", ["header", line("a", 0), line("b", 1)])
+    run(f"train-classifier --pages {labeled} --output {tmp_path}/tree --max-depth 1")
+    model = run(f"current --output {tmp_path}/tree")["folder"] + "/model"
+    done = run(f"score-pages --pages {crawled} --model {model} --output {tmp_path}/out --strict")
+    verdicts = spark.read.parquet(f"{done['folder']}/pages").select("url", "class_name")
+    assert rows_of(verdicts) == [("a", "ephemeral"), ("b", "evergreen")]
+
+
+def test_an_unwritable_output_is_an_error(run, ratings):
+    with pytest.raises(Py4JJavaError):
+        run(f"holdout --output {ratings}/below --start 1 --stop 2 --max-test 0 --files {ratings}")

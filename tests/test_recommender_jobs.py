@@ -17,11 +17,12 @@ from reelgrove.operators.tuning import best_trial
 from reelgrove.plans import recommender as jobs
 from reelgrove.plans.run import Run
 from reelgrove.queries import als as queries
+from reelgrove.queries.ingest import LOADED_RATINGS_SQL, LOADED_TITLES_SQL
 from reelgrove.sources.ratings import as_rating_log
 from reelgrove.sources.versions import Versions
 from tests.brute_force import ranked, usable_ratings, vectors
-from tests.comparing import rows_of
-from tests.helpers import Stopped, stop_at_call, write_lines
+from tests.comparing import rows_of, run_sql
+from tests.helpers import Stopped, records, stop_at_call, write_lines
 
 
 @pytest.fixture
@@ -101,7 +102,7 @@ def test_a_stopped_evaluation_skips_finished_trials(spark, rating_file, tmp_path
     [winner] = [trial for trial in trials if trial.is_best]
     assert winner == min(trials, key=lambda trial: trial.validation_rmse)
     assert [trial.test_rmse is not None for trial in trials] == [trial.is_best for trial in trials]
-    assert winner.n_train + winner.n_validation + winner.n_test == 1000
+    assert run.report["n_train"] + run.report["n_validation"] + run.report["n_test"] == 1000
     assert run.tables["sweeps"].where("train_ms > 0").count() == 2
 
     rows = random_split(as_rating_log(spark, rating_file))
@@ -145,3 +146,24 @@ def test_lists_and_factors_are_replaced_together_or_not_at_all(
         for user, vector in users.items()
         for rank, entry in enumerate(ranked(vector, movies)[:10], 1)
     )
+
+
+def test_a_single_trial_beats_the_mean_and_is_timed(spark, supplied_dir):
+    [trial] = queries.als_trial(spark, supplied_dir).collect()
+    deviation = np.std([row["rating"] for row in usable_ratings(supplied_dir)])
+    assert trial[:3] == AlsSettings() and trial.rmse < 0.85 * deviation and trial.train_ms > 0
+
+
+def test_exactly_the_requests_for_rated_ids_are_answered(spark, odd_dir):
+    good = run_sql(odd_dir, LOADED_RATINGS_SQL).to_pydict()
+    keys = {"1": "user_id", "2": "movie_id"}
+    answerable = {
+        request["request_id"]
+        for request in records(odd_dir, "rec_requests")
+        if (key := keys.get(request["choice"])) and request[key] in good[key]
+    }
+    answers = sorted(queries.recommendation_job(spark, odd_dir).collect())
+    places = [(answer.request_id, answer.rank) for answer in answers]
+    assert places == list(product(sorted(answerable), range(1, 11)))
+    titles = dict(rows_of(run_sql(odd_dir, LOADED_TITLES_SQL)))
+    assert all(answer.title == titles.get(answer.movie_id) for answer in answers)

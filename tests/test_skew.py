@@ -68,7 +68,7 @@ def test_rows_can_be_numbered_by_any_columns(skewed):
     assert [n for *_, n in rows] == list(range(1, len(rows) + 1))
 
 
-def test_sorting_spreads_one_pair_over_many_tasks(skewed):
+def test_sorting_spreads_one_pair_over_many_tasks(skewed, many_files):
     assert_balanced(sort_ratings(skewed.withColumn("movie_id", F.col("user_id"))))
 
 
