@@ -16,5 +16,6 @@ def words_of(line: Column) -> Column:
 
 def lines_of(text: Column) -> Column:
     """Cut at CRLF, LF or CR. A final break opens no line, and empty text has none (null)."""
-    without_final_break = F.regexp_replace(text, r"(?:\r\n|\n|\r)\z", "")
-    return F.when(text != "", F.split(without_final_break, r"\r\n|\n|\r"))
+    line_feed = F.lit("\n")
+    uniform = F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
+    return F.when(text != "", F.split(F.regexp_replace(uniform, r"\n\z", ""), "\n"))

@@ -58,7 +58,7 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, "sized")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, row_id: Sequence[str] = ("line_id",)) -> DataFrame:
     """Before costly per-row work, deal out an input that is too small to fill the cluster."""
     if rows.isStreaming:
         return rows
@@ -66,7 +66,7 @@ def spread(rows: DataFrame) -> DataFrame:
     size = _estimated_bytes(rows)
     tasks = min(spark.sparkContext.defaultParallelism, size // SPREAD_BYTES_PER_TASK)
     needs_dealing = tasks > 1 and size <= _sql_conf(spark).filesMaxPartitionBytes()
-    return rows.repartition(tasks) if needs_dealing else rows
+    return rows.repartition(tasks, *row_id) if needs_dealing else rows
 
 
 def sample_rows(rows: DataFrame) -> pa.Table:

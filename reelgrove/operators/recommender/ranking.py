@@ -55,7 +55,7 @@ def top_candidates(
     if few_targets and excluded is None and (block := collect_within(targets, limit)) is not None:
         return _merge_lists(_broadcast_targets(block, candidates, kernel), k)
     if (block := collect_within(candidates, limit)) is not None:
-        targets = _with_exclusions(spread(targets), candidates, excluded)
+        targets = _with_exclusions(spread(targets, ["id"]), candidates, excluded)
         return _broadcast_candidates(targets, block, kernel, _LIST_SCHEMA)
     return _merge_lists(_by_blocks(targets, candidates, excluded, limit, kernel, _LIST_SCHEMA), k)
 
@@ -80,7 +80,7 @@ def rank_pairs(
 
     limit = _block_rows(targets, length)
     if (block := collect_within(candidates, limit)) is not None:
-        scored = _with_exclusions(spread(scored), candidates, excluded)
+        scored = _with_exclusions(spread(scored, ["id"]), candidates, excluded)
         counts = _broadcast_candidates(scored, block, count_better, _COUNT_SCHEMA)
     else:
         counts = _by_blocks(scored, candidates, excluded, limit, count_better, _COUNT_SCHEMA)
@@ -149,7 +149,7 @@ def _broadcast_targets(targets: pa.Table, candidates: DataFrame, kernel: Kernel)
             if len(shared.value):
                 yield from kernel(shared.value, block).to_batches()
 
-    return spread(candidates).mapInArrow(score, _LIST_SCHEMA)
+    return spread(candidates, ["id"]).mapInArrow(score, _LIST_SCHEMA)
 
 
 def _larger_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -13,7 +13,8 @@ SKETCH_MERGE_GROUPS = 256
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """One ``line`` per line of each document's ``text``."""
-    return spread(documents).select(F.explode(lines_of(F.col("text"))).alias("line"))
+    line = F.explode(lines_of(F.col("text"))).alias("line")
+    return spread(documents, documents.columns).select(line)
 
 
 def tokenize(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ renamed, overwritten or deleted, which also holds up on object stores. One job w
 at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 from reelgrove.sources import files
 
 MARKERS = "_complete"
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-\w+")
 
 
 class Versions:
@@ -26,7 +28,8 @@ class Versions:
     def complete(self) -> dict[int, str]:
         """The folder of every complete version, by its number."""
         names = files.list_names(self._spark, f"{self._root}/{MARKERS}")
-        return {int(name[1:].partition("-")[0]): f"{self._root}/{name}" for name in names}
+        markers = filter(None, map(_VERSION_NAME.fullmatch, names))
+        return {int(marker["number"]): f"{self._root}/{marker.string}" for marker in markers}
 
     def current(self) -> str:
         """The folder of the newest complete version."""

@@ -29,7 +29,7 @@ def ingest_ratings(lines: DataFrame, output: str, every: str | None = None) -> S
     tables = ingest_tables(lines.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_ratings(spread(batch))) as parsed:
+        with cached(parse_ratings(spread(batch, ["line_id", "line"]))) as parsed:
             tables["ratings"].add(accepted(parsed), batch_id)
             tables["quarantine"].add(rejected(parsed), batch_id)
 
