@@ -1,13 +1,17 @@
 """Ranking by dot product between one block of targets and one block of candidates.
 
 Both blocks are Arrow tables with ``id`` and ``features``. Targets may also have ``excluded``, a
-list of candidate ids to leave out.
+list of ids from the candidate block to leave out.
 
-A matrix product finds the few pairs that matter. BLAS may sum in any order, so those pairs are
-scored again from left to right, as Spark does. Equal vectors then tie exactly, however the data
-is cut into blocks.
+Candidates are visited from the longest vector down. A score cannot exceed the product of the two
+lengths, so a target drops out as soon as no remaining candidate can matter to it (Teflioudi et al.,
+2015). A matrix product then finds the few pairs that do. BLAS may sum in any order, so those are
+scored again from left to right, as Spark does; equal vectors thus tie exactly in any block.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,115 +23,118 @@ CANDIDATES_PER_STEP = 512
 RELATIVE_SLACK = 1e-12
 
 
-def best_matches(targets: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each target's ``k`` best candidates by descending score, ties to the lower id.
+class _Candidates(NamedTuple):
+    """Candidates from the longest down, and the order that sorts their ids."""
 
-    Candidates are visited from the longest vector down. A score cannot exceed the product of the
-    two lengths, so a target drops out as soon as no remaining candidate can reach its list.
-    """
-    ids, vectors, lengths = _longest_first(candidates)
-    if "excluded" not in targets.column_names:
-        useful = _copy_numbers(vectors) < k
-        ids, vectors, lengths = ids[useful], vectors[useful], lengths[useful]
-    by_id = np.argsort(ids)
-
-    found = []
-    for batch in targets.to_batches(TARGETS_PER_STEP):
-        queries = to_matrix(batch["features"])
-        reach = np.linalg.norm(queries, axis=1)
-        slack = RELATIVE_SLACK * reach * lengths[0]
-        excluded = _excluded_pairs(batch, ids, by_id)
-        floor = np.full(len(queries), -np.inf)
-        rows, columns, ranks = np.empty((3, 0), dtype=np.intp)
-        scores = np.empty(0)
-        for start in range(0, len(ids), CANDIDATES_PER_STEP):
-            active = np.flatnonzero(reach * lengths[start] + slack >= floor)
-            if not len(active):
-                break
-            rough = _rough_scores(queries, active, vectors, start, excluded)
-            bar = floor[active]
-            if start == 0 and rough.shape[1] > k:
-                bar = np.partition(rough, -k, axis=1)[:, -k]
-            bar = np.maximum(bar - slack[active], np.finfo(float).min)
-            hit_rows, hit_columns = np.nonzero(rough >= bar[:, None])
-            hit_rows, hit_columns = active[hit_rows], start + hit_columns
-
-            rows, columns = np.append(rows, hit_rows), np.append(columns, hit_columns)
-            scores = np.append(scores, _exact_scores(queries, hit_rows, vectors, hit_columns))
-            order = np.lexsort((ids[columns], -scores, rows))
-            ranks = 1 + np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-            kept, ranks = order[ranks <= k], ranks[ranks <= k]
-            rows, columns, scores = rows[kept], columns[kept], scores[kept]
-            floor[rows[ranks == k]] = scores[ranks == k]
-        lists = {"id": batch["id"].take(rows), "rank": ranks.astype(np.int32)}
-        found.append(pa.table({**lists, "candidate_id": ids[columns], "score": scores}))
-    return pa.concat_tables(found)
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    by_id: np.ndarray
+
+
+def best_matches(targets: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Each target's ``k`` best candidates by descending score, ties to the lower id."""
+    useful_copies = len(candidates) if "excluded" in targets.column_names else k
+    ordered = _longest_first(candidates, useful_copies)
+    batches = targets.to_batches(TARGETS_PER_STEP)
+    return pa.concat_tables(_best_of(batch, ordered, k) for batch in batches)
 
 
 def count_better(targets: pa.Table, candidates: pa.Table) -> pa.Table:
     """For targets that name a ``candidate_id`` and its ``score``: how many candidates beat it."""
-    ids, vectors, lengths = _longest_first(candidates)
-    by_id = np.argsort(ids)
-    counts = []
-    for batch in targets.to_batches(TARGETS_PER_STEP):
-        queries = to_matrix(batch["features"])
-        own_ids, own_scores = np.asarray(batch["candidate_id"]), np.asarray(batch["score"])
-        reach = np.linalg.norm(queries, axis=1)
-        slack = RELATIVE_SLACK * reach * lengths[0]
-        excluded = _excluded_pairs(batch, ids, by_id)
-        better = np.zeros(len(queries), dtype=np.int64)
-        for start in range(0, len(ids), CANDIDATES_PER_STEP):
-            active = np.flatnonzero(reach * lengths[start] + slack >= own_scores)
-            rough = _rough_scores(queries, active, vectors, start, excluded)
-            above = rough > (own_scores + slack)[active, None]
-            better[active] += np.count_nonzero(above, axis=1)
-
-            rows, columns = np.nonzero((rough >= (own_scores - slack)[active, None]) & ~above)
-            rows, columns = active[rows], start + columns
-            lead = _exact_scores(queries, rows, vectors, columns) - own_scores[rows]
-            wins = (lead > 0) | ((lead == 0) & (ids[columns] < own_ids[rows]))
-            better += np.bincount(rows[wins], minlength=len(queries))
-        counts.append(better)
+    ordered = _longest_first(candidates, len(candidates))
+    counts = [_count_of(batch, ordered) for batch in targets.to_batches(TARGETS_PER_STEP)]
     return targets.select(["id", "candidate_id"]).append_column("n_better", counts)
 
 
-def _longest_first(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and lengths, with copies of a vector next to each other in id order."""
+def _best_of(targets: pa.RecordBatch, candidates: _Candidates, k: int) -> pa.Table:
+    """The lists so far are kept as entries: a target's row, a candidate's place and their score."""
+    floor = np.full(len(targets), -np.inf)
+    rows, places, ranks = np.empty((3, 0), dtype=np.intp)
+    scores = np.empty(0)
+    for start, active, rough, slack in _rough_scores(targets, candidates, floor):
+        bar = floor[active]
+        if start == 0 and rough.shape[1] > k:
+            bar = np.partition(rough, -k, axis=1)[:, -k]
+        hits = _true_cells(rough >= np.maximum(bar - slack, np.finfo(float).min)[:, None])
+        new_rows, new_places = active[hits[0]], start + hits[1]
+        rows, places = np.append(rows, new_rows), np.append(places, new_places)
+        scores = np.append(scores, _exact_scores(targets, new_rows, candidates, new_places))
+
+        order = np.lexsort((candidates.ids[places], -scores, rows))
+        ranks = 1 + np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        kept, ranks = order[ranks <= k], ranks[ranks <= k]
+        rows, places, scores = rows[kept], places[kept], scores[kept]
+        floor[rows[ranks == k]] = scores[ranks == k]
+    columns = [targets["id"].take(rows), ranks.astype(np.int32), candidates.ids[places], scores]
+    return pa.table(columns, ["id", "rank", "candidate_id", "score"])
+
+
+def _count_of(targets: pa.RecordBatch, candidates: _Candidates) -> np.ndarray:
+    own_ids, own_scores = np.asarray(targets["candidate_id"]), np.asarray(targets["score"])
+    better = np.zeros(len(targets), dtype=np.int64)
+    for start, active, rough, slack in _rough_scores(targets, candidates, own_scores):
+        clearly_above = rough > (own_scores[active] + slack)[:, None]
+        better[active] += np.count_nonzero(clearly_above, axis=1)
+
+        close = _true_cells((rough >= (own_scores[active] - slack)[:, None]) & ~clearly_above)
+        rows, places = active[close[0]], start + close[1]
+        lead = _exact_scores(targets, rows, candidates, places) - own_scores[rows]
+        wins = (lead > 0) | ((lead == 0) & (candidates.ids[places] < own_ids[rows]))
+        better += np.bincount(rows[wins], minlength=len(targets))
+    return better
+
+
+def _longest_first(candidates: pa.Table, max_copies: int) -> _Candidates:
+    """Of equal vectors, only the ``max_copies`` with the lowest ids are kept."""
     ids, vectors = np.asarray(candidates["id"]), to_matrix(candidates["features"])
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.lexsort((ids, vectors[:, 0], -lengths))
-    return ids[order], vectors[order], lengths[order]
-
+    places = np.arange(len(order))
+    differs = np.append(True, np.diff(vectors[order], axis=0).any(axis=1))
+    order = order[places - np.maximum.accumulate(places * differs) < max_copies]
+    return _Candidates(ids[order], vectors[order], lengths[order], np.argsort(ids[order]))
 
-def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
-    """For each row, how many equal rows stand directly before it."""
-    places = np.arange(len(vectors))
-    opens_run = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
-    return places - np.maximum.accumulate(places * opens_run)
 
+def _rough_scores(
+    targets: pa.RecordBatch, candidates: _Candidates, floor: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Score each step of candidates against the targets whose ``floor`` they could still reach.
 
-def _excluded_pairs(batch: pa.RecordBatch, ids: np.ndarray, by_id: np.ndarray) -> np.ndarray:
-    """Target rows and candidate places of the excluded ids, which must all be in ``ids``."""
-    if "excluded" not in batch.column_names:
+    Yields the step's first place, those targets' rows, the scores (-inf where excluded) and a bound
+    on their rounding error. The caller may raise ``floor`` between steps.
+    """
+    queries = to_matrix(targets["features"])
+    reach = np.linalg.norm(queries, axis=1)
+    slack = RELATIVE_SLACK * reach * candidates.lengths[0]
+    rows, places = _excluded_pairs(targets, candidates)
+    for start in range(0, len(candidates.ids), CANDIDATES_PER_STEP):
+        stop = start + CANDIDATES_PER_STEP
+        is_active = reach * candidates.lengths[start] + slack >= floor
+        if not is_active.any():
+            return
+        scores = queries[is_active] @ candidates.vectors[start:stop].T
+        inside = (places >= start) & (places < stop) & is_active[rows]
+        scores[(np.cumsum(is_active) - 1)[rows[inside]], places[inside] - start] = -np.inf
+        yield start, np.flatnonzero(is_active), scores, slack[is_active]
+
+
+def _excluded_pairs(targets: pa.RecordBatch, candidates: _Candidates) -> np.ndarray:
+    if "excluded" not in targets.column_names:
         return np.empty((2, 0), dtype=np.intp)
-    sizes = np.asarray(pc.list_value_length(batch["excluded"]).fill_null(0))
-    places = np.searchsorted(ids, np.asarray(pc.list_flatten(batch["excluded"])), sorter=by_id)
-    return np.stack([np.repeat(np.arange(len(sizes)), sizes), by_id[places]])
+    sizes = np.asarray(pc.list_value_length(targets["excluded"]).fill_null(0))
+    ids = np.asarray(pc.list_flatten(targets["excluded"]))
+    places = candidates.by_id[np.searchsorted(candidates.ids, ids, sorter=candidates.by_id)]
+    return np.stack([np.repeat(np.arange(len(sizes)), sizes), places])
 
 
-def _rough_scores(
-    queries: np.ndarray, active: np.ndarray, vectors: np.ndarray, start: int, excluded: np.ndarray
+def _exact_scores(
+    targets: pa.RecordBatch, rows: np.ndarray, candidates: _Candidates, places: np.ndarray
 ) -> np.ndarray:
-    """Scores of the active targets against one step of candidates; excluded pairs get -inf."""
-    stop = start + CANDIDATES_PER_STEP
-    scores = queries[active] @ vectors[start:stop].T
-    rows, columns = excluded
-    inside = (columns >= start) & (columns < stop) & np.isin(rows, active)
-    scores[np.searchsorted(active, rows[inside]), columns[inside] - start] = -np.inf
-    return scores
+    axes = zip(to_matrix(targets["features"]).T, candidates.vectors.T)
+    return sum(target[rows] * candidate[places] for target, candidate in axes)
 
 
-def _exact_scores(
-    queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    return sum(queries[rows, i] * vectors[columns, i] for i in range(vectors.shape[1]))
+def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.nonzero``, which is many times slower on a sparse two-dimensional mask."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])

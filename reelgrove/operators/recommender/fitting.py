@@ -42,15 +42,19 @@ def rating_cells(ratings: DataFrame, *also_by: Column) -> DataFrame:
     return ratings.groupBy(*PAIR, *also_by).agg(*(s.alias(n) for s, n in zip(sums, CELL_SUMS)))
 
 
-def fit_vectors(cells: DataFrame, fixed: DataFrame, key: str, reg: float) -> DataFrame:
+def fit_vectors(
+    cells: DataFrame, fixed: DataFrame, key: str, reg: float, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The best vector for each ``key`` (``user_id`` or ``movie_id``), given the other side's.
 
     Cells whose other id has no vector in ``fixed`` are ignored. Both sides may have any size.
+    ``keys_like`` is a cheaper table to find the hot users and movies in than ``cells``.
     """
-
     [other_key] = set(PAIR) - {key}
-    paired = lookup_join(cells, fixed.select(other_key, "features"), other_key, row_id=[key])
-    hot = hot_keys(cells.sparkSession, sample_rows(cells.select(key)))
+    keys_like = cells if keys_like is None else keys_like
+    vectors = fixed.select(other_key, "features")
+    paired = lookup_join(cells, vectors, other_key, row_id=[key], keys_like=keys_like)
+    hot = hot_keys(cells.sparkSession, sample_rows(keys_like.select(key)))
     pieces = with_salt(paired, hot, [other_key]).repartition(key, SALT)
     ordered = pieces.sortWithinPartitions(key, other_key).select(key, *CELL_SUMS, "features")
     shares = ordered.mapInArrow(_sum_sorted_cells, SHARE_SCHEMA)

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrove.operators.partitioning import sample_rows
 from reelgrove.operators.ratings import PAIR
 from reelgrove.operators.recommender.factors import FactorModel, predict
 from reelgrove.operators.recommender.fitting import CELL_SUMS, fit_vectors
@@ -22,31 +23,32 @@ class JoinedMatrix(RatingMatrix):
     def __init__(self, cells: DataFrame):
         self._cells = materialize(cells, "cells")
         self.movie_ids = self._cells.select("movie_id").distinct()
+        sample = sample_rows(self._cells.select(*PAIR))
+        self._sampled_pairs = cells.sparkSession.createDataFrame(sample)
 
     def _iterate(
         self, movies: DataFrame, rank: int, reg: float, held_out: int, concurrent_fits: int
     ) -> Iterator[Iteration]:
         is_held_out = F.col("part") == held_out
         train, test = self._cells.where(~is_held_out), self._cells.where(is_held_out)
+        fit = partial(fit_vectors, train, reg=reg, keys_like=self._sampled_pairs)
+
+        def model_of(before: DataFrame, after: DataFrame) -> FactorModel:
+            users = fit(before, "user_id")
+            return FactorModel(users.drop(*_MEASURES), after.drop(*_MEASURES), rank)
+
         folder = scratch_folder(train.sparkSession, "movie-vectors")
         before = store(movies, f"{folder}/0")
         for number in count(1):
             with scratch_scope():
-                users = materialize(fit_vectors(train, before, "user_id", reg), "users")
-                after = store(fit_vectors(train, users, "movie_id", reg), f"{folder}/{number}")
+                users = materialize(fit(before, "user_id"), "users")
+                after = store(fit(users, "movie_id"), f"{folder}/{number}")
             sums = after.agg(*map(F.sum, ("n_ratings", *_MEASURES))).fillna(0).first()
-            model = partial(_model, train, before, after, rank, reg)
+            model = partial(model_of, before, after)
             yield Iteration(*sums, model, partial(_errors, model, test))
             before = after
 
 
-def _model(
-    train: DataFrame, before: DataFrame, after: DataFrame, rank: int, reg: float
-) -> FactorModel:
-    users = fit_vectors(train, before, "user_id", reg)
-    return FactorModel(users.drop(*_MEASURES), after.drop(*_MEASURES), rank)
-
-
 def _errors(model: Callable[[], FactorModel], cells: DataFrame) -> HeldOutErrors:
     prediction, (n, total, squares) = F.col("prediction"), map(F.col, CELL_SUMS)
     terms = (n, total, squares, squares - prediction * (2 * total - prediction * n))

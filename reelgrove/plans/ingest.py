@@ -129,5 +129,6 @@ def upsert_ratings_job(
             merge(usable_ratings(as_table(spark, log, "ratings")), "ratings")
         if files is not None:
             merge(read_ratings(spark, files, run.path("quarantine"), strict), "rating_lines")
+        current.compact_if_due()
         run.tables["current"] = current.read()
     return run

@@ -43,11 +43,8 @@ class IncrementalTable:
             return False
         with self._batches.publish(batch_id) as folder:
             (rows if is_merged else self._merged(rows)).write.parquet(folder)
-        if self._merge and (len(stored) + 1) % BATCHES_PER_COMPACTION_CHECK == 0:
-            snapshot, batches = self._live_folders()
-            # Waiting until the batches outweigh the snapshot keeps rewriting linear in the input.
-            if self._bytes(batches) >= self._bytes(snapshot):
-                self.compact()
+        if (len(stored) + 1) % BATCHES_PER_COMPACTION_CHECK == 0:
+            self.compact_if_due()
         return True
 
     def read(self) -> DataFrame:
@@ -66,6 +63,13 @@ class IncrementalTable:
             with self._snapshots.publish(max(self._batches.complete())) as folder:
                 self.read().write.parquet(folder)
 
+    def compact_if_due(self) -> None:
+        """Compact once the batches outweigh the snapshot, which keeps all rewriting linear."""
+        snapshot, batches = self._live_folders()
+        needs_merge = self._merge and len(snapshot + batches) > 1
+        if needs_merge and self._bytes(batches) >= self._bytes(snapshot):
+            self.compact()
+
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the owner of the table to retire."""
         snapshot, batches = self._live_folders()

@@ -16,7 +16,19 @@ GUEST = 1
 HIT = 3
 USERS = [-(2**63), -4, 0, *range(2, 14), 2**40, 2**63 - 1]
 MOVIES = [-9, 0, *range(2, 40), 2**53 + 1, 2**53 + 2]
-CATEGORIES = ["?", "?", "", "news", "News", "news ", "café", "café", "￮", "\U0001f600", "a=b"]
+CATEGORIES = [
+    "?",
+    "?",
+    "",
+    "news",
+    "News",
+    "news ",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\uffee",
+    "\U0001f600",
+    "a=b",
+]
 
 RATING_LINES = [
     "",
@@ -35,9 +47,9 @@ RATING_LINES = [
     "7 \t3\t4\t1",
     "7.0\t3\t4\t1",
     '"7"\t3\t4\t1',
-    "٧\t3\t4\t1",
-    "7 \t3\t4\t1",
-    "﻿7\t3\t4\t1",
+    "\u0667\t3\t4\t1",
+    "7\u2028\t3\t4\t1",
+    "\ufeff7\t3\t4\t1",
     "9223372036854775807\t-9223372036854775808\t4\t1",
     "9223372036854775808\t3\t4\t1",
     "0" * 40 + "7\t3\t4\t1",
@@ -46,7 +58,7 @@ RATING_LINES = [
         f"7\t3\t{text}\t1"
         for text in ("NaN", "Infinity", "1e999", "1e-999", "3,5", "?", "4f", "0x10", ".", "")
     ),
-    "7\t3\t4 \t1",
+    "7\t3\t4\u00a0\t1",
     "7\t3\t" + "1" * 5000 + "x",
 ]
 MOVIE_LINES = [
@@ -69,13 +81,24 @@ TEXT_LINES = [
     " a  b  ",
     "Go go go,",
     "(a,1) ,) ( ) , ,,",
-    "tab\tinside \t no break wide　 　",
-    "café café \U0001f600 ﻿mark line break next\u0085line",
+    "tab\tinside \t no\u00a0break wide\u3000 \u3000",
+    "caf\u00e9 cafe\u0301 \U0001f600 \ufeffmark line\u2028break next\u0085line",
     '"quoted" back\\slash \x00 null',
     "ends with a tab\t",
     "long " * 3000,
 ]
-DOCUMENTS = [None, "", "\n", "\r\n", "\n\n", "a\r\nb\rc\n", "a\n\r", "a\r\r\n", " \n  Go ", "x \n"]
+DOCUMENTS = [
+    None,
+    "",
+    "\n",
+    "\r\n",
+    "\n\n",
+    "a\r\nb\rc\n",
+    "a\n\r",
+    "a\r\r\n",
+    " \n  Go ",
+    "x\u2028\n",
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -143,21 +166,11 @@ def _ratings(draw: random.Random, n: int) -> list[tuple]:
 
 
 def _factors(draw: random.Random, ids: list[int]) -> list[tuple]:
-    common = [draw.randint(-300, 300) / 256 for _ in range(10)]
-    return [
-        (
-            id_,
-            draw.choice(
-                [
-                    common,
-                    common,
-                    [0.0] * 10,
-                    *[[draw.randint(-300, 300) / 256 for _ in range(10)]] * 4,
-                ]
-            ),
-        )
-        for id_ in ids
-    ]
+    def vector() -> list[float]:
+        return [draw.randint(-300, 300) / 256 for _ in range(10)]
+
+    tying = [vector()] * 2 + [[0.0] * 10]
+    return [(id_, draw.choice(tying + [vector()] * 4)) for id_ in ids]
 
 
 def _requests(draw: random.Random) -> list[tuple]:

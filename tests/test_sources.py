@@ -62,9 +62,9 @@ def test_a_strict_job_fails_on_bad_lines_and_keeps_the_earlier_output(spark, tmp
 
 
 def test_the_catalogue_keeps_the_last_title_in_any_single_byte_encoding(spark, tmp_path):
-    path = write_lines(tmp_path / "titles", ["1|Old|x", '01|"Café"|x', "2|", "1"], "latin-1")
+    path = write_lines(tmp_path / "titles", ["1|Old|x", '01|"Caf\u00e9"|x', "2|", "1"], "latin-1")
     run = ingest.load_catalogue_job(spark, path, str(tmp_path / "out"), encoding="ISO-8859-1")
-    assert rows_of(run.tables["titles"]) == [(1, '"Café"'), (2, "")]
+    assert rows_of(run.tables["titles"]) == [(1, '"Caf\u00e9"'), (2, "")]
 
 
 def test_every_page_file_loses_one_header(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Streams run in several batches, and a stop at the worst moment loses and repeats nothing."""
 
+from threading import Event
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from reelgrove.sources import files
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.tables import SCHEMAS, read_table
 from reelgrove.streaming import pages, ratings, recommender, words
-from reelgrove.streaming.feeds import read_inbox, read_text_inbox, replay
+from reelgrove.streaming.feeds import read_inbox, read_text_inbox, replay, replay_in_waves
 from tests.brute_force import ranked, usable_ratings, vectors
 from tests.comparing import assert_same_table, rows_of
 from tests.helpers import Stopped, stop_at_call, write_lines
@@ -24,18 +26,15 @@ STREAMS = {
     ratings.track_user_holdout: ("ratings", lambda spark, folder: []),
     pages.classify_pages: (
         "unlabeled_pages",
-        lambda spark,
-        folder: [saved_classifier(spark, folder)],
+        lambda spark, folder: [saved_classifier(spark, folder)],
     ),
     recommender.track_daily_errors: (
         "ratings",
-        lambda spark,
-        folder: [saved_recommender(spark, folder)],
+        lambda spark, folder: [saved_recommender(spark, folder)],
     ),
     recommender.track_user_factors: (
         "ratings",
-        lambda spark,
-        folder: [f"{folder}/movie_factors.parquet"],
+        lambda spark, folder: [f"{folder}/movie_factors.parquet"],
     ),
     recommender.serve_requests: (
         "rec_requests",
@@ -126,6 +125,34 @@ def test_the_server_follows_the_trainer_and_ignores_unfinished_models(
     assert [(a.movie_id, a.score) for a in answers[10:]] == ranked(user, movies)[:10]
 
 
+def test_requests_are_served_while_a_fit_is_under_way(spark, odd_dir, tmp_path, monkeypatch):
+    trainer, settings = str(tmp_path / "trainer"), AlsSettings(3, 1, 0.1)
+    log = read_table(spark, odd_dir, "ratings")
+    waves = replay_in_waves(log, str(tmp_path / "ratings"), "line_id", waves=2)
+    recommender.retrain(next(waves), trainer, settings).finish()
+
+    fitting, may_finish, save = Event(), Event(), FactorModel.save
+
+    def save_when_allowed(model, *arguments):
+        fitting.set()
+        may_finish.wait(120)
+        return save(model, *arguments)
+
+    monkeypatch.setattr(FactorModel, "save", save_when_allowed)
+    training = recommender.retrain(next(waves), trainer, settings, refresh_iterations=1)
+    try:
+        assert fitting.wait(120)
+        requests = replay(read_table(spark, odd_dir, "rec_requests"), str(tmp_path / "asked"), 1)
+        arguments = trainer, f"{odd_dir}/movies.parquet", str(tmp_path / "server")
+        answers = recommender.serve_from_newest(requests, *arguments).finish()["answers"]
+        assert training.query.isActive
+    finally:
+        may_finish.set()
+        training.finish()
+    assert rows_of(answers.select("model_version").distinct()) == [(1,)]
+    assert list(recommender.model_versions(spark, trainer).complete()) == [1, 2]
+
+
 def test_later_requests_are_answered_by_later_models(spark, odd_dir):
     answers = rows_of(
         queries.stream_retrain_and_serve(spark, odd_dir).select(
