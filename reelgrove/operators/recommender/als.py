@@ -17,8 +17,9 @@ from reelgrove.operators.partitioning import broadcast_rows, collect_within
 from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix
 from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import rating_cells
-from reelgrove.operators.recommender.joined_matrix import JoinedMatrix
+from reelgrove.operators.recommender.long_tail_matrix import LongTailMatrix
 from reelgrove.operators.recommender.matrix import AlsSettings, RatingMatrix
+from reelgrove.session import cached
 from reelgrove.sources.tables import local_table
 
 
@@ -33,16 +34,14 @@ def rating_matrix(
     """
     cells = rating_cells(ratings, (F.lit(0) if part is None else part).cast("int").alias("part"))
     per_movie = ratings.groupBy("movie_id").count()
-    catalogue = collect_within(per_movie, broadcast_rows(ratings.sparkSession, 8 * (max_rank + 1)))
-    if catalogue is None:
-        yield JoinedMatrix(cells)
-        return
-    matrix = BlockedMatrix(cells, catalogue, max_rank)
-    try:
-        matrix.blocks.count()
+    max_movies = broadcast_rows(ratings.sparkSession, 8 * (max_rank + 1))
+    if (catalogue := collect_within(per_movie, max_movies)) is not None:
+        matrix = BlockedMatrix(cells, catalogue, max_rank)
+    else:
+        matrix = LongTailMatrix(cells, max_movies, max_rank)
+    with cached(matrix.blocks) as blocks:
+        blocks.count()
         yield matrix
-    finally:
-        matrix.blocks.unpersist()
 
 
 def train_als(

@@ -29,7 +29,7 @@ from reelgrove.operators.recommender.fitting import (
     solve_shares,
     solve_sorted_shares,
 )
-from reelgrove.operators.recommender.matrix import HeldOutErrors, Iteration, RatingMatrix
+from reelgrove.operators.recommender.matrix import Fit, HeldOutErrors, Iteration, RatingMatrix
 
 CELLS_PER_BLOCK = 1 << 18
 MAX_RATINGS_PER_TASK = 16_000_000
@@ -44,11 +44,16 @@ _USER_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>"
 _ERRORS_SCHEMA = ", ".join(f"{name} double" for name in HeldOutErrors._fields)
 
 
+def max_summed_movies(rank: int) -> int:
+    """For how many movies a task can keep the sums of their equations."""
+    return MAX_SUMMED_BYTES // (8 * equations_width(rank))
+
+
 class BlockedMatrix(RatingMatrix):
-    """Cached ``blocks``, which Spark rebuilds from the ratings if an executor is lost.
+    """Cells in ``blocks``, which the caller caches and Spark rebuilds if an executor is lost.
 
     ``catalogue`` holds the ``count`` of ratings per ``movie_id``. Movies are known by their place
-    in it, the most rated first.
+    in it, the most rated first. ``before`` and ``after`` are their vectors around one iteration.
     """
 
     def __init__(self, cells: DataFrame, catalogue: pa.Table, max_rank: int):
@@ -59,67 +64,71 @@ class BlockedMatrix(RatingMatrix):
 
         by_user = cells.repartition(self._tasks(max_rank), "user_id")
         ordered = by_user.sortWithinPartitions("user_id", "movie_id", "part")
-        self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), "block binary").persist()
+        self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), "block binary")
+
+    def by_place(self, movies: pa.Table, rank: int) -> np.ndarray:
+        """One vector per movie of the catalogue; NaN for those that ``movies`` lacks."""
+        vectors = np.full((len(self._ids), rank), np.nan)
+        if len(movies):
+            vectors[_places_in(self._ids, movies["movie_id"])] = to_matrix(movies["features"])
+        return vectors
+
+    def users(self, before: np.ndarray, fit: Fit) -> DataFrame:
+        """The users' best vectors."""
+        shared = self._spark.sparkContext.broadcast(before)
+        return self.blocks.mapInArrow(partial(_user_rows, shared, fit), _USER_SCHEMA)
+
+    def summed_shares(self, before: np.ndarray, fit: Fit) -> DataFrame:
+        """Each task's share of the equations of every movie, given the users' best vectors."""
+        shared = self._spark.sparkContext.broadcast((self._ids, before))
+        shares = partial(_movie_shares, shared, fit, len(before))
+        return self.blocks.coalesce(self._pass_tasks(fit)).mapInArrow(shares, SHARE_SCHEMA)
+
+    def errors(self, before: np.ndarray, after: np.ndarray, fit: Fit) -> HeldOutErrors:
+        """The errors of the held-out cells. They lie with their users, so this needs no join."""
+        shared = self._spark.sparkContext.broadcast((before, after))
+        blocks = self.blocks.coalesce(self._pass_tasks(fit))
+        per_task = blocks.mapInArrow(partial(_task_errors, shared, fit), _ERRORS_SCHEMA).toArrow()
+        shared.destroy()
+        return HeldOutErrors(*(math.fsum(column.to_numpy()) for column in per_task.columns))
 
-    def _iterate(
-        self, movies: DataFrame, rank: int, reg: float, held_out: int, concurrent_fits: int
-    ) -> Iterator[Iteration]:
-        before = self._by_place(movies.toArrow(), rank)
+    def _iterate(self, movies: DataFrame, fit: Fit) -> Iterator[Iteration]:
+        before = self.by_place(movies.toArrow(), fit.rank)
         while True:
-            tasks = min(self._tasks(rank / concurrent_fits), MAX_TASKS_PER_CORE * self._cores())
-            solved = self._solve_movies(before, reg, held_out, tasks)
-            after = self._by_place(solved, rank)
+            solved = self._solve_movies(before, fit)
+            after = self.by_place(solved, fit.rank)
             yield Iteration(
                 n_ratings=int(np.sum(solved["n_ratings"])),
                 squared_error=math.fsum(solved["squared_error"].to_numpy()),
                 penalty=math.fsum(solved["penalty"].to_numpy()),
-                model=partial(self._model, before, solved, reg, held_out),
-                held_out_errors=partial(self._errors, before, after, reg, held_out, tasks),
+                model=partial(self._model, before, solved, fit),
+                held_out_errors=partial(self.errors, before, after, fit),
             )
             before = after
 
-    def _solve_movies(
-        self, before: np.ndarray, reg: float, held_out: int, tasks: int
-    ) -> pa.Table:
-        rank = before.shape[1]
+    def _solve_movies(self, before: np.ndarray, fit: Fit) -> pa.Table:
+        tasks = self._pass_tasks(fit)
         # A movie with few ratings per task is cheaper to send as cells than as equations.
-        worth_summing = np.count_nonzero(self._counts > tasks * rank / 4)
-        n_summed = min(worth_summing, MAX_SUMMED_BYTES // (8 * equations_width(rank)))
+        worth_summing = np.count_nonzero(self._counts > tasks * fit.rank / 4)
+        n_summed = min(worth_summing, max_summed_movies(fit.rank))
         shared = self._spark.sparkContext.broadcast((self._ids, before))
-        shares = partial(_movie_shares, shared, reg, held_out, n_summed)
+        shares = partial(_movie_shares, shared, fit, n_summed)
         blocks = self.blocks.coalesce(tasks)
         if tasks == 1:
-            solved = blocks.mapInArrow(partial(_solve_unshuffled, shares, reg), SOLUTION_SCHEMA)
+            solved = blocks.mapInArrow(partial(_solve_unshuffled, shares, fit.reg), SOLUTION_SCHEMA)
         else:
             solvers = min(tasks, self._cores(), len(before))
-            solved = solve_shares(blocks.mapInArrow(shares, SHARE_SCHEMA), reg, solvers)
+            solved = solve_shares(blocks.mapInArrow(shares, SHARE_SCHEMA), fit.reg, solvers)
         solved = solved.toArrow().rename_columns({"id": "movie_id"})
         shared.destroy()
         return solved
 
-    def _model(
-        self, before: np.ndarray, solved: pa.Table, reg: float, held_out: int
-    ) -> FactorModel:
-        shared = self._spark.sparkContext.broadcast(before)
-        users = self.blocks.mapInArrow(partial(_user_rows, shared, reg, held_out), _USER_SCHEMA)
+    def _model(self, before: np.ndarray, solved: pa.Table, fit: Fit) -> FactorModel:
         movies = self._spark.createDataFrame(solved.select(["movie_id", "n_ratings", "features"]))
-        return FactorModel(users, movies, before.shape[1])
-
-    def _errors(
-        self, before: np.ndarray, after: np.ndarray, reg: float, held_out: int, tasks: int
-    ) -> HeldOutErrors:
-        shared = self._spark.sparkContext.broadcast((before, after))
-        task_errors = partial(_task_errors, shared, reg, held_out)
-        per_task = self.blocks.coalesce(tasks).mapInArrow(task_errors, _ERRORS_SCHEMA).toArrow()
-        shared.destroy()
-        return HeldOutErrors(*(math.fsum(column.to_numpy()) for column in per_task.columns))
+        return FactorModel(self.users(before, fit), movies, fit.rank)
 
-    def _by_place(self, movies: pa.Table, rank: int) -> np.ndarray:
-        """One row per movie of the catalogue; NaN for those that have no vector."""
-        vectors = np.full((len(self._ids), rank), np.nan)
-        if len(movies):
-            vectors[_places_in(self._ids, movies["movie_id"])] = to_matrix(movies["features"])
-        return vectors
+    def _pass_tasks(self, fit: Fit) -> int:
+        return min(self._tasks(fit.rank / fit.concurrent_fits), MAX_TASKS_PER_CORE * self._cores())
 
     def _tasks(self, work_per_rating: float) -> int:
         n_ratings = int(self._counts.sum())
@@ -187,26 +196,24 @@ def _pack_blocks(movie_ids: np.ndarray, batches: Batches) -> Batches:
 
 
 def _solved_blocks(
-    batches: Batches, movie_vectors: np.ndarray, reg: float, held_out: int
+    batches: Batches, movie_vectors: np.ndarray, fit: Fit
 ) -> Iterator[tuple[_Block, np.ndarray, np.ndarray]]:
     """Each block, which of its cells train, and its users' vectors (NaN without such cells)."""
     for batch in batches:
         for packed in batch["block"]:
             block = _Block(*pickle.loads(packed.as_buffer()))
-            trains = block.parts != held_out
+            trains = block.parts != fit.held_out
             vectors = np.full((len(block.user_ids), movie_vectors.shape[1]), np.nan)
-            for users, solved in solve_owners(*block.select(trains), movie_vectors, reg):
+            for users, solved in solve_owners(*block.select(trains), movie_vectors, fit.reg):
                 vectors[users] = solved
             yield block, trains, vectors
 
 
-def _movie_shares(
-    shared: Broadcast, reg: float, held_out: int, n_summed: int, batches: Batches
-) -> Batches:
+def _movie_shares(shared: Broadcast, fit: Fit, n_summed: int, batches: Batches) -> Batches:
     """Sum the equations of the first ``n_summed`` movies over a task; pass on the others' cells."""
     movie_ids, movie_vectors = shared.value
     sums = np.zeros((n_summed, equations_width(movie_vectors.shape[1])))
-    for block, trains, vectors in _solved_blocks(batches, movie_vectors, reg, held_out):
+    for block, trains, vectors in _solved_blocks(batches, movie_vectors, fit):
         users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
         cut = np.searchsorted(movies, n_summed)
         for stack, equations in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
@@ -226,18 +233,18 @@ def _solve_unshuffled(shares: partial, reg: float, batches: Batches) -> Batches:
     return solve_sorted_shares(reg, ordered.to_batches(SHARES_PER_BATCH))
 
 
-def _user_rows(shared: Broadcast, reg: float, held_out: int, batches: Batches) -> Batches:
-    for block, trains, vectors in _solved_blocks(batches, shared.value, reg, held_out):
+def _user_rows(shared: Broadcast, fit: Fit, batches: Batches) -> Batches:
+    for block, trains, vectors in _solved_blocks(batches, shared.value, fit):
         counts = np.bincount(block.users, block.sums[block.kinds, 0] * trains).astype(np.int64)
         users = {"user_id": block.user_ids, "n_ratings": counts, "features": to_lists(vectors)}
         yield pa.record_batch(users).filter(counts > 0)
 
 
-def _task_errors(shared: Broadcast, reg: float, held_out: int, batches: Batches) -> Batches:
+def _task_errors(shared: Broadcast, fit: Fit, batches: Batches) -> Batches:
     """One row of sums over a task's held-out cells."""
     before, after = shared.value
     sums = np.zeros(len(HeldOutErrors._fields))
-    for block, trains, vectors in _solved_blocks(batches, before, reg, held_out):
+    for block, trains, vectors in _solved_blocks(batches, before, fit):
         users, movies, cells = block.select(~trains)
         predictions = np.vecdot(vectors[users], after[movies])
         scored = ~np.isnan(predictions)

@@ -42,10 +42,10 @@ def rating_cells(ratings: DataFrame, *also_by: Column) -> DataFrame:
     return ratings.groupBy(*PAIR, *also_by).agg(*(s.alias(n) for s, n in zip(sums, CELL_SUMS)))
 
 
-def fit_vectors(
-    cells: DataFrame, fixed: DataFrame, key: str, reg: float, keys_like: DataFrame | None = None
+def joined_shares(
+    cells: DataFrame, fixed: DataFrame, key: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """The best vector for each ``key`` (``user_id`` or ``movie_id``), given the other side's.
+    """Summed shares for each ``key`` (``user_id`` or ``movie_id``), given the other side's vectors.
 
     Cells whose other id has no vector in ``fixed`` are ignored. Both sides may have any size.
     ``keys_like`` is a cheaper table to find the hot users and movies in than ``cells``.
@@ -57,8 +57,7 @@ def fit_vectors(
     hot = hot_keys(cells.sparkSession, sample_rows(keys_like.select(key)))
     pieces = with_salt(paired, hot, [other_key]).repartition(key, SALT)
     ordered = pieces.sortWithinPartitions(key, other_key).select(key, *CELL_SUMS, "features")
-    shares = ordered.mapInArrow(_sum_sorted_cells, SHARE_SCHEMA)
-    return solve_shares(shares, reg).withColumnRenamed("id", key)
+    return ordered.mapInArrow(_sum_sorted_cells, SHARE_SCHEMA)
 
 
 def share_batch(ids: np.ndarray, numbers: np.ndarray, summed: bool) -> pa.RecordBatch:
@@ -114,8 +113,8 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_R
     """Vectors for the users that a model lacks, from their ratings of the movies that it knows."""
     known = model.users.select("user_id")
     cells = rating_cells(lookup_join(ratings, known, "user_id", "left_anti"))
-    fitted = fit_vectors(materialize(cells, "cells"), model.movies, "user_id", reg)
-    return fitted.select("user_id", "n_ratings", "features")
+    shares = joined_shares(materialize(cells, "cells"), model.movies, "user_id")
+    return solve_shares(shares, reg).selectExpr("id AS user_id", "n_ratings", "features")
 
 
 def _sum_sorted_cells(batches: Batches) -> Batches:

@@ -24,6 +24,15 @@ class AlsSettings(NamedTuple):
     reg: float = DEFAULT_REG
 
 
+class Fit(NamedTuple):
+    """What stays the same through the iterations of one fit; see `RatingMatrix.iterate`."""
+
+    rank: int
+    reg: float
+    held_out: int
+    concurrent_fits: int
+
+
 class HeldOutErrors(NamedTuple):
     """Sums over held-out ratings. Those after ``n_rows`` cover the ones that could be scored."""
 
@@ -72,6 +81,7 @@ class RatingMatrix(ABC):
     """
 
     movie_ids: DataFrame
+    blocks: DataFrame
 
     def fit(self, settings: AlsSettings, **options) -> Iteration:
         """The last of ``settings.iterations`` iterations; the options are those of `iterate`."""
@@ -107,10 +117,8 @@ class RatingMatrix(ABC):
             movies = movies.join(start.select("movie_id", "features"), "movie_id", "left")
             features = F.coalesce(F.col("features").cast("array<double>"), features)
         movies = movies.select("movie_id", features.alias("features"))
-        return self._iterate(movies, rank, reg, held_out, concurrent_fits)
+        return self._iterate(movies, Fit(rank, reg, held_out, concurrent_fits))
 
     @abstractmethod
-    def _iterate(
-        self, movies: DataFrame, rank: int, reg: float, held_out: int, concurrent_fits: int
-    ) -> Iterator[Iteration]:
+    def _iterate(self, movies: DataFrame, fit: Fit) -> Iterator[Iteration]:
         """Iterate from the given movie vectors."""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from reelgrove.operators.partitioning import BROADCAST_LIMIT_SETTING
 from reelgrove.operators.recommender import blocked_matrix
 from reelgrove.operators.recommender.als import rating_matrix, train_als
 from reelgrove.operators.recommender.factors import FactorModel, predict, rmse
@@ -74,6 +75,29 @@ def test_many_tasks_blocks_and_batches_change_nothing(
         check_two_iterations(spark, odd_dir)
 
 
+def test_stray_movie_ids_send_only_their_raters_through_joins(spark):
+    rows = spark.range(2000).selectExpr(
+        "if(id % 3 = 0, 0, id % 101) AS user_id",
+        "if(id % 101 < 4, id + 1000, id % 13) AS movie_id",
+        "double(1 + id % 7 % 5) AS rating",
+        "id % 10 = 0 AS is_test",
+    )
+
+    def fit() -> tuple:
+        with rating_matrix(rows, 3, part=rows.is_test) as matrix:
+            assert not matrix.blocks.isEmpty()
+            step = matrix.fit(AlsSettings(3, 2, 0.1), held_out=1)
+            figures = step.n_ratings, step.loss, *step.held_out_errors()
+            return type(matrix), figures, *sides_of(step.model().as_table())
+
+    layout, figures, users, movies = fit()
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "640"}):
+        tail_layout, tail_figures, tail_users, tail_movies = fit()
+    assert tail_layout != layout and tail_figures == pytest.approx(figures)
+    assert_same_vectors(tail_users, users)
+    assert_same_vectors(tail_movies, movies)
+
+
 def test_losing_the_cached_blocks_during_a_fit_changes_nothing(spark, odd_dir):
     with rating_matrix(usable_log(spark, odd_dir), 3) as matrix:
         undisturbed = matrix.fit(AlsSettings(3, 2, 0.1)).model()
