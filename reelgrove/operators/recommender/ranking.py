@@ -2,19 +2,20 @@
 
 Both tables have ``id`` and ``features``. Scores are computed block against block inside tasks, and
 only list entries and counts come out: no table of all pairs ever exists. A side that passes the
-size check is broadcast. If neither does, both are hashed into blocks that meet in a cogroup.
+size check is broadcast. If neither does, candidates are cut into blocks by the length of their
+vectors, and a target is sent only to the blocks that are long enough to matter to it.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from reelgrove.functions.matching import best_matches, count_better
-from reelgrove.functions.vectors import dot
+from reelgrove.functions.matching import RELATIVE_SLACK, best_matches, count_better
+from reelgrove.functions.vectors import array_constant, dot
+from reelgrove.operators.ordering import number_sorted
 from reelgrove.operators.partitioning import (
     broadcast_rows,
     collect_within,
@@ -57,7 +58,14 @@ def top_candidates(
     if (block := collect_within(candidates, limit)) is not None:
         targets = _with_exclusions(spread(targets, ["id"]), candidates, excluded)
         return _broadcast_candidates(targets, block, kernel, _LIST_SCHEMA)
-    return _merge_lists(_by_blocks(targets, candidates, excluded, limit, kernel, _LIST_SCHEMA), k)
+
+    blocks = _blocks_by_norm(candidates, length)
+    longest = blocks.where("block = 0").select("id", "features")
+    first_lists = materialize(top_candidates(targets, longest, length, k, excluded), "lists")
+    last_scores = first_lists.where(F.col("rank") == k).select("id", "score")
+    targets, shorter = targets.join(last_scores, "id", "left"), blocks.where("block > 0")
+    others = _visit_blocks(targets, shorter, excluded, length, kernel, _LIST_SCHEMA)
+    return _merge_lists(first_lists.union(others), k)
 
 
 def rank_pairs(
@@ -83,7 +91,8 @@ def rank_pairs(
         scored = _with_exclusions(spread(scored, ["id"]), candidates, excluded)
         counts = _broadcast_candidates(scored, block, count_better, _COUNT_SCHEMA)
     else:
-        counts = _by_blocks(scored, candidates, excluded, limit, count_better, _COUNT_SCHEMA)
+        blocks = _blocks_by_norm(candidates, length)
+        counts = _visit_blocks(scored, blocks, excluded, length, count_better, _COUNT_SCHEMA)
         counts = counts.groupBy("id", "candidate_id").agg(F.sum("n_better").alias("n_better"))
     return counts.select("id", "candidate_id", (F.col("n_better") + 1).alias("rank"))
 
@@ -97,7 +106,7 @@ def shortlist(
     pilot entry can only be beaten by candidates above a certain length. Keeping all candidates that
     could beat a ``recall`` share of the entries makes that share exact, on any data.
     """
-    norm = F.sqrt(dot("features", "features", length))
+    norm = _norm(length)
     size = candidates.count()
     pilot_size = max(k, min(PILOT_CANDIDATES, size // 10)) + 2 * size / QUANTILE_ACCURACY
     if size <= pilot_size:
@@ -110,6 +119,10 @@ def shortlist(
     return candidates.where(norm >= min(pilot_norm, needed_norm))
 
 
+def _norm(length: int) -> Column:
+    return F.sqrt(dot("features", "features", length))
+
+
 def _low_quantile(rows: DataFrame, value: Column, share: float) -> float:
     """A value with at most ``share`` of the rows below it, allowing for the sketch's error."""
     error = 1 / QUANTILE_ACCURACY
@@ -163,49 +176,60 @@ def _larger_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _by_blocks(
+def _blocks_by_norm(candidates: DataFrame, length: int) -> DataFrame:
+    """Add ``block``, from 0 for the longest vectors. Every block passes the size check."""
+    keyed = candidates.withColumn("shortness", -_norm(length))
+    block = f"int((place - 1) div {_block_rows(candidates, length)}) AS block"
+    return number_sorted(keyed, ["shortness", "id"], "place").selectExpr("id", "features", block)
+
+
+def _visit_blocks(
     targets: DataFrame,
-    candidates: DataFrame,
+    blocks: DataFrame,
     excluded: DataFrame | None,
-    block_rows: int,
+    length: int,
     kernel: Kernel,
     schema: str,
 ) -> DataFrame:
-    """Run the kernel once for each target block and candidate block; both have a bounded size."""
+    """Run the kernel on each block and the targets whose ``score`` it could reach.
 
-    def block_of(blocks: int, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    A null score is always in reach. A block's visitors are hashed into groups of bounded size, each
+    of which gets its own copy of the block.
+    """
+    spark = targets.sparkSession
+    norms = blocks.groupBy("block").agg(F.max(_norm(length)).alias("norm")).toArrow().to_pylist()
+    needed_norm = F.try_divide("score", _norm(length) * (1 + RELATIVE_SLACK))
+    in_reach = F.filter(
+        array_constant(norms, "struct<block int, norm double>"),
+        lambda block: block.norm >= F.coalesce(needed_norm, F.lit(0.0)),
+    )
+    visits = targets.withColumn("block", F.explode(in_reach.block))
+    n_groups = F.ceil(F.count("*") / _block_rows(targets, length)).alias("n_groups")
+    visited = visits.groupBy("block").agg(n_groups).toArrow()
+    # The work lies in the scoring and not in the bytes, so Spark must not merge these partitions.
+    tasks = min(1 + sum(visited["n_groups"].to_pylist()), shuffle_partitions(spark))
 
-    def score(target_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        if len(target_block) and len(candidate_block):
-            return kernel(target_block, candidate_block)
-        return pa.table({})
+    def grouped(rows: DataFrame, group: Column) -> GroupedData:
+        rows = lookup_join(rows, spark.createDataFrame(visited), "block", row_id=["id"])
+        rows = rows.withColumn("group", group)
+        return rows.repartition(tasks, "block", "group").groupBy("block", "group")
 
-    rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (targets, candidates))
-    key = [name for name in ("id", "candidate_id") if name in targets.columns]
-    left = targets.withColumn("row", block_of(rows, *key)).withColumn("column", every(columns))
-    left = _with_exclusions(left, candidates, excluded, column=block_of(columns, "candidate_id"))
-    right = candidates.withColumn("column", block_of(columns, "id")).withColumn("row", every(rows))
+    def score(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        return kernel(visitors, block) if len(visitors) else pa.table({})
 
-    # The work lies in the scoring and not in the bytes, so Spark must not merge these partitions.
-    tasks = min(rows * columns, shuffle_partitions(targets.sparkSession))
-    left, right = (
-        side.toDF(*side.columns).repartition(tasks, "row", "column").groupBy("row", "column")
-        for side in (left, right)
-    )
-    return left.cogroup(right).applyInArrow(score, schema)
+    visits = _with_exclusions(visits, blocks, excluded, "block")
+    visitors = grouped(visits, F.pmod(F.xxhash64("id", "score"), "n_groups"))
+    copies = grouped(blocks, F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
+    return visitors.cogroup(copies).applyInArrow(score, schema)
 
 
 def _with_exclusions(
-    targets: DataFrame, candidates: DataFrame, excluded: DataFrame | None, **block: Column
+    targets: DataFrame, candidates: DataFrame, excluded: DataFrame | None, *block: str
 ) -> DataFrame:
     """Add each target's list of excluded ids, which is no longer than one block of candidates."""
     if excluded is None:
         return targets
-    known = candidates.select(F.col("id").alias("candidate_id"))
-    pairs = lookup_join(excluded, known, "candidate_id", "left_semi", row_id=excluded.columns)
-    keys, ids = ["id", *block], F.collect_set("candidate_id").alias("excluded")
-    return targets.join(pairs.withColumns(block).groupBy(keys).agg(ids), keys, "left")
+    known = candidates.select(F.col("id").alias("candidate_id"), *block)
+    pairs = lookup_join(excluded, known, "candidate_id", row_id=excluded.columns)
+    lists = pairs.groupBy("id", *block).agg(F.collect_set("candidate_id").alias("excluded"))
+    return targets.join(lists, ["id", *block], "left")
