@@ -75,14 +75,14 @@ _MODELS = (FactorModel, PageClassifier)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Refused input and an output that is in the way end it with status 1."""
+    """Run one command. Refused input, or an output missing or in the way, gives status 1."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelgrove").setLevel(logging.INFO)
     spark = get_session(options.master)
     try:
         (_run_job if options.command in JOBS else _run_stream)(spark, options)
-    except (FileExistsError, RejectedInputError) as refusal:
+    except (FileExistsError, FileNotFoundError, RejectedInputError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -86,9 +86,9 @@ def answer_requests(
     target = target.when(choice == USERS_FOR_MOVIE, F.col("movie_id"))
     asked = requests.select("request_id", "choice", target.alias("target")).dropna()
 
-    def only_asked(factors: DataFrame, key: str, wanted: str) -> DataFrame:
+    def only_asked(rows: DataFrame, key: str, wanted: str) -> DataFrame:
         targets = asked.where(choice == wanted).select(F.col("target").alias(key)).distinct()
-        return factors.join(targets, key, "left_semi")
+        return rows.join(targets, key, "left_semi")
 
     def for_choice(lists: DataFrame, key: str, wanted: str) -> DataFrame:
         return lists.withColumns({"choice": F.lit(wanted), "target": F.col(key)})
@@ -97,6 +97,8 @@ def answer_requests(
     user_lists = recommend_movies(replace(model, users=only_asked(model.users, *of_user)), k)
     if movie_lists is None:
         movie_lists = recommend_users(replace(model, movies=only_asked(model.movies, *of_movie)), k)
+    else:
+        movie_lists = only_asked(movie_lists, *of_movie)
     lists = for_choice(user_lists, *of_user).unionByName(for_choice(movie_lists, *of_movie))
     lists = materialize(lists, "lists")
 

@@ -61,7 +61,8 @@ def serve_from_newest(
     """
     spark = requests.sparkSession
     versions = model_versions(spark, trainer_output)
-    versions.current()
+    if not versions.complete():
+        raise FileNotFoundError(f"The trainer at {trainer_output} has not finished a model yet.")
 
     def load(version: int) -> FactorModel:
         return FactorModel.load(spark, versions.complete()[version])
@@ -127,11 +128,8 @@ def track_daily_errors(
     days = daily_errors_table(ratings.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days.add(
-            prediction_errors(model, batch, utc_day(F.col("ts")).alias("day")),
-            batch_id,
-            is_merged=True,
-        )
+        errors = prediction_errors(model, batch, utc_day(F.col("ts")).alias("day"))
+        days.add(errors, batch_id, is_merged=True)
 
     return Stream(start_batches(usable_ratings(ratings), output, process, every), {"days": days})
 

@@ -16,6 +16,7 @@ from reelgrove.operators.splits import random_split, union_splits
 from reelgrove.plans import classifier as jobs
 from reelgrove.queries import pages as page_queries
 from reelgrove.queries import trees as queries
+from reelgrove.queries.ingest import LOADED_LABELED_PAGES_SQL, LOADED_UNLABELED_PAGES_SQL
 from reelgrove.queries.shared import GOOD_PAGES_SQL, saved_classifier
 from reelgrove.sources.lines import RejectedInputError
 from tests.comparing import rows_of, run_sql
@@ -222,6 +223,28 @@ def test_page_files_are_classified_end_to_end(spark, page_files, tmp_path, tune)
     assert ("sweeps" in run.tables) == ("grid" in run.tables) == tune
 
 
+def test_the_standard_grid_has_one_winner_that_beats_chance(spark, odd_dir):
+    trials = sorted(queries.tree_grid_search(spark, odd_dir).collect())
+    grid = product(["gini", "entropy"], [3, 5, 10, 15, 20], [3, 5, 10, 50, 100])
+    assert [trial[:4] for trial in trials] == [(n, *point) for n, point in enumerate(grid)]
+    [winner] = [trial for trial in trials if trial.is_best]
+    assert winner == max(trials, key=lambda trial: (trial.validation_auc, trial.trial))
+    assert winner.test_auc > 0.65
+
+
+@pytest.mark.parametrize(
+    "query", [queries.page_classification_job, queries.tuned_page_classification_job]
+)
+def test_exactly_the_good_lines_of_known_categories_are_classified(spark, odd_dir, query):
+    known = set(run_sql(odd_dir, LOADED_LABELED_PAGES_SQL)["category"].to_pylist())
+    crawled = run_sql(odd_dir, LOADED_UNLABELED_PAGES_SQL).to_pylist()
+    verdicts = query(spark, odd_dir).collect()
+    scorable = Counter(page["url"] for page in crawled if page["category"] in known)
+    assert Counter(verdict.url for verdict in verdicts) == scorable
+    assert {verdict[1:3] for verdict in verdicts} == {(0, "ephemeral"), (1, "evergreen")}
+    assert len({verdict[3:] for verdict in verdicts}) == 1
+
+
 def test_strict_scoring_refuses_pages_that_it_cannot_score(spark, odd_dir, tmp_path):
     pages, model = f"{odd_dir}/unlabeled_pages.parquet", saved_classifier(spark, odd_dir)
     with pytest.raises(RejectedInputError):

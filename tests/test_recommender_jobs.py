@@ -167,3 +167,20 @@ def test_exactly_the_requests_for_rated_ids_are_answered(spark, odd_dir):
     assert places == list(product(sorted(answerable), range(1, 11)))
     titles = dict(rows_of(run_sql(odd_dir, LOADED_TITLES_SQL)))
     assert all(answer.title == titles.get(answer.movie_id) for answer in answers)
+
+
+def test_the_standard_grid_has_one_winner_that_beats_the_mean(spark, supplied_dir):
+    trials = sorted(queries.als_evaluation_job(spark, supplied_dir).collect())
+    grid = product(range(5, 30, 5), range(5, 30, 5), [0.05, 0.1, 1, 5, 10])
+    assert [trial[:4] for trial in trials] == [(n, *point) for n, point in enumerate(grid)]
+    [winner] = [trial for trial in trials if trial.is_best]
+    assert winner == min(trials, key=lambda trial: trial.validation_rmse)
+    stars = run_sql(supplied_dir, LOADED_RATINGS_SQL)["rating"]
+    assert winner.n_train + winner.n_validation + winner.n_test == len(stars)
+    assert winner.test_rmse < np.std(stars)
+
+
+def test_every_user_with_a_usable_rating_gets_a_published_list(spark, odd_dir):
+    lists = queries.retrain_and_publish_recommendations(spark, odd_dir)
+    users = sorted({row["user_id"] for row in usable_ratings(odd_dir)})
+    assert rows_of(lists.select("user_id", "rank")) == list(product(users, range(1, 11)))
