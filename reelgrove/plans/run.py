@@ -17,11 +17,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class Run:
-    """A job's output ``folder``, its ``report`` and, by name, the tables that it wrote."""
+    """A job's output ``folder``, its ``report`` and, by name, the tables that it wrote.
+
+    A run that is ``withheld``, for the reason given, does not replace the current version.
+    """
 
     folder: str
     report: dict = field(default_factory=dict)
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    withheld: str | None = None
 
     def path(self, name: str) -> str:
         """A path inside the output version."""
@@ -32,6 +36,11 @@ class Run:
         self.tables[name] = store(rows, self.path(name))
         return self.tables[name]
 
+    def write_per_file(self, totals: DataFrame) -> None:
+        """Store figures by ``file_name`` as ``files``, and report those of all files together."""
+        overall = self.write("files", totals).where(F.isnull("file_name")).drop("file_name")
+        self.note(**overall.first().asDict())
+
     def with_figures(self, table: str, **types: str) -> DataFrame:
         """One of the tables, with figures of the report, in the given types, on every row."""
         figures = {name: F.lit(self.report[name]).cast(types[name]) for name in types}
@@ -52,8 +61,12 @@ def current_run(spark: SparkSession, output: str) -> Run:
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[Run]:
     """Fill a new version of ``output``, which replaces the current one if the block succeeds."""
-    with Versions(spark, output).publish() as folder:
-        run = Run(folder)
-        yield run
-        files.write_json(spark, run.path("report.json"), run.report)
-    logger.info("Published %s", folder)
+    versions = Versions(spark, output)
+    run = Run(versions.new_folder())
+    yield run
+    files.write_json(spark, run.path("report.json"), run.report)
+    if run.withheld:
+        logger.warning("%s is not published: %s", run.folder, run.withheld)
+    else:
+        versions.mark_complete(run.folder)
+        logger.info("Published %s", run.folder)

@@ -1,6 +1,6 @@
 """A Parquet table that takes changes batch by batch, each at the cost of the batch alone."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ class IncrementalTable:
 
     ``merge`` reduces rows to the table's content, for instance to the newest row or the sum per
     key. Merging in steps must give the same rows as merging at once. Without it, batches are simply
-    appended.
+    appended. A writer lists the stored batches once, so adding one takes no longer as they pile up.
     """
 
     def __init__(
@@ -32,13 +32,14 @@ class IncrementalTable:
         self._merge = merge
         self._batches = Versions(spark, f"{path}/batches")
         self._snapshots = Versions(spark, f"{path}/snapshots")
+        self._sizes: dict[str, int] = {}
 
     def add(self, rows: DataFrame, batch_id: int | None = None, is_merged: bool = False) -> bool:
         """Add a batch, all or nothing. One with the id of a stored batch is skipped (False).
 
         ``is_merged`` says that ``merge`` would leave the rows as they are.
         """
-        stored = self._batches.complete()
+        stored = self._batches.known()
         if batch_id in stored:
             return False
         with self._batches.publish(batch_id) as folder:
@@ -49,41 +50,50 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        snapshot, batches = self._live_folders()
-        folders = snapshot + batches
-        if not folders:
-            return local_table(self._spark, [], self._schema.toDDL())
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return rows if len(folders) == 1 else self._merged(rows)
+        snapshot, batches = self._live_folders(Versions.complete)
+        return self._read(snapshot + batches)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """One batch, as its writer stored it."""
+        return self._read([self._batches.known()[batch_id]])
 
     def compact(self) -> None:
-        """Write the table out as one snapshot, so that reading it needs no merge."""
-        _, batches = self._live_folders()
+        """Write the table out as one snapshot, so that reading it needs one folder and no merge."""
+        snapshot, batches = self._live_folders(Versions.known)
         if batches:
-            with self._snapshots.publish(max(self._batches.complete())) as folder:
-                self.read().write.parquet(folder)
+            with self._snapshots.publish(max(self._batches.known())) as folder:
+                self._read(snapshot + batches).write.parquet(folder)
 
     def compact_if_due(self) -> None:
         """Compact once the batches outweigh the snapshot, which keeps all rewriting linear."""
-        snapshot, batches = self._live_folders()
-        needs_merge = self._merge and len(snapshot + batches) > 1
-        if needs_merge and self._bytes(batches) >= self._bytes(snapshot):
+        snapshot, batches = self._live_folders(Versions.known)
+        self._sizes = {
+            folder: self._sizes.get(folder) or files.total_bytes(self._spark, folder)
+            for folder in snapshot + batches
+        }
+        old, new = (sum(map(self._sizes.get, folders)) for folders in (snapshot, batches))
+        if len(self._sizes) > 1 and new >= old:
             self.compact()
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the owner of the table to retire."""
-        snapshot, batches = self._live_folders()
+        snapshot, batches = self._live_folders(Versions.complete)
         stored = {*self._snapshots.complete().values(), *self._batches.complete().values()}
         return sorted(stored.difference(snapshot, batches))
 
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        snapshots = self._snapshots.complete()
+    def _live_folders(
+        self, listing: Callable[[Versions], Mapping[int, str]]
+    ) -> tuple[list[str], list[str]]:
+        snapshots = listing(self._snapshots)
         covered = max(snapshots, default=-1)
-        later = [folder for number, folder in self._batches.complete().items() if number > covered]
+        later = [folder for number, folder in listing(self._batches).items() if number > covered]
         return [snapshots[covered]] if snapshots else [], later
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self._spark, [], self._schema.toDDL())
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows if len(folders) == 1 else self._merged(rows)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self._merge(rows) if self._merge else rows).select(self._schema.names)
-
-    def _bytes(self, folders: list[str]) -> int:
-        return sum(files.total_bytes(self._spark, folder) for folder in folders)

@@ -55,6 +55,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+class ScratchSlot:
+    """Room for one scratch table at a time, for work that goes on in rounds."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+        self._held: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may read the slot's present table, and then remove that one."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored = store(rows, path)
+        if self._held:
+            file_system, location = locate(rows.sparkSession, self._held)
+            file_system.delete(location, True)
+        self._held = path
+        return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -7,7 +7,7 @@ at a time.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = str(root).rstrip("/")
+        self._known: dict[int, str] | None = None
 
     def complete(self) -> dict[int, str]:
         """The folder of every complete version, by its number."""
@@ -31,6 +32,12 @@ class Versions:
         markers = filter(None, map(_VERSION_NAME.fullmatch, names))
         return {int(marker["number"]): f"{self._root}/{marker.string}" for marker in markers}
 
+    def known(self) -> Mapping[int, str]:
+        """:meth:`complete` for the one writer, who needs to list the versions only once."""
+        if self._known is None:
+            self._known = self.complete()
+        return self._known
+
     def current(self) -> str:
         """The folder of the newest complete version."""
         folders = self.complete()
@@ -41,9 +48,19 @@ class Versions:
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Give the block a new folder to fill, and mark it complete if the block succeeds."""
+        folder = self.new_folder(number)
+        yield folder
+        self.mark_complete(folder)
+
+    def new_folder(self, number: int | None = None) -> str:
+        """The path for a version, by default the next one."""
         if number is None:
-            number = max(self.complete(), default=0) + 1
+            number = max(self.known(), default=0) + 1
         # The suffix keeps a retry apart from whatever a stopped attempt left behind.
-        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
-        yield f"{self._root}/{name}"
+        return f"{self._root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+
+    def mark_complete(self, folder: str) -> None:
+        """Show readers a version from :meth:`new_folder`."""
+        name = folder.rpartition("/")[2]
         files.write_text(self._spark, f"{self._root}/{MARKERS}/{name}", "")
+        self._known = {**self.known(), int(_VERSION_NAME.fullmatch(name)["number"]): folder}

@@ -7,8 +7,7 @@ import pytest
 
 from reelgrove.operators import ordering
 from reelgrove.operators.partitioning import BROADCAST_LIMIT_SETTING
-from reelgrove.session import get_session
-from tests.helpers import session_settings
+from reelgrove.session import get_session, session_settings
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -35,6 +34,12 @@ def supplied_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    """Tables with enough rows to judge a model's quality."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

@@ -1,29 +1,15 @@
 """Small tools for the tests."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 class Stopped(Exception):
     """Stands for a crash in the middle of a job."""
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Change session settings inside a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def stop_at_call(monkeypatch, owner, name: str, number: int) -> None:
     """Let the given call of a function, counted from 1, raise Stopped instead."""
     original, calls = getattr(owner, name), []
@@ -37,6 +23,18 @@ def stop_at_call(monkeypatch, owner, name: str, number: int) -> None:
     monkeypatch.setattr(owner, name, counting)
 
 
+def spy_on(monkeypatch, owner, name: str) -> list[tuple]:
+    """The arguments of each coming call of a function, which still does its work."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*args, **kwargs):
+        calls.append(args)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 def records(data_dir: str, table: str) -> list[dict]:
     """A stored table's rows, read without Spark, in the order of its first column."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")

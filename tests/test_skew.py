@@ -9,8 +9,9 @@ from reelgrove.operators.partitioning import collect_within, lookup_join
 from reelgrove.operators.ratings import first_per_user, sort_ratings
 from reelgrove.queries import ratings as rating_queries
 from reelgrove.queries import recommendations as recommendation_queries
+from reelgrove.session import session_settings
 from tests.comparing import rows_of
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import physical_plan
 
 SIZE = 30_000
 
