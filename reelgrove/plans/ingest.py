@@ -23,13 +23,14 @@ from reelgrove.sources.lines import (
     LineSource,
     accepted,
     drop_headers,
+    numbered_within_files,
     parse_lines,
     read_numbered_lines,
     rejected,
 )
 from reelgrove.sources.pages import parse_page_lines, read_pages
 from reelgrove.sources.ratings import parse_ratings, read_ratings
-from reelgrove.sources.tables import TableSource, as_table
+from reelgrove.sources.tables import N_NUMERIC, TableSource, as_table
 
 # Where a current rating came from. On equal times, the later source in this list wins.
 RATING_SOURCES = ("ratings", "rating_lines")
@@ -65,22 +66,32 @@ def load_catalogue_job(
 
 
 def load_pages_job(
-    spark: SparkSession, files: LineSource, output: str, labeled: bool, strict: bool = False
+    spark: SparkSession,
+    files: LineSource,
+    output: str,
+    labeled: bool,
+    strict: bool = False,
+    n_numeric: int = N_NUMERIC,
 ) -> Run:
     """Publish the good lines of page files, cleaned and typed, as the table ``pages``."""
     with publishing(spark, output) as run:
-        run.write("pages", read_pages(spark, files, labeled, run.path("quarantine"), strict))
+        pages = read_pages(spark, files, labeled, run.path("quarantine"), strict, n_numeric)
+        run.write("pages", pages)
     return run
 
 
 def check_pages_job(
-    spark: SparkSession, labeled: LineSource, unlabeled: LineSource, output: str
+    spark: SparkSession,
+    labeled: LineSource,
+    unlabeled: LineSource,
+    output: str,
+    n_numeric: int = N_NUMERIC,
 ) -> Run:
     """Publish, as ``files``, how many lines of each page file would stop training or scoring."""
 
     def judged(files: LineSource, has_labels: bool) -> DataFrame:
         unused = ("line", "url", "measures", "label")
-        parser = partial(parse_page_lines, labeled=has_labels)
+        parser = partial(parse_page_lines, labeled=has_labels, n_numeric=n_numeric)
         return parse_lines(spark, files, lambda lines: parser(lines).drop(*unused))
 
     training, scoring = judged(labeled, True), judged(unlabeled, False)
@@ -95,15 +106,16 @@ def check_pages_job(
 def current_ratings_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The stored table with one rating per user and movie.
 
-    The greatest ``ts`` wins, null being lowest, then the later source, then the higher ``line_id``.
+    The greatest ``ts`` wins, null being lowest, then the later source, then the later ``path``, then
+    the higher ``line_id``. Rows of a table have no path, and rows of a file are numbered within it.
     The order of merges therefore does not matter, and merging rows again changes nothing.
     """
     return IncrementalTable(
         spark,
         path,
         "user_id bigint, movie_id bigint, rating double, ts bigint, source string, "
-        "source_rank int, line_id bigint",
-        partial(latest_rows, keys=PAIR, order_by=("ts", "source_rank", "line_id")),
+        "source_rank int, path string, line_id bigint",
+        partial(latest_rows, keys=PAIR, order_by=("ts", "source_rank", "path", "line_id")),
     )
 
 
@@ -120,15 +132,18 @@ def upsert_ratings_job(
     """
     current = current_ratings_table(spark, table)
 
-    def merge(rows: DataFrame, source: str) -> None:
+    def merge(rows: DataFrame, source: str, is_table: bool) -> None:
+        path = F.lit(None).cast("string") if is_table else F.col("file_name")
         origin = {"source": F.lit(source), "source_rank": F.lit(RATING_SOURCES.index(source))}
-        current.add(rows.withColumns(origin))
+        rows = rows if is_table else numbered_within_files(rows)
+        current.add(rows.withColumns({**origin, "path": path}))
 
     with publishing(spark, f"{table}/merges") as run:
         if log is not None:
-            merge(usable_ratings(as_table(spark, log, "ratings")), "ratings")
+            merge(usable_ratings(as_table(spark, log, "ratings")), "ratings", is_table=True)
         if files is not None:
-            merge(read_ratings(spark, files, run.path("quarantine"), strict), "rating_lines")
+            rows = read_ratings(spark, files, run.path("quarantine"), strict)
+            merge(rows, "rating_lines", is_table=isinstance(files, DataFrame))
         current.compact_if_due()
         run.tables["current"] = current.read()
     return run

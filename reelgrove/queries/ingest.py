@@ -53,13 +53,13 @@ def load_movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSED_PAGE_LINES_SQL = f"""parsed AS (
-    SELECT file_name, starts_with(file_name, 'labeled') AS labeled, f[1] AS url, f[4] AS category,
-           {measures_sql("f[5:26]")} AS measures, f[27] AS label,
+    SELECT line_id, file_name, starts_with(file_name, 'labeled') AS labeled, f[1] AS url,
+           f[4] AS category, {measures_sql("f[5:26]")} AS measures, f[27] AS label,
            CASE WHEN len(f) <> 26 + labeled::INT THEN 'bad_width'
                 WHEN list_count(measures) < 22 THEN 'bad_measure'
                 WHEN labeled AND label NOT IN ('0', '1') THEN 'bad_label' END AS reason
     FROM (
-        SELECT file_name, string_split(replace(line, '"', ''), chr(9)) AS f FROM page_lines
+        SELECT *, string_split(replace(line, '"', ''), chr(9)) AS f FROM page_lines
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) > 1
     )
 )"""

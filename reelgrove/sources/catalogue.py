@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import computed_once, to_integer
 from reelgrove.operators.ratings import current_titles
-from reelgrove.sources.lines import LineSource, accepted, parse_lines, screen, without_accepted_text
+from reelgrove.sources.lines import LineSource, parse_lines, screen, without_accepted_text
 from reelgrove.sources.tables import TableSource, as_table, is_text
 
 
@@ -31,8 +31,14 @@ def read_titles(
     return current_titles(screen(parsed, quarantine_path, strict))
 
 
-def as_titles(spark: SparkSession, source: TableSource) -> DataFrame:
-    """One title per movie, from a ``movies`` table or from the good lines of a catalogue file."""
+def as_titles(
+    spark: SparkSession,
+    source: TableSource,
+    quarantine_path: str,
+    strict: bool = False,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """One title per movie, from a ``movies`` table or, by :func:`read_titles`, a catalogue file."""
     if is_text(spark, source):
-        return current_titles(accepted(parse_lines(spark, source, parse_catalogue)))
+        return read_titles(spark, source, quarantine_path, strict, encoding)
     return current_titles(as_table(spark, source, "movies"))

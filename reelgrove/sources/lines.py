@@ -4,14 +4,14 @@ A *parser* adds typed columns to lines, and a ``reason`` that is null unless the
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.operators.ordering import number_runs
-from reelgrove.operators.partitioning import sized, spread
+from reelgrove.operators.partitioning import lookup_join, sized, spread
 from reelgrove.sources.scratch import materialize, store
 
 # Paths of text files, or a table of lines that were read before.
@@ -104,6 +104,29 @@ def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> Dat
     return accepted(parsed)
 
 
+def file_totals(
+    files: DataFrame, parsed: DataFrame, sums: DataFrame, counts: Sequence[str]
+) -> DataFrame:
+    """``n_rejected`` and the ``sums`` of every ``file_name`` in ``files``, and of all as null.
+
+    ``sums`` has one row per file with accepted lines. For other files the ``counts`` are 0.
+    """
+    faults = rejected(parsed).groupBy("file_name").agg(F.count("*").alias("n_rejected"))
+    parts = files.select("file_name").distinct(), faults, sums
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    parts = materialize(parts, "files")
+    totals = [F.sum(name).alias(name) for name in parts.columns[1:]]
+    overall = parts.agg(F.lit(None).alias("file_name"), *totals)
+    return parts.groupBy("file_name").agg(*totals).union(overall).fillna(0, ["n_rejected", *counts])
+
+
+def numbered_within_files(rows: DataFrame) -> DataFrame:
+    """Count ``line_id`` from each file's first row, whatever files were read along with it."""
+    firsts = sized(rows.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
+    place = F.col("line_id") - F.col("first_id") + 1
+    return lookup_join(rows, firsts, "file_name").withColumn("line_id", place).select(rows.columns)
+
+
 def _paths(source: str | Sequence[str]) -> list[str]:
     if not source:
         raise ValueError("At least one input path is needed.")

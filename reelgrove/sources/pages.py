@@ -1,7 +1,7 @@
 """Crawled pages, as raw files or as tables of raw fields.
 
-A page has a URL, the crawler's number, a body, a category, 22 measures and, if it is labeled, a
-label. Fields are read with every double quote deleted, and an unknown measure (``?``) is 0.
+A page has a URL, the crawler's number, a body, a category, ``n_numeric`` measures and, if it is
+labeled, a label. Fields are read with every double quote deleted, and the measure ``?`` is 0.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,15 +18,14 @@ from reelgrove.sources.lines import (
     screen,
     without_accepted_text,
 )
-from reelgrove.sources.tables import MEASURES, as_table, is_text
+from reelgrove.sources.tables import N_NUMERIC, is_text, measure_names, page_schema
 
 LABELED_FILE_PREFIX = "labeled"
 
-# Places of the fields in a line, from 0. An unlabeled line ends before the label.
+# Places of the fields in a line, from 0. The label, if any, follows the last measure.
 URL_FIELD = 0
 CATEGORY_FIELD = 3
 FIRST_MEASURE_FIELD = 4
-LABEL_FIELD = FIRST_MEASURE_FIELD + len(MEASURES)
 
 
 def separate_page_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,45 +34,62 @@ def separate_page_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(is_labeled), lines.where(~is_labeled)
 
 
-def parse_page_lines(lines: DataFrame, labeled: bool) -> DataFrame:
+def parse_page_lines(lines: DataFrame, labeled: bool, n_numeric: int = N_NUMERIC) -> DataFrame:
     """Add the typed fields to each line, and ``reason`` if the line is bad.
 
     Lines are split at every tab, even inside quotes.
     """
-    fields = F.col("fields")
+    fields, label_field = F.col("fields"), FIRST_MEASURE_FIELD + n_numeric
     split = lines.withColumn("fields", F.split(strip_quotes("line"), "\t"))
     return _with_page_fields(
         split,
-        has_width=F.size(fields) == LABEL_FIELD + labeled,
+        n_numeric,
+        has_width=F.size(fields) == label_field + labeled,
         url=F.get(fields, URL_FIELD),
         category=F.get(fields, CATEGORY_FIELD),
-        measures=F.array_join(F.slice(fields, FIRST_MEASURE_FIELD + 1, len(MEASURES)), "\t"),
-        label=F.get(fields, LABEL_FIELD) if labeled else None,
+        measures=F.array_join(F.slice(fields, FIRST_MEASURE_FIELD + 1, n_numeric), "\t"),
+        label=F.get(fields, label_field) if labeled else None,
     ).drop("fields")
 
 
-def parse_page_table(pages: DataFrame) -> DataFrame:
+def parse_page_table(pages: DataFrame, n_numeric: int = N_NUMERIC) -> DataFrame:
     """As :func:`parse_page_lines`, for a table of raw fields; ``line`` is the raw row as JSON."""
-    labeled = "label" in pages.columns
+    labeled, measures = "label" in pages.columns, F.array(*measure_names(n_numeric))
     parsed = _with_page_fields(
         spread(pages).withColumn("raw", F.struct("*")),
+        n_numeric,
         has_width=F.lit(True),
         url=strip_quotes(F.col("url")),
         category=strip_quotes(F.col("category")),
-        measures=strip_quotes(F.array_join(F.array(*MEASURES), "\t", null_replacement="")),
+        measures=strip_quotes(F.array_join(measures, "\t", null_replacement="")),
         label=strip_quotes(F.col("label")) if labeled else None,
     )
     typed = ["url", "category", "measures"] + ["label"] * labeled
     return parsed.select("line_id", F.to_json("raw").alias("line"), *typed, "reason")
 
 
-def as_parsed_pages(spark: SparkSession, source: LineSource, labeled: bool) -> DataFrame:
+def as_parsed_pages(
+    spark: SparkSession, source: LineSource, labeled: bool, n_numeric: int = N_NUMERIC
+) -> DataFrame:
     """Parsed pages from page files, a table of their lines or a table of raw fields."""
     if not is_text(spark, source):
-        source = as_table(spark, source, "labeled_pages" if labeled else "unlabeled_pages")
+        if isinstance(source, str):
+            source = spark.read.schema(page_schema(labeled, n_numeric)).parquet(source)
         if "line" not in source.columns:
-            return parse_page_table(source)
-    return parse_page_lines(spread(drop_headers(read_numbered_lines(spark, source))), labeled)
+            return parse_page_table(source, n_numeric)
+    lines = spread(drop_headers(read_numbered_lines(spark, source)))
+    return parse_page_lines(lines, labeled, n_numeric)
+
+
+def parse_page_files(
+    spark: SparkSession, source: LineSource, labeled: bool, n_numeric: int = N_NUMERIC
+) -> DataFrame:
+    """Every line of page files, headers included, parsed once and stored."""
+
+    def parser(lines: DataFrame) -> DataFrame:
+        return without_accepted_text(parse_page_lines(lines, labeled, n_numeric))
+
+    return parse_lines(spark, source, parser)
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
@@ -87,27 +103,28 @@ def read_pages(
     labeled: bool,
     quarantine_path: str,
     strict: bool = False,
+    n_numeric: int = N_NUMERIC,
 ) -> DataFrame:
     """The good lines below each file's header as typed rows; bad lines go to the quarantine."""
-
-    def parser(lines: DataFrame) -> DataFrame:
-        return without_accepted_text(parse_page_lines(lines, labeled))
-
-    return screen(drop_headers(parse_lines(spark, source, parser)), quarantine_path, strict)
+    parsed = parse_page_files(spark, source, labeled, n_numeric)
+    return screen(drop_headers(parsed), quarantine_path, strict)
 
 
 def _with_page_fields(
     rows: DataFrame,
+    n_numeric: int,
     has_width: Column,
     url: Column,
     category: Column,
     measures: Column,
     label: Column | None,
 ) -> DataFrame:
+    if n_numeric < 1:
+        raise ValueError("A page has at least one measure.")
     typed = {
         "has_width": has_width,
         "category": category,
-        "measures": impute_numbers(measures, len(MEASURES)),
+        "measures": impute_numbers(measures, n_numeric),
     }
     reason = (
         F.when(~F.col("has_width"), "bad_width")

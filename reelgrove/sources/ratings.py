@@ -60,12 +60,14 @@ def with_exported_fields(lines: DataFrame) -> DataFrame:
 
 
 def read_exported_ratings(spark: SparkSession, source: LineSource) -> DataFrame:
-    """Well-formed rating files as a rating log in file order; a malformed line is an error."""
+    """Read back, in file order and nulls included, files written with :func:`rating_line`."""
     return parse_lines(spark, source, with_exported_fields).drop("file_name")
 
 
-def as_rating_log(spark: SparkSession, source: TableSource) -> DataFrame:
-    """A rating log from a DataFrame, a Parquet table or well-formed rating files."""
+def as_rating_log(
+    spark: SparkSession, source: TableSource, quarantine_path: str, strict: bool = False
+) -> DataFrame:
+    """A rating log from a DataFrame, a Parquet table or, by :func:`read_ratings`, rating files."""
     if is_text(spark, source):
-        return read_exported_ratings(spark, source)
+        return read_ratings(spark, source, quarantine_path, strict).drop("file_name")
     return as_table(spark, source, "ratings")

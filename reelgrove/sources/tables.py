@@ -10,12 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MEASURES = tuple(f"f{i}" for i in range(22))
+# How many measures a page has, unless a job is told otherwise.
+N_NUMERIC = 22
+
+
+def measure_names(n_numeric: int = N_NUMERIC) -> tuple[str, ...]:
+    """The names of a page's measures."""
+    return tuple(f"f{i}" for i in range(n_numeric))
+
+
+def page_schema(labeled: bool, n_numeric: int = N_NUMERIC) -> str:
+    """The schema of a table of raw page fields."""
+    fields = ["url", "page_ref", "body", "category", *measure_names(n_numeric)]
+    return "line_id bigint, " + ", ".join(f"{name} string" for name in fields + ["label"] * labeled)
+
+
+MEASURES = measure_names()
 
 _LINES = "line_id bigint, file_name string, line string"
-_PAGES = "line_id bigint, " + ", ".join(
-    f"{field} string" for field in ("url", "page_ref", "body", "category", *MEASURES)
-)
 
 SCHEMAS = {
     "ratings": "line_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint",
@@ -28,8 +40,8 @@ SCHEMAS = {
     ),
     "user_factors": "user_id bigint, features array<float>",
     "movie_factors": "movie_id bigint, features array<float>",
-    "labeled_pages": f"{_PAGES}, label string",
-    "unlabeled_pages": _PAGES,
+    "labeled_pages": page_schema(labeled=True),
+    "unlabeled_pages": page_schema(labeled=False),
     "page_lines": _LINES,
     "tree_nodes": (
         "tree_no bigint, node_no bigint, is_leaf boolean, feature string, threshold double, "

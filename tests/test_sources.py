@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgrove.plans import ingest
+from reelgrove.session import session_settings
 from reelgrove.sources import files
 from reelgrove.sources.incremental import IncrementalTable
 from reelgrove.sources.lines import RejectedInputError, read_numbered_lines
-from reelgrove.sources.scratch import scratch_folder, scratch_scope
+from reelgrove.sources.scratch import ScratchSlot, scratch_folder, scratch_scope
 from reelgrove.sources.tables import local_table
 from reelgrove.sources.versions import Versions
 from tests.comparing import rows_of
-from tests.helpers import Stopped, session_settings, stop_at_call, write_lines
+from tests.helpers import Stopped, spy_on, stop_at_call, write_lines
 
 
 def page_line(url: str, category: str, first_measure: str, *label: str) -> str:
@@ -113,6 +114,42 @@ def test_merges_commute_repeat_harmlessly_and_survive_a_stop(spark, tmp_path, mo
     assert stored(reverse) == expected
 
 
+@pytest.mark.parametrize("merges", ["ab", "ba", "a b", "b a", "a b ab a"])
+def test_files_that_conflict_at_one_time_merge_alike_in_any_order(spark, tmp_path, merges):
+    paths = {
+        "a": write_lines(tmp_path / "a", ["2\t2\t4\t9", "2\t2\t1\t9", "1\t1\t5\t50"]),
+        "b": write_lines(tmp_path / "b", ["1\t1\t2\t50"]),
+    }
+    for names in merges.split():
+        run = ingest.upsert_ratings_job(spark, str(tmp_path / "t"), files=[paths[n] for n in names])
+    assert rows_of(run.tables["current"].select("user_id", "rating")) == [(1, 2.0), (2, 1.0)]
+
+
+def test_a_writer_lists_ten_thousand_markers_once_and_compacts_what_it_appends(
+    spark, tmp_path, monkeypatch
+):
+    row = local_table(spark, [(1,)], "n int")
+    first = IncrementalTable(spark, str(tmp_path), "n int")
+    first.add(row, 9_999)
+    first.compact()
+    for number in range(9_999):
+        (tmp_path / "batches" / "_complete" / f"v{number:06d}-old").touch()
+
+    listings = spy_on(monkeypatch, files, "list_names")
+    table = IncrementalTable(spark, str(tmp_path), "n int")
+    assert [table.add(row, number) for number in range(9_999, 10_008)] == [False] + [True] * 8
+    assert len(listings) == 2
+    assert table.read().count() == 9 and len(table.superseded_folders()) == 10_009
+
+
+def test_a_scratch_slot_holds_only_its_newest_table(spark):
+    slot = ScratchSlot(spark, "rounds")
+    first = slot.replace(spark.range(3))
+    [old_file, *_] = first.inputFiles()
+    assert rows_of(slot.replace(first.where("id > 1"))) == [(2,)]
+    assert not files.exists(spark, old_file)
+
+
 def test_an_incremental_table_ignores_repeats_and_reads_the_same_after_compaction(spark, tmp_path):
     schema = "key int, n bigint"
     table = IncrementalTable(
