@@ -7,7 +7,7 @@ from reelgrove.functions.fields import UNKNOWN_MARKER, computed_once, strip_quot
 from reelgrove.functions.vectors import one_hot
 from reelgrove.operators.ordering import number_sorted
 from reelgrove.operators.partitioning import broadcast_rows, collect_within, lookup_join, spread
-from reelgrove.sources.tables import MEASURES, local_table
+from reelgrove.sources.tables import MEASURES, local_table, measure_names
 
 CATEGORY_BYTES = 1024
 QUANTILE_ERROR = 0.001
@@ -35,11 +35,11 @@ def with_features(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     return indexed.select(*pages.columns, F.concat(slots, "measures").alias("features"))
 
 
-def feature_names(dictionary: DataFrame) -> DataFrame:
+def feature_names(dictionary: DataFrame, n_numeric: int) -> DataFrame:
     """``idx`` and ``feature``: the name by which a saved tree knows each slot of the vector."""
     first = dictionary.count()
     slots = dictionary.select("idx", F.concat(F.lit("category="), "category").alias("feature"))
-    measures = enumerate(MEASURES, first)
+    measures = enumerate(measure_names(n_numeric), first)
     return slots.union(local_table(dictionary.sparkSession, measures, "idx int, feature string"))
 
 

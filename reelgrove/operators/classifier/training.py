@@ -1,9 +1,8 @@
 """Training the page classifier with ``pyspark.ml``, and saving it as a readable table of nodes."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.operators.classifier.features import feature_names, with_features
 from reelgrove.operators.classifier.trees import PageClassifier, auc
-from reelgrove.operators.partitioning import lookup_join
-from reelgrove.sources import files
-from reelgrove.sources.scratch import scratch_folder, scratch_scope
 from reelgrove.sources.tables import local_table
 
 # Keeps rounding noise from passing for a gain.
@@ -27,6 +23,10 @@ _SAVED_NODE_SCHEMA = (
     "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int, "
     "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
 )
+# idx is the slot of the feature that a node tests, and null for a leaf.
+_NODE_SCHEMA = (
+    "node_no bigint, idx int, threshold double, node_class int, n_pages bigint, n_evergreen bigint"
+)
 
 
 class TreeSettings(NamedTuple):
@@ -37,20 +37,13 @@ class TreeSettings(NamedTuple):
     max_bins: int = 10
 
 
-class _Node(NamedTuple):
-    """``idx`` is the slot of the feature that the node tests; None for a leaf."""
-
-    node_no: int
-    idx: int | None
-    threshold: float
-    node_class: int
-    n_pages: int
-    n_evergreen: int
-
-
 @dataclass(frozen=True)
 class FittedTree:
-    """A trained tree and the duration of its fit. Without training pages it predicts class 0."""
+    """A trained tree and the duration of its fit.
+
+    Without training pages there is no ``model``. Trials then count every page as class 0, but there
+    are no nodes to save and no verdicts.
+    """
 
     model: DecisionTreeClassificationModel | None
     settings: TreeSettings
@@ -67,61 +60,40 @@ class FittedTree:
         """The AUC of the hard predictions; None unless both labels occur."""
         return auc(self.predict(examples)).first().auc
 
-    def auc_by_depth(self, examples: DataFrame, depths: Sequence[int]) -> list[float | None]:
-        """:meth:`auc` of the tree cut off at each depth, from one pass over the examples."""
-        if self.model is None or min(depths) >= self.model.depth:
-            return [self.auc(examples)] * len(depths)
-        classes = {node.node_no: node.node_class for node in self._nodes}
-        leaves = [node.node_no for node in self._nodes if node.idx is None]
-        verdicts = [
-            (
-                float(place),
-                [classes[leaf >> max(0, leaf.bit_length() - 1 - depth)] for depth in depths],
-            )
-            for place, leaf in enumerate(leaves)
-        ]
-        verdicts = local_table(examples.sparkSession, verdicts, "leaf double, classes array<int>")
-        reached = lookup_join(self.model.transform(examples), verdicts, "leaf")
-        cut = reached.select("label", F.posexplode("classes").alias("cut", "prediction"))
-        areas = dict(auc(cut, "cut").select("cut", "auc").collect())
-        return [areas.get(place) for place in range(len(depths))]
-
-    def nodes(self, dictionary: DataFrame) -> DataFrame:
-        """The tree as a table of nodes, with the training pages that reached each."""
-        nodes = local_table(
-            dictionary.sparkSession,
-            self._nodes,
-            "node_no bigint, idx int, threshold double, node_class int, n_pages bigint, "
-            "n_evergreen bigint",
-        )
-        return nodes.join(feature_names(dictionary), "idx", "left").select(
+    def classify(self, pages: DataFrame, dictionary: DataFrame) -> DataFrame:
+        """Add ``prediction`` to typed pages of known categories, without a join to the nodes."""
+        predicted = self.predict(_with_vector(pages, dictionary)).drop("vector")
+        return predicted if self.model else predicted.limit(0)
+
+    def save(self, folder: str, dictionary: DataFrame) -> PageClassifier:
+        """Write the nodes, the dictionary and the settings, and return them as they were stored.
+
+        ``spark-model`` beside them holds the same tree in the form of ``pyspark.ml``.
+        """
+        spark, nodes, n_numeric = dictionary.sparkSession, [], 0
+        if self.model:
+            self.model.save(f"{folder}/spark-model")
+            nodes = _read_nodes(spark, f"{folder}/spark-model")
+            n_numeric = self.model.numFeatures - dictionary.count()
+        names = feature_names(dictionary, n_numeric)
+        nodes = local_table(spark, nodes, _NODE_SCHEMA).join(names, "idx", "left")
+        nodes = nodes.select(
             F.lit(1).cast("bigint").alias("tree_no"),
             "node_no",
             F.col("idx").isNull().alias("is_leaf"),
             F.coalesce("feature", F.lit("")).alias("feature"),
             "threshold",
             "node_class",
-            F.coalesce(F.try_divide("n_evergreen", "n_pages"), F.lit(0.0)).alias("node_score"),
+            (F.col("n_evergreen") / F.col("n_pages")).alias("node_score"),
             "n_pages",
             "n_evergreen",
         )
-
-    def save(self, folder: str, dictionary: DataFrame) -> PageClassifier:
-        """Write the nodes, the dictionary and the settings, and return them as they were stored."""
-        parameters = self.settings._asdict()
-        files.write_json(dictionary.sparkSession, f"{folder}/parameters.json", parameters)
-        return PageClassifier(self.nodes(dictionary), dictionary).save(folder)
-
-    @cached_property
-    def _nodes(self) -> list[_Node]:
-        return _read_nodes(self.model) if self.model else [_Node(1, None, 0.0, 0, 0, 0)]
+        return PageClassifier(nodes, dictionary, n_numeric).save(folder, self.settings._asdict())
 
 
 def training_examples(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Typed labeled pages with one ``vector``, all continuous, for their category and measures."""
-    vector = array_to_vector(F.col("features")).alias("vector")
-    others = pages.drop("category", "measures").columns
-    return with_features(pages, dictionary).select(*others, vector)
+    return _with_vector(pages, dictionary).drop("category", "measures")
 
 
 def train_tree(
@@ -132,7 +104,6 @@ def train_tree(
         return FittedTree(None, settings, 0)
     estimator = DecisionTreeClassifier(
         featuresCol="vector",
-        leafCol="leaf",
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -144,19 +115,22 @@ def train_tree(
     return FittedTree(model, settings, int(1000 * (time.perf_counter() - started)))
 
 
-def _read_nodes(model: DecisionTreeClassificationModel) -> list[_Node]:
-    """A tree's nodes in pre-order. Spark shows their counts only in the saved form."""
-    spark = SparkSession.active()
-    with scratch_scope():
-        path = f"{scratch_folder(spark, 'tree')}/model"
-        model.save(path)
-        saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").toArrow()
-    nodes, numbers = [], {0: 1}
-    for node in saved.sort_by("id").to_pylist():
-        number, idx, threshold = numbers[node["id"]], None, 0.0
+def _with_vector(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
+    vector = array_to_vector(F.col("features")).alias("vector")
+    return with_features(pages, dictionary).select(*pages.columns, vector)
+
+
+def _read_nodes(spark: SparkSession, path: str) -> Iterator[tuple]:
+    """The nodes of a saved model, which shows their counts only in that form.
+
+    Spark has already built the whole tree in this application's memory, so its nodes fit there.
+    """
+    saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").toArrow().sort_by("id")
+    numbers = {0: 1}
+    for node in (node for batch in saved.to_batches(10_000) for node in batch.to_pylist()):
+        number, idx, threshold = numbers.pop(node["id"]), None, 0.0
         if node["leftChild"] >= 0:
             numbers[node["leftChild"]], numbers[node["rightChild"]] = 2 * number, 2 * number + 1
             idx, [threshold] = node["split"].values()
         counts = [int(count) for count in node["impurityStats"]]
-        nodes.append(_Node(number, idx, threshold, int(node["prediction"]), sum(counts), counts[1]))
-    return nodes
+        yield number, idx, threshold, int(node["prediction"]), sum(counts), counts[1]

@@ -6,7 +6,7 @@ pages of exactly that category and 0 for others.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -24,8 +24,9 @@ from reelgrove.operators.partitioning import (
     sized,
 )
 from reelgrove.operators.tuning import best_trial
+from reelgrove.sources import files
 from reelgrove.sources.scratch import materialize, store
-from reelgrove.sources.tables import local_table
+from reelgrove.sources.tables import N_NUMERIC, local_table
 
 CLASS_NAMES = ("ephemeral", "evergreen")
 VERDICT_COLUMNS = ("line_id", "url", "prediction", "class_name")
@@ -35,33 +36,36 @@ NODE_BYTES = 2048
 
 _NODE_FIELDS = (
     "is_leaf boolean, measure int, category string, threshold double, node_class int, "
-    "node_score double"
+    "node_score double, leaf_no bigint"
 )
 _NODE_NAMES = [field.split()[0] for field in _NODE_FIELDS.split(",")]
 
 
 @dataclass(frozen=True)
 class PageClassifier:
-    """The nodes of one tree, with the dictionary of the categories that it was trained on."""
+    """The nodes of one tree, with the categories and the number of measures it was trained on."""
 
     nodes: DataFrame
     dictionary: DataFrame
+    n_numeric: int = N_NUMERIC
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A classifier written by :meth:`save`."""
         nodes = spark.read.parquet(f"{folder}/nodes")
-        return cls(nodes, spark.read.parquet(f"{folder}/categories"))
+        n_numeric = files.read_json(spark, f"{folder}/parameters.json").get("n_numeric", N_NUMERIC)
+        return cls(nodes, spark.read.parquet(f"{folder}/categories"), n_numeric)
 
-    def save(self, folder: str) -> Self:
-        """Write both tables, and return the classifier as it was stored."""
+    def save(self, folder: str, parameters: dict | None = None) -> Self:
+        """Write both tables and the parameters used, and return the classifier as it was stored."""
         nodes = store(self.nodes, f"{folder}/nodes")
-        return type(self)(nodes, store(self.dictionary, f"{folder}/categories"))
+        parameters = {"n_numeric": self.n_numeric, **(parameters or {})}
+        files.write_json(nodes.sparkSession, f"{folder}/parameters.json", parameters)
+        return replace(self, nodes=nodes, dictionary=store(self.dictionary, f"{folder}/categories"))
 
     def verdicts(self, pages: DataFrame) -> DataFrame:
         """``line_id``, ``url``, ``prediction`` and ``class_name`` of pages known to be scorable."""
-        named = self._route(pages).withColumn("class_name", class_name(F.col("prediction")))
-        return named.select(*VERDICT_COLUMNS)
+        return as_verdicts(self._route(pages))
 
     def classify(self, parsed: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``class_name`` to parsed pages.
@@ -84,7 +88,7 @@ def newest_tree(nodes: DataFrame) -> DataFrame:
 
 
 def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per typed page and ``tree_no``, with the leaf's ``prediction`` and ``score``."""
+    """One row per typed page and ``tree_no``, with its ``leaf_no``, ``prediction`` and ``score``."""
     return router(nodes)(pages)
 
 
@@ -98,6 +102,7 @@ def router(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
     tests = {
         "measure": F.when(~is_category, F.substr("feature", F.lit(2)).try_cast("int")),
         "category": F.when(is_category, F.substr("feature", F.lit(len(CATEGORY_PREFIX) + 1))),
+        "leaf_no": F.when(F.col("is_leaf"), F.col("node_no")),
     }
     nodes = nodes.withColumns(tests).select("tree_no", "node_no", *_NODE_NAMES)
     few = collect_within(nodes, broadcast_rows(nodes.sparkSession, NODE_BYTES))
@@ -108,7 +113,7 @@ def router(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
             arrived = _route_by_joins(pages, nodes)
         else:
             arrived = pages.withColumn("node", F.explode(leaves)).select("*", "node.tree_no")
-        verdict = "node.node_class AS prediction", "node.node_score AS score"
+        verdict = "node.leaf_no", "node.node_class AS prediction", "node.node_score AS score"
         return arrived.selectExpr(*pages.columns, "tree_no", *verdict)
 
     return route_pages
@@ -119,6 +124,12 @@ def class_name(prediction: Column, names: tuple[str, str] = CLASS_NAMES) -> Colu
     return F.when(prediction == 0, names[0]).when(prediction == 1, names[1])
 
 
+def as_verdicts(predicted: DataFrame) -> DataFrame:
+    """The ``VERDICT_COLUMNS`` of pages that have a ``prediction``."""
+    named = predicted.withColumn("class_name", class_name(F.col("prediction")))
+    return named.select(*VERDICT_COLUMNS)
+
+
 def auc(predicted: DataFrame, *by: str) -> DataFrame:
     """Confusion counts and ``auc`` of ``prediction`` against ``label``, overall or per group."""
     return predicted.groupBy(*by).agg(*confusion_counts()).withColumn("auc", auc_column())
@@ -157,6 +168,44 @@ def roc_curve(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def feature_importance(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per feature that one tree tests: its splits, the pages that meet one, and their gain in bits.
+
+    Pages are counted per leaf. Everything after that works on the leaves' paths alone.
+    """
+    leaves = route(pages, nodes).groupBy("leaf_no")
+    leaves = leaves.agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
+    path = F.expr("transform(sequence(0, 62), up -> shiftright(leaf_no, up))")
+    steps = materialize(leaves, "leaves").withColumn("child", F.explode(path)).where("child > 1")
+    steps = steps.withColumn("node_no", F.shiftright("child", 1))
+    steps = nodes.where("NOT is_leaf").join(steps, "node_no", "left")
+
+    n_left, ones_left, n_right, ones_right = (
+        F.sum(F.when(F.col("child") % 2 == side, F.col(name))).cast("double")
+        for side in (0, 1)
+        for name in ("n", "ones")
+    )
+    parted = _impurity(n_left, ones_left) + _impurity(n_right, ones_right)
+    gain = _impurity(n_left + n_right, ones_left + ones_right) - parted
+    gain = F.when(ones_left / n_left != ones_right / n_right, gain).otherwise(0.0)
+    splits = steps.groupBy("feature", "node_no").agg(gain.alias("gain"))
+    gains = splits.groupBy("feature").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
+    met = steps.dropDuplicates(["feature", "leaf_no"]).groupBy("feature").agg(F.sum("n").alias("n"))
+    total = gains.agg(F.sum("gain")).first()[0]
+    return gains.join(met, "feature").select(
+        "feature",
+        "n_splits",
+        F.coalesce("n", F.lit(0)).alias("n_pages"),
+        "gain",
+        F.try_divide("gain", F.lit(total)).alias("importance"),
+    )
+
+
+def _impurity(n: Column, ones: Column) -> Column:
+    """The number of pages times the entropy of their labels."""
+    return sum(F.when(part > 0, part * F.log2(n / part)).otherwise(0) for part in (ones, n - ones))
+
+
 def _goes_right(node: Column) -> Column:
     """1 if the page in this row takes the node's second branch, else 0."""
     in_category = (F.col("category") == node["category"]).cast("double")

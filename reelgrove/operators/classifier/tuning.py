@@ -41,8 +41,8 @@ TREE_GRID = {
     "max_bins": (3, 5, 10, 50, 100),
 }
 
-MIN_PAGES_PER_TASK = 5_000
-MAX_PAGES_PER_TASK = 1_000_000
+MIN_TASKS = 2
+PAGES_PER_TASK = 250_000
 
 
 class TrainingSet(NamedTuple):
@@ -56,12 +56,10 @@ class TrainingSet(NamedTuple):
 def training_set(pages: DataFrame) -> Iterator[TrainingSet]:
     """Prepare stored, typed, labeled pages for any number of fits.
 
-    Spark samples by partition to place its bins, so the pages are laid out by ``line_id``: a fit
-    then does not depend on how the input was stored.
+    Spark samples by partition to place its bins, so the layout follows from the rows alone. A fit
+    then depends neither on how the input was stored nor on the size of the cluster.
     """
-    size = pages.count()
-    worthwhile = min(pages.sparkSession.sparkContext.defaultParallelism, size // MIN_PAGES_PER_TASK)
-    tasks = max(1, worthwhile, math.ceil(size / MAX_PAGES_PER_TASK))
+    tasks = max(MIN_TASKS, math.ceil(pages.count() / PAGES_PER_TASK))
     dictionary = category_dictionary(pages)
     examples = training_examples(pages, dictionary).repartition(tasks, "line_id")
     with cached(examples.sortWithinPartitions("line_id")) as examples:
@@ -70,12 +68,7 @@ def training_set(pages: DataFrame) -> Iterator[TrainingSet]:
 
 
 class TreeSearch(Search):
-    """Trials on the ``split`` of a training set, judged by their validation AUC.
-
-    Trees grow greedily, so a shallow one is the top of a deeper one with the same impurity and
-    bins. A grid therefore fits only the deepest and cuts the others from it, and their ``train_ms``
-    is that of the shared fit. Sweeps, and grids that are ``timed``, fit every tree on its own.
-    """
+    """Trials on the ``split`` of a training set, each with its own fit and validation AUC."""
 
     settings_type = TreeSettings
     settings_schema = "impurity string, max_depth int, max_bins int"
@@ -87,24 +80,18 @@ class TreeSearch(Search):
         self._examples, self._seed = examples, seed
 
     def grid_and_refit(
-        self,
-        values: ParameterLists = TREE_GRID,
-        parallelism: int = DEFAULT_PARALLELISM,
-        timed: bool = False,
+        self, values: ParameterLists = TREE_GRID, parallelism: int = DEFAULT_PARALLELISM
     ) -> tuple[FittedTree, DataFrame]:
         """Search the grid, then fit the winner's settings to train and validation together."""
-        winner, trials = self.grid(values, parallelism, timed)
+        winner, trials = self.grid(values, parallelism)
         seen = union_splits(self._examples, "train", "validation")
         return train_tree(seen, winner, self._seed), trials
 
-    def _family(self, settings: TreeSettings, timed: bool) -> tuple:
-        return settings if timed else (settings.impurity, settings.max_bins)
-
-    def _run_family(self, family: list[TreeSettings], concurrent_fits: int) -> list[Outcome]:
+    def _run_family(self, family: list[TreeSettings]) -> Iterator[Outcome]:
         train, validation = (union_splits(self._examples, name) for name in ("train", "validation"))
-        depths = [settings.max_depth for settings in family]
-        tree = train_tree(train, family[0]._replace(max_depth=max(depths)), self._seed)
-        return [Outcome(area, tree.train_ms) for area in tree.auc_by_depth(validation, depths)]
+        for settings in family:
+            tree = train_tree(train, settings, self._seed)
+            yield Outcome(tree.auc(validation), tree.train_ms)
 
 
 def cross_validate_tree(

@@ -25,10 +25,15 @@ ParameterLists = Mapping[str, Sequence]
 
 
 class Outcome(NamedTuple):
-    """A trial's validation metric, None if it is undefined, and the duration of its fit."""
+    """A trial's validation metric, None if it is undefined, and the duration of its fit.
+
+    ``timing`` says what that duration can be compared with. The fit ran ``alone``, or it was
+    ``concurrent`` with others, or it ``shared`` its passes with others and has the time of them all.
+    """
 
     metric: float | None
     train_ms: int
+    timing: str = "alone"
 
 
 def best_trial(metrics: Sequence[float | None], maximize: bool) -> int:
@@ -77,9 +82,8 @@ def keep_split(rows: DataFrame, progress_root: str, seed: int) -> tuple[DataFram
 class Search(ABC):
     """Trials of one kind of model on one split. No settings are ever fitted twice.
 
-    Trials that differ only in how long the fit goes on form a family and share one fit. With a
-    ``log_path``, each family's trials are stored when they finish, and a new search on the same
-    path skips them.
+    Trials that are fitted together form a family. With a ``log_path``, each family's trials are
+    stored when they finish, and a new search on the same path skips them.
     """
 
     settings_type: type[tuple]
@@ -91,62 +95,63 @@ class Search(ABC):
         self._spark = spark
         self._outcomes: dict[tuple, Outcome] = {}
         self._lock = threading.Lock()
-        self._trial_schema = f"{self.settings_schema}, {self.metric_name} double, train_ms bigint"
+        outcome_schema = f"{self.metric_name} double, train_ms bigint, timing string"
+        self._trial_schema = f"{self.settings_schema}, {outcome_schema}"
         self._log = IncrementalTable(spark, log_path, self._trial_schema) if log_path else None
         if self._log:
-            for *settings, metric, train_ms in self._log.read().collect():
-                self._outcomes[self.settings_type(*settings)] = Outcome(metric, train_ms)
+            for *settings, metric, train_ms, timing in self._log.read().collect():
+                self._outcomes[self.settings_type(*settings)] = Outcome(metric, train_ms, timing)
 
     def trial(self, settings: tuple) -> Outcome:
         """One timed fit and its validation metric."""
-        [outcome] = self._run([settings], parallelism=1, timed=True)
+        [outcome] = self._run([settings], parallelism=1, may_share=False)
         return outcome
 
     def sweep(self, base: tuple, sweeps: ParameterLists, parallelism: int = 1) -> DataFrame:
         """Vary one parameter of ``base`` at a time. Fits run in turn to keep times comparable."""
         varied = [name for name, values in sweeps.items() for _ in values]
         trials = [base._replace(**{name: value}) for name in sweeps for value in sweeps[name]]
-        outcomes = self._run(trials, parallelism, timed=True)
+        outcomes = self._run(trials, parallelism, may_share=False)
         rows = [(n, varied[n], *trial, *outcomes[n]) for n, trial in enumerate(trials)]
         return self._table(rows, f"trial int, parameter string, {self._trial_schema}")
 
     def grid(
-        self, values: ParameterLists, parallelism: int = DEFAULT_PARALLELISM, timed: bool = False
+        self, values: ParameterLists, parallelism: int = DEFAULT_PARALLELISM
     ) -> tuple[tuple, DataFrame]:
-        """The winner and the trials of every combination, the first parameter varying slowest.
-
-        With ``timed``, trials share a fit only where that leaves each its own exact fit time.
-        """
+        """The winner and the trials of every combination, the first parameter varying slowest."""
         fields = self.settings_type._fields
         trials = [
             self.settings_type(*point) for point in product(*(values[name] for name in fields))
         ]
         if not trials:
             raise ValueError("Every parameter needs at least one value.")
-        outcomes = self._run(trials, parallelism, timed)
+        outcomes = self._run(trials, parallelism, may_share=True)
         best = best_trial([outcome.metric for outcome in outcomes], self.maximize)
         rows = [(n, *trial, *outcomes[n], n == best) for n, trial in enumerate(trials)]
         table = self._table(rows, f"trial int, {self._trial_schema}, is_best boolean")
         metric = self.metric_name
         return trials[best], table.withColumnRenamed(metric, f"validation_{metric}")
 
-    @abstractmethod
-    def _family(self, settings: tuple, timed: bool) -> Hashable:
-        """A key that is equal for trials that can share a fit; if ``timed``, with exact times."""
+    def _family(self, settings: tuple, may_share: bool) -> Hashable:
+        """A key that is equal for trials to fit together; with exact times unless ``may_share``."""
+        return settings
 
     @abstractmethod
-    def _run_family(self, family: list[tuple], concurrent_fits: int) -> Iterable[Outcome]:
-        """Fit once, and validate each trial of the family."""
+    def _run_family(self, family: list[tuple]) -> Iterable[Outcome]:
+        """Fit and validate each trial of the family."""
 
-    def _run(self, trials: list[tuple], parallelism: int, timed: bool) -> list[Outcome]:
+    def _run(self, trials: list[tuple], parallelism: int, may_share: bool) -> list[Outcome]:
         families: dict[Hashable, list[tuple]] = {}
         for settings in dict.fromkeys(trials):
             if settings not in self._outcomes:
-                families.setdefault(self._family(settings, timed), []).append(settings)
+                families.setdefault(self._family(settings, may_share), []).append(settings)
+
+        def labelled(outcome: Outcome) -> Outcome:
+            had_company = outcome.timing == "alone" and min(parallelism, len(families)) > 1
+            return outcome._replace(timing="concurrent") if had_company else outcome
 
         def run_family(family: list[tuple]) -> None:
-            outcomes = self._run_family(family, min(parallelism, len(families)))
-            self._record(dict(zip(family, outcomes, strict=True)))
+            self._record(dict(zip(family, map(labelled, self._run_family(family)), strict=True)))
 
         run_concurrently(self._spark, run_family, families.values(), parallelism)
         return [self._outcomes[settings] for settings in trials]
@@ -157,7 +162,7 @@ class Search(ABC):
                 rows = [(*settings, *outcome) for settings, outcome in finished.items()]
                 self._log.add(self._table(rows, self._trial_schema))
             self._outcomes.update(finished)
-        for settings, (metric, train_ms) in finished.items():
+        for settings, (metric, train_ms, _) in finished.items():
             logger.info("%s: %s %s, fitted in %d ms", settings, self.metric_name, metric, train_ms)
 
     def _table(self, rows: list[tuple], schema: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrove.functions.draws import DEFAULT_SEED
+from reelgrove.functions.metrics import auc_column, confusion_counts
 from reelgrove.operators.classifier.features import category_dictionary, flag_unseen_categories
-from reelgrove.operators.classifier.training import TreeSettings, train_tree
-from reelgrove.operators.classifier.trees import PageClassifier
+from reelgrove.operators.classifier.training import FittedTree, TreeSettings, train_tree
+from reelgrove.operators.classifier.trees import PageClassifier, as_verdicts, route
 from reelgrove.operators.classifier.tuning import (
     TREE_GRID,
     TREE_SWEEP_BASE,
@@ -21,10 +22,17 @@ from reelgrove.operators.tuning import (
     with_winner_metric,
 )
 from reelgrove.plans.run import Run, publishing
-from reelgrove.sources.lines import LineSource, accepted, screen, without_accepted_text
-from reelgrove.sources.pages import as_parsed_pages, read_pages
+from reelgrove.sources.lines import (
+    LineSource,
+    accepted,
+    drop_headers,
+    file_totals,
+    screen,
+    without_accepted_text,
+)
+from reelgrove.sources.pages import as_parsed_pages, parse_page_files, read_pages
 from reelgrove.sources.scratch import materialize
-from reelgrove.sources.tables import TableSource
+from reelgrove.sources.tables import N_NUMERIC, TableSource
 
 TRAINING_COLUMNS = ("line_id", "category", "measures", "label")
 
@@ -39,19 +47,22 @@ def page_classification_job(
     sweeps: ParameterLists = TREE_SWEEPS,
     seed: int = DEFAULT_SEED,
     parallelism: int = DEFAULT_PARALLELISM,
-    time_each_tree: bool = False,
     strict: bool = False,
+    n_numeric: int = N_NUMERIC,
+    audit: bool = False,
 ) -> Run:
     """Train on page files, report the AUC, and publish the ``model`` and classified ``pages``.
 
     Without ``tune``, the default tree is fitted on train. With it, the ``sweeps`` and the ``grid``
     run first, and the winner is fitted on train and validation; finished trials are kept in
-    ``progress`` and skipped by a later run on the same input.
+    ``progress`` and skipped by a later run on the same input. ``audit`` adds a table of all pages,
+    labeled or not, with their fields, split and prediction. Without training pages, nothing is
+    published.
     """
-    unlabeled = as_parsed_pages(spark, unlabeled, labeled=False)
+    unlabeled = as_parsed_pages(spark, unlabeled, False, n_numeric)
     with publishing(spark, output) as run:
-        pages = read_pages(spark, labeled, True, run.path("quarantine/labeled"), strict)
-        pages = pages.select(*TRAINING_COLUMNS)
+        good = read_pages(spark, labeled, True, run.path("quarantine/labeled"), strict, n_numeric)
+        pages = good.select(*TRAINING_COLUMNS)
         if tune:
             pages, trial_log = keep_split(pages, f"{output}/progress", seed)
         else:
@@ -63,7 +74,7 @@ def page_classification_job(
             if tune:
                 search = TreeSearch(data.examples, trial_log, seed)
                 run.write("sweeps", search.sweep(TREE_SWEEP_BASE, sweeps))
-                tree, trials = search.grid_and_refit(grid, parallelism, time_each_tree)
+                tree, trials = search.grid_and_refit(grid, parallelism)
                 run.write("grid", trials)
             else:
                 tree = train_tree(union_splits(data.examples, "train"), seed=seed)
@@ -71,7 +82,11 @@ def page_classification_job(
             test_auc = tree.auc(union_splits(data.examples, "test"))
         run.note(**tree.settings._asdict(), train_ms=tree.train_ms, test_auc=test_auc)
 
-        run.write("pages", tree.save(run.path("model"), data.dictionary).verdicts(scorable))
+        _save_model(run, tree, data.dictionary)
+        run.write("pages", as_verdicts(tree.classify(scorable, data.dictionary)))
+        if audit:
+            both = random_split(good, seed=seed).unionByName(scorable, allowMissingColumns=True)
+            run.write("audit", tree.classify(both, data.dictionary))
     return run
 
 
@@ -86,16 +101,43 @@ def score_pages_job(
 
     Bad pages and unseen categories go to the quarantine, or fail the job if it is ``strict``.
     """
-    parsed = as_parsed_pages(spark, pages, labeled=False)
+    parsed = as_parsed_pages(spark, pages, False, model.n_numeric)
     with publishing(spark, output) as run:
         run.write("pages", model.verdicts(_scorable(run, parsed, model.dictionary, strict)))
     return run
 
 
-def category_dictionary_job(spark: SparkSession, pages: TableSource, output: str) -> Run:
+def evaluate_classifier_job(
+    spark: SparkSession,
+    model: PageClassifier,
+    labeled: LineSource,
+    output: str,
+    strict: bool = False,
+) -> Run:
+    """Report a saved classifier's AUC on labeled page files, and publish it per file as ``files``.
+
+    Pages of any category count. The row without a ``file_name`` covers all files.
+    """
+    lines = parse_page_files(spark, labeled, True, model.n_numeric)
+    parsed = drop_headers(lines)
+    with publishing(spark, output) as run:
+        predicted = route(screen(parsed, run.path("quarantine"), strict), model.nodes)
+        counts = predicted.groupBy("file_name").agg(*confusion_counts())
+        totals = file_totals(lines, parsed, counts, counts.columns[1:])
+        run.write_per_file(totals.withColumn("auc", auc_column()))
+    return run
+
+
+def category_dictionary_job(
+    spark: SparkSession,
+    pages: TableSource,
+    output: str,
+    strict: bool = False,
+    n_numeric: int = N_NUMERIC,
+) -> Run:
     """Publish the numbered ``categories`` of labeled pages, for training and scoring to share."""
-    good = accepted(as_parsed_pages(spark, pages, labeled=True))
     with publishing(spark, output) as run:
+        good = _screened(spark, run, pages, strict, n_numeric)
         run.write("categories", category_dictionary(good))
     return run
 
@@ -106,11 +148,17 @@ def train_classifier_job(
     output: str,
     settings: TreeSettings = TreeSettings(),
     seed: int = DEFAULT_SEED,
+    strict: bool = False,
+    n_numeric: int = N_NUMERIC,
 ) -> Run:
-    """Train on all good labeled pages, and publish the tree and its categories as ``model``."""
-    with publishing(spark, output) as run, training_set(training_pages(spark, pages)) as data:
-        tree = train_tree(data.examples, settings, seed)
-        run.tables["nodes"] = tree.save(run.path("model"), data.dictionary).nodes
+    """Train on all good labeled pages, and publish the tree and its categories as ``model``.
+
+    If there are none, the current model stays.
+    """
+    with publishing(spark, output) as run:
+        with training_set(_screened(spark, run, pages, strict, n_numeric)) as data:
+            tree = train_tree(data.examples, settings, seed)
+        run.tables["nodes"] = _save_model(run, tree, data.dictionary).nodes
         run.note(**settings._asdict(), train_ms=tree.train_ms)
     return run
 
@@ -121,14 +169,17 @@ def tree_trial_job(
     output: str,
     settings: TreeSettings = TreeSettings(),
     seed: int = DEFAULT_SEED,
+    strict: bool = False,
+    n_numeric: int = N_NUMERIC,
 ) -> Run:
     """Time one fit, and publish each page's split and prediction so that the AUC can be audited."""
-    pages = random_split(training_pages(spark, pages), seed=seed)
-    with publishing(spark, output) as run, training_set(pages) as (examples, _):
-        tree = train_tree(union_splits(examples, "train"), settings, seed)
-        validation_auc = tree.auc(union_splits(examples, "validation"))
-        run.note(**settings._asdict(), train_ms=tree.train_ms, validation_auc=validation_auc)
-        run.write("predictions", tree.predict(examples).drop("vector"))
+    with publishing(spark, output) as run:
+        pages = random_split(_screened(spark, run, pages, strict, n_numeric), seed=seed)
+        with training_set(pages) as (examples, _):
+            tree = train_tree(union_splits(examples, "train"), settings, seed)
+            validation_auc = tree.auc(union_splits(examples, "validation"))
+            run.note(**settings._asdict(), train_ms=tree.train_ms, validation_auc=validation_auc)
+            run.write("predictions", tree.predict(examples).drop("vector"))
     return run
 
 
@@ -139,19 +190,22 @@ def tree_grid_search_job(
     grid: ParameterLists = TREE_GRID,
     seed: int = DEFAULT_SEED,
     parallelism: int = DEFAULT_PARALLELISM,
-    time_each_tree: bool = False,
+    strict: bool = False,
+    n_numeric: int = N_NUMERIC,
 ) -> Run:
     """Publish the trials of the ``grid`` and, as ``model``, the winner refitted with validation.
 
     The split and finished trials are kept in ``progress``, so running the job again on the same
     input continues it.
     """
-    pages, trial_log = keep_split(training_pages(spark, pages), f"{output}/progress", seed)
-    with publishing(spark, output) as run, training_set(pages) as data:
-        search = TreeSearch(data.examples, trial_log, seed)
-        tree, trials = search.grid_and_refit(grid, parallelism, time_each_tree)
-        tree.save(run.path("model"), data.dictionary)
-        test_auc = tree.auc(union_splits(data.examples, "test"))
+    with publishing(spark, output) as run:
+        pages = _screened(spark, run, pages, strict, n_numeric)
+        pages, trial_log = keep_split(pages, f"{output}/progress", seed)
+        with training_set(pages) as data:
+            search = TreeSearch(data.examples, trial_log, seed)
+            tree, trials = search.grid_and_refit(grid, parallelism)
+            test_auc = tree.auc(union_splits(data.examples, "test"))
+        _save_model(run, tree, data.dictionary)
         run.note(**tree.settings._asdict(), test_auc=test_auc)
         run.write("grid", with_winner_metric(trials, "test_auc", test_auc))
     return run
@@ -163,6 +217,21 @@ def training_pages(spark: SparkSession, pages: TableSource) -> DataFrame:
     return materialize(good.select(*TRAINING_COLUMNS), "pages")
 
 
+def _screened(
+    spark: SparkSession, run: Run, pages: TableSource, strict: bool, n_numeric: int
+) -> DataFrame:
+    """As :func:`training_pages`, with the other pages in the run's quarantine."""
+    parsed = without_accepted_text(as_parsed_pages(spark, pages, True, n_numeric)).drop("url")
+    good = screen(materialize(parsed, "pages"), run.path("quarantine"), strict)
+    return good.select(*TRAINING_COLUMNS)
+
+
+def _save_model(run: Run, tree: FittedTree, dictionary: DataFrame) -> PageClassifier:
+    if tree.model is None:
+        run.withheld = "There are no pages to train on."
+    return tree.save(run.path("model"), dictionary)
+
+
 def _scorable(run: Run, parsed: DataFrame, dictionary: DataFrame, strict: bool) -> DataFrame:
     flagged = without_accepted_text(flag_unseen_categories(parsed, dictionary))
     return screen(materialize(flagged, "pages"), run.path("quarantine/unlabeled"), strict)

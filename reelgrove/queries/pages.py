@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelgrove.operators.classifier import features, trees
 from reelgrove.operators.ordering import first_rows
 from reelgrove.plans import classifier as jobs
+from reelgrove.queries.ingest import PARSED_PAGE_LINES_SQL
 from reelgrove.queries.shared import (
     GOOD_PAGES_SQL,
     UNLABELED_PAGES_SQL,
@@ -15,8 +16,8 @@ from reelgrove.queries.shared import (
     saved_classifier,
     saved_tree,
 )
-from reelgrove.sources.pages import parse_page_table
-from reelgrove.sources.tables import MEASURES, read_table
+from reelgrove.sources.pages import parse_page_table, separate_page_files
+from reelgrove.sources.tables import MEASURES, local_table, read_table
 
 PAGE_TABLES = ("labeled_pages", "unlabeled_pages")
 
@@ -188,3 +189,52 @@ def tree_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of the tree in service, traced from its leaf scores."""
     curve = trees.roc_curve(good_labeled_pages(spark, data_dir), saved_tree(spark, data_dir))
     return curve.drop("tree_no")
+
+
+FEATURE_IMPORTANCE_SQL = f"""
+WITH {_LABELED_LEAVES_SQL},
+tree AS (FROM tree_nodes WHERE tree_no = (SELECT max(tree_no) FROM tree_nodes)),
+visits AS (FROM walk JOIN tree USING (tree_no, node_no) JOIN good USING (line_id)),
+reached AS (
+    SELECT node_no, count(*) * entropy(label) AS impurity, avg(label) AS share
+    FROM visits GROUP BY node_no
+),
+gains AS (
+    SELECT feature, count(*) AS n_splits,
+           sum(if(l.share <> r.share, own.impurity - l.impurity - r.impurity, 0)) AS gain
+    FROM tree LEFT JOIN reached own USING (node_no)
+    LEFT JOIN reached l ON l.node_no = 2 * tree.node_no
+    LEFT JOIN reached r ON r.node_no = 2 * tree.node_no + 1
+    WHERE NOT is_leaf GROUP BY feature
+),
+met AS (SELECT feature, count(DISTINCT line_id) AS n FROM visits GROUP BY feature)
+SELECT feature, n_splits, coalesce(n, 0) AS n_pages, gain,
+       gain / nullif(sum(gain) OVER (), 0) AS importance
+FROM gains LEFT JOIN met USING (feature)
+"""
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labeled pages each feature of the tree in service steers, and what it tells."""
+    return trees.feature_importance(good_labeled_pages(spark, data_dir), saved_tree(spark, data_dir))
+
+
+AUC_BY_FILE_SQL = f"""
+WITH RECURSIVE {PARSED_PAGE_LINES_SQL},
+pages AS (FROM parsed WHERE labeled AND reason IS NULL), {_LEAVES_SQL},
+judged AS (
+    SELECT file_name, reason, prediction, try_cast(label AS INT) AS label
+    FROM (SELECT DISTINCT file_name FROM page_lines WHERE starts_with(file_name, 'labeled'))
+    LEFT JOIN parsed USING (file_name) LEFT JOIN newest USING (line_id)
+)
+SELECT file_name, count(reason) AS n_rejected, {_CONFUSION_SQL}
+FROM judged GROUP BY ROLLUP (file_name)
+"""
+
+
+def evaluate_saved_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion counts and AUC of the tree in service per labeled page file, and overall."""
+    labeled, _ = separate_page_files(read_table(spark, data_dir, "page_lines"))
+    no_categories = local_table(spark, [], "category string, idx int")
+    model = trees.PageClassifier(saved_tree(spark, data_dir), no_categories)
+    return jobs.evaluate_classifier_job(spark, model, labeled, output_folder(spark)).tables["files"]

@@ -35,7 +35,7 @@ def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved nodes of a default tree trained on all good labeled pages."""
     pages = read_table(spark, data_dir, "labeled_pages")
     run = jobs.train_classifier_job(spark, pages, output_folder(spark))
-    return run.tables["nodes"].where("n_pages > 0").drop("tree_no", "node_score")
+    return run.tables["nodes"].drop("tree_no", "node_score")
 
 
 def tree_trial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,11 @@ def tree_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC against fit time, as impurity, depth and bins vary one by one."""
     pages = jobs.training_pages(spark, read_table(spark, data_dir, "labeled_pages"))
     with training_set(random_split(pages)) as data:
-        return TreeSearch(data.examples).sweep(TREE_SWEEP_BASE, TREE_SWEEPS)
+        return TreeSearch(data.examples).sweep(TREE_SWEEP_BASE, TREE_SWEEPS).drop("timing")
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 grid trials, with the test AUC of the winner refitted on train and validation."""
     pages = read_table(spark, data_dir, "labeled_pages")
     run = jobs.tree_grid_search_job(spark, pages, output_folder(spark))
-    return run.tables["grid"].drop("train_ms")
+    return run.tables["grid"].drop("train_ms", "timing")

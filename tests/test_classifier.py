@@ -7,9 +7,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
+from reelgrove.operators.classifier import tuning
 from reelgrove.operators.classifier.features import category_dictionary, with_features
-from reelgrove.operators.classifier.training import TreeSettings, train_tree
+from reelgrove.operators.classifier.training import train_tree
 from reelgrove.operators.classifier.trees import PageClassifier, auc, route
 from reelgrove.operators.classifier.tuning import TreeSearch, training_set
 from reelgrove.operators.splits import random_split, union_splits
@@ -18,9 +20,10 @@ from reelgrove.queries import pages as page_queries
 from reelgrove.queries import trees as queries
 from reelgrove.queries.ingest import LOADED_LABELED_PAGES_SQL, LOADED_UNLABELED_PAGES_SQL
 from reelgrove.queries.shared import GOOD_PAGES_SQL, saved_classifier
+from reelgrove.session import session_settings
 from reelgrove.sources.lines import RejectedInputError
 from tests.comparing import rows_of, run_sql
-from tests.helpers import Stopped, stop_at_call, write_lines
+from tests.helpers import Stopped, physical_plan, spy_on, stop_at_call, write_lines
 
 
 def good_pages(data_dir: str) -> list[dict]:
@@ -116,9 +119,11 @@ def test_a_node_table_describes_the_pages_that_walk_it(spark, request, tables):
             assert sum(map(weighted_entropy, children)) < weighted_entropy(labels)
     tests = {(node.feature, node.threshold) for node in nodes.values()}
     assert max(Counter(feature for feature, _ in tests).values()) <= 9
+    correct = sum(reached[number][node.node_class] for number, node in nodes.items() if node.is_leaf)
+    assert correct > 0.75 * nodes[1].n_pages
 
 
-def test_a_reloaded_tree_predicts_like_the_fitted_one(spark, odd_dir, tmp_path):
+def test_a_reloaded_tree_predicts_like_the_fitted_one(spark, odd_dir, tmp_path, request):
     pages = jobs.training_pages(spark, f"{odd_dir}/labeled_pages.parquet")
     with training_set(pages) as data:
         tree = train_tree(data.examples)
@@ -128,28 +133,38 @@ def test_a_reloaded_tree_predicts_like_the_fitted_one(spark, odd_dir, tmp_path):
         columns = ["line_id", "prediction"]
         assert rows_of(routed.select(columns)) == rows_of(fitted.select(columns))
 
+    request.getfixturevalue("nothing_fits")
+    classified = tree.classify(pages, data.dictionary)
+    assert "node_no" not in physical_plan(classified)
+    assert rows_of(classified.select(columns)) == rows_of(routed.select(columns))
+
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_one_class_gives_a_single_leaf(spark, label):
+def test_one_class_gives_a_single_leaf(spark, label, tmp_path):
     pages = spark.range(9).selectExpr(
         "id AS line_id", "'news' AS category", "array(double(id)) AS measures", f"{label} AS label"
     )
     with training_set(pages) as data:
-        [leaf] = train_tree(data.examples).nodes(data.dictionary).collect()
+        [leaf] = train_tree(data.examples).save(str(tmp_path), data.dictionary).nodes.collect()
     assert leaf.is_leaf
     assert (leaf.node_class, leaf.n_pages, leaf.n_evergreen) == (label, 9, 9 * label)
 
 
-def test_trees_cut_from_a_deep_one_score_like_trees_fitted_alone(spark, supplied_dir):
-    pages = random_split(jobs.training_pages(spark, f"{supplied_dir}/labeled_pages.parquet"))
-    depths = (1, 3, 5, 10, 20)
-    with training_set(pages) as data:
-        alone = TreeSearch(data.examples).sweep(TreeSettings("gini", 10, 5), {"max_depth": depths})
-        _, cut = TreeSearch(data.examples).grid(
-            {"impurity": ["gini"], "max_depth": depths, "max_bins": [5]}
+def test_the_fitted_tree_does_not_depend_on_the_cluster(spark, tmp_path, monkeypatch):
+    def nodes_with(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        pages = spark.range(0, 24_000, 1, cores).selectExpr(
+            "id AS line_id",
+            "string(id % 3) AS category",
+            "transform(sequence(1, 3), n -> hash(id, n) / 2e9) AS measures",
+            "int(measures[0] + measures[1] > hash(id) / 2e9) AS label",
         )
-    expected = rows_of(alone.select("max_depth", "auc"))
-    assert rows_of(cut.select("max_depth", "validation_auc")) == expected
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            with training_set(pages) as data:
+                saved = train_tree(data.examples).save(str(tmp_path / str(cores)), data.dictionary)
+        return rows_of(saved.nodes)
+
+    assert nodes_with(2) == nodes_with(7)
 
 
 def test_a_trial_can_be_audited_from_its_rows(spark, data_root):
@@ -163,23 +178,23 @@ def test_a_trial_can_be_audited_from_its_rows(spark, data_root):
     assert reported > 0.65
 
 
-def test_cross_validation_tests_each_contiguous_fold_once(spark, odd_dir):
-    pages = good_pages(odd_dir)
-    results = queries.tree_cross_validation(spark, odd_dir).collect()
+def test_cross_validation_tests_each_contiguous_fold_once(spark, large_dir):
+    pages = good_pages(large_dir)
+    results = queries.tree_cross_validation(spark, large_dir).collect()
     for fold, result in enumerate(results):
         labels = [page["label"] for i, page in enumerate(pages) if i * 5 // len(pages) == fold]
         assert result[:3] == (fold + 1, len(labels), sum(labels))
         rates = result.tp / labels.count(1), result.tn / labels.count(0)
         assert result.auc == pytest.approx(np.mean(rates))
         assert result.mean_auc == pytest.approx(np.mean([other.auc for other in results]))
-    assert len(results) == 5 and results[0].mean_auc > 0.65
+    assert len(results) == 5 and min(result.auc for result in results) > 0.65
 
 
-def test_sweeps_give_equal_settings_equal_results(spark, odd_dir):
-    trials = queries.tree_parameter_sweeps(spark, odd_dir).collect()
+def test_sweeps_give_equal_settings_equal_results(spark, large_dir):
+    trials = queries.tree_parameter_sweeps(spark, large_dir).collect()
     assert [t.parameter for t in trials] == ["impurity"] * 2 + ["max_depth"] * 6 + ["max_bins"] * 6
     assert trials[0][2:] == trials[4][2:] == trials[10][2:]
-    assert all(trial.train_ms > 0 for trial in trials)
+    assert all(trial.train_ms > 0 and trial.auc > 0.58 for trial in trials)
 
 
 def test_a_stopped_grid_search_resumes_and_refits_with_validation(
@@ -190,8 +205,9 @@ def test_a_stopped_grid_search_resumes_and_refits_with_validation(
     stop_at_call(monkeypatch, TreeSearch, "_run_family", 2)
     with pytest.raises(Stopped):
         jobs.tree_grid_search_job(spark, pages, str(tmp_path), grid, parallelism=1)
-    stop_at_call(monkeypatch, TreeSearch, "_run_family", 2)
+    resumed = spy_on(monkeypatch, TreeSearch, "_run_family")
     run = jobs.tree_grid_search_job(spark, pages, str(tmp_path), grid, parallelism=1)
+    assert len(resumed) < 4
 
     trials = sorted(run.tables["grid"].collect())
     assert [trial[1:4] for trial in trials] == list(product(*grid.values()))
@@ -223,13 +239,15 @@ def test_page_files_are_classified_end_to_end(spark, page_files, tmp_path, tune)
     assert ("sweeps" in run.tables) == ("grid" in run.tables) == tune
 
 
-def test_the_standard_grid_has_one_winner_that_beats_chance(spark, odd_dir):
-    trials = sorted(queries.tree_grid_search(spark, odd_dir).collect())
+def test_the_standard_grid_has_one_winner_that_beats_chance(spark, large_dir, monkeypatch):
+    fits = spy_on(monkeypatch, tuning, "train_tree")
+    trials = sorted(queries.tree_grid_search(spark, large_dir).collect())
     grid = product(["gini", "entropy"], [3, 5, 10, 15, 20], [3, 5, 10, 50, 100])
     assert [trial[:4] for trial in trials] == [(n, *point) for n, point in enumerate(grid)]
     [winner] = [trial for trial in trials if trial.is_best]
     assert winner == max(trials, key=lambda trial: (trial.validation_auc, trial.trial))
-    assert winner.test_auc > 0.65
+    assert winner.test_auc > 0.65 and min(trial.validation_auc for trial in trials) > 0.58
+    assert Counter(settings for _, settings, _ in fits) == Counter(t[1:4] for t in [*trials, winner])
 
 
 @pytest.mark.parametrize(
