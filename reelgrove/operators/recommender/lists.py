@@ -6,14 +6,15 @@ Lists run by descending score with ties to the lower id. Scores are not clipped
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgrove.functions.fields import is_finite
+from reelgrove.functions.vectors import dot
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import PAIR, attach_titles
 from reelgrove.operators.recommender.factors import FactorModel
-from reelgrove.operators.recommender.ranking import rank_pairs, shortlist, top_candidates
+from reelgrove.operators.recommender.ranking import rank_pairs, top_candidates
 from reelgrove.operators.splits import with_user_position
 from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import local_table
@@ -42,16 +43,41 @@ def recommend_movies(
 def recommend_users(model: FactorModel, k: int = LIST_LENGTH, recall: float = 1.0) -> DataFrame:
     """The ``k`` best users of every movie.
 
-    With a ``recall`` below 1, users are filtered before any scoring, and at least that share of
-    the returned rows still belongs in the exact lists.
+    With a ``recall`` below 1, each task scores only a shortlist of its users, and about that share
+    of the returned rows belongs in the exact lists.
     """
     movies, users = _movies(model), _users(model)
-    if recall < 1:
-        users = shortlist(movies, users, model.rank, k, recall)
-    lists = top_candidates(movies, users, model.rank, k, few_targets=True)
+    lists = top_candidates(movies, users, model.rank, k, few_targets=True, recall=recall)
     return lists.toDF("movie_id", "rank", "user_id", "score")
 
 
+def similar_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """Each movie's ``k`` nearest others by the cosine of their vectors. Zero vectors have none."""
+    length = F.sqrt(dot("features", "features", model.rank))
+    measured = _movies(model).withColumn("length", length).where(F.col("length") > 0)
+    unit = F.transform("features", lambda value: value / F.col("length"))
+    movies = measured.select("id", unit.alias("features"))
+    others = top_candidates(movies, movies, model.rank, k + 1).where("id != candidate_id")
+    ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("rank")))
+    return ranked.where(F.col("rank") <= k).toDF("movie_id", "rank", "similar_movie_id", "similarity")
+
+
+def with_shared_users(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add to :func:`similar_movies` how many users rated both movies, as ``n_shared_users``.
+
+    A rated movie is paired only with its few neighbours, never with all of its user's movies.
+    """
+    both = ["movie_id", "similar_movie_id"]
+    neighbours = materialize(neighbours, "neighbours")
+    raters = materialize(ratings.select(*PAIR).distinct(), "raters")
+    asked = lookup_join(raters, neighbours.select(both), "movie_id", row_id=["user_id"])
+    also_rated = raters.withColumnRenamed(*both)
+    shared = asked.join(also_rated, also_rated.columns, "left_semi")
+    counts = shared.groupBy(both).agg(F.count("*").alias("n_shared_users"))
+    counted = neighbours.join(counts, both, "left").fillna(0, ["n_shared_users"])
+    return counted.select(*neighbours.columns, "n_shared_users")
+
+
 def titled(lists: DataFrame, titles: DataFrame) -> DataFrame:
     """Put each movie's ``title`` after its id."""
     columns = lists.columns
@@ -82,9 +108,7 @@ def answer_requests(
     :func:`recommend_users` as ``movie_lists``.
     """
     choice = F.col("choice")
-    target = F.when(choice == MOVIES_FOR_USER, F.col("user_id"))
-    target = target.when(choice == USERS_FOR_MOVIE, F.col("movie_id"))
-    asked = requests.select("request_id", "choice", target.alias("target")).dropna()
+    asked = requests.select("request_id", "choice", _target().alias("target")).dropna()
 
     def only_asked(rows: DataFrame, key: str, wanted: str) -> DataFrame:
         targets = asked.where(choice == wanted).select(F.col("target").alias(key)).distinct()
@@ -107,6 +131,16 @@ def answer_requests(
     return answers.select("request_id", "choice", "rank", *PAIR, "title", "score")
 
 
+def unanswered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The requests without an answer, and as ``reason`` what they or the model lacked."""
+    reason = (
+        F.when(_target().isNotNull(), "unknown_target")
+        .when(F.col("choice").isin(MOVIES_FOR_USER, USERS_FOR_MOVIE), "no_target")
+        .otherwise("no_list_asked")
+    )
+    return requests.join(answers, "request_id", "left_anti").withColumn("reason", reason)
+
+
 def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per movie of the model: the users' lists that hold it, those it leads, and its ratings."""
     counts = F.count("*").alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first")
@@ -148,6 +182,12 @@ def ranking_quality(
     )
 
 
+def _target() -> Column:
+    """The id that a request's choice uses."""
+    for_user = F.when(F.col("choice") == MOVIES_FOR_USER, F.col("user_id"))
+    return for_user.when(F.col("choice") == USERS_FOR_MOVIE, F.col("movie_id"))
+
+
 def _users(model: FactorModel) -> DataFrame:
     return model.users.select(F.col("user_id").alias("id"), "features")
 

@@ -1,4 +1,4 @@
-"""Exact ranking of one factor table against another by dot product.
+"""Ranking of one factor table against another by dot product.
 
 Both tables have ``id`` and ``features``. Scores are computed block against block inside tasks, and
 only list entries and counts come out: no table of all pairs ever exists. A side that passes the
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelgrove.functions.matching import RELATIVE_SLACK, best_matches, count_better
+from reelgrove.functions.shortlists import likely_matches
 from reelgrove.functions.vectors import array_constant, dot
 from reelgrove.operators.ordering import number_sorted
 from reelgrove.operators.partitioning import (
@@ -26,8 +27,6 @@ from reelgrove.operators.partitioning import (
 from reelgrove.sources.scratch import materialize
 
 CANDIDATES_PER_BLOCK = 200_000
-PILOT_CANDIDATES = 1000
-QUANTILE_ACCURACY = 10_000
 
 _LIST_SCHEMA = "id bigint, rank int, candidate_id bigint, score double"
 _COUNT_SCHEMA = "id bigint, candidate_id bigint, n_better bigint"
@@ -42,16 +41,17 @@ def top_candidates(
     k: int,
     excluded: DataFrame | None = None,
     few_targets: bool = False,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Each target's ``k`` best candidates: ``id``, ``rank``, ``candidate_id`` and ``score``.
 
     Ties go to the lower candidate id. ``length`` is that of the vectors. ``excluded`` lists
     pairs (``id``, ``candidate_id``) to leave out. ``few_targets`` makes the targets the side
-    to try for a broadcast first.
+    to try for a broadcast first. With a ``recall`` below 1, only about that share is exact.
     """
     if k < 1:
         raise ValueError("k must be positive.")
-    kernel = partial(best_matches, k=k)
+    kernel = partial(best_matches if recall >= 1 else partial(likely_matches, recall=recall), k=k)
     limit = _block_rows(targets, length)
     if few_targets and excluded is None and (block := collect_within(targets, limit)) is not None:
         return _merge_lists(_broadcast_targets(block, candidates, kernel), k)
@@ -97,40 +97,10 @@ def rank_pairs(
     return counts.select("id", "candidate_id", (F.col("n_better") + 1).alias("rank"))
 
 
-def shortlist(
-    targets: DataFrame, candidates: DataFrame, length: int, k: int, recall: float
-) -> DataFrame:
-    """The candidates that suffice for lists in which at least ``recall`` of all entries are exact.
-
-    A pilot ranks only the longest vectors. A score is at most the product of two lengths, so each
-    pilot entry can only be beaten by candidates above a certain length. Keeping all candidates that
-    could beat a ``recall`` share of the entries makes that share exact, on any data.
-    """
-    norm = _norm(length)
-    size = candidates.count()
-    pilot_size = max(k, min(PILOT_CANDIDATES, size // 10)) + 2 * size / QUANTILE_ACCURACY
-    if size <= pilot_size:
-        return candidates
-    pilot_norm = _low_quantile(candidates, norm, 1 - pilot_size / size)
-    pilot = candidates.where(norm >= pilot_norm)
-    entries = top_candidates(targets, pilot, length, k, few_targets=True).join(targets, "id")
-    length_to_beat = F.coalesce(F.try_divide("score", norm), F.lit(pilot_norm))
-    needed_norm = _low_quantile(entries, length_to_beat, 1 - recall)
-    return candidates.where(norm >= min(pilot_norm, needed_norm))
-
-
 def _norm(length: int) -> Column:
     return F.sqrt(dot("features", "features", length))
 
 
-def _low_quantile(rows: DataFrame, value: Column, share: float) -> float:
-    """A value with at most ``share`` of the rows below it, allowing for the sketch's error."""
-    error = 1 / QUANTILE_ACCURACY
-    values = rows.select(value.alias("value"))
-    found = values.approxQuantile("value", [max(0, share - error)], error)
-    return found[0] if found else 0.0
-
-
 def _block_rows(factors: DataFrame, length: int) -> int:
     return broadcast_rows(factors.sparkSession, 8 * (length + 1))
 

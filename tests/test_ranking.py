@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelgrove.functions import matching
-from reelgrove.operators.recommender.ranking import shortlist, top_candidates
+from reelgrove.functions import matching, shortlists
+from reelgrove.operators.recommender.ranking import top_candidates
 from reelgrove.queries import recommendations as queries
 from tests.brute_force import ranked
 from tests.comparing import rows_of, run_sql
+from tests.helpers import spy_on
 
 values = st.sampled_from([0.0, 1.0, -1.0, 0.1, 0.3, 1e-20, 7e10]) | st.floats(-4, 4, width=32)
 vector_lists = st.lists(st.lists(values, min_size=3, max_size=3), min_size=1, max_size=6).flatmap(
@@ -77,21 +78,20 @@ def test_every_route_gives_the_brute_force_lists(spark, either_route, few_target
 
 
 @pytest.mark.parametrize("shape", ["varied lengths", "equal lengths", "longest point away"])
-def test_a_shortlist_keeps_its_recall_on_any_data(spark, shape):
+def test_a_shortlist_keeps_its_recall_on_any_data(monkeypatch, shape):
     draw = np.random.default_rng(1)
-    targets, candidates = draw.normal(1, 0.5, size=(100, 4)), draw.normal(1, 0.5, size=(3000, 4))
+    targets, candidates = draw.normal(1, 0.5, size=(600, 4)), draw.normal(1, 0.5, size=(3000, 4))
     if shape == "equal lengths":
         candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
     if shape == "longest point away":
         candidates[:1000] *= -9
-    targets, candidates = (
-        spark.createDataFrame(as_block(by_id(side))) for side in (targets, candidates)
-    )
-    kept = shortlist(targets, candidates, length=4, k=10, recall=0.9)
-    found, exact = (rows_of(top_candidates(targets, side, 4, 10)) for side in (kept, candidates))
-    assert len(found) == 1000 and len(set(found) & set(exact)) >= 900
-    if shape == "varied lengths":
-        assert kept.count() < 600
+    blocks = as_block(by_id(targets)), as_block(by_id(candidates))
+    monkeypatch.setattr(shortlists, "PAIRS_PER_CONE", 10_000)
+    scored = spy_on(monkeypatch, shortlists, "best_matches")
+    found = rows_of(shortlists.likely_matches(*blocks, k=10, recall=0.9))
+    exact = rows_of(matching.best_matches(*blocks, k=10))
+    assert len(found) == 6000 and len(set(found) & set(exact)) >= 5400
+    assert max(len(shortlist) for _, shortlist, _ in scored[1:]) < 600
 
 
 @pytest.mark.parametrize("tables", ["supplied_dir", "odd_dir", "empty_dir"])
