@@ -5,16 +5,17 @@ only 32-bit ids, puts all ratings of a user or movie into one task, cannot conti
 vectors and shows nothing of its iterations.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
-from reelgrove.operators.partitioning import broadcast_rows, collect_within
-from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix
+from reelgrove.operators.partitioning import collect_within
+from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix, max_broadcast_movies
 from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import rating_cells
 from reelgrove.operators.recommender.long_tail_matrix import LongTailMatrix
@@ -24,24 +25,41 @@ from reelgrove.sources.tables import local_table
 
 
 @contextmanager
-def rating_matrix(
-    ratings: DataFrame, max_rank: int, part: Column | None = None
-) -> Iterator[RatingMatrix]:
-    """Lay out usable ratings for fits of up to ``max_rank``. Models stay valid after the block.
+def rating_layouts(
+    ratings: DataFrame, part: Column | None = None
+) -> Iterator[Callable[[int], RatingMatrix]]:
+    """Give the block a function from a rank to a layout of usable ratings for fits of that rank.
 
-    ``part`` numbers the ratings that a fit may hold out, from 1. The layout depends on whether the
-    movie vectors pass the size check for a broadcast; both layouts give the same numbers.
+    All ranks whose movie vectors pass the size check for a broadcast share one layout, and each
+    higher rank gets its own; all give the same numbers. ``part`` numbers the ratings that a fit may
+    hold out, from 1. Models stay valid after the block.
     """
+    spark = ratings.sparkSession
     cells = rating_cells(ratings, (F.lit(0) if part is None else part).cast("int").alias("part"))
-    per_movie = ratings.groupBy("movie_id").count()
-    max_movies = broadcast_rows(ratings.sparkSession, 8 * (max_rank + 1))
-    if (catalogue := collect_within(per_movie, max_movies)) is not None:
-        matrix = BlockedMatrix(cells, catalogue, max_rank)
-    else:
-        matrix = LongTailMatrix(cells, max_movies, max_rank)
-    with cached(matrix.blocks) as blocks:
-        blocks.count()
-        yield matrix
+    catalogue = collect_within(ratings.groupBy("movie_id").count(), max_broadcast_movies(spark, 1))
+    layouts, lock = {}, threading.Lock()
+
+    def layout_for(rank: int) -> RatingMatrix:
+        limit = max_broadcast_movies(spark, rank)
+        head = limit if catalogue is None or len(catalogue) > limit else None
+        with lock:
+            if head not in layouts:
+                matrix = LongTailMatrix(cells, head) if head else BlockedMatrix(cells, catalogue)
+                caches.enter_context(cached(matrix.blocks)).count()
+                layouts[head] = matrix
+            return layouts[head]
+
+    with ExitStack() as caches:
+        yield layout_for
+
+
+@contextmanager
+def rating_matrix(
+    ratings: DataFrame, rank: int, part: Column | None = None
+) -> Iterator[RatingMatrix]:
+    """The one of the :func:`rating_layouts` for a given rank."""
+    with rating_layouts(ratings, part) as layout_for:
+        yield layout_for(rank)
 
 
 def train_als(

@@ -3,22 +3,25 @@
 Cells are cached in blocks of whole users and never move again. A user has at most one cell per
 movie and part, so even the heaviest fits in a block. In one pass a task solves its users and sums
 its share of the movies' equations. Only those shares are shuffled, so the shuffle does not grow
-with a movie's popularity, and no table of user vectors exists until a model is asked for.
+with a movie's popularity, and no table of user vectors exists until a model is asked for. One pass
+advances as many fits as the limits on broadcasts and on a task's sums allow.
 """
 
 import math
 import pickle
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelgrove.functions.arrow import pack_rows, to_lists, to_matrix, unpack_rows
 from reelgrove.functions.least_squares import build_equations, equations_width, solve_owners
+from reelgrove.operators.partitioning import broadcast_rows
 from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import (
     CELL_SUMS,
@@ -27,21 +30,27 @@ from reelgrove.operators.recommender.fitting import (
     Batches,
     share_batch,
     solve_shares,
-    solve_sorted_shares,
 )
 from reelgrove.operators.recommender.matrix import Fit, HeldOutErrors, Iteration, RatingMatrix
 
 CELLS_PER_BLOCK = 1 << 18
 MAX_RATINGS_PER_TASK = 16_000_000
-# Ratings times rank: with less work than this, a task costs more than it saves.
+MIN_TASKS = 2
+# Ratings times the ranks of all fits: with less work than this, a task costs more than it saves.
 MIN_WORK_PER_TASK = 1_500_000
-# Every task of an iteration sends one set of sums, so their number follows the cores, not the data.
-MAX_TASKS_PER_CORE = 4
+# Blocks are cached in enough partitions for a pass with this much work per rating.
+HEAVY_WORK_PER_RATING = 125
 MAX_SUMMED_BYTES = 256 << 20
-SHARES_PER_BATCH = 10_000
+SHARE_BYTES_PER_BATCH = 8 << 20
 
 _USER_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>"
-_ERRORS_SCHEMA = ", ".join(f"{name} double" for name in HeldOutErrors._fields)
+_ERRORS = HeldOutErrors._fields
+_ERRORS_SCHEMA = "fit bigint, " + ", ".join(f"{name} double" for name in _ERRORS)
+
+
+def max_broadcast_movies(spark: SparkSession, rank: int) -> int:
+    """How many movie vectors may be sent to every task."""
+    return broadcast_rows(spark, 8 * (rank + 1))
 
 
 def max_summed_movies(rank: int) -> int:
@@ -53,16 +62,17 @@ class BlockedMatrix(RatingMatrix):
     """Cells in ``blocks``, which the caller caches and Spark rebuilds if an executor is lost.
 
     ``catalogue`` holds the ``count`` of ratings per ``movie_id``. Movies are known by their place
-    in it, the most rated first. ``before`` and ``after`` are their vectors around one iteration.
+    in it, the most rated first. ``before`` and ``after`` are their vectors around one iteration,
+    with one such matrix per fit where a method takes several.
     """
 
-    def __init__(self, cells: DataFrame, catalogue: pa.Table, max_rank: int):
+    def __init__(self, cells: DataFrame, catalogue: pa.Table):
         self._spark = cells.sparkSession
         catalogue = catalogue.sort_by([("count", "descending"), ("movie_id", "ascending")])
         self._ids, self._counts = np.asarray(catalogue["movie_id"]), np.asarray(catalogue["count"])
         self.movie_ids = self._spark.createDataFrame(catalogue.select(["movie_id"]))
 
-        by_user = cells.repartition(self._tasks(max_rank), "user_id")
+        by_user = cells.repartition(self._tasks(HEAVY_WORK_PER_RATING), "user_id")
         ordered = by_user.sortWithinPartitions("user_id", "movie_id", "part")
         self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), "block binary")
 
@@ -78,66 +88,82 @@ class BlockedMatrix(RatingMatrix):
         shared = self._spark.sparkContext.broadcast(before)
         return self.blocks.mapInArrow(partial(_user_rows, shared, fit), _USER_SCHEMA)
 
-    def summed_shares(self, before: np.ndarray, fit: Fit) -> DataFrame:
+    def shares(self, before: np.ndarray, fit: Fit) -> DataFrame:
         """Each task's share of the equations of every movie, given the users' best vectors."""
-        shared = self._spark.sparkContext.broadcast((self._ids, before))
-        shares = partial(_movie_shares, shared, fit, len(before))
-        return self.blocks.coalesce(self._pass_tasks(fit)).mapInArrow(shares, SHARE_SCHEMA)
+        shared = self._spark.sparkContext.broadcast((self._ids[None], before[None]))
+        return self._shares(shared, before.shape[1], [fit])
 
-    def errors(self, before: np.ndarray, after: np.ndarray, fit: Fit) -> HeldOutErrors:
+    def errors(
+        self, before: np.ndarray, after: np.ndarray, fits: Sequence[Fit]
+    ) -> list[HeldOutErrors]:
         """The errors of the held-out cells. They lie with their users, so this needs no join."""
         shared = self._spark.sparkContext.broadcast((before, after))
-        blocks = self.blocks.coalesce(self._pass_tasks(fit))
-        per_task = blocks.mapInArrow(partial(_task_errors, shared, fit), _ERRORS_SCHEMA).toArrow()
+        blocks = self.blocks.coalesce(self._tasks(before.shape[2] * len(fits)))
+        per_task = blocks.mapInArrow(partial(_task_errors, shared, fits), _ERRORS_SCHEMA)
+        numbers, *sums = (column.to_numpy() for column in per_task.toArrow().columns)
         shared.destroy()
-        return HeldOutErrors(*(math.fsum(column.to_numpy()) for column in per_task.columns))
-
-    def _iterate(self, movies: DataFrame, fit: Fit) -> Iterator[Iteration]:
-        before = self.by_place(movies.toArrow(), fit.rank)
+        totals = ((math.fsum(column[numbers == n]) for column in sums) for n in range(len(fits)))
+        return [HeldOutErrors(*total) for total in totals]
+
+    def _iterate(
+        self, movies: DataFrame, rank: int, fits: Sequence[Fit]
+    ) -> Iterator[Sequence[Iteration]]:
+        start = self.by_place(movies.toArrow(), rank)
+        by_vectors = max_broadcast_movies(self._spark, rank) // max(len(start), 1)
+        by_sums = max_summed_movies(rank) // max(self._summed_movies(rank, MIN_TASKS), 1)
+        size = max(1, min(by_vectors, by_sums))
+        groups = [self._advance(start, fits[n : n + size]) for n in range(0, len(fits), size)]
+        return (list(chain(*steps)) for steps in zip(*groups))
+
+    def _advance(self, start: np.ndarray, fits: Sequence[Fit]) -> Iterator[list[Iteration]]:
+        """Iterate some fits with one pass for all of them."""
+        before = np.stack([start] * len(fits))
         while True:
-            solved = self._solve_movies(before, fit)
-            after = self.by_place(solved, fit.rank)
-            yield Iteration(
-                n_ratings=int(np.sum(solved["n_ratings"])),
-                squared_error=math.fsum(solved["squared_error"].to_numpy()),
-                penalty=math.fsum(solved["penalty"].to_numpy()),
-                model=partial(self._model, before, solved, fit),
-                held_out_errors=partial(self.errors, before, after, fit),
-            )
+            solved = self._solve_movies(before, fits)
+            after = np.stack([self.by_place(movies, start.shape[1]) for movies in solved])
+            all_errors = cache(partial(self.errors, before, after, fits))
+            yield [
+                Iteration(
+                    n_ratings=int(np.sum(movies["n_ratings"])),
+                    squared_error=math.fsum(movies["squared_error"].to_numpy()),
+                    penalty=math.fsum(movies["penalty"].to_numpy()),
+                    model=partial(self._model, before[n], movies, fits[n]),
+                    held_out_errors=lambda n=n, all_errors=all_errors: all_errors()[n],
+                )
+                for n, movies in enumerate(solved)
+            ]
             before = after
 
-    def _solve_movies(self, before: np.ndarray, fit: Fit) -> pa.Table:
-        tasks = self._pass_tasks(fit)
-        # A movie with few ratings per task is cheaper to send as cells than as equations.
-        worth_summing = np.count_nonzero(self._counts > tasks * fit.rank / 4)
-        n_summed = min(worth_summing, max_summed_movies(fit.rank))
-        shared = self._spark.sparkContext.broadcast((self._ids, before))
-        shares = partial(_movie_shares, shared, fit, n_summed)
-        blocks = self.blocks.coalesce(tasks)
-        if tasks == 1:
-            solved = blocks.mapInArrow(partial(_solve_unshuffled, shares, fit.reg), SOLUTION_SCHEMA)
-        else:
-            solvers = min(tasks, self._cores(), len(before))
-            solved = solve_shares(blocks.mapInArrow(shares, SHARE_SCHEMA), fit.reg, solvers)
-        solved = solved.toArrow().rename_columns({"id": "movie_id"})
+    def _solve_movies(self, before: np.ndarray, fits: Sequence[Fit]) -> list[pa.Table]:
+        n_fits, n_movies, rank = before.shape
+        share_ids = np.arange(n_movies * n_fits).reshape(n_movies, n_fits).T
+        shared = self._spark.sparkContext.broadcast((share_ids, before))
+        tasks = self._tasks(rank * n_fits)
+        solvers = max(MIN_TASKS, min(tasks // 2, share_ids.size))
+        shares = self._shares(shared, rank, fits)
+        solved = solve_shares(shares, rank, [fit.reg for fit in fits], solvers).toArrow()
         shared.destroy()
-        return solved
+        places, numbers = np.divmod(solved["id"], n_fits)
+        solved = solved.append_column("movie_id", [self._ids[places]])
+        return [solved.filter(numbers == number) for number in range(n_fits)]
 
-    def _model(self, before: np.ndarray, solved: pa.Table, fit: Fit) -> FactorModel:
-        movies = self._spark.createDataFrame(solved.select(["movie_id", "n_ratings", "features"]))
-        return FactorModel(self.users(before, fit), movies, fit.rank)
+    def _shares(self, shared: Broadcast, rank: int, fits: Sequence[Fit]) -> DataFrame:
+        tasks = self._tasks(rank * len(fits))
+        shares = partial(_movie_shares, shared, fits, self._summed_movies(rank, tasks))
+        return self.blocks.coalesce(tasks).mapInArrow(shares, SHARE_SCHEMA)
 
-    def _pass_tasks(self, fit: Fit) -> int:
-        return min(self._tasks(fit.rank / fit.concurrent_fits), MAX_TASKS_PER_CORE * self._cores())
+    def _summed_movies(self, rank: int, tasks: int) -> int:
+        """A movie with few ratings per task is cheaper to send as cells than as equations."""
+        return min(np.count_nonzero(self._counts > tasks * rank / 4), max_summed_movies(rank))
 
-    def _tasks(self, work_per_rating: float) -> int:
-        n_ratings = int(self._counts.sum())
-        worthwhile = int(n_ratings * work_per_rating / MIN_WORK_PER_TASK)
-        needed = math.ceil(n_ratings / MAX_RATINGS_PER_TASK)
-        return max(1, needed, min(worthwhile, self._cores()))
+    def _model(self, before: np.ndarray, solved: pa.Table, fit: Fit) -> FactorModel:
+        movies = self._spark.createDataFrame(solved.select(["movie_id", "n_ratings", "features"]))
+        return FactorModel(self.users(before, fit), movies, before.shape[1])
 
-    def _cores(self) -> int:
-        return self._spark.sparkContext.defaultParallelism
+    def _tasks(self, work_per_rating: int) -> int:
+        n_ratings, cores = int(self._counts.sum()), self._spark.sparkContext.defaultParallelism
+        worthwhile = n_ratings * work_per_rating // MIN_WORK_PER_TASK
+        return max(MIN_TASKS, math.ceil(n_ratings / MAX_RATINGS_PER_TASK), min(worthwhile, cores))
 
 
 class _Block(NamedTuple):
@@ -195,60 +221,67 @@ def _pack_blocks(movie_ids: np.ndarray, batches: Batches) -> Batches:
         yield pack(pa.Table.from_batches(held))
 
 
-def _solved_blocks(
-    batches: Batches, movie_vectors: np.ndarray, fit: Fit
-) -> Iterator[tuple[_Block, np.ndarray, np.ndarray]]:
-    """Each block, which of its cells train, and its users' vectors (NaN without such cells)."""
+def _blocks(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
         for packed in batch["block"]:
-            block = _Block(*pickle.loads(packed.as_buffer()))
-            trains = block.parts != fit.held_out
-            vectors = np.full((len(block.user_ids), movie_vectors.shape[1]), np.nan)
-            for users, solved in solve_owners(*block.select(trains), movie_vectors, fit.reg):
-                vectors[users] = solved
-            yield block, trains, vectors
+            yield _Block(*pickle.loads(packed.as_buffer()))
+
+
+def _solve_users(block: _Block, movies: np.ndarray, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a block's cells train, and its users' vectors (NaN without such cells)."""
+    trains = block.parts != fit.held_out
+    vectors = np.full((len(block.user_ids), movies.shape[1]), np.nan)
+    for users, solved in solve_owners(*block.select(trains), movies, fit.reg):
+        vectors[users] = solved
+    return trains, vectors
+
+
+def _batch_slices(first: int, stop: int, values_per_row: int) -> Iterator[slice]:
+    step = max(1, SHARE_BYTES_PER_BATCH // (8 * values_per_row))
+    return (slice(start, start + step) for start in range(first, stop, step))
 
 
-def _movie_shares(shared: Broadcast, fit: Fit, n_summed: int, batches: Batches) -> Batches:
+def _movie_shares(
+    shared: Broadcast, fits: Sequence[Fit], n_summed: int, batches: Batches
+) -> Batches:
     """Sum the equations of the first ``n_summed`` movies over a task; pass on the others' cells."""
-    movie_ids, movie_vectors = shared.value
-    sums = np.zeros((n_summed, equations_width(movie_vectors.shape[1])))
-    for block, trains, vectors in _solved_blocks(batches, movie_vectors, fit):
-        users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
-        cut = np.searchsorted(movies, n_summed)
-        for stack, equations in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
-            sums[stack] += equations
-        for first in range(cut, len(cells), SHARES_PER_BATCH):
-            rows = slice(first, first + SHARES_PER_BATCH)
-            numbers = np.hstack([cells[rows], vectors[users[rows]]])
-            yield share_batch(movie_ids[movies[rows]], numbers, summed=False)
-    rated = np.flatnonzero(sums[:, -1])
-    yield share_batch(movie_ids[rated], sums[rated], summed=True)
-
-
-def _solve_unshuffled(shares: partial, reg: float, batches: Batches) -> Batches:
-    """Where the work is too little to divide, there is also nothing to exchange."""
-    table = pa.Table.from_batches(shares(batches))
-    ordered = table.sort_by([("summed", "ascending"), ("id", "ascending")])
-    return solve_sorted_shares(reg, ordered.to_batches(SHARES_PER_BATCH))
+    share_ids, before = shared.value
+    rank = before.shape[2]
+    all_sums = np.zeros((len(fits), n_summed, equations_width(rank)))
+    for block in _blocks(batches):
+        for fit, ids, movie_vectors, sums in zip(fits, share_ids, before, all_sums):
+            trains, vectors = _solve_users(block, movie_vectors, fit)
+            users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
+            cut = np.searchsorted(movies, n_summed)
+            for stack, rows in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
+                sums[stack] += rows
+            for part in _batch_slices(cut, len(cells), rank + len(CELL_SUMS)):
+                numbers = np.hstack([cells[part], vectors[users[part]]])
+                yield share_batch(ids[movies[part]], numbers, summed=False)
+    for ids, sums in zip(share_ids, all_sums):
+        rated = np.flatnonzero(sums[:, -1])
+        for part in _batch_slices(0, len(rated), equations_width(rank)):
+            yield share_batch(ids[rated[part]], sums[rated[part]], summed=True)
 
 
 def _user_rows(shared: Broadcast, fit: Fit, batches: Batches) -> Batches:
-    for block, trains, vectors in _solved_blocks(batches, shared.value, fit):
+    for block in _blocks(batches):
+        trains, vectors = _solve_users(block, shared.value, fit)
         counts = np.bincount(block.users, block.sums[block.kinds, 0] * trains).astype(np.int64)
         users = {"user_id": block.user_ids, "n_ratings": counts, "features": to_lists(vectors)}
         yield pa.record_batch(users).filter(counts > 0)
 
 
-def _task_errors(shared: Broadcast, fit: Fit, batches: Batches) -> Batches:
-    """One row of sums over a task's held-out cells."""
-    before, after = shared.value
-    sums = np.zeros(len(HeldOutErrors._fields))
-    for block, trains, vectors in _solved_blocks(batches, before, fit):
-        users, movies, cells = block.select(~trains)
-        predictions = np.vecdot(vectors[users], after[movies])
-        scored = ~np.isnan(predictions)
-        (n, total, squares), predictions = cells[scored].T, predictions[scored]
-        squared_error = squares - predictions * (2 * total - predictions * n)
-        sums += [values.sum() for values in (cells[:, 0], n, total, squares, squared_error)]
-    yield pa.record_batch(list(sums[:, None]), HeldOutErrors._fields)
+def _task_errors(shared: Broadcast, fits: Sequence[Fit], batches: Batches) -> Batches:
+    """For each fit, one row of sums over a task's held-out cells."""
+    all_sums = np.zeros((len(fits), len(_ERRORS)))
+    for block in _blocks(batches):
+        for fit, before, after, sums in zip(fits, *shared.value, all_sums):
+            trains, vectors = _solve_users(block, before, fit)
+            users, movies, cells = block.select(~trains)
+            predictions = np.vecdot(vectors[users], after[movies])
+            scored = ~np.isnan(predictions)
+            (n, total, squares), predictions = cells[scored].T, predictions[scored]
+            squared_error = squares - predictions * (2 * total - predictions * n)
+            sums += [values.sum() for values in (cells[:, 0], n, total, squares, squared_error)]
+    yield pa.record_batch([np.arange(len(fits)), *all_sums.T], ["fit", *_ERRORS])

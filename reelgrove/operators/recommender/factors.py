@@ -1,6 +1,6 @@
 """A trained recommender as two tables of vectors, and the ratings that it predicts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -110,6 +110,27 @@ def rmse(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return prediction_errors(model, ratings).select(*rmse_columns())
 
 
+def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> DataFrame:
+    """Per named ``model``: the rows that it scores, and its RMSE on those that all of them score."""
+    predictions = {name: F.col(f"prediction_{name}") for name in models}
+    for name, model in models.items():
+        predicted = predict(model, ratings, keep_unscored=True)
+        ratings = predicted.withColumnRenamed("prediction", f"prediction_{name}")
+    is_common = sum(predictions.values()).isNotNull()
+
+    def figures(name: str) -> Column:
+        error = predictions[name] - F.col("rating")
+        return F.struct(
+            F.lit(name).alias("model"),
+            F.count("*").alias("n_rows"),
+            F.count(predictions[name]).alias("n_scored"),
+            F.count_if(is_common).alias("n_common"),
+            F.sqrt(F.avg(F.when(is_common, error * error))).alias("rmse_common"),
+        )
+
+    return ratings.agg(F.array(*map(figures, models)).alias("models")).select(F.inline("models"))
+
+
 def rmse_by_movie(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Per movie: its coverage, and its scored rows' error, mean rating and mean prediction."""
     scored_rating = F.when(F.col("prediction").isNotNull(), F.col("rating"))

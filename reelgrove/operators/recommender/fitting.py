@@ -6,7 +6,7 @@ aggregated like any sum: in part where the ratings are, and in full after a shuf
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -61,33 +61,22 @@ def joined_shares(
 
 
 def share_batch(ids: np.ndarray, numbers: np.ndarray, summed: bool) -> pa.RecordBatch:
-    """Rows for :func:`solve_shares`. All shares of one id must be of the same kind."""
+    """Rows for :func:`solve_shares`."""
     kind = np.full(len(ids), summed)
     return pa.record_batch({"id": ids, "summed": kind, "numbers": pack_rows(numbers)})
 
 
-def solve_shares(shares: DataFrame, reg: float, tasks: int | None = None) -> DataFrame:
-    """Bring each id's shares together, add them up in a repeatable order, and solve."""
+def solve_shares(
+    shares: DataFrame, rank: int, regs: Sequence[float], tasks: int | None = None
+) -> DataFrame:
+    """Bring each id's shares together, add them up in a repeatable order, and solve.
+
+    Several fits are solved at once if their ids take turns: an id gets ``regs[id % len(regs)]``.
+    """
     tagged = shares.withColumn("origin", F.monotonically_increasing_id())
     by_id = tagged.repartition(tasks, "id") if tasks else tagged.repartition("id")
-    ordered = by_id.sortWithinPartitions("summed", "id", "origin")
-    return ordered.mapInArrow(partial(solve_sorted_shares, reg), SOLUTION_SCHEMA)
-
-
-def solve_sorted_shares(reg: float, batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The task of :func:`solve_shares`, for shares sorted by kind and id."""
-
-    def parts() -> Iterator[Equations]:
-        for batch in batches:
-            n_single = batch["summed"].false_count
-            if len(single := batch[:n_single]):
-                numbers = unpack_rows(single["numbers"])
-                yield from _equations_of(single["id"], *np.hsplit(numbers, [len(CELL_SUMS)]))
-            if len(summed := batch[n_single:]):
-                yield np.asarray(summed["id"]), unpack_rows(summed["numbers"])
-
-    for ids, equations in _add_up(parts()):
-        yield _solution_batch(ids, equations, reg)
+    ordered = by_id.sortWithinPartitions("id", "origin")
+    return ordered.mapInArrow(partial(_solve_sorted_shares, rank, np.array(regs)), SOLUTION_SCHEMA)
 
 
 def equation_sums(rank: int) -> Column:
@@ -114,7 +103,33 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_R
     known = model.users.select("user_id")
     cells = rating_cells(lookup_join(ratings, known, "user_id", "left_anti"))
     shares = joined_shares(materialize(cells, "cells"), model.movies, "user_id")
-    return solve_shares(shares, reg).selectExpr("id AS user_id", "n_ratings", "features")
+    solved = solve_shares(shares, model.rank, [reg])
+    return solved.selectExpr("id AS user_id", "n_ratings", "features")
+
+
+def _solve_sorted_shares(rank: int, regs: np.ndarray, batches: Batches) -> Batches:
+    width = equations_width(rank)
+    rows_per_part = max(1, VALUES_PER_PART // width)
+
+    def equations_in(shares: pa.RecordBatch) -> Equations:
+        ids, is_summed = np.asarray(shares["id"]), np.asarray(shares["summed"])
+        if is_summed.all():
+            return ids, unpack_rows(shares["numbers"])
+        cells = unpack_rows(shares["numbers"].filter(~is_summed))
+        found = list(_equations_of(ids[~is_summed], *np.hsplit(cells, [len(CELL_SUMS)])))
+        if is_summed.any():
+            found.append((ids[is_summed], unpack_rows(shares["numbers"].filter(is_summed))))
+        ids, equations = map(np.concatenate, zip(*found))
+        order = np.argsort(ids, kind="stable")
+        return ids[order], equations[order]
+
+    def parts() -> Iterator[Equations]:
+        for batch in batches:
+            for first in range(0, len(batch), rows_per_part):
+                yield equations_in(batch.slice(first, rows_per_part))
+
+    for ids, equations in _add_up(parts()):
+        yield _solution_batch(ids, equations, regs[ids % len(regs)])
 
 
 def _sum_sorted_cells(batches: Batches) -> Batches:
@@ -159,7 +174,9 @@ def _add_up(parts: Iterable[Equations]) -> Iterator[Equations]:
         yield held_ids, held_sums
 
 
-def _solution_batch(ids: np.ndarray, equations: np.ndarray, reg: float) -> pa.RecordBatch:
+def _solution_batch(
+    ids: np.ndarray, equations: np.ndarray, reg: float | np.ndarray
+) -> pa.RecordBatch:
     vectors, squared_error, penalty = solve_equations(equations, reg)
     return pa.record_batch(
         {

@@ -5,18 +5,17 @@ The cells of all other users are stored and meet their vectors in salted joins,
 follows the weight of the long tail and not its length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate, count
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.operators.partitioning import lookup_join, sample_rows, sized
 from reelgrove.operators.ratings import PAIR
-from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix, max_summed_movies
+from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix
 from reelgrove.operators.recommender.factors import FactorModel, predict
 from reelgrove.operators.recommender.fitting import CELL_SUMS, joined_shares, solve_shares
 from reelgrove.operators.recommender.matrix import Fit, HeldOutErrors, Iteration, RatingMatrix
@@ -26,68 +25,68 @@ from reelgrove.sources.scratch import materialize, scratch_folder, scratch_scope
 class LongTailMatrix(RatingMatrix):
     """Each iteration stores its movie vectors, which cuts the lineage."""
 
-    def __init__(self, cells: DataFrame, max_head: int, max_rank: int):
+    def __init__(self, cells: DataFrame, max_head: int):
         cells = materialize(cells, "cells")
         per_movie = materialize(cells.groupBy("movie_id").count(), "movies")
-        head = _most_rated(per_movie, min(max_head, max_summed_movies(max_rank)))
+        head = per_movie.orderBy(F.desc("count"), "movie_id").limit(max_head).toArrow()
 
         def matching(lookup: DataFrame, key: str, how: str) -> DataFrame:
             return lookup_join(cells, lookup.select(key), key, how, row_id=PAIR)
 
         tail = matching(cells.sparkSession.createDataFrame(head), "movie_id", "left_anti")
         raters = sized(tail.select("user_id").distinct())
-        self._head = BlockedMatrix(matching(raters, "user_id", "left_anti"), head, max_rank)
+        self._head = BlockedMatrix(matching(raters, "user_id", "left_anti"), head)
         self._cells = materialize(matching(raters, "user_id", "left_semi"), "tail")
         self._sample = cells.sparkSession.createDataFrame(sample_rows(self._cells.select(*PAIR)))
         self.movie_ids, self.blocks = per_movie.select("movie_id"), self._head.blocks
 
-    def _iterate(self, movies: DataFrame, fit: Fit) -> Iterator[Iteration]:
+    def _iterate(
+        self, movies: DataFrame, rank: int, fits: Sequence[Fit]
+    ) -> Iterator[Sequence[Iteration]]:
+        return zip(*(self._advance(movies, rank, fit) for fit in fits))
+
+    def _advance(self, movies: DataFrame, rank: int, fit: Fit) -> Iterator[Iteration]:
         folder = scratch_folder(movies.sparkSession, "movie-vectors")
         before = store(movies, f"{folder}/0")
         for number in count(1):
             with scratch_scope():
-                users = materialize(self._users(before, fit), "users")
-                from_blocks = self._head.summed_shares(self._of_head(before, fit), fit)
+                users = materialize(self._users(before, rank, fit), "users")
+                from_blocks = self._head.shares(self._of_head(before, rank), fit)
                 shares = self._shares(users, "movie_id", fit).union(from_blocks)
-                solved = solve_shares(shares, fit.reg).withColumnRenamed("id", "movie_id")
+                solved = solve_shares(shares, rank, [fit.reg]).withColumnRenamed("id", "movie_id")
                 after = store(solved, f"{folder}/{number}")
             sums = after.agg(*map(F.sum, ("n_ratings", "squared_error", "penalty"))).fillna(0)
-            model = partial(self._model, before, after, fit)
-            yield Iteration(*sums.first(), model, partial(self._errors, before, after, fit))
+            state = before, after, rank, fit
+            model, errors = partial(self._model, *state), partial(self._errors, *state)
+            yield Iteration(*sums.first(), model, errors)
             before = after
 
-    def _model(self, before: DataFrame, after: DataFrame, fit: Fit) -> FactorModel:
-        users = self._users(before, fit).union(self._head.users(self._of_head(before, fit), fit))
-        return FactorModel(users, after.select("movie_id", "n_ratings", "features"), fit.rank)
+    def _model(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> FactorModel:
+        in_blocks = self._head.users(self._of_head(before, rank), fit)
+        users = self._users(before, rank, fit).union(in_blocks)
+        return FactorModel(users, after.select("movie_id", "n_ratings", "features"), rank)
 
-    def _errors(self, before: DataFrame, after: DataFrame, fit: Fit) -> HeldOutErrors:
+    def _errors(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> HeldOutErrors:
         prediction, (n, total, squares) = F.col("prediction"), map(F.col, CELL_SUMS)
         terms = (n, total, squares, squares - prediction * (2 * total - prediction * n))
         scored_sums = (F.sum(F.when(prediction.isNotNull(), term)) for term in terms)
         test = self._cells.where(F.col("part") == fit.held_out)
         with scratch_scope():
-            model = FactorModel(self._users(before, fit), after, fit.rank).materialized()
+            model = FactorModel(self._users(before, rank, fit), after, rank).materialized()
             predicted = predict(model, test, keep_unscored=True, row_id=PAIR)
             joined = predicted.agg(F.sum(n), *scored_sums).fillna(0).first()
-        in_blocks = self._head.errors(self._of_head(before, fit), self._of_head(after, fit), fit)
+        around = (self._of_head(movies, rank)[None] for movies in (before, after))
+        [in_blocks] = self._head.errors(*around, [fit])
         return HeldOutErrors(*map(sum, zip(joined, in_blocks)))
 
-    def _users(self, before: DataFrame, fit: Fit) -> DataFrame:
-        solved = solve_shares(self._shares(before, "user_id", fit), fit.reg)
+    def _users(self, before: DataFrame, rank: int, fit: Fit) -> DataFrame:
+        solved = solve_shares(self._shares(before, "user_id", fit), rank, [fit.reg])
         return solved.selectExpr("id AS user_id", "n_ratings", "features")
 
     def _shares(self, fixed: DataFrame, key: str, fit: Fit) -> DataFrame:
         train = self._cells.where(F.col("part") != fit.held_out)
         return joined_shares(train, fixed, key, keys_like=self._sample)
 
-    def _of_head(self, movies: DataFrame, fit: Fit) -> np.ndarray:
+    def _of_head(self, movies: DataFrame, rank: int) -> np.ndarray:
         head = movies.join(self._head.movie_ids, "movie_id", "left_semi")
-        return self._head.by_place(head.toArrow(), fit.rank)
-
-
-def _most_rated(per_movie: DataFrame, max_movies: int) -> pa.Table:
-    """The movies above the lowest power of two of raters that leaves at most ``max_movies``."""
-    magnitude = F.floor(F.log2("count"))
-    magnitudes, sizes = zip(*sorted(per_movie.groupBy(magnitude).count().collect(), reverse=True))
-    fitting = [value for value, n in zip(magnitudes, accumulate(sizes)) if n <= max_movies]
-    return per_movie.where(magnitude.isin(fitting)).toArrow()
+        return self._head.by_place(head.toArrow(), rank)

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -25,12 +25,10 @@ class AlsSettings(NamedTuple):
 
 
 class Fit(NamedTuple):
-    """What stays the same through the iterations of one fit; see `RatingMatrix.iterate`."""
+    """How one of several fits of the same rank differs: its regularisation and held-out part."""
 
-    rank: int
     reg: float
-    held_out: int
-    concurrent_fits: int
+    held_out: int = NO_PART
 
 
 class HeldOutErrors(NamedTuple):
@@ -83,29 +81,39 @@ class RatingMatrix(ABC):
     movie_ids: DataFrame
     blocks: DataFrame
 
-    def fit(self, settings: AlsSettings, **options) -> Iteration:
+    def fit(self, settings: AlsSettings, held_out: int = NO_PART, **options) -> Iteration:
         """The last of ``settings.iterations`` iterations; the options are those of `iterate`."""
+        [last] = self.fit_each(settings, [held_out], **options)
+        return last
+
+    def fit_each(
+        self, settings: AlsSettings, held_out: Sequence[int], **options
+    ) -> Sequence[Iteration]:
+        """:meth:`fit` with each of several parts held out, in shared passes."""
         if settings.iterations < 1:
             raise ValueError("At least one iteration is needed.")
-        iterations = self.iterate(settings.rank, settings.reg, **options)
+        fits = [Fit(settings.reg, part) for part in held_out]
+        iterations = self.iterate_together(settings.rank, fits, **options)
         return next(islice(iterations, settings.iterations - 1, None))
 
-    def iterate(
+    def iterate(self, rank: int, reg: float, **options) -> Iterator[Iteration]:
+        """:meth:`iterate_together` for one fit to all ratings."""
+        return (step for [step] in self.iterate_together(rank, [Fit(reg)], **options))
+
+    def iterate_together(
         self,
         rank: int,
-        reg: float,
+        fits: Sequence[Fit],
         seed: int = DEFAULT_SEED,
         start: DataFrame | None = None,
-        held_out: int = NO_PART,
-        concurrent_fits: int = 1,
-    ) -> Iterator[Iteration]:
+    ) -> Iterator[Sequence[Iteration]]:
         """Replace every user's vector and then every movie's, for as long as the caller asks.
 
-        Movies begin with their vector in ``start``. Those without one begin near the first axis,
-        which then carries the mean rating, with noise drawn from their id. ``concurrent_fits``
-        tells how many fits share the cluster.
+        The fits advance in step, and each gives the numbers that it would give alone. Movies begin
+        with their vector in ``start``. Those without one begin near the first axis, which then
+        carries the mean rating, with noise drawn from their id.
         """
-        if rank < 1 or reg <= 0:
+        if rank < 1 or min(fit.reg for fit in fits) <= 0:
             raise ValueError("Rank and regularisation must be positive.")
 
         def starting_value(axis: Column) -> Column:
@@ -117,8 +125,10 @@ class RatingMatrix(ABC):
             movies = movies.join(start.select("movie_id", "features"), "movie_id", "left")
             features = F.coalesce(F.col("features").cast("array<double>"), features)
         movies = movies.select("movie_id", features.alias("features"))
-        return self._iterate(movies, Fit(rank, reg, held_out, concurrent_fits))
+        return self._iterate(movies, rank, fits)
 
     @abstractmethod
-    def _iterate(self, movies: DataFrame, fit: Fit) -> Iterator[Iteration]:
+    def _iterate(
+        self, movies: DataFrame, rank: int, fits: Sequence[Fit]
+    ) -> Iterator[Sequence[Iteration]]:
         """Iterate from the given movie vectors."""

@@ -2,19 +2,18 @@
 
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.operators.ratings import usable_ratings
-from reelgrove.operators.recommender.als import rating_matrix
+from reelgrove.operators.recommender.als import rating_layouts, rating_matrix
 from reelgrove.operators.recommender.factors import FactorModel, predict
-from reelgrove.operators.recommender.matrix import AlsSettings, Iteration, RatingMatrix
+from reelgrove.operators.recommender.matrix import AlsSettings, Fit, Iteration, RatingMatrix
 from reelgrove.operators.splits import (
     FOLDS,
     HOLDOUTS,
@@ -23,7 +22,6 @@ from reelgrove.operators.splits import (
     with_user_position,
 )
 from reelgrove.operators.tuning import Outcome, Search, mean_of_defined
-from reelgrove.session import run_concurrently
 from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import local_table
 
@@ -48,7 +46,8 @@ class AlsSearch(Search):
     """Trials that fit on train and are judged by their RMSE over all validation rows.
 
     A fit with fewer iterations is the beginning of a longer one, so one run per rank and
-    regularisation serves all iteration counts. ``train_ms`` is its time up to the trial's count.
+    regularisation serves all iteration counts. ``train_ms`` is its time up to the trial's count. In
+    a grid, the runs of one rank also share their passes over the ratings.
     """
 
     settings_type = AlsSettings
@@ -56,49 +55,63 @@ class AlsSearch(Search):
     metric_name = "rmse"
     maximize = False
 
-    def __init__(self, matrix: RatingMatrix, log_path: str | None, seed: int):
-        super().__init__(matrix.movie_ids.sparkSession, log_path)
-        self._matrix = matrix
-        self._options = {"seed": seed, "held_out": _VALIDATION_PART}
+    def __init__(
+        self,
+        spark: SparkSession,
+        layout_for: Callable[[int], RatingMatrix],
+        log_path: str | None,
+        seed: int,
+    ):
+        super().__init__(spark, log_path)
+        self._layout_for, self._seed = layout_for, seed
         self._lowest_rmse = math.inf
         self._leader: dict[AlsSettings, Iteration] = {}
 
     def model(self, settings: AlsSettings) -> FactorModel:
         """A trial's model. The best one fitted by this search is at hand; others are refitted."""
-        return (self._leader.get(settings) or self._matrix.fit(settings, **self._options)).model()
+        if settings in self._leader:
+            return self._leader[settings].model()
+        matrix = self._layout_for(settings.rank)
+        return matrix.fit(settings, _VALIDATION_PART, seed=self._seed).model()
 
-    def _family(self, settings: AlsSettings, timed: bool) -> tuple:
-        return settings.rank, settings.reg
+    def _family(self, settings: AlsSettings, may_share: bool) -> tuple:
+        return (settings.rank,) if may_share else (settings.rank, settings.reg)
 
-    def _run_family(self, family: list[AlsSettings], concurrent_fits: int) -> Iterator[Outcome]:
-        rank, _, reg = family[0]
+    def _run_family(self, family: list[AlsSettings]) -> list[Outcome]:
+        rank, regs = family[0].rank, sorted({settings.reg for settings in family})
         wanted = [settings.iterations for settings in family]
         if min(wanted) < 1:
             raise ValueError("At least one iteration is needed.")
-        reached = {}
-        started = time.perf_counter()
-        steps = self._matrix.iterate(rank, reg, concurrent_fits=concurrent_fits, **self._options)
-        for number, step in enumerate(islice(steps, max(wanted)), 1):
-            if number in wanted:
-                reached[number] = step, int(1000 * (time.perf_counter() - started))
-
-        for settings in family:
-            step, train_ms = reached[settings.iterations]
-            rmse = step.held_out_errors().rmse
-            with self._lock:
-                if rmse is not None and rmse < self._lowest_rmse:
-                    self._lowest_rmse, self._leader = rmse, {settings: step}
-            yield Outcome(rmse, train_ms)
+        timing = "shared" if len(regs) > 1 else "alone"
+        fits = [Fit(reg, _VALIDATION_PART) for reg in regs]
+        iterations = self._layout_for(rank).iterate_together(rank, fits, self._seed)
+        outcomes, seconds = {}, 0.0
+        for number in range(1, max(wanted) + 1):
+            started = time.perf_counter()
+            steps = next(iterations)
+            seconds += time.perf_counter() - started
+            for reg, step in zip(regs, steps):
+                if (settings := AlsSettings(rank, number, reg)) in family:
+                    rmse = self._validate(settings, step)
+                    outcomes[settings] = Outcome(rmse, int(1000 * seconds), timing)
+        return [outcomes[settings] for settings in family]
+
+    def _validate(self, settings: AlsSettings, step: Iteration) -> float | None:
+        rmse = step.held_out_errors().rmse
+        with self._lock:
+            if rmse is not None and rmse < self._lowest_rmse:
+                self._lowest_rmse, self._leader = rmse, {settings: step}
+        return rmse
 
 
 @contextmanager
 def als_search(
-    ratings: DataFrame, max_rank: int, log_path: str | None = None, seed: int = DEFAULT_SEED
+    ratings: DataFrame, log_path: str | None = None, seed: int = DEFAULT_SEED
 ) -> Iterator[AlsSearch]:
     """A search on usable ratings that have a ``split``. It never sees the test rows."""
     part = F.when(F.col("split") == "validation", _VALIDATION_PART).otherwise(0)
-    with rating_matrix(union_splits(ratings, "train", "validation"), max_rank, part) as matrix:
-        yield AlsSearch(matrix, log_path, seed)
+    with rating_layouts(union_splits(ratings, "train", "validation"), part) as layout_for:
+        yield AlsSearch(ratings.sparkSession, layout_for, log_path, seed)
 
 
 def cross_validate_als(
@@ -112,13 +125,13 @@ def cross_validate_als(
     numbers = range(1, folds + 1)
     means = rows.agg(*(F.avg(F.when(rows.fold != fold, rows.rating)) for fold in numbers)).first()
 
-    def validate(fold: int) -> tuple:
-        errors = matrix.fit(settings, held_out=fold, concurrent_fits=folds).held_out_errors()
+    def validate(fold: int, fitted: Iteration) -> tuple:
+        errors = fitted.held_out_errors()
         baseline = errors.rmse_of_constant(means[fold - 1] or 0.0)
         return fold, int(errors.n_rows), int(errors.n_scored), errors.rmse, baseline
 
     with rating_matrix(rows, settings.rank, part=rows.fold) as matrix:
-        results = run_concurrently(ratings.sparkSession, validate, numbers, folds)
+        results = list(map(validate, numbers, matrix.fit_each(settings, numbers)))
     mean_rmse = mean_of_defined(rmse for *_, rmse, _ in results)
     return local_table(
         ratings.sparkSession,
@@ -136,10 +149,9 @@ def holdout_predictions(ratings: DataFrame, settings: AlsSettings = AlsSettings(
     rows = numbered.select(*RATING_COLUMNS, F.coalesce(*in_part, F.lit(0)).alias("part"))
     rows = materialize(rows, "holdouts")
 
-    def predict_holdout(name: str) -> DataFrame:
-        model = matrix.fit(settings, held_out=parts[name], concurrent_fits=len(parts)).model()
+    def predict_holdout(name: str, fitted: Iteration) -> DataFrame:
         test = rows.where(rows.part == parts[name])
-        return predict(model.materialized(), test, keep_unscored=True).select(
+        return predict(fitted.model().materialized(), test, keep_unscored=True).select(
             F.lit(name).alias("set_name"),
             *RATING_COLUMNS,
             F.col("prediction").isNotNull().alias("is_scored"),
@@ -147,5 +159,5 @@ def holdout_predictions(ratings: DataFrame, settings: AlsSettings = AlsSettings(
         )
 
     with rating_matrix(rows, settings.rank, part=rows.part) as matrix:
-        sets = run_concurrently(ratings.sparkSession, predict_holdout, parts, len(parts))
-    return reduce(DataFrame.union, sets)
+        fitted = matrix.fit_each(settings, list(parts.values()))
+        return reduce(DataFrame.union, map(predict_holdout, parts, fitted))

@@ -11,7 +11,13 @@ from reelgrove.functions.metrics import error_sums, rmse_columns
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import rating_summary, usable_ratings
 from reelgrove.operators.recommender.als import rating_matrix
-from reelgrove.operators.recommender.factors import FactorModel, rmse, vector_length
+from reelgrove.operators.recommender.factors import (
+    FactorModel,
+    compare_models,
+    prediction_errors,
+    rmse,
+    vector_length,
+)
 from reelgrove.operators.recommender.fitting import DEFAULT_REG, fold_in_users
 from reelgrove.operators.recommender.lists import (
     LIST_LENGTH,
@@ -33,17 +39,20 @@ from reelgrove.operators.splits import split_sizes, union_splits
 from reelgrove.operators.tuning import (
     DEFAULT_PARALLELISM,
     ParameterLists,
+    best_trial,
     fingerprint,
     keep_split,
     with_winner_metric,
 )
 from reelgrove.plans.run import Run, publishing
 from reelgrove.sources.catalogue import as_titles, read_titles
-from reelgrove.sources.lines import LineSource
-from reelgrove.sources.ratings import as_rating_log, read_ratings
-from reelgrove.sources.tables import TableSource, as_table
+from reelgrove.sources.lines import LineSource, file_totals, parse_lines, screen
+from reelgrove.sources.ratings import as_rating_log, parse_ratings, read_ratings
+from reelgrove.sources.tables import TableSource, as_table, local_table
 from reelgrove.sources.versions import Versions
 
+_NO_RATINGS = "There are no ratings to train on."
+
 
 def recommendation_job(
     spark: SparkSession,
@@ -77,6 +86,8 @@ def answer_job(
     for_users: Sequence[int] = (),
     for_movies: Sequence[int] = (),
     k: int = LIST_LENGTH,
+    strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> Run:
     """Publish a saved model's ``answers``, either to a table of requests or for some given ids."""
     if (requests is None) != bool(for_users or for_movies):
@@ -85,7 +96,8 @@ def answer_job(
         requests = requests_for(spark, for_users, for_movies)
     requests = as_table(spark, requests, "rec_requests")
     with publishing(spark, output) as run:
-        run.write("answers", answer_requests(model, requests, as_titles(spark, movies), k))
+        titles = as_titles(spark, movies, run.path("quarantine"), strict, encoding)
+        run.write("answers", answer_requests(model, requests, titles, k))
     return run
 
 
@@ -109,8 +121,7 @@ def als_evaluation_job(
         rows, trial_log = keep_split(rows, f"{output}/progress", seed)
         run.note(**rating_summary(rows).first().asDict(), **split_sizes(rows))
 
-        max_rank = max([ALS_SWEEP_BASE.rank, *grid["rank"], *sweeps.get("rank", ())])
-        with als_search(rows, max_rank, trial_log, seed) as search:
+        with als_search(rows, trial_log, seed) as search:
             run.write("sweeps", search.sweep(ALS_SWEEP_BASE, sweeps))
             winner, trials = search.grid(grid, parallelism)
             model = search.model(winner).in_single_precision()
@@ -119,6 +130,7 @@ def als_evaluation_job(
         test_rmse = rmse(model, union_splits(rows, "test")).first().rmse
         run.note(**winner._asdict(), test_rmse=test_rmse)
         run.write("grid", with_winner_metric(trials, "test_rmse", test_rmse))
+        run.withheld = None if run.report["n_train"] else _NO_RATINGS
     return run
 
 
@@ -128,10 +140,61 @@ def train_recommender_job(
     output: str,
     settings: AlsSettings = AlsSettings(),
     seed: int = DEFAULT_SEED,
+    strict: bool = False,
+) -> Run:
+    """Train on a whole rating log, and publish both factor tables as ``model``.
+
+    If no rating is usable, the current model stays.
+    """
+    with publishing(spark, output) as run:
+        _train_and_save(_usable(spark, run, ratings, strict), run, settings, seed)
+    return run
+
+
+def evaluate_recommender_job(
+    spark: SparkSession, model: FactorModel, ratings: LineSource, output: str, strict: bool = False
+) -> Run:
+    """Report a saved model's RMSE on rating files, and publish it per file as ``files``.
+
+    The row without a ``file_name`` covers all files.
+    """
+    parsed = parse_lines(spark, ratings, parse_ratings)
+    with publishing(spark, output) as run:
+        rows = screen(parsed, run.path("quarantine"), strict)
+        sums = prediction_errors(model, rows, "file_name")
+        totals = file_totals(parsed, parsed, sums, ["n_rows", "n_scored"])
+        run.write_per_file(totals.select("file_name", "n_rejected", *rmse_columns()))
+    return run
+
+
+def promote_recommender_job(
+    spark: SparkSession,
+    ratings: TableSource,
+    later: LineSource,
+    model: FactorModel,
+    output: str,
+    settings: AlsSettings = AlsSettings(),
+    seed: int = DEFAULT_SEED,
+    strict: bool = False,
 ) -> Run:
-    """Train on a whole rating log, and publish both factor tables as ``model``."""
+    """Train a ``candidate``, and publish it as ``model`` only if it beats the saved one.
+
+    Both are judged on the lines of the ``later`` rating files that both can score. On a tie the
+    saved model stays in service. The ``comparison`` is published with them.
+    """
     with publishing(spark, output) as run:
-        _train_and_save(usable_ratings(as_rating_log(spark, ratings)), run, settings, seed)
+        test = read_ratings(spark, later, run.path("quarantine/later"), strict)
+        rows = as_rating_log(spark, ratings, run.path("quarantine/ratings"), strict)
+        candidate = _train_and_save(usable_ratings(rows), run, settings, seed, "candidate")
+        models = {"saved": model, "candidate": candidate}
+        comparison = compare_models(models, test)
+        results = comparison.collect()
+        best = results[best_trial([row.rmse_common for row in results], maximize=False)].model
+        marked = [(*row, row.model == best) for row in results]
+        schema = f"{comparison.schema.toDDL()}, in_service boolean"
+        run.write("comparison", local_table(spark, marked, schema))
+        models[best].save(run.path("model"), {"origin": best})
+        run.note(in_service=best)
     return run
 
 
@@ -143,20 +206,29 @@ def publish_recommendations_job(
     settings: AlsSettings = AlsSettings(),
     k: int = LIST_LENGTH,
     seed: int = DEFAULT_SEED,
+    strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> Run:
     """Retrain, and publish the ``model`` and every user's titled ``lists`` as one version."""
     with publishing(spark, output) as run:
-        model = _train_and_save(usable_ratings(as_rating_log(spark, ratings)), run, settings, seed)
-        run.write("lists", titled(recommend_movies(model, k), as_titles(spark, movies)))
+        titles = as_titles(spark, movies, run.path("quarantine/catalogue"), strict, encoding)
+        rows = as_rating_log(spark, ratings, run.path("quarantine/ratings"), strict)
+        model = _train_and_save(usable_ratings(rows), run, settings, seed)
+        run.write("lists", titled(recommend_movies(model, k), titles))
     return run
 
 
 def holdout_evaluation_job(
-    spark: SparkSession, ratings: TableSource, output: str, settings: AlsSettings = AlsSettings()
+    spark: SparkSession,
+    ratings: TableSource,
+    output: str,
+    settings: AlsSettings = AlsSettings(),
+    strict: bool = False,
 ) -> Run:
     """Publish ``predictions`` for both per-user holdouts, and report each one's RMSE and counts."""
     with publishing(spark, output) as run:
-        predictions = holdout_predictions(as_rating_log(spark, ratings), settings)
+        rows = as_rating_log(spark, ratings, run.path("quarantine"), strict)
+        predictions = holdout_predictions(rows, settings)
         sums = run.write("predictions", predictions).groupBy("set_name").agg(*error_sums())
         for name, errors in sorted(sums.select("set_name", F.struct(*rmse_columns())).collect()):
             run.note(**{name: errors.asDict()})
@@ -169,10 +241,11 @@ def fold_in_job(
     model: FactorModel,
     output: str,
     reg: float = DEFAULT_REG,
+    strict: bool = False,
 ) -> Run:
     """Publish vectors for the ``new_users`` that a model lacks, and a ``model`` that has them."""
     with publishing(spark, output) as run:
-        rows = usable_ratings(as_rating_log(spark, ratings))
+        rows = _usable(spark, run, ratings, strict)
         added = run.write("new_users", fold_in_users(model, rows, reg))
         known = model.users.select("user_id", "features")
         added = added.select("user_id", F.col("features").cast(known.schema["features"].dataType))
@@ -188,6 +261,7 @@ def warm_start_job(
     iterations: int = AlsSettings().iterations,
     reg: float = DEFAULT_REG,
     save_every: int = 5,
+    strict: bool = False,
 ) -> Run:
     """Continue training from saved movie vectors, and publish the result as a new ``model``.
 
@@ -199,32 +273,42 @@ def warm_start_job(
         raise ValueError("At least one iteration is needed.")
     saved = as_table(spark, movie_factors, "movie_factors").select("movie_id", "features")
     settings = AlsSettings(vector_length(saved), iterations, reg)
-    rows = usable_ratings(as_rating_log(spark, ratings)).select(*RATING_COLUMNS)
-    rows = lookup_join(rows, saved.select("movie_id"), "movie_id", "left_semi")
-
-    progress = Versions(spark, f"{output}/progress/{fingerprint(rows)}-{fingerprint(saved)}-{reg}")
-    reached = progress.complete()
-    done = max((number for number in reached if number < iterations), default=0)
-    start = spark.read.parquet(reached[done]) if done else saved
-
-    with publishing(spark, output) as run, rating_matrix(rows, settings.rank) as matrix:
-        steps = matrix.iterate(settings.rank, reg, start=start)
-        for number, step in zip(range(done + 1, iterations + 1), steps):
-            if number % save_every == 0 and number < iterations and number not in reached:
-                with progress.publish(number) as folder:
-                    step.model().movies.write.parquet(folder)
-
-        refreshed = step.model()
-        unrated = saved.join(matrix.movie_ids, "movie_id", "left_anti")
-        movies = refreshed.movies.unionByName(unrated.withColumn("n_ratings", F.lit(0)))
-        replace(refreshed, movies=movies).save(run.path("model"), settings._asdict())
+    with publishing(spark, output) as run:
+        rows = _usable(spark, run, ratings, strict).select(*RATING_COLUMNS)
+        rows = lookup_join(rows, saved.select("movie_id"), "movie_id", "left_semi")
+
+        inputs = f"{fingerprint(rows)}-{fingerprint(saved)}-{reg}"
+        progress = Versions(spark, f"{output}/progress/{inputs}")
+        reached = progress.complete()
+        done = max((number for number in reached if number < iterations), default=0)
+        start = spark.read.parquet(reached[done]) if done else saved
+
+        with rating_matrix(rows, settings.rank) as matrix:
+            steps = matrix.iterate(settings.rank, reg, start=start)
+            for number, step in zip(range(done + 1, iterations + 1), steps):
+                if number % save_every == 0 and number < iterations and number not in reached:
+                    with progress.publish(number) as folder:
+                        step.model().movies.write.parquet(folder)
+
+            refreshed = step.model()
+            unrated = saved.join(matrix.movie_ids, "movie_id", "left_anti")
+            movies = refreshed.movies.unionByName(unrated.withColumn("n_ratings", F.lit(0)))
+            replace(refreshed, movies=movies).save(run.path("model"), settings._asdict())
         run.note(resumed_after=done, train_rmse=step.train_rmse, loss=step.loss)
+        run.withheld = None if step.n_ratings else _NO_RATINGS
     return run
 
 
-def _train_and_save(ratings: DataFrame, run: Run, settings: AlsSettings, seed: int) -> FactorModel:
+def _usable(spark: SparkSession, run: Run, ratings: TableSource, strict: bool) -> DataFrame:
+    return usable_ratings(as_rating_log(spark, ratings, run.path("quarantine"), strict))
+
+
+def _train_and_save(
+    ratings: DataFrame, run: Run, settings: AlsSettings, seed: int, name: str = "model"
+) -> FactorModel:
     parameters = {**settings._asdict(), "seed": seed}
     with rating_matrix(ratings, settings.rank) as matrix:
         fitted = matrix.fit(settings, seed=seed)
         run.note(**parameters, n_ratings=fitted.n_ratings, train_rmse=fitted.train_rmse)
-        return fitted.model().in_single_precision().save(run.path("model"), parameters)
+        run.withheld = None if fitted.n_ratings else _NO_RATINGS
+        return fitted.model().in_single_precision().save(run.path(name), parameters)

@@ -35,7 +35,7 @@ def als_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "rating_lines")
     run = jobs.als_evaluation_job(spark, lines, output_folder(spark))
     trials = run.with_figures("grid", n_train="bigint", n_validation="bigint", n_test="bigint")
-    return trials.drop("train_ms")
+    return trials.drop("train_ms", "timing")
 
 
 def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,13 @@ def retrain_and_publish_recommendations(spark: SparkSession, data_dir: str) -> D
     return run.tables["lists"]
 
 
+def promote_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved recommender beside a newly trained one on later files, with the better marked."""
+    log, later = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_lines")
+    saved, output = saved_recommender(spark, data_dir), output_folder(spark)
+    return jobs.promote_recommender_job(spark, log, later, saved, output).tables["comparison"]
+
+
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings of both per-user holdouts, each predicted from its own base side."""
     log = read_table(spark, data_dir, "ratings")
@@ -61,16 +68,17 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timed fit with the default settings, and its RMSE on a random validation set."""
     settings = AlsSettings()
-    with als_search(random_split(usable_log(spark, data_dir)), settings.rank) as search:
-        row = (*settings, *search.trial(settings))
+    with als_search(random_split(usable_log(spark, data_dir))) as search:
+        outcome = search.trial(settings)
+    row = (*settings, outcome.metric, outcome.train_ms)
     return local_table(spark, [row], f"{search.settings_schema}, rmse double, train_ms bigint")
 
 
 def als_parameter_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE against fit time, as rank, iterations and regularisation vary one by one."""
     rows = random_split(usable_log(spark, data_dir))
-    with als_search(rows, max(ALS_SWEEPS["rank"])) as search:
-        return search.sweep(ALS_SWEEP_BASE, ALS_SWEEPS)
+    with als_search(rows) as search:
+        return search.sweep(ALS_SWEEP_BASE, ALS_SWEEPS).drop("timing")
 
 
 def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgrove.operators.partitioning import lookup_join
 from reelgrove.operators.ratings import PAIR, attach_titles
 from reelgrove.operators.recommender import factors, lists
+from reelgrove.plans import recommender as jobs
 from reelgrove.queries.shared import (
     NUMBERED_RATINGS_SQL,
+    PARSED_RATINGS_SQL,
     PREDICTED_RATINGS_SQL,
     TITLES_SQL,
     USABLE_RATINGS_SQL,
     catalogue_titles,
+    output_folder,
     saved_recommender,
     score_sql,
     usable_log,
@@ -52,6 +56,24 @@ def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.rmse(saved_recommender(spark, data_dir), usable_log(spark, data_dir))
 
 
+RMSE_BY_FILE_SQL = f"""
+WITH {PARSED_RATINGS_SQL}, judged AS (
+    SELECT file_name, reason, ({score_sql("u", "m")} - rating) ** 2 AS squared
+    FROM parsed LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id)
+)
+SELECT file_name, count(reason) AS n_rejected, count(*) - n_rejected AS n_rows,
+       count(squared) AS n_scored, sqrt(sum(squared) / n_rows) AS rmse,
+       sqrt(avg(squared)) AS rmse_scored
+FROM judged GROUP BY ROLLUP (file_name)
+"""
+
+
+def evaluate_saved_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's RMSE and coverage per raw rating file, and overall."""
+    model, lines = saved_recommender(spark, data_dir), read_table(spark, data_dir, "rating_lines")
+    return jobs.evaluate_recommender_job(spark, model, lines, output_folder(spark)).tables["files"]
+
+
 RMSE_BY_MOVIE_SQL = f"""
 WITH {PREDICTED_RATINGS_SQL}, {TITLES_SQL}
 SELECT movie_id, title, count(*) AS n_rows, count(prediction) AS n_scored,
@@ -95,7 +117,7 @@ def top_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten users per movie from a shortlist; at least 95% of the rows are in the exact lists."""
+    """Ten users per movie from shortlists that aim to hold over 95% of the exact lists."""
     return lists.recommend_users(saved_recommender(spark, data_dir), recall=0.95)
 
 
@@ -176,3 +198,34 @@ FROM movie_factors m
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, how many top-ten lists hold it or start with it, beside how often it is rated."""
     return lists.exposure(saved_recommender(spark, data_dir), usable_log(spark, data_dir))
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH {USABLE_RATINGS_SQL}, {TITLES_SQL},
+measured AS (SELECT *, sqrt({score_sql("m", "m")}) AS length FROM movie_factors m WHERE length > 0),
+cosines AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id,
+           {score_sql("a", "b")} / (a.length * b.length) AS similarity
+    FROM measured a JOIN measured b ON a.movie_id <> b.movie_id
+),
+nearest AS (
+    SELECT *, (row_number() OVER best_first)::INT AS rank FROM cosines
+    WINDOW best_first AS (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id)
+    QUALIFY rank <= 10
+),
+raters AS (SELECT movie_id, list(DISTINCT user_id) AS users FROM usable GROUP BY movie_id)
+SELECT nearest.movie_id, rank, similar_movie_id, title AS similar_title, similarity,
+       coalesce(len(list_intersect(own.users, other.users)), 0) AS n_shared_users
+FROM nearest LEFT JOIN raters own USING (movie_id)
+LEFT JOIN raters other ON other.movie_id = similar_movie_id
+LEFT JOIN titles ON titles.movie_id = similar_movie_id
+"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ten most similar ones, with titles and the number of users who rated both."""
+    nearest = lists.similar_movies(saved_recommender(spark, data_dir))
+    counted = lists.with_shared_users(nearest, usable_log(spark, data_dir))
+    titles = catalogue_titles(spark, data_dir).toDF("similar_movie_id", "similar_title")
+    titled = lookup_join(counted, titles, "similar_movie_id", "left", ["movie_id"])
+    return titled.select("movie_id", "rank", *titles.columns, "similarity", "n_shared_users")

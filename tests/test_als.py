@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from reelgrove.operators.partitioning import BROADCAST_LIMIT_SETTING
 from reelgrove.operators.recommender import blocked_matrix
-from reelgrove.operators.recommender.als import rating_matrix, train_als
+from reelgrove.operators.recommender.als import rating_layouts, rating_matrix, train_als
 from reelgrove.operators.recommender.factors import FactorModel, predict, rmse
-from reelgrove.operators.recommender.matrix import AlsSettings
+from reelgrove.operators.recommender.matrix import AlsSettings, Fit
 from reelgrove.operators.splits import random_split, union_splits
 from reelgrove.plans import recommender as jobs
 from reelgrove.queries import streams
 from reelgrove.queries import als as queries
 from reelgrove.queries.shared import saved_recommender, usable_log
+from reelgrove.session import session_settings
 from reelgrove.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, best_vectors, usable_ratings, vectors
 from tests.comparing import rows_of
-from tests.helpers import Stopped, records, session_settings, stop_at_call
+from tests.helpers import Stopped, records, spy_on, stop_at_call
 
 
 def saved_movies(data_dir: str) -> dict:
@@ -69,7 +70,7 @@ def test_many_tasks_blocks_and_batches_change_nothing(
 ):
     monkeypatch.setattr(blocked_matrix, "MAX_RATINGS_PER_TASK", ratings_per_task)
     monkeypatch.setattr(blocked_matrix, "CELLS_PER_BLOCK", 10)
-    monkeypatch.setattr(blocked_matrix, "SHARES_PER_BATCH", 3)
+    monkeypatch.setattr(blocked_matrix, "SHARE_BYTES_PER_BATCH", 320)
     monkeypatch.setattr(blocked_matrix, "MAX_SUMMED_BYTES", 3000)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         check_two_iterations(spark, odd_dir)
@@ -98,6 +99,49 @@ def test_stray_movie_ids_send_only_their_raters_through_joins(spark):
     assert_same_vectors(tail_movies, movies)
 
 
+def test_every_stage_of_an_iteration_has_several_tasks(spark, supplied_dir):
+    context = spark.sparkContext
+    with rating_matrix(usable_log(spark, supplied_dir), 5) as matrix:
+        steps = matrix.iterate(5, 0.1)
+        next(steps)
+        context.setJobGroup("one-iteration", "")
+        next(steps)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    spark_jobs = map(status.getJobInfo, status.getJobIdsForGroup("one-iteration"))
+    stages = [status.getStageInfo(stage) for job in spark_jobs for stage in job.stageIds]
+    tasks = [stage.numTasks for stage in stages if stage.numCompletedTasks]
+    assert len(tasks) >= 2 and min(tasks) >= 2
+
+
+@pytest.mark.parametrize(("summed_bytes", "passes"), [(2**20, 2), (600, 6)])
+def test_fits_in_shared_passes_equal_separate_ones(
+    spark, odd_dir, monkeypatch, summed_bytes, passes
+):
+    def figures(step) -> tuple:
+        return step.n_ratings, step.loss, *step.held_out_errors()
+
+    monkeypatch.setattr(blocked_matrix, "MAX_SUMMED_BYTES", summed_bytes)
+    fits = [Fit(0.05, 1), Fit(2.0, 1), Fit(0.05, 2)]
+    with rating_matrix(usable_log(spark, odd_dir), 3, part=F.col("line_id") % 5) as matrix:
+        alone = [figures(matrix.fit(AlsSettings(3, 2, fit.reg), fit.held_out)) for fit in fits]
+        solved = spy_on(monkeypatch, blocked_matrix.BlockedMatrix, "_solve_movies")
+        _, together = islice(matrix.iterate_together(3, fits), 2)
+        assert list(map(figures, together)) == list(map(pytest.approx, alone))
+    assert len(solved) == passes
+
+
+def test_a_high_rank_does_not_choose_the_layout_of_lower_ones(spark):
+    rows = spark.range(300).selectExpr("id % 7 AS user_id", "id % 40 AS movie_id", "3D AS rating")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(40 * 8 * 26)}):
+        with rating_layouts(rows) as layout_for:
+            beyond = layout_for(26)
+            assert layout_for(5) is layout_for(25) is not beyond
+            assert type(layout_for(25)) is blocked_matrix.BlockedMatrix
+            assert beyond._head.movie_ids.count() == 38
+
+
 def test_losing_the_cached_blocks_during_a_fit_changes_nothing(spark, odd_dir):
     with rating_matrix(usable_log(spark, odd_dir), 3) as matrix:
         undisturbed = matrix.fit(AlsSettings(3, 2, 0.1)).model()

@@ -18,6 +18,7 @@ from reelgrove.plans import recommender as jobs
 from reelgrove.plans.run import Run
 from reelgrove.queries import als as queries
 from reelgrove.queries.ingest import LOADED_RATINGS_SQL, LOADED_TITLES_SQL
+from reelgrove.queries.shared import usable_log
 from reelgrove.sources.ratings import as_rating_log
 from reelgrove.sources.versions import Versions
 from tests.brute_force import ranked, usable_ratings, vectors
@@ -86,12 +87,12 @@ def test_a_stopped_evaluation_skips_finished_trials(spark, rating_file, tmp_path
             spark, rating_file, output, grid, {"iterations": (1, 2)}, parallelism=1
         )
 
-    def recording(search, family, concurrent_fits):
+    def recording(search, family):
         fitted.extend(family)
-        return run_family(search, family, concurrent_fits)
+        return run_family(search, family)
 
     monkeypatch.setattr(AlsSearch, "_run_family", recording)
-    stop_at_call(monkeypatch, AlsSearch, "_run_family", 5)
+    stop_at_call(monkeypatch, AlsSearch, "_run_family", 3)
     with pytest.raises(Stopped):
         evaluate()
     run = evaluate()
@@ -103,9 +104,10 @@ def test_a_stopped_evaluation_skips_finished_trials(spark, rating_file, tmp_path
     assert winner == min(trials, key=lambda trial: trial.validation_rmse)
     assert [trial.test_rmse is not None for trial in trials] == [trial.is_best for trial in trials]
     assert run.report["n_train"] + run.report["n_validation"] + run.report["n_test"] == 1000
-    assert run.tables["sweeps"].where("train_ms > 0").count() == 2
+    assert run.tables["sweeps"].where("train_ms > 0 AND timing = 'alone'").count() == 2
+    assert {trial.timing for trial in trials} == {"shared"}
 
-    rows = random_split(as_rating_log(spark, rating_file))
+    rows = random_split(as_rating_log(spark, rating_file, str(tmp_path / "bad")))
     on_its_own = train_als(union_splits(rows, "train"), AlsSettings(*winner[1:4]))
     for split, reported in (("validation", winner.validation_rmse), ("test", winner.test_rmse)):
         measured = rmse(on_its_own, union_splits(rows, split)).first().rmse
@@ -169,18 +171,53 @@ def test_exactly_the_requests_for_rated_ids_are_answered(spark, odd_dir):
     assert all(answer.title == titles.get(answer.movie_id) for answer in answers)
 
 
-def test_the_standard_grid_has_one_winner_that_beats_the_mean(spark, supplied_dir):
-    trials = sorted(queries.als_evaluation_job(spark, supplied_dir).collect())
+def test_the_standard_grid_has_one_winner_that_beats_the_mean(spark, large_dir):
+    trials = sorted(queries.als_evaluation_job(spark, large_dir).collect())
     grid = product(range(5, 30, 5), range(5, 30, 5), [0.05, 0.1, 1, 5, 10])
     assert [trial[:4] for trial in trials] == [(n, *point) for n, point in enumerate(grid)]
     [winner] = [trial for trial in trials if trial.is_best]
     assert winner == min(trials, key=lambda trial: trial.validation_rmse)
-    stars = run_sql(supplied_dir, LOADED_RATINGS_SQL)["rating"]
+    stars = run_sql(large_dir, LOADED_RATINGS_SQL)["rating"]
     assert winner.n_train + winner.n_validation + winner.n_test == len(stars)
-    assert winner.test_rmse < np.std(stars)
+    assert winner.test_rmse < 0.85 * np.std(stars)
 
 
 def test_every_user_with_a_usable_rating_gets_a_published_list(spark, odd_dir):
     lists = queries.retrain_and_publish_recommendations(spark, odd_dir)
     users = sorted({row["user_id"] for row in usable_ratings(odd_dir)})
     assert rows_of(lists.select("user_id", "rank")) == list(product(users, range(1, 11)))
+
+
+def test_a_published_model_fits_its_ratings_and_lists_good_movies(spark, supplied_dir, tmp_path):
+    inputs = f"{supplied_dir}/ratings.parquet", f"{supplied_dir}/movies.parquet"
+    run = jobs.publish_recommendations_job(spark, *inputs, str(tmp_path))
+    stars = [row["rating"] for row in usable_ratings(supplied_dir)]
+    errors = rmse(FactorModel.load(spark, run.path("model")), usable_log(spark, supplied_dir)).first()
+    assert errors.n_scored == len(stars) and errors.rmse < 0.75 * np.std(stars)
+    assert np.mean(rows_of(run.tables["lists"].select("score"))) > np.mean(stars)
+
+
+def test_a_candidate_trained_on_the_log_replaces_the_old_model(spark, supplied_dir):
+    candidate, saved = sorted(queries.promote_recommender_job(spark, supplied_dir).collect())
+    log, later = usable_ratings(supplied_dir), run_sql(supplied_dir, LOADED_RATINGS_SQL).to_pylist()
+
+    def scored(users: list[dict], movies: list[dict]) -> np.ndarray:
+        users, movies = {row["user_id"] for row in users}, {row["movie_id"] for row in movies}
+        return np.array([row["user_id"] in users and row["movie_id"] in movies for row in later])
+
+    new = scored(log, log)
+    old = scored(records(supplied_dir, "user_factors"), records(supplied_dir, "movie_factors"))
+    assert candidate[:4] == ("candidate", len(later), new.sum(), (new & old).sum())
+    assert saved[:4] == ("saved", len(later), old.sum(), (new & old).sum())
+    assert candidate.rmse_common < 0.85 * np.std([row["rating"] for row in log])
+    assert saved.in_service != candidate.in_service == (candidate.rmse_common < saved.rmse_common)
+
+
+def test_a_worse_candidate_is_saved_but_not_put_in_service(spark, rating_file, tmp_path):
+    first = jobs.train_recommender_job(spark, rating_file, str(tmp_path), AlsSettings(3, 3, 0.01))
+    saved = FactorModel.load(spark, first.path("model"))
+    arguments = rating_file, rating_file, saved, str(tmp_path), AlsSettings(1, 1, 5.0)
+    run = jobs.promote_recommender_job(spark, *arguments)
+    assert run.report["in_service"] == "saved"
+    assert rows_of(FactorModel.load(spark, run.path("model")).users) == rows_of(saved.users)
+    assert FactorModel.load(spark, run.path("candidate")).rank == 1

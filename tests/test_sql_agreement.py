@@ -3,8 +3,9 @@
 import pytest
 
 from reelgrove.queries import ingest, pages, ratings, recommendations, streams, words
+from reelgrove.session import session_settings
 from tests.comparing import assert_same_table, run_sql
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import physical_plan
 
 SQL = {
     words.tokenize_lines: words.TOKENS_SQL,
@@ -38,6 +39,10 @@ SQL = {
     recommendations.holdout_ranking_quality: recommendations.RANKING_QUALITY_SQL,
     recommendations.join_predictions: recommendations.RATED_RECOMMENDATIONS_SQL,
     recommendations.recommendation_exposure: recommendations.EXPOSURE_SQL,
+    recommendations.evaluate_saved_recommender_job: recommendations.RMSE_BY_FILE_SQL,
+    recommendations.similar_movies: recommendations.SIMILAR_MOVIES_SQL,
+    pages.evaluate_saved_classifier_job: pages.AUC_BY_FILE_SQL,
+    pages.tree_feature_importance: pages.FEATURE_IMPORTANCE_SQL,
     pages.category_dictionary: pages.CATEGORY_DICTIONARY_SQL,
     pages.page_feature_vectors: pages.TRAINING_VECTORS_SQL,
     pages.scoring_feature_vectors: pages.SCORING_VECTORS_SQL,
