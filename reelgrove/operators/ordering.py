@@ -1,7 +1,8 @@
 """Row numbers over a whole table or a heavy group, without sorting either in one task.
 
 Rows are cut into consecutive ranges. Each range is numbered on its own, and the sizes of the
-earlier ranges are added.
+earlier ranges are added. The cuts come from a ``sample`` of the rows, which a job that numbers one
+table in several ways can draw once and pass in.
 """
 
 import math
@@ -31,9 +32,10 @@ _SERIAL = "_serial"
 class InputOrder:
     """Positions of a table's rows, from 1, by a numeric column that is unique and never null."""
 
-    def __init__(self, rows: DataFrame, order_by: str = "line_id"):
+    def __init__(self, rows: DataFrame, order_by: str = "line_id", sample: pa.Table | None = None):
         self._order_by = order_by
-        self._ranged = _with_range(rows, order_by, sample_rows(rows.select(order_by)))
+        sample = sample_rows(rows.select(order_by)) if sample is None else sample
+        self._ranged = _with_range(rows, order_by, sample)
         sizes = dict(self._ranged.groupBy(_RANGE).count().collect())
         ranges = range(max(sizes, default=0) + 1)
         self._offsets = [0, *accumulate(sizes.get(number, 0) for number in ranges)]
@@ -61,12 +63,14 @@ class InputOrder:
         return ranged.withColumn("position", earlier + within).drop(_RANGE)
 
 
-def number_within(rows: DataFrame, key: str, name: str, order_by: str = "line_id") -> DataFrame:
+def number_within(
+    rows: DataFrame, key: str, name: str, order_by: str = "line_id", sample: pa.Table | None = None
+) -> DataFrame:
     """Add ``name``: each row's number, from 1, among the rows of its key; null for a null key.
 
     Only hot keys are cut into ranges, so the table is shuffled once and the offsets stay few.
     """
-    sample = sample_rows(rows.select(key, order_by))
+    sample = sample_rows(rows.select(key, order_by)) if sample is None else sample
     hot = hot_keys(rows.sparkSession, sample.select([key])).selectExpr(key, "true AS _is_hot")
     ranged = _with_range(rows, order_by, sample)
 

@@ -69,10 +69,14 @@ def spread(rows: DataFrame, row_id: Sequence[str] = ("line_id",)) -> DataFrame:
     return rows.repartition(tasks, *row_id) if needs_dealing else rows
 
 
-def sample_rows(rows: DataFrame) -> pa.Table:
-    """A uniform sample with some tens of rows per slice, however large the table is."""
+def sample_rows(rows: DataFrame, n_rows: int | None = None) -> pa.Table:
+    """A uniform sample with some tens of rows per slice, however large the table is.
+
+    The table is counted unless ``n_rows`` is given.
+    """
     wanted = SAMPLED_ROWS_PER_SLICE * slice_count(rows.sparkSession)
-    return rows.sample(wanted / max(rows.count(), wanted), seed=0).toArrow()
+    n_rows = rows.count() if n_rows is None else n_rows
+    return rows.sample(wanted / max(n_rows, wanted), seed=0).toArrow()
 
 
 def hot_keys(spark: SparkSession, sample: pa.Table) -> DataFrame:

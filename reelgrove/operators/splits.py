@@ -6,17 +6,20 @@ Every operator adds a column that names a row's set, and keeps all rows.
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED, portable_uniform, uniform
 from reelgrove.operators.ordering import InputOrder, number_within
+from reelgrove.operators.partitioning import sample_rows
 from reelgrove.sources.scratch import materialize
 
 SPLIT_WEIGHTS = {"train": 0.8, "validation": 0.1, "test": 0.1}
 FOLDS = 5
 # The standard holdouts: which of each user's ratings they test on, counted from 1.
 HOLDOUTS = {"ua": (1, 10), "ub": (11, 20)}
+EVALUATION_SETS = (*(f"u{fold}" for fold in range(1, FOLDS + 1)), *HOLDOUTS)
 
 
 def random_split(
@@ -60,20 +63,24 @@ def kfold_split(rows: DataFrame, folds: int = FOLDS, order_by: str = "line_id")
     return order.numbered().withColumn("test_fold", fold)
 
 
-def fold_column(rows: DataFrame, folds: int = FOLDS, order_by: str = "line_id") -> Column:
+def fold_column(
+    rows: DataFrame, folds: int = FOLDS, order_by: str = "line_id", sample: pa.Table | None = None
+) -> Column:
     """The folds of :func:`kfold_split` as an expression, for callers that need no positions.
 
     Only the first key of each fold is looked up, so the table is not shuffled.
     """
-    order = InputOrder(rows.select(order_by), order_by)
+    order = InputOrder(rows.select(order_by), order_by, sample)
     starts = [(fold * order.size + folds - 1) // folds + 1 for fold in range(1, folds)]
     first_keys = order.keys_at([start for start in starts if start <= order.size])
     return sum(((F.col(order_by) >= key).cast("int") for key in first_keys), F.lit(1))
 
 
-def with_user_position(rows: DataFrame, user: str = "user_id") -> DataFrame:
+def with_user_position(
+    rows: DataFrame, user: str = "user_id", sample: pa.Table | None = None
+) -> DataFrame:
     """Add ``user_position``: the running count of the row's user in input order."""
-    return number_within(rows, user, "user_position")
+    return number_within(rows, user, "user_position", sample=sample)
 
 
 def side(is_test: Column) -> Column:
@@ -107,11 +114,11 @@ def user_holdout(
     return sides.withColumn("side", side(is_candidate & (F.col("line_id") <= last_line_id)))
 
 
-def evaluation_sets(rows: DataFrame) -> dict[str, Column]:
-    """Whether a row is a test row of each standard set: folds ``u1`` to ``u5``, ``ua`` and ``ub``.
-
-    The conditions are never null. They read ``line_id`` and the column of `with_user_position`.
-    """
-    fold = fold_column(rows)
-    by_fold = {f"u{number}": fold == number for number in range(1, FOLDS + 1)}
-    return by_fold | {name: holdout_side(*span) == "test" for name, span in HOLDOUTS.items()}
+def with_evaluation_sets(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add a column for each of the ``EVALUATION_SETS``, which says whether the row is a test row."""
+    sample = sample_rows(rows.select("user_id", "line_id"), n_rows)
+    fold = fold_column(rows, sample=sample)
+    is_test = [fold == number for number in range(1, FOLDS + 1)]
+    is_test += [holdout_side(*span) == "test" for span in HOLDOUTS.values()]
+    numbered = with_user_position(rows, sample=sample)
+    return numbered.withColumns(dict(zip(EVALUATION_SETS, is_test))).drop("user_position")
