@@ -1,5 +1,6 @@
 """Serving, watching and refreshing the recommender while ratings and requests arrive."""
 
+import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -17,13 +18,13 @@ from reelgrove.operators.recommender.lists import (
     LIST_LENGTH,
     answer_requests,
     recommend_users,
+    unanswered_requests,
 )
 from reelgrove.operators.recommender.matrix import AlsSettings
 from reelgrove.session import cached
-from reelgrove.sources import files
 from reelgrove.sources.catalogue import as_titles
 from reelgrove.sources.incremental import IncrementalTable
-from reelgrove.sources.scratch import scratch_folder, store
+from reelgrove.sources.scratch import ScratchSlot
 from reelgrove.sources.tables import SCHEMAS, TableSource, as_table
 from reelgrove.sources.versions import Versions
 from reelgrove.streaming.feeds import Stream, start_batches
@@ -34,6 +35,12 @@ def answers_table(spark: SparkSession, output: str) -> IncrementalTable:
     return IncrementalTable(spark, f"{output}/answers", f"{ANSWER_SCHEMA}, model_version bigint")
 
 
+def unanswered_table(spark: SparkSession, output: str) -> IncrementalTable:
+    """The requests that got no answer, as they arrived and with the ``reason``."""
+    schema = f"{SCHEMAS['rec_requests']}, reason string"
+    return IncrementalTable(spark, f"{output}/unanswered", schema)
+
+
 def serve_requests(
     requests: DataFrame,
     model: FactorModel,
@@ -41,9 +48,12 @@ def serve_requests(
     output: str,
     k: int = LIST_LENGTH,
     every: str | None = None,
+    strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> Stream:
-    """Append to ``answers`` once per request, however late or often it is delivered."""
-    return _serve(requests, lambda _: model, lambda: None, movies, output, k, every)
+    """Append each request once to ``answers`` or ``unanswered``, however late or often it comes."""
+    titles = _titles(requests.sparkSession, movies, output, strict, encoding)
+    return _serve(requests, lambda _: model, lambda: None, titles, output, k, every)
 
 
 def serve_from_newest(
@@ -53,6 +63,8 @@ def serve_from_newest(
     output: str,
     k: int = LIST_LENGTH,
     every: str | None = None,
+    strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> Stream:
     """As :func:`serve_requests`, but each batch takes the newest model of :func:`retrain`.
 
@@ -67,7 +79,8 @@ def serve_from_newest(
     def load(version: int) -> FactorModel:
         return FactorModel.load(spark, versions.complete()[version])
 
-    return _serve(requests, load, lambda: max(versions.complete()), movies, output, k, every)
+    titles = _titles(spark, movies, output, strict, encoding)
+    return _serve(requests, load, lambda: max(versions.complete()), titles, output, k, every)
 
 
 def model_versions(spark: SparkSession, output: str) -> Versions:
@@ -79,33 +92,31 @@ def retrain(
     ratings: DataFrame,
     output: str,
     settings: AlsSettings = AlsSettings(),
-    min_growth: float = 0.25,
-    refresh_iterations: int = 5,
     every: str | None = None,
 ) -> Stream:
-    """Append usable ratings to ``log``, and publish a version of ``models`` when it has grown.
+    """Append usable ratings to ``log``, and publish a version of ``models`` after each such batch.
 
-    Retraining waits until the log is ``min_growth`` larger than at the last fit, which keeps all
-    training linear in the log's size. Only the first fit is a full one; later ones continue from
-    the newest movie vectors for ``refresh_iterations``.
+    So ``every`` is the time between models, however few ratings arrive in it. Each fit runs all
+    its iterations on the whole log, starting from the newest movie vectors of the same rank.
     """
     spark = ratings.sparkSession
     log = IncrementalTable(spark, f"{output}/log", SCHEMAS["ratings"])
     models = model_versions(spark, output)
 
+    def newest_movies() -> DataFrame | None:
+        folders = models.known()
+        newest = FactorModel.load(spark, folders[max(folders)]) if folders else None
+        return newest.movies if newest and newest.rank == settings.rank else None
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if version in models.known() or batch.isEmpty():
+            return
         log.add(batch, batch_id)
-        rows = log.read()
-        size, trained_on, start, fit = rows.count(), 0, None, settings
-        if models.complete():
-            folder = models.current()
-            trained_on = files.read_json(spark, f"{folder}/parameters.json")["n_ratings"]
-            start = spark.read.parquet(f"{folder}/movies")
-            fit = settings._replace(iterations=refresh_iterations)
-        if size > (1 + min_growth) * trained_on:
-            with models.publish() as folder, rating_matrix(rows, fit.rank) as matrix:
-                model = matrix.fit(fit, start=start).model().in_single_precision()
-                model.save(folder, {**fit._asdict(), "n_ratings": size})
+        with models.publish(version) as folder, rating_matrix(log.read(), settings.rank) as matrix:
+            fitted = matrix.fit(settings, start=newest_movies())
+            figures = {"n_ratings": fitted.n_ratings, "train_rmse": fitted.train_rmse}
+            fitted.model().in_single_precision().save(folder, {**settings._asdict(), **figures})
 
     return Stream(start_batches(usable_ratings(ratings), output, process, every), {"log": log})
 
@@ -174,19 +185,19 @@ def _serve(
     requests: DataFrame,
     model_for: Callable[[int | None], FactorModel],
     newest_version: Callable[[], int | None],
-    movies: TableSource,
+    titles: DataFrame,
     output: str,
     k: int,
     every: str | None,
 ) -> Stream:
     answers = answers_table(requests.sparkSession, output)
-    titles = as_titles(requests.sparkSession, movies)
-    lists_folder = scratch_folder(requests.sparkSession, "movie-lists")
+    unanswered = unanswered_table(requests.sparkSession, output)
+    current_lists = ScratchSlot(requests.sparkSession, "movie-lists")
 
     @lru_cache(maxsize=1)
     def prepared(version: int | None) -> tuple[FactorModel, DataFrame]:
         model = model_for(version)
-        return model, store(recommend_users(model, k), f"{lists_folder}/{version or 0}")
+        return model, current_lists.replace(recommend_users(model, k))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -196,9 +207,19 @@ def _serve(
                 lists = answer_requests(model, batch, titles, k, movie_lists)
                 lists = lists.withColumn("model_version", F.lit(version).cast("bigint"))
                 answers.add(lists, batch_id)
+                # After a stop, the stored answers may be those of an older model.
+                unanswered.add(unanswered_requests(batch, answers.read_batch(batch_id)), batch_id)
 
     first_deliveries = requests.dropDuplicates(["request_id"])
-    return Stream(start_batches(first_deliveries, output, process, every), {"answers": answers})
+    query = start_batches(first_deliveries, output, process, every)
+    return Stream(query, {"answers": answers, "unanswered": unanswered})
+
+
+def _titles(
+    spark: SparkSession, movies: TableSource, output: str, strict: bool, encoding: str
+) -> DataFrame:
+    """Every start reads the catalogue anew, and so has a quarantine of its own."""
+    return as_titles(spark, movies, f"{output}/quarantine/{uuid.uuid4().hex}", strict, encoding)
 
 
 def _advance_state(batch: DataFrame) -> None:

@@ -11,7 +11,7 @@ from reelgrove.queries import streams as queries
 from reelgrove.queries.shared import saved_classifier, saved_recommender
 from reelgrove.sources import files
 from reelgrove.sources.incremental import IncrementalTable
-from reelgrove.sources.tables import SCHEMAS, read_table
+from reelgrove.sources.tables import SCHEMAS, local_table, read_table
 from reelgrove.streaming import pages, ratings, recommender, words
 from reelgrove.streaming.feeds import read_inbox, read_text_inbox, replay, replay_in_waves
 from tests.brute_force import ranked, usable_ratings, vectors
@@ -95,7 +95,7 @@ def test_the_server_follows_the_trainer_and_ignores_unfinished_models(
 
     def train(condition: str) -> None:
         arrived = deliver(log.where(condition), "ratings")
-        recommender.retrain(arrived, trainer, AlsSettings(3, 2, 0.1), refresh_iterations=1).finish()
+        recommender.retrain(arrived, trainer, AlsSettings(3, 2, 0.1)).finish()
 
     def ask(*request_ids: int) -> list:
         asked = spark.createDataFrame(
@@ -105,8 +105,7 @@ def test_the_server_follows_the_trainer_and_ignores_unfinished_models(
         stream = recommender.serve_from_newest(deliver(asked, "rec_requests"), *arguments)
         return sorted(stream.finish()["answers"].collect())
 
-    train("line_id < 600")
-    train("line_id BETWEEN 600 AND 630")
+    train("line_id <= 630")
     stop_at_call(monkeypatch, files, "write_json", 1)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         train("line_id > 630")
@@ -125,6 +124,35 @@ def test_the_server_follows_the_trainer_and_ignores_unfinished_models(
     assert [(a.movie_id, a.score) for a in answers[10:]] == ranked(user, movies)[:10]
 
 
+def test_a_small_addition_reaches_a_model_and_no_request_is_lost(spark, odd_dir, tmp_path):
+    trainer, settings = str(tmp_path / "trainer"), AlsSettings(3, 3, 0.1)
+
+    def deliver(rows: list[tuple], table: str):
+        local_table(spark, rows, SCHEMAS[table]).write.mode("append").parquet(str(tmp_path / table))
+        return read_inbox(spark, str(tmp_path / table), SCHEMAS[table], files_per_batch=100)
+
+    def train_and_ask(log: list[tuple], requests: list[tuple]) -> dict:
+        recommender.retrain(deliver(log, "ratings"), trainer, settings).finish()
+        arguments = trainer, f"{odd_dir}/movies.parquet", str(tmp_path / "server")
+        return recommender.serve_from_newest(deliver(requests, "rec_requests"), *arguments).finish()
+
+    early = [(1, None, "1", 777, None), (2, None, "2", 5, None), (3, None, "3", None, None)]
+    train_and_ask([(n, n // 20, n % 20, 1.0 + n % 5, n) for n in range(1000)], early)
+    newcomer = [(n, 777, n % 20, 1.0 + n % 5, n) for n in range(1000, 1010)]
+    tables = train_and_ask(newcomer, [(4, None, "1", 777, None), *early])
+
+    assert rows_of(tables["answers"].select("request_id", "model_version")) == [(4, 2)] * 10
+    assert rows_of(tables["unanswered"].select("request_id", "reason")) == [
+        (1, "unknown_target"),
+        (2, "no_target"),
+        (3, "no_list_asked"),
+    ]
+    newest = recommender.model_versions(spark, trainer).current()
+    parameters = files.read_json(spark, f"{newest}/parameters.json")
+    assert (parameters["n_ratings"], parameters["iterations"]) == (1010, 3)
+    assert parameters["train_rmse"] < 0.2
+
+
 def test_requests_are_served_while_a_fit_is_under_way(spark, odd_dir, tmp_path, monkeypatch):
     trainer, settings = str(tmp_path / "trainer"), AlsSettings(3, 1, 0.1)
     log = read_table(spark, odd_dir, "ratings")
@@ -139,7 +167,7 @@ def test_requests_are_served_while_a_fit_is_under_way(spark, odd_dir, tmp_path,
         return save(model, *arguments)
 
     monkeypatch.setattr(FactorModel, "save", save_when_allowed)
-    training = recommender.retrain(next(waves), trainer, settings, refresh_iterations=1)
+    training = recommender.retrain(next(waves), trainer, settings)
     try:
         assert fitting.wait(120)
         requests = replay(read_table(spark, odd_dir, "rec_requests"), str(tmp_path / "asked"), 1)
