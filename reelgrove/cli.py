@@ -30,12 +30,15 @@ JOBS = {
     "answer": recommender.answer_job,
     "evaluate-als": recommender.als_evaluation_job,
     "evaluate-holdouts": recommender.holdout_evaluation_job,
+    "evaluate-recommender": recommender.evaluate_recommender_job,
     "train-recommender": recommender.train_recommender_job,
+    "promote-recommender": recommender.promote_recommender_job,
     "publish-recommendations": recommender.publish_recommendations_job,
     "fold-in": recommender.fold_in_job,
     "warm-start": recommender.warm_start_job,
     "classify-pages": classifier.page_classification_job,
     "score-pages": classifier.score_pages_job,
+    "evaluate-classifier": classifier.evaluate_classifier_job,
     "train-classifier": classifier.train_classifier_job,
     "tree-trial": classifier.tree_trial_job,
     "tree-grid-search": classifier.tree_grid_search_job,
@@ -91,6 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.command]
     run = job(spark, **_arguments(spark, job, vars(options)))
+    if run.withheld:
+        raise RejectedInputError(f"{run.withheld} Nothing was published.")
     print(json.dumps({"folder": run.folder, **run.report}))
     if options.show:
         for name, table in run.tables.items():

@@ -1,11 +1,13 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from reelgrove.cli import JOBS, STREAMS, main
+from reelgrove.queries.shared import saved_recommender
 from reelgrove.streaming.ratings import ingest_tables
 from tests.comparing import rows_of
 from tests.helpers import write_lines, written_lines
@@ -83,6 +85,71 @@ def test_a_tree_trained_on_a_file_scores_another_file(spark, run, tmp_path):
     assert rows_of(verdicts) == [("a", "ephemeral"), ("b", "evergreen")]
 
 
+def test_five_measures_are_trained_evaluated_and_never_replaced_by_nothing(run, tmp_path):
+    lines = ["\t".join(["u", "1", "{}", "news", *"????", *[str(i % 2)] * 2]) for i in range(20)]
+    labeled = write_lines(tmp_path / "labeled", ["header", *lines, "cut"])
+    train = f"train-classifier --pages {labeled} --output {tmp_path}/tree"
+    folder = run(f"{train} --n-numeric 5")["folder"]
+    report = run(
+        f"evaluate-classifier --model {folder}/model --labeled {labeled} --output {tmp_path}/auc"
+    )
+    assert (report["auc"], report["tp"], report["n_rejected"]) == (1.0, 10, 1)
+
+    assert main(train.split()) == 1
+    assert run(f"current --output {tmp_path}/tree")["folder"] == folder
+
+
+def test_a_saved_recommender_is_evaluated_and_never_replaced_by_nothing(run, ratings, tmp_path):
+    train = f"train-recommender --output {tmp_path}/als --rank 2 --iterations 2 --ratings"
+    trained = run(f"{train} {ratings}")
+    model = f"{trained['folder']}/model"
+    report = run(f"evaluate-recommender --model {model} --ratings {ratings} --output {tmp_path}/e")
+    assert report["rmse"] == pytest.approx(trained["train_rmse"], rel=1e-4)
+
+    assert main([*train.split(), write_lines(tmp_path / "bad", ["nonsense"])]) == 1
+    assert run(f"current --output {tmp_path}/als")["folder"] == trained["folder"]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "train-recommender --iterations 1",
+        "publish-recommendations --iterations 1 --movies {tables}/movies.parquet",
+        "evaluate-holdouts --iterations 1",
+        "fold-in --model {model}",
+        "warm-start --iterations 1 --movie-factors {tables}/movie_factors.parquet",
+        "evaluation-splits",
+        "stable-split",
+        "export-ratings",
+        "rating-sketches",
+    ],
+)
+def test_rating_files_are_read_by_the_same_rules(spark, run, odd_dir, tmp_path, command):
+    lines = [f"{i % 2}\t{i % 7}\t{1 + i % 5}" for i in range(50)]
+    path = write_lines(tmp_path / "three-fields", [*lines, "1\t2\t?"])
+    if "{model}" in command:
+        saved_recommender(spark, odd_dir).save(str(tmp_path / "model"))
+    command = command.format(tables=odd_dir, model=tmp_path / "model")
+    command = f"{command} --ratings {path} --output {tmp_path}/out"
+    assert main([*command.split(), "--strict"]) == 1
+    quarantine = Path(run(command)["folder"], "quarantine")
+    set_aside = spark.read.parquet(str(quarantine), recursiveFileLookup=True)
+    assert rows_of(set_aside.select("line_id", "reason")) == [(51, "bad_rating")]
+
+
+def test_bad_catalogue_lines_are_set_aside_or_refused(spark, run, odd_dir, tmp_path):
+    saved_recommender(spark, odd_dir).save(str(tmp_path / "model"))
+    catalogue = write_lines(tmp_path / "titles", ["3|Été", "no id"], "latin-1")
+    command = (
+        f"answer --model {tmp_path}/model --movies {catalogue} --output {tmp_path}/out "
+        "--for-movies 3 --k 1 --encoding ISO-8859-1"
+    )
+    assert main([*command.split(), "--strict"]) == 1
+    folder = run(command)["folder"]
+    assert rows_of(spark.read.parquet(f"{folder}/answers").select("title")) == [("Été",)]
+    assert rows_of(spark.read.parquet(f"{folder}/quarantine").select("line")) == [("no id",)]
+
+
 def test_an_unwritable_output_is_an_error(run, ratings):
     with pytest.raises(Py4JJavaError):
         run(f"holdout --output {ratings}/below --start 1 --stop 2 --max-test 0 --files {ratings}")
