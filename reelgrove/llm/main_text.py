@@ -23,14 +23,15 @@ _LANDMARK_RANKS = {"": 0, "main": 1, "article": 2}
 class LineBlocks:
     """How surges and dives are found.
 
-    ``window`` lines are summed at a time. A rise is a surge if the text up to its dive amounts to
-    ``surge_share`` of the page's largest such stretch, so short articles are found as well. Lines
-    with more than ``max_link_share`` of their text in links count as blank. Where a page marks an
-    article or main part, text outside it counts ``outside_weight`` times.
+    ``window`` lines are summed at a time. The rise with the most text before its dive is a surge,
+    so short articles are found too. Other rises need ``surge_share`` of that text, and at least
+    ``surge_chars``. Lines with more than ``max_link_share`` of their text in links count as blank.
+    Where a page marks an article or main part, text outside it counts ``outside_weight`` times.
     """
 
     window: int = 2
     surge_share: float = 0.3
+    surge_chars: int = 200
     max_link_share: float = 0.7
     outside_weight: float = 0.05
 
@@ -58,7 +59,8 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     lengths = _counted_lengths(lines, blocks)
     stretches = _stretches(lengths, blocks.window)
     amounts = [sum(lengths[stretch]) for stretch in stretches]
-    enough = blocks.surge_share * max(amounts, default=0)
+    most = max(amounts, default=0)
+    enough = min(most, max(blocks.surge_share * most, blocks.surge_chars))
     surges = [number for number, amount in enumerate(amounts) if amount >= enough]
     kept = stretches[surges[0] : surges[-1] + 1] if surges else []
     return "\n\n".join(line.text for stretch in kept for line in lines[stretch] if line.text)

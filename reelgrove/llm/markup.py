@@ -1,7 +1,8 @@
 """Stripping HTML down to lines of text, as if the page were laid out with one block per line.
 
 The lines do not depend on the line breaks of the source, so minified pages work too. The tags that
-only wrap other blocks leave blank lines, and so do menus, adverts and other page furniture.
+wrap a part of the page leave blank lines, and that is all that menus, adverts and other page
+furniture leave.
 """
 
 import re
@@ -101,6 +102,7 @@ class _Layout:
         self._link_chars = 0
         self._landmark = ""
         self._after_break = False
+        self._bare_text_at: int | None = None
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
@@ -152,7 +154,12 @@ class _Layout:
         had_text, around = self.end_line(), self._open[-1].landmark
         if tag in _LANDMARKS and around != "article":
             self.lines += [Line()] * self._gap
-        elif tag in _WRAPPERS and not had_text and around != "article":
+        elif tag in _WRAPPERS and around != "article":
+            if had_text:
+                # Neighbouring wrappers with bare text are paragraphs, so they stay close together.
+                if self._bare_text_at == len(self.lines) - 3 and not self.lines[-2].text:
+                    del self.lines[-3:-1]
+                self._bare_text_at = len(self.lines)
             self.lines.append(Line())
 
 

@@ -33,6 +33,8 @@ LAYOUTS = {
         f"<div>{MENU}</div><div><p>We use cookies.</p></div><div>{FRONT}{BACK}</div>"
         f"<div><h3>About</h3><p>{prose(8, 20)}</p></div><div><p>All rights reserved.</p></div>"
     ),
+    "bare notices": f"<div>We use cookies.</div><div>{FRONT}{BACK}</div><div>Imprint</div>",
+    "unnamed comments": f"<div>{FRONT}{BACK}</div>" + f"<div><b>Ann</b><p>{prose(7, 25)}</div>" * 9,
     "table": f"<table><tr><td>{MENU}<td>{FRONT}{BACK}<td><p>Weather: fine</table>",
     "one div a block": f"<div>{MENU}</div>" + "".join(f"<div>{block}</div>" for block in BLOCKS),
     "line breaks": f"{MENU}<div>{'<br> <BR/>'.join(BLOCKS)}</div>{MENU}",
@@ -70,10 +72,11 @@ def test_layouts(layout):
         ("<title>no</title><script>'</p><p>no'</SCRIPT><style>p{}</style>yes", "yes"),
         ('<p hidden>no<p style="display: none">no<p>yes</div></span>', "yes"),
         ("<p>yes<script>never closed", "yes"),
+        ("<div><p>one</div><div><p>two</div><div><p>no</div>", "one\n\ntwo"),
         ("<nav>only a menu</nav>", ""),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup(page, text):
     assert main_text(page) == text
