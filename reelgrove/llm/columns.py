@@ -68,7 +68,7 @@ def window_hashes(words: Column, width: int) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value of an array combined with all before it, such as running sums or maxima.
 
-    The reach doubles in every round. That takes n log n steps, where appending would take n².
+    The reach doubles in every pass. That takes n log n steps, where appending would take n².
     """
 
     def widen(totals: Column, reach: Column) -> Column:
@@ -80,7 +80,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     def scan(values: Column) -> Column:
-        rounds = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        return F.aggregate(F.transform(rounds, lambda n: F.pow(2, n).cast("int")), values, widen)
+        passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
+        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), values, widen)
 
     return once(scan, values)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.operators.partitioning import lookup_join
-from reelgrove.sources.scratch import materialize
+from reelgrove.sources.scratch import ScratchSlot
 
 LINK_SCHEMA = "node bigint, parent bigint"
 
@@ -14,14 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for every node that is no root.
 
     Each link joins a ``node`` to a smaller ``parent``. A node's link to its smallest parent makes a
-    forest. Every round shortens those links to the grandparent and moves all others up to the
-    parents of their ends, so a long chain takes only logarithmically many rounds (Liu and Tarjan,
+    forest. Every pass shortens those links to the grandparent and moves all others up to the
+    parents of their ends, so a long chain takes only logarithmically many passes (Liu and Tarjan,
     2019, "Simple Concurrent Labeling Algorithms for Connected Components").
     """
     node, parent, own, above = map(F.col, ("node", "parent", "own", "above"))
-    links = materialize(links, "links")
+    held_links, held_forest = (ScratchSlot(links.sparkSession, name) for name in ("links", "forest"))
+    links = held_links.replace(links)
     while True:
-        forest = materialize(links.groupBy("node").agg(F.min(parent).alias("own")), "forest")
+        forest = held_forest.replace(links.groupBy("node").agg(F.min(parent).alias("own")))
         looked_up = links
         for key, value in (("node", "own"), ("parent", "above")):
             lookup = forest.toDF(key, value)
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = F.when(parent == own, node).otherwise(own), F.coalesce(above, parent)
         moved = looked_up.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
         moved = moved.agg(F.bool_or((parent != own) | above.isNotNull()).alias("has_moved"))
-        links = materialize(moved.where(node != parent), "links")
+        links = held_links.replace(moved.where(node != parent))
         if not links.where("has_moved").count():
             return links.select("node", parent.alias("root"))
 

@@ -31,6 +31,13 @@ def _lines_like(pattern: str) -> Callable[[Parts], Column]:
     return lambda parts: F.size(F.filter(parts.lines, lambda line: line.rlike(pattern)))
 
 
+def _lines_ending(ending: str) -> Callable[[Parts], Column]:
+    def has_ending(line: Column) -> Column:
+        return F.substring_index(F.rtrim(line), " ", -1).rlike(f"{ending}$")
+
+    return lambda parts: F.size(F.filter(parts.lines, has_ending))
+
+
 def _stutters(parts: Parts) -> Column:
     """Words equal to the one before them."""
     return F.size(F.filter(parts.words, lambda word, at: word == F.get(parts.words, at - 1)))
@@ -74,17 +81,11 @@ MEASURES: dict[str, Callable[[Parts], Column]] = {
     "line_chars": lambda parts: _chars(parts.lines),
     "dup_line_chars": lambda parts: _chars(parts.lines) - _chars(F.array_distinct(parts.lines)),
     "n_bullet_lines": _lines_like(r"^\s*+[-*•‣◦]\s"),
-    "n_sentence_lines": lambda parts: _lines_ending(parts, r"""[.!?。]["')”]?"""),
-    "n_ellipsis_lines": lambda parts: _lines_ending(parts, r"(\.\.\.|…)"),
+    "n_sentence_lines": _lines_ending(r"""[.!?。]["')”]?"""),
+    "n_ellipsis_lines": _lines_ending(r"(\.\.\.|…)"),
 }
 
 
-def _lines_ending(parts: Parts, ending: str) -> Column:
-    """Lines whose last word ends in a pattern."""
-    last_words = F.transform(parts.lines, lambda line: F.substring_index(F.rtrim(line), " ", -1))
-    return F.size(F.filter(last_words, lambda word: word.rlike(f"{ending}$")))
-
-
 def measure(text: Column, names: Iterable[str] = MEASURES) -> Column:
     """A struct of the named ``MEASURES`` of a whole text. All are 0 for a null or empty one."""
 

@@ -82,7 +82,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_S
     A null text scores like an empty one, and texts of any length are measured whole. Repeated rows
     and null ids are scored like any others, and an empty table gives no rows.
     """
-    scored = docs.select("doc_id", as_columns(record(score=quality_score(F.col("text"), model))))
+    scored = docs.select("doc_id", _score_column(model))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
@@ -90,4 +90,9 @@ def keep_good_quality(
     docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows, with all their columns, for which :func:`score_quality` predicts 1."""
-    return docs.where(quality_score(F.col("text"), model) >= min_score)
+    scored = docs.select(F.struct("*").alias("row"), _score_column(model))
+    return scored.where(F.col("score") >= min_score).select("row.*")
+
+
+def _score_column(model: RuleEnsemble) -> Column:
+    return as_columns(record(score=quality_score(F.col("text"), model)))
