@@ -23,7 +23,8 @@ from reelgrove.llm.columns import or_empty
 from reelgrove.llm.prefix_sums import with_prefix_sum
 from reelgrove.llm.tiers import TieredPool
 from reelgrove.llm.tokens import TextEncoder
-from reelgrove.operators.partitioning import SALT, hot_keys, sample_rows, with_salt
+from reelgrove.operators.partitioning import slice_count
+from reelgrove.sources.scratch import materialize
 
 _NUMBERS = ("doc_id", "row_no", "doc_tokens", "start", "length", "sequence_id", "tier", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -94,13 +95,17 @@ def plan_steps(pieces: DataFrame, workers: int = 8, worker_tokens: int = 8192) -
 def _shards(docs: DataFrame, packing: Packing) -> DataFrame:
     """``shard``, ``doc_id`` and ``text``, with each shard's rows together in a random order."""
     rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    # An id that fills a good part of the table would otherwise fill one shard.
-    hot = hot_keys(docs.sparkSession, sample_rows(rows.select("doc_id")))
-    rows = with_salt(rows, hot, [F.monotonically_increasing_id()])
-    draw = F.xxhash64(F.lit(packing.seed), "doc_id", "text", SALT)
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(packing.seed), "doc_id", "text"))
+    size = F.octet_length("text") + 1
+    draws = rows.groupBy("draw").agg(F.sum(size).alias("all"), F.min(size).alias("one"))
+    totals = draws.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(1)
+    n_bytes, most_repeated = totals.first()
+    if most_repeated > max(packing.shard_bytes, n_bytes / slice_count(docs.sparkSession)):
+        # Only their places can part identical rows. Stored, those stay the same in a retried task.
+        numbered = rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+        rows = materialize(numbered, "numbered")
     shard = F.pmod("draw", F.lit(math.ceil(n_bytes / packing.shard_bytes)))
-    dealt = rows.withColumn("draw", draw).withColumn("shard", shard).repartition("shard")
+    dealt = rows.withColumn("shard", shard).repartition("shard")
     return dealt.sortWithinPartitions("shard", "draw").select("shard", "doc_id", "text")
 
 
