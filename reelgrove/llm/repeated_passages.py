@@ -21,7 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrove.llm.batches import changes, expand, joined_bytes, whole_groups
@@ -84,7 +84,10 @@ def _accompanied_runs(texts: DataFrame, window: int) -> DataFrame:
 
         return F.transform("runs", lambda run: run.withField("data", covered(run)))
 
-    fetched = texts.join(materialize(wanted, "wanted"), "key")
+    # Two of any number of identical rows show that all are repeats. The others are not shuffled.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    witnesses = texts.withColumn("copy", copy).where(F.col("copy") <= 2)
+    fetched = witnesses.join(materialize(wanted, "wanted"), "key")
     return fetched.select("key", F.inline(once(with_bytes, F.col("data"))))
 
 
@@ -98,8 +101,7 @@ def _repeated_runs(runs: DataFrame, window: int, runs_per_hand: int) -> DataFram
     found, leads_per_bucket = [], anchor_places(window)
     while True:
         hands = F.ceil(F.col("count") / runs_per_hand)
-        # Any deal gives the same result, and even identical rows must be parted.
-        hand = F.pmod(F.xxhash64(F.monotonically_increasing_id()), hands)
+        hand = F.pmod(F.xxhash64("key", "start"), hands)
         dealt = runs.withColumns({"hand": hand, "is_crowded": hands > 1}).drop("count")
         dealt = dealt.repartition("bucket", "hand").sortWithinPartitions("bucket", "hand")
         outcome = dealt.mapInArrow(partial(_sort_hands, window=window), f"{_RUN}, data binary")
