@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     2019, "Simple Concurrent Labeling Algorithms for Connected Components").
     """
     node, parent, own, above = map(F.col, ("node", "parent", "own", "above"))
-    held_links, held_forest = (ScratchSlot(links.sparkSession, name) for name in ("links", "forest"))
+    held_links = ScratchSlot(links.sparkSession, "links")
+    held_forest = ScratchSlot(links.sparkSession, "forest")
     links = held_links.replace(links)
     while True:
         forest = held_forest.replace(links.groupBy("node").agg(F.min(parent).alias("own")))

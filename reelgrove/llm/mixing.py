@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED, uniform
-from reelgrove.llm.columns import document_key, or_empty, record, words_of
+from reelgrove.llm.columns import document_key, or_empty, words_of
 from reelgrove.llm.prefix_sums import with_prefix_sum
 from reelgrove.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ class Mixture:
     def __post_init__(self):
         values = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not values or min(values) < 0 or self.scale < 0:
-            raise ValueError("A mixture needs weights, and neither they nor its scale are negative.")
+            raise ValueError("A mixture needs weights and a scale, none of them negative.")
         if not 0 < self.max_epochs <= _MOST_EPOCHS:
             raise ValueError(f"max_epochs must be above 0 and at most {_MOST_EPOCHS}.")
 

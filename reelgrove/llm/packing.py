@@ -52,9 +52,9 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, such that each of its ids is in exactly one piece.
 
-    A piece is ``length`` of the ``doc_tokens`` ids of ``doc_id``, after the first ``start``; ``ids``
-    holds them as little-endian unsigned 32-bit numbers. It lies at ``offset`` in ``sequence_id``,
-    which has no gaps and the context size ``tier``.
+    A piece is ``length`` of the ``doc_tokens`` ids of ``doc_id``, after the first ``start``;
+    ``ids`` holds them as little-endian unsigned 32-bit numbers. It lies at ``offset`` in
+    ``sequence_id``, which has no gaps and the context size ``tier``.
 
     A null or empty text is just the end id, and texts of any length are packed whole. Repeated rows
     and null ids are packed like any others, and ``row_no`` tells them apart. Ties in length follow

@@ -85,7 +85,7 @@ def repeated_suffixes(
 
 
 def _anchor_bytes(window: int) -> int:
-    """A power of two near a third of the window. Longer anchors repeat less but give shorter runs."""
+    """A power of two near a third of the window. Longer ones repeat less but shorten runs."""
     return min(_LONGEST_ANCHOR, max(DIGIT_BYTES, 1 << (window // 3).bit_length() - 1))
 
 

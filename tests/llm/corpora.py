@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, addresses and numbers in them are made up."""
 
 import random
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from reelgrove.sources.tables import local_table
 # Names that the operators use for their own intermediate and result columns.
 CLASHING_NAMES = "key row copy size copies spans score data count fingerprint shard n_words".split()
 
-_VOCABULARY = [a + b + c for a in "bdfgklmn" for b in ("a", "ei", "o", "ü") for c in ("n", "st", "rel")]
+_VOCABULARY = list(map("".join, product("bdfgklmn", ("a", "ei", "o", "ü"), ("n", "st", "rel"))))
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -42,7 +43,7 @@ ODD_ROWS = [
     (2, "", None),
     (3, " \t\r\n\x0b\x0c", "web"),
     (4, "One", "books"),
-    (5, "﻿😀 Ünï code stays\x1cwhole\x85here ann@example.org 😀", "书"),
+    (5, "\ufeff😀 Ünï\u00a0code\u2003stays\x1cwhole\x85here ann@example.org 😀", "书"),
     (6, prose(6, 40_000), "books"),
     (7, prose(7, 120), "web"),
     (7, prose(7, 120), "web"),

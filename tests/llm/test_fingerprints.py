@@ -23,7 +23,7 @@ def shingles(text: str | None) -> set[tuple]:
 
 def compare(spark, pairs, fraction: float) -> list[tuple]:
     texts = local_table(spark, pairs, "one string, other string")
-    sketches = texts.select(*(sketch_of(F.col(name), fraction).alias(name) for name in texts.columns))
+    sketches = texts.select(*(sketch_of(F.col(n), fraction).alias(n) for n in texts.columns))
     both = F.col("one"), F.col("other")
     return [tuple(row) for row in sketches.select(containment(*both), resemblance(*both)).collect()]
 
@@ -31,7 +31,8 @@ def compare(spark, pairs, fraction: float) -> list[tuple]:
 def test_full_sketches_give_the_exact_overlap(spark):
     pairs = [(prose(1, 300), prose(1, size) + " " + prose(2, 100)) for size in (0, 50, 299, 900)]
     sets = [(shingles(one), shingles(other)) for one, other in pairs]
-    assert compare(spark, pairs, 1) == [(len(a & b) / len(a), len(a & b) / len(a | b)) for a, b in sets]
+    exact = [(len(a & b) / len(a), len(a & b) / len(a | b)) for a, b in sets]
+    assert compare(spark, pairs, 1) == exact
 
 
 def test_containment_between_very_unequal_documents(spark):

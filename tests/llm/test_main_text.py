@@ -52,7 +52,8 @@ def test_query_gives_the_blocks_of_each_article(spark, supplied_dir):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside))
         return "\n\n".join(filter(None, blocks))
 
-    expected = [(p["page_id"], p["url"], article(p["html"])) for p in records(supplied_dir, "pages")]
+    pages = records(supplied_dir, "pages")
+    expected = [(page["page_id"], page["url"], article(page["html"])) for page in pages]
     found = sorted(map(tuple, queries.page_main_texts(spark, supplied_dir).collect()))
     assert found == [(*page, len(page[-1])) for page in expected]
 
@@ -74,7 +75,7 @@ def test_layouts(layout):
         ("<p>yes<script>never closed", "yes"),
         ("<div><p>one</div><div><p>two</div><div><p>no</div>", "one\n\ntwo"),
         ("<nav>only a menu</nav>", ""),
-        ("&#" + "9" * 5000 + ";", "�"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=range(9),
 )

@@ -65,7 +65,8 @@ def test_query_places_every_token_once(spark, supplied_dir, supplied_texts, ids_
     for piece in (piece for piece in pieces if piece.tier == 1024 and piece.step < last):
         tokens[piece.step, piece.worker] += piece.length
         costs[piece.step][piece.worker] += piece.length**2
-    assert len(tokens) == 8 * last and 7 * 1024 < min(tokens.values()) <= max(tokens.values()) == 8192
+    assert len(tokens) == 8 * last
+    assert 7 * 1024 < min(tokens.values()) <= max(tokens.values()) == 8192
     assert all(max(step.values()) < 1.02 * min(step.values()) for step in costs.values())
 
 
@@ -85,7 +86,7 @@ def test_long_windows_take_their_filling_from_shorter_tiers():
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_tokenizer_file(name):
     draw = random.Random(5)
-    scraps = [*" \n\t\r\x0b\x1c\x85\xa0 ﻿'.7²ßİ书😀́\0", "'s", "'LL", "the", "  "]
+    scraps = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\ufeff'.7²ßİ书😀\u0301\0", "'s", "'LL", "the", "  "]
     texts = ["".join(draw.choices(scraps, k=30)) for _ in range(1000)]
     texts += ["", "a <|endoftext|> b", "".join(map(chr, range(0x800))), " " * 1_100_000 + "x"]
     encoder = TextEncoder.from_file(tokenizer_path(name))

@@ -62,8 +62,8 @@ def test_long_runs_and_many_spans_take_linear_time(spark):
 
 
 def test_overlapping_spans_get_one_placeholder(spark):
-    docs = documents(spark, ["😀 x@192.0.2.17,﻿+1 202 555 0143"])
-    assert mask_personal_data(docs).first().text == "😀 [EMAIL],﻿[PHONE]"
+    docs = documents(spark, ["😀 x@192.0.2.17,\ufeff+1 202 555 0143"])
+    assert mask_personal_data(docs).first().text == "😀 [EMAIL],\ufeff[PHONE]"
 
 
 def test_awkward_tables(awkward):

@@ -1,4 +1,4 @@
-"""Finding secrets. Every key, token and password here is made up for the tests and opens nothing."""
+"""Finding secrets. Every key, token and password here is made up for the tests."""
 
 import base64
 import json
