@@ -18,7 +18,7 @@ from reelgrove.functions.matching import best_matches
 PILOT_TARGETS = 128
 # Each cone costs a fixed time, which this many pairs of a target and a candidate repay.
 PAIRS_PER_CONE = 8_000_000
-CLUSTERING_ROUNDS = 5
+CLUSTERING_PASSES = 5
 
 
 def likely_matches(targets: pa.Table, candidates: pa.Table, k: int, recall: float) -> pa.Table:
@@ -67,7 +67,7 @@ def _cones(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
     directions = unit(vectors)
     axes = directions[np.linspace(0, len(vectors) - 1, count).astype(int)]
-    for _ in range(CLUSTERING_ROUNDS):
+    for _ in range(CLUSTERING_PASSES):
         sums = np.zeros_like(axes)
         np.add.at(sums, np.argmax(directions @ axes.T, axis=1), directions)
         axes = unit(sums)

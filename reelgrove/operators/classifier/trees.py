@@ -88,7 +88,7 @@ def newest_tree(nodes: DataFrame) -> DataFrame:
 
 
 def route(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per typed page and ``tree_no``, with its ``leaf_no``, ``prediction`` and ``score``."""
+    """One row per typed page and ``tree_no``, with ``leaf_no``, ``prediction`` and ``score``."""
     return router(nodes)(pages)
 
 
@@ -189,7 +189,9 @@ def feature_importance(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     gain = _impurity(n_left + n_right, ones_left + ones_right) - parted
     gain = F.when(ones_left / n_left != ones_right / n_right, gain).otherwise(0.0)
     splits = steps.groupBy("feature", "node_no").agg(gain.alias("gain"))
-    gains = splits.groupBy("feature").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
+    gains = splits.groupBy("feature").agg(
+        F.count("*").alias("n_splits"), F.sum("gain").alias("gain")
+    )
     met = steps.dropDuplicates(["feature", "leaf_no"]).groupBy("feature").agg(F.sum("n").alias("n"))
     total = gains.agg(F.sum("gain")).first()[0]
     return gains.join(met, "feature").select(

@@ -20,7 +20,7 @@ from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import rating_cells
 from reelgrove.operators.recommender.long_tail_matrix import LongTailMatrix
 from reelgrove.operators.recommender.matrix import AlsSettings, RatingMatrix
-from reelgrove.session import cached
+from reelgrove.session import cached, shuffles_freed
 from reelgrove.sources.tables import local_table
 
 
@@ -49,7 +49,7 @@ def rating_layouts(
                 layouts[head] = matrix
             return layouts[head]
 
-    with ExitStack() as caches:
+    with shuffles_freed(spark), ExitStack() as caches:
         yield layout_for
 
 

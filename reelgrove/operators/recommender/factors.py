@@ -111,7 +111,7 @@ def rmse(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> DataFrame:
-    """Per named ``model``: the rows that it scores, and its RMSE on those that all of them score."""
+    """Per named ``model``: the rows that it scores, and its RMSE on those that all score."""
     predictions = {name: F.col(f"prediction_{name}") for name in models}
     for name, model in models.items():
         predicted = predict(model, ratings, keep_unscored=True)

@@ -58,8 +58,9 @@ def similar_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     unit = F.transform("features", lambda value: value / F.col("length"))
     movies = measured.select("id", unit.alias("features"))
     others = top_candidates(movies, movies, model.rank, k + 1).where("id != candidate_id")
-    ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("rank")))
-    return ranked.where(F.col("rank") <= k).toDF("movie_id", "rank", "similar_movie_id", "similarity")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
+    nearest = others.withColumn("rank", rank).where(F.col("rank") <= k)
+    return nearest.toDF("movie_id", "rank", "similar_movie_id", "similarity")
 
 
 def with_shared_users(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:

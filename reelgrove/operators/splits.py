@@ -115,7 +115,7 @@ def user_holdout(
 
 
 def with_evaluation_sets(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Add a column for each of the ``EVALUATION_SETS``, which says whether the row is a test row."""
+    """Add a column for each of the ``EVALUATION_SETS``, which is true for its test rows."""
     sample = sample_rows(rows.select("user_id", "line_id"), n_rows)
     fold = fold_column(rows, sample=sample)
     is_test = [fold == number for number in range(1, FOLDS + 1)]

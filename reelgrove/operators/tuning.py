@@ -28,7 +28,7 @@ class Outcome(NamedTuple):
     """A trial's validation metric, None if it is undefined, and the duration of its fit.
 
     ``timing`` says what that duration can be compared with. The fit ran ``alone``, or it was
-    ``concurrent`` with others, or it ``shared`` its passes with others and has the time of them all.
+    ``concurrent`` with others, or it ``shared`` its passes with others and has their joint time.
     """
 
     metric: float | None

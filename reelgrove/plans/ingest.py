@@ -106,8 +106,8 @@ def check_pages_job(
 def current_ratings_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The stored table with one rating per user and movie.
 
-    The greatest ``ts`` wins, null being lowest, then the later source, then the later ``path``, then
-    the higher ``line_id``. Rows of a table have no path, and rows of a file are numbered within it.
+    The greatest ``ts`` wins, null being lowest, then the later source, then the later ``path``,
+    then the higher ``line_id``. A table's rows have no path, and a file's are numbered within it.
     The order of merges therefore does not matter, and merging rows again changes nothing.
     """
     return IncrementalTable(

@@ -216,7 +216,8 @@ FROM gains LEFT JOIN met USING (feature)
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many labeled pages each feature of the tree in service steers, and what it tells."""
-    return trees.feature_importance(good_labeled_pages(spark, data_dir), saved_tree(spark, data_dir))
+    pages = good_labeled_pages(spark, data_dir)
+    return trees.feature_importance(pages, saved_tree(spark, data_dir))
 
 
 AUC_BY_FILE_SQL = f"""

@@ -56,7 +56,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 class ScratchSlot:
-    """Room for one scratch table at a time, for work that goes on in rounds."""
+    """Room for one scratch table at a time, for work that replaces it again and again."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._folder = scratch_folder(spark, label)

@@ -119,7 +119,7 @@ def test_a_node_table_describes_the_pages_that_walk_it(spark, request, tables):
             assert sum(map(weighted_entropy, children)) < weighted_entropy(labels)
     tests = {(node.feature, node.threshold) for node in nodes.values()}
     assert max(Counter(feature for feature, _ in tests).values()) <= 9
-    correct = sum(reached[number][node.node_class] for number, node in nodes.items() if node.is_leaf)
+    correct = sum(reached[n][node.node_class] for n, node in nodes.items() if node.is_leaf)
     assert correct > 0.75 * nodes[1].n_pages
 
 
@@ -247,7 +247,8 @@ def test_the_standard_grid_has_one_winner_that_beats_chance(spark, large_dir, mo
     [winner] = [trial for trial in trials if trial.is_best]
     assert winner == max(trials, key=lambda trial: (trial.validation_auc, trial.trial))
     assert winner.test_auc > 0.65 and min(trial.validation_auc for trial in trials) > 0.58
-    assert Counter(settings for _, settings, _ in fits) == Counter(t[1:4] for t in [*trials, winner])
+    fitted = Counter(settings for _, settings, _ in fits)
+    assert fitted == Counter(trial[1:4] for trial in [*trials, winner])
 
 
 @pytest.mark.parametrize(

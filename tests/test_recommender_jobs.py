@@ -192,7 +192,8 @@ def test_a_published_model_fits_its_ratings_and_lists_good_movies(spark, supplie
     inputs = f"{supplied_dir}/ratings.parquet", f"{supplied_dir}/movies.parquet"
     run = jobs.publish_recommendations_job(spark, *inputs, str(tmp_path))
     stars = [row["rating"] for row in usable_ratings(supplied_dir)]
-    errors = rmse(FactorModel.load(spark, run.path("model")), usable_log(spark, supplied_dir)).first()
+    model = FactorModel.load(spark, run.path("model"))
+    errors = rmse(model, usable_log(spark, supplied_dir)).first()
     assert errors.n_scored == len(stars) and errors.rmse < 0.75 * np.std(stars)
     assert np.mean(rows_of(run.tables["lists"].select("score"))) > np.mean(stars)
 

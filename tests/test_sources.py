@@ -143,7 +143,7 @@ def test_a_writer_lists_ten_thousand_markers_once_and_compacts_what_it_appends(
 
 
 def test_a_scratch_slot_holds_only_its_newest_table(spark):
-    slot = ScratchSlot(spark, "rounds")
+    slot = ScratchSlot(spark, "slot")
     first = slot.replace(spark.range(3))
     [old_file, *_] = first.inputFiles()
     assert rows_of(slot.replace(first.where("id > 1"))) == [(2,)]
