@@ -134,4 +134,4 @@ def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of current ratings, made from the log and then merged with the new files."""
     log, lines = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_lines")
     run = jobs.upsert_ratings_job(spark, output_folder(spark), log, lines)
-    return run.tables["current"].drop("source_rank", "line_id")
+    return run.tables["current"].drop("source_rank", "path", "line_id")
