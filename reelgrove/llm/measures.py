@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelgrove.llm.columns import WORD, once, or_empty, record, window_hashes, windows_of, words_of
 
 REPEAT_WINDOW_WORDS = 8
+VARIETY_BLOCK_WORDS = 40
 
 
 class Parts(NamedTuple):
@@ -43,6 +44,16 @@ def _stutters(parts: Parts) -> Column:
     return F.size(F.filter(parts.words, lambda word, at: word == F.get(parts.words, at - 1)))
 
 
+def _fresh_words(parts: Parts) -> Column:
+    """Distinct words, counted block by block so that their share does not fall with length."""
+    width = VARIETY_BLOCK_WORDS
+
+    def add_block(total: Column, first: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(parts.words, first + 1, width)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(parts.words), F.lit(width)), F.lit(0), add_block)
+
+
 def _repeat_words(parts: Parts) -> Column:
     """Words inside a window that occurs twice or more, the first occurrence included."""
     width = REPEAT_WINDOW_WORDS
@@ -69,7 +80,7 @@ def _repeat_words(parts: Parts) -> Column:
 MEASURES: dict[str, Callable[[Parts], Column]] = {
     "n_words": lambda parts: F.size(parts.words),
     "word_chars": lambda parts: _chars(parts.words),
-    "n_distinct_words": lambda parts: F.size(F.array_distinct(parts.words)),
+    "n_fresh_words": _fresh_words,
     "n_stutters": _stutters,
     "n_repeat_words": _repeat_words,
     "n_symbols": _matches(r"[#*$%&|<>]"),

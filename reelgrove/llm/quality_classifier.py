@@ -21,7 +21,7 @@ _TRAINING_PARTITIONS = 4
 RATIOS = {
     "word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
-    "distinct_words": ("n_distinct_words", "n_words"),
+    "word_variety": ("n_fresh_words", "n_words"),
     "stutters": ("n_stutters", "n_words"),
     "symbols": ("n_symbols", "n_words"),
     "exclamations": ("n_exclamations", "n_words"),

@@ -47,6 +47,12 @@ def test_learns_a_conjunction_alike_under_any_partitioning(spark, tmp_path):
     assert RuleEnsemble.load(spark, str(tmp_path / "model.json")) == model
 
 
+def test_statistics_of_clean_prose_do_not_drift_with_its_length(spark):
+    docs = documents(spark, [prose(1, 400), prose(2, 40_000)])
+    short, long = docs.select(quality_classifier.text_statistics(F.col("text"))).collect()
+    assert short[0][1:] == pytest.approx(long[0][1:], rel=0.05, abs=0.02)
+
+
 def test_the_sample_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit_rule_ensemble", lambda rows, _: rows.count())
     docs = documents(spark, [prose(n, 5) for n in range(300)])
