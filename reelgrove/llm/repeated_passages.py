@@ -33,7 +33,7 @@ from reelgrove.session import shuffles_freed
 from reelgrove.sources.scratch import materialize
 
 WINDOW_BYTES = 200
-RUNS_PER_HAND = 512
+RUNS_PER_HAND = 128
 
 # Each further pass parts the leads that share a bucket into this many classes.
 _LEAD_CLASSES = 12
