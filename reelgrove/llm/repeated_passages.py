@@ -30,7 +30,7 @@ from reelgrove.llm.spans import bytes_outside, merge_spans
 from reelgrove.llm.suffixes import DIGIT_BYTES, anchor_places, anchor_runs, repeated_suffixes
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.session import shuffles_freed
-from reelgrove.sources.scratch import materialize
+from reelgrove.sources.scratch import ScratchSlot, materialize
 
 WINDOW_BYTES = 200
 RUNS_PER_HAND = 128
@@ -74,7 +74,8 @@ def remove_repeated_passages(
 def _accompanied_runs(texts: DataFrame, window: int) -> DataFrame:
     """The runs that share their ``bucket``, with its size as ``count`` and their ``data``."""
     runs = texts.mapInArrow(partial(_find_runs, window=window), f"{_RUN}, bucket bigint")
-    runs = _with_company(materialize(runs, "runs"))
+    held = ScratchSlot(texts.sparkSession, "runs")
+    runs = _with_company(held.replace(runs))
     run = F.struct("start", "n_windows", "lead", "bucket", "count")
     wanted = runs.groupBy("key").agg(F.collect_set(run).alias("runs"))
 
@@ -87,7 +88,7 @@ def _accompanied_runs(texts: DataFrame, window: int) -> DataFrame:
     # Two of any number of identical rows show that all are repeats. The others are not shuffled.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     witnesses = texts.withColumn("copy", copy).where(F.col("copy") <= 2)
-    fetched = witnesses.join(materialize(wanted, "wanted"), "key")
+    fetched = witnesses.join(held.replace(wanted), "key")
     return fetched.select("key", F.inline(once(with_bytes, F.col("data"))))
 
 
