@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from reelgrove.llm.batches import changes, expand, joined_bytes, whole_groups
 from reelgrove.llm.columns import as_columns, document_key, once, or_empty, record
 from reelgrove.llm.spans import bytes_outside, merge_spans
-from reelgrove.llm.suffixes import DIGIT_BYTES, anchor_places, anchor_runs, repeated_suffixes
+from reelgrove.llm.suffixes import (
+    DIGIT_BYTES,
+    anchor_places,
+    anchor_runs,
+    repeated_suffixes,
+    without_echoes,
+)
 from reelgrove.operators.partitioning import lookup_join
 from reelgrove.session import shuffles_freed
 from reelgrove.sources.scratch import ScratchSlot, materialize
@@ -37,6 +43,7 @@ RUNS_PER_HAND = 128
 
 # Each further pass parts the leads that share a bucket into this many classes.
 _LEAD_CLASSES = 12
+# A run without a lead is finished: all its windows are known to repeat.
 _RUN = "key struct<doc_id: bigint, digest: bigint>, start int, n_windows int, lead int"
 
 
@@ -57,9 +64,15 @@ def remove_repeated_passages(
     texts = docs.select(document_key("text").alias("key"), data.alias("data"))
 
     with shuffles_freed(docs.sparkSession):
-        repeats = _repeated_runs(_accompanied_runs(texts, window), window, runs_per_hand)
+        held = ScratchSlot(docs.sparkSession, "runs")
+        find_runs = partial(_find_runs, window=window)
+        runs = held.replace(texts.mapInArrow(find_runs, f"{_RUN}, bucket bigint"))
+        echoing = materialize(runs.where(F.isnull("lead")).drop("bucket"), "echoes")
+        wanted = held.replace(_accompanied_runs(runs.where(F.isnotnull("lead"))))
+        repeats = _repeated_runs(_with_bytes(wanted, texts, window), window, runs_per_hand)
     span = record(start=F.col("start"), end=F.col("start") + F.col("n_windows") + (window - 1))
-    spans = repeats.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    by_document = repeats.drop("data").union(echoing).groupBy("key")
+    spans = by_document.agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
     def cut(removed: Column) -> Column:
         return record(removed=removed, kept=bytes_outside(F.col("data"), removed))
@@ -71,15 +84,16 @@ def remove_repeated_passages(
     )
 
 
-def _accompanied_runs(texts: DataFrame, window: int) -> DataFrame:
-    """The runs that share their ``bucket``, with its size as ``count`` and their ``data``."""
-    runs = texts.mapInArrow(partial(_find_runs, window=window), f"{_RUN}, bucket bigint")
-    held = ScratchSlot(texts.sparkSession, "runs")
-    runs = _with_company(held.replace(runs))
+def _accompanied_runs(runs: DataFrame) -> DataFrame:
+    """Each document's ``runs`` that share their ``bucket``, with its size as ``count``."""
     run = F.struct("start", "n_windows", "lead", "bucket", "count")
-    wanted = runs.groupBy("key").agg(F.collect_set(run).alias("runs"))
+    return _with_company(runs).groupBy("key").agg(F.collect_set(run).alias("runs"))
 
-    def with_bytes(data: Column) -> Column:
+
+def _with_bytes(wanted: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """One row per wanted run, with the bytes of all its windows as ``data``."""
+
+    def cut_out(data: Column) -> Column:
         def covered(run: Column) -> Column:
             return F.substring(data, run["start"] + 1, run["n_windows"] + (window - 1))
 
@@ -88,8 +102,8 @@ def _accompanied_runs(texts: DataFrame, window: int) -> DataFrame:
     # Two of any number of identical rows show that all are repeats. The others are not shuffled.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     witnesses = texts.withColumn("copy", copy).where(F.col("copy") <= 2)
-    fetched = witnesses.join(held.replace(wanted), "key")
-    return fetched.select("key", F.inline(once(with_bytes, F.col("data"))))
+    fetched = witnesses.join(wanted, "key")
+    return fetched.select("key", F.inline(once(cut_out, F.col("data"))))
 
 
 def _with_company(runs: DataFrame) -> DataFrame:
@@ -136,14 +150,17 @@ def _with_next_digit(runs: DataFrame, window: int, width: int) -> DataFrame:
 def _find_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = joined_bytes(batch["data"])
-        runs = anchor_runs(data, bounds, window)
+        runs, with_echoes = without_echoes(data, anchor_runs(data, bounds, window), window)
         rows = np.searchsorted(bounds, runs.start, "right") - 1
         keys, starts = batch["key"].take(rows), runs.start - bounds[rows]
         yield _run_batch(keys, starts, runs.n_windows, runs.lead, bucket=runs.anchor_hash)
+        unset = pa.nulls(len(keys), pa.int64())
+        finished = _run_batch(keys, starts, with_echoes, unset, bucket=unset)
+        yield finished.filter(with_echoes > runs.n_windows)
 
 
 def _sort_hands(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The repeats within each hand, without ``lead``, and the distinct runs of crowded hands."""
+    """The finished repeats within each hand, and the distinct runs of crowded hands."""
     for batch, hands in whole_groups(batches, ["bucket", "hand"]):
         # Runs with the same bytes repeat each other as a whole, and one of them stands for all.
         contents = np.asarray(batch["data"].dictionary_encode().indices)

@@ -56,6 +56,24 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int) -> Runs:
     return Runs(*(column[within_text] for column in (starts, n_windows, leads, anchor_hashes)))
 
 
+def without_echoes(data: np.ndarray, runs: Runs, window: int) -> tuple[Runs, np.ndarray]:
+    """Drop each run that has the very bytes of the one just before it, as in "ha ha ha ha".
+
+    Such text would otherwise give a run for every few bytes. Also returns how many windows each
+    remaining run covers together with its echoes.
+    """
+    is_adjacent = np.diff(runs.start, prepend=0) == runs.n_windows
+    echoes = np.flatnonzero(is_adjacent & ~changes(runs.anchor_hash, runs.n_windows))
+    for done in range(0, window + anchor_places(window), DIGIT_BYTES):
+        if not len(echoes):
+            return runs, runs.n_windows
+        period = runs.n_windows[echoes]
+        at = runs.start[echoes] + np.minimum(done, period + window - 1 - DIGIT_BYTES)
+        echoes = echoes[_digits(data)[at] == _digits(data)[at - period]]
+    kept = np.delete(np.arange(len(runs.start)), echoes)
+    return Runs(*(column[kept] for column in runs)), np.add.reduceat(runs.n_windows, kept)
+
+
 def repeated_suffixes(
     data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
 ) -> np.ndarray:

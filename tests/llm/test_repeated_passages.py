@@ -64,6 +64,14 @@ def test_crowded_buckets_lose_no_repeat(spark, window, nothing_fits):
     assert list(map(outcome, sorted(result.collect()))) == without_repeats(texts, window)
 
 
+def test_periodic_texts(spark):
+    texts = [f"<{(unit * 420)[:420]}>" for unit in ("a", "bc", "defghij", prose(1, 20))]
+    texts += ["xyz" * 67, "xyz" * 90 + "!" + "xyz" * 66, ("q" * 90 + "r") * 5]
+    docs = documents(spark, [*texts, "ha " * 10**6 + "!"])
+    found = sorted(remove_repeated_passages(docs).collect())
+    assert list(map(outcome, found)) == [*without_repeats(texts, 200), ([(0, 3 * 10**6)], b"!")]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=90), min_size=1, max_size=5), st.integers(8, 50))
 def test_runs_cover_each_window_once_and_the_sort_finds_the_repeated(texts, window):
