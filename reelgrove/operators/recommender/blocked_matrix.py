@@ -26,7 +26,6 @@ from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import (
     CELL_SUMS,
     SHARE_SCHEMA,
-    SOLUTION_SCHEMA,
     Batches,
     share_batch,
     solve_shares,
