@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # On the JVM, \S is anything but space and U+0009 to U+000D.
 WORD = r"\S+"
+KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
 
 def once(body: Callable[..., Column], *values: Column) -> Column:
@@ -47,7 +48,8 @@ def share(part: Column, whole: Column) -> Column:
 
 def document_key(*content: Column | str) -> Column:
     """A join key that tells documents apart even where ``doc_id`` is null or repeated."""
-    return record(doc_id=F.col("doc_id").cast("bigint"), digest=F.xxhash64("doc_id", *content))
+    # With the very type of a stored key, a join needs no cast and can reuse an earlier shuffle.
+    return F.struct("doc_id", F.xxhash64("doc_id", *content)).cast(KEY_TYPE)
 
 
 def windows_of(items: Column, width: int, body: Callable[[Column], Column]) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrove.llm.batches import changes, expand, joined_bytes, whole_groups
-from reelgrove.llm.columns import as_columns, document_key, once, or_empty, record
+from reelgrove.llm.columns import KEY_TYPE, as_columns, document_key, once, or_empty, record
 from reelgrove.llm.spans import bytes_outside, merge_spans
 from reelgrove.llm.suffixes import (
     DIGIT_BYTES,
@@ -44,7 +44,7 @@ RUNS_PER_HAND = 128
 # Each further pass parts the leads that share a bucket into this many classes.
 _LEAD_CLASSES = 12
 # A run without a lead is finished: all its windows are known to repeat.
-_RUN = "key struct<doc_id: bigint, digest: bigint>, start int, n_windows int, lead int"
+_RUN = f"key {KEY_TYPE}, start int, n_windows int, lead int"
 
 
 def remove_repeated_passages(

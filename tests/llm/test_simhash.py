@@ -1,6 +1,7 @@
 """SimHash fingerprints, the search for close ones, and the groups that they form."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,8 +10,11 @@ from reelgrove.llm import queries
 from reelgrove.llm.components import LINK_SCHEMA, connected_components
 from reelgrove.llm.hamming import hamming_links
 from reelgrove.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from reelgrove.sources.scratch import materialize
 from reelgrove.sources.tables import local_table
+from tests.helpers import physical_plan
 from tests.llm import brute_force
+from tests.llm.corpora import documents
 
 
 def expected_groups(rows: list[tuple]) -> list[tuple]:
@@ -65,6 +69,13 @@ def test_components_of_chains_and_stars_without_broadcasts(spark, nothing_fits):
     assert dict(connected_components(links).collect()) == expected
 
 
+def test_texts_are_shuffled_only_once(spark, nothing_fits):
+    docs = materialize(documents(spark, ["one text", "another text"]), "documents")
+    plan = physical_plan(drop_near_duplicates(docs))
+    # One shuffle by document is for the texts, and one for the keys of those that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", plan)) == 2
+
+
 def test_awkward_tables(awkward):
     found = near_duplicate_groups(awkward.docs).collect()
     unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
