@@ -47,7 +47,9 @@ class Mixture:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row, with all its columns, as many times as :func:`plan_mix` takes it."""
     taken = _plan(docs, mixture).where(F.col("copies") > 0).select("key", "copies")
-    rows = docs.select(_key().alias("key"), F.struct("*").alias("row")).join(taken, "key")
+    # Each task hashes its narrow part of the plan, so the texts are not sorted.
+    rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+    rows = rows.join(taken.hint("shuffle_hash"), "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
