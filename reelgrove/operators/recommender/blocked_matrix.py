@@ -42,6 +42,7 @@ HEAVY_WORK_PER_RATING = 125
 MAX_SUMMED_BYTES = 256 << 20
 SHARE_BYTES_PER_BATCH = 8 << 20
 
+_BLOCK_SCHEMA = "first_user bigint, tail_ids array<bigint>, block binary"
 _USER_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>"
 _ERRORS = HeldOutErrors._fields
 _ERRORS_SCHEMA = "fit bigint, " + ", ".join(f"{name} double" for name in _ERRORS)
@@ -63,17 +64,29 @@ class BlockedMatrix(RatingMatrix):
     ``catalogue`` holds the ``count`` of ratings per ``movie_id``. Movies are known by their place
     in it, the most rated first. ``before`` and ``after`` are their vectors around one iteration,
     with one such matrix per fit where a method takes several.
+
+    ``n_tail_cells`` cells are of movies outside the catalogue. A block lists those as ``tail_ids``,
+    and must come to a pass with their ``tail_vectors``: movie by movie, before and then after.
     """
 
-    def __init__(self, cells: DataFrame, catalogue: pa.Table):
+    def __init__(
+        self,
+        cells: DataFrame,
+        catalogue: pa.Table,
+        n_tail_cells: int = 0,
+        cells_per_block: int | None = None,
+    ):
         self._spark = cells.sparkSession
         catalogue = catalogue.sort_by([("count", "descending"), ("movie_id", "ascending")])
         self._ids, self._counts = np.asarray(catalogue["movie_id"]), np.asarray(catalogue["count"])
         self.movie_ids = self._spark.createDataFrame(catalogue.select(["movie_id"]))
+        self._n_ratings = int(self._counts.sum()) + n_tail_cells
+        self.partitions = self._tasks(HEAVY_WORK_PER_RATING)
 
-        by_user = cells.repartition(self._tasks(HEAVY_WORK_PER_RATING), "user_id")
+        by_user = cells.repartition(self.partitions, "user_id")
         ordered = by_user.sortWithinPartitions("user_id", "movie_id", "part")
-        self.blocks = ordered.mapInArrow(partial(_pack_blocks, self._ids), "block binary")
+        pack = partial(_pack_blocks, self._ids, cells_per_block or CELLS_PER_BLOCK)
+        self.blocks = ordered.mapInArrow(pack, _BLOCK_SCHEMA)
 
     def by_place(self, movies: pa.Table, rank: int) -> np.ndarray:
         """One vector per movie of the catalogue; NaN for those that ``movies`` lacks."""
@@ -82,22 +95,22 @@ class BlockedMatrix(RatingMatrix):
             vectors[_places_in(self._ids, movies["movie_id"])] = to_matrix(movies["features"])
         return vectors
 
-    def users(self, before: np.ndarray, fit: Fit) -> DataFrame:
+    def users(self, blocks: DataFrame, before: np.ndarray, fit: Fit) -> DataFrame:
         """The users' best vectors."""
         shared = self._spark.sparkContext.broadcast(before)
-        return self.blocks.mapInArrow(partial(_user_rows, shared, fit), _USER_SCHEMA)
+        return blocks.mapInArrow(partial(_user_rows, shared, fit), _USER_SCHEMA)
 
-    def shares(self, before: np.ndarray, fit: Fit) -> DataFrame:
+    def shares(self, blocks: DataFrame, before: np.ndarray, fit: Fit) -> DataFrame:
         """Each task's share of the equations of every movie, given the users' best vectors."""
         shared = self._spark.sparkContext.broadcast((self._ids[None], before[None]))
-        return self._shares(shared, before.shape[1], [fit])
+        return self._shares(blocks, shared, before.shape[1], [fit])
 
     def errors(
-        self, before: np.ndarray, after: np.ndarray, fits: Sequence[Fit]
+        self, blocks: DataFrame, before: np.ndarray, after: np.ndarray, fits: Sequence[Fit]
     ) -> list[HeldOutErrors]:
         """The errors of the held-out cells. They lie with their users, so this needs no join."""
         shared = self._spark.sparkContext.broadcast((before, after))
-        blocks = self.blocks.coalesce(self._tasks(before.shape[2] * len(fits)))
+        blocks = blocks.coalesce(self._tasks(before.shape[2] * len(fits)))
         per_task = blocks.mapInArrow(partial(_task_errors, shared, fits), _ERRORS_SCHEMA)
         numbers, *sums = (column.to_numpy() for column in per_task.toArrow().columns)
         shared.destroy()
@@ -120,7 +133,7 @@ class BlockedMatrix(RatingMatrix):
         while True:
             solved = self._solve_movies(before, fits)
             after = np.stack([self.by_place(movies, start.shape[1]) for movies in solved])
-            all_errors = cache(partial(self.errors, before, after, fits))
+            all_errors = cache(partial(self.errors, self.blocks, before, after, fits))
             yield [
                 Iteration(
                     n_ratings=int(np.sum(movies["n_ratings"])),
@@ -139,17 +152,19 @@ class BlockedMatrix(RatingMatrix):
         shared = self._spark.sparkContext.broadcast((share_ids, before))
         tasks = self._tasks(rank * n_fits)
         solvers = max(MIN_TASKS, min(tasks // 2, share_ids.size))
-        shares = self._shares(shared, rank, fits)
+        shares = self._shares(self.blocks, shared, rank, fits)
         solved = solve_shares(shares, rank, [fit.reg for fit in fits], solvers).toArrow()
         shared.destroy()
         places, numbers = np.divmod(solved["id"], n_fits)
         solved = solved.append_column("movie_id", [self._ids[places]])
         return [solved.filter(numbers == number) for number in range(n_fits)]
 
-    def _shares(self, shared: Broadcast, rank: int, fits: Sequence[Fit]) -> DataFrame:
+    def _shares(
+        self, blocks: DataFrame, shared: Broadcast, rank: int, fits: Sequence[Fit]
+    ) -> DataFrame:
         tasks = self._tasks(rank * len(fits))
         shares = partial(_movie_shares, shared, fits, self._summed_movies(rank, tasks))
-        return self.blocks.coalesce(tasks).mapInArrow(shares, SHARE_SCHEMA)
+        return blocks.coalesce(tasks).mapInArrow(shares, SHARE_SCHEMA)
 
     def _summed_movies(self, rank: int, tasks: int) -> int:
         """A movie with few ratings per task is cheaper to send as cells than as equations."""
@@ -157,10 +172,10 @@ class BlockedMatrix(RatingMatrix):
 
     def _model(self, before: np.ndarray, solved: pa.Table, fit: Fit) -> FactorModel:
         movies = self._spark.createDataFrame(solved.select(["movie_id", "n_ratings", "features"]))
-        return FactorModel(self.users(before, fit), movies, before.shape[1])
+        return FactorModel(self.users(self.blocks, before, fit), movies, before.shape[1])
 
     def _tasks(self, work_per_rating: int) -> int:
-        n_ratings, cores = int(self._counts.sum()), self._spark.sparkContext.defaultParallelism
+        n_ratings, cores = self._n_ratings, self._spark.sparkContext.defaultParallelism
         worthwhile = n_ratings * work_per_rating // MIN_WORK_PER_TASK
         return max(MIN_TASKS, math.ceil(n_ratings / MAX_RATINGS_PER_TASK), min(worthwhile, cores))
 
@@ -179,6 +194,15 @@ class _Block(NamedTuple):
     movies: np.ndarray
     parts: np.ndarray
     by_movie: np.ndarray
+    tail_ids: np.ndarray
+    tail_vectors: np.ndarray | None = None
+
+    def with_tail(self, vectors: np.ndarray, is_after: bool = False) -> np.ndarray:
+        """The catalogue's vectors, followed by those of the block's other movies."""
+        if not len(self.tail_ids):
+            return vectors
+        tail = self.tail_vectors.reshape(len(self.tail_ids), -1, vectors.shape[1])
+        return np.vstack([vectors, tail[:, int(is_after)]])
 
     def select(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The users, movies and sums of some cells."""
@@ -195,21 +219,23 @@ def _narrow(naturals: np.ndarray | pa.Array | pa.ChunkedArray) -> np.ndarray:
     return naturals.astype(np.min_scalar_type(naturals.max()))
 
 
-def _pack_blocks(movie_ids: np.ndarray, batches: Batches) -> Batches:
+def _pack_blocks(movie_ids: np.ndarray, cells_per_block: int, batches: Batches) -> Batches:
     """Turn cells sorted by user into rows that each hold some whole users."""
 
     def pack(cells: pa.Table) -> pa.RecordBatch:
         user_ids, users = np.unique(cells["user_id"], return_inverse=True)
-        movies = _places_in(movie_ids, cells["movie_id"])
+        tail_ids = np.sort(np.setdiff1d(cells["movie_id"].unique(), movie_ids)).astype(np.int64)
+        movies = _places_in(np.append(movie_ids, tail_ids), cells["movie_id"])
         kinds = pack_rows(np.column_stack(cells.select(CELL_SUMS).columns)).dictionary_encode()
         by_movie = np.argsort(_narrow(movies), kind="stable")
         numbers = map(_narrow, (kinds.indices, users, movies, cells["part"], by_movie))
-        block = user_ids, unpack_rows(kinds.dictionary), *numbers
-        return pa.record_batch({"block": [pickle.dumps(block)]})
+        block = user_ids, unpack_rows(kinds.dictionary), *numbers, tail_ids
+        label = {"first_user": [int(user_ids[0])], "tail_ids": to_lists(tail_ids[None])}
+        return pa.record_batch({**label, "block": [pickle.dumps(block)]})
 
     held = []
     for batch in batches:
-        if sum(map(len, held)) >= CELLS_PER_BLOCK:
+        if sum(map(len, held)) >= cells_per_block:
             last_user = held[-1]["user_id"][-1].as_py()
             cut = np.searchsorted(batch["user_id"], last_user, side="right")
             if cut < len(batch):
@@ -222,15 +248,18 @@ def _pack_blocks(movie_ids: np.ndarray, batches: Batches) -> Batches:
 
 def _blocks(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
-        for packed in batch["block"]:
-            yield _Block(*pickle.loads(packed.as_buffer()))
+        for row, packed in enumerate(batch["block"]):
+            block = _Block(*pickle.loads(packed.as_buffer()))
+            if len(block.tail_ids):
+                block = block._replace(tail_vectors=np.asarray(batch["tail_vectors"][row].values))
+            yield block
 
 
 def _solve_users(block: _Block, movies: np.ndarray, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
     """Which of a block's cells train, and its users' vectors (NaN without such cells)."""
     trains = block.parts != fit.held_out
     vectors = np.full((len(block.user_ids), movies.shape[1]), np.nan)
-    for users, solved in solve_owners(*block.select(trains), movies, fit.reg):
+    for users, solved in solve_owners(*block.select(trains), block.with_tail(movies), fit.reg):
         vectors[users] = solved
     return trains, vectors
 
@@ -254,6 +283,7 @@ def _movie_shares(
             cut = np.searchsorted(movies, n_summed)
             for stack, rows in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
                 sums[stack] += rows
+            ids = np.append(ids, block.tail_ids)
             for part in _batch_slices(cut, len(cells), rank + len(CELL_SUMS)):
                 numbers = np.hstack([cells[part], vectors[users[part]]])
                 yield share_batch(ids[movies[part]], numbers, summed=False)
@@ -278,7 +308,7 @@ def _task_errors(shared: Broadcast, fits: Sequence[Fit], batches: Batches) -> Ba
         for fit, before, after, sums in zip(fits, *shared.value, all_sums):
             trains, vectors = _solve_users(block, before, fit)
             users, movies, cells = block.select(~trains)
-            predictions = np.vecdot(vectors[users], after[movies])
+            predictions = np.vecdot(vectors[users], block.with_tail(after, is_after=True)[movies])
             scored = ~np.isnan(predictions)
             (n, total, squares), predictions = cells[scored].T, predictions[scored]
             squared_error = squares - predictions * (2 * total - predictions * n)

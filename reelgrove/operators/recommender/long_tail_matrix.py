@@ -1,10 +1,14 @@
 """The layout of the rating matrix for more movies than may be broadcast.
 
-The most rated movies, as many as fit, form the *head*. Users who rated only those stay in blocks.
-The cells of all other users are stored and meet their vectors in salted joins, so the extra cost
-follows the weight of the long tail and not its length.
+The most rated movies, as many as fit, form the *head* and are broadcast. Cells are laid out once in
+blocks of users, and each block is sent the vectors of just those other movies that it names. So an
+iteration moves only vectors, and its extra cost follows the weight of the long tail.
+
+A *heavy* user, such as a shared account, rated more of the tail than one block may be sent. Only
+such users' cells meet their vectors in salted joins, which spread them over many tasks.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
@@ -13,32 +17,46 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrove.operators.partitioning import lookup_join, sample_rows, sized
+from reelgrove.operators.partitioning import lookup_join, sample_rows
 from reelgrove.operators.ratings import PAIR
-from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix
+from reelgrove.operators.recommender.blocked_matrix import CELLS_PER_BLOCK, BlockedMatrix
 from reelgrove.operators.recommender.factors import FactorModel, predict
 from reelgrove.operators.recommender.fitting import CELL_SUMS, joined_shares, solve_shares
 from reelgrove.operators.recommender.matrix import Fit, HeldOutErrors, Iteration, RatingMatrix
 from reelgrove.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
+# A block closes at this share of the head's size, and its last user adds at most as many tail
+# cells again. So the vectors that a block is sent stay near half of a broadcast at most.
+BLOCK_SHARE_OF_HEAD = 0.25
+
 
 class LongTailMatrix(RatingMatrix):
     """Each iteration stores its movie vectors, which cuts the lineage."""
 
     def __init__(self, cells: DataFrame, max_head: int):
-        cells = materialize(cells, "cells")
+        spark, cells = cells.sparkSession, materialize(cells, "cells")
         per_movie = materialize(cells.groupBy("movie_id").count(), "movies")
         head = per_movie.orderBy(F.desc("count"), "movie_id").limit(max_head).toArrow()
+        per_block = min(CELLS_PER_BLOCK, math.ceil(BLOCK_SHARE_OF_HEAD * max_head))
 
         def matching(lookup: DataFrame, key: str, how: str) -> DataFrame:
             return lookup_join(cells, lookup.select(key), key, how, row_id=PAIR)
 
-        tail = matching(cells.sparkSession.createDataFrame(head), "movie_id", "left_anti")
-        raters = sized(tail.select("user_id").distinct())
-        self._head = BlockedMatrix(matching(raters, "user_id", "left_anti"), head)
-        self._cells = materialize(matching(raters, "user_id", "left_semi"), "tail")
-        self._sample = cells.sparkSession.createDataFrame(sample_rows(self._cells.select(*PAIR)))
-        self.movie_ids, self.blocks = per_movie.select("movie_id"), self._head.blocks
+        tail = matching(spark.createDataFrame(head), "movie_id", "left_anti")
+        per_user = tail.groupBy("user_id").count()
+        heavy = materialize(per_user.where(F.col("count") > per_block), "heavy-users")
+        light, self._heavy = cells, None
+        if not heavy.isEmpty():
+            light = matching(heavy, "user_id", "left_anti")
+            self._heavy = _JoinedCells(matching(heavy, "user_id", "left_semi"))
+
+        n_tail_cells = cells.count() - int(np.sum(head["count"]))
+        self._head = BlockedMatrix(light, head, n_tail_cells, per_block)
+        # Stored, the blocks keep the cuts that the routes rely on when an executor is lost.
+        blocks = materialize(self._head.blocks, "blocks")
+        self._routes = blocks.select("first_user", F.explode("tail_ids").alias("movie_id"))
+        self.blocks = self._by_block(blocks.drop("tail_ids")).sortWithinPartitions("first_user")
+        self.movie_ids = per_movie.select("movie_id")
 
     def _iterate(
         self, movies: DataFrame, rank: int, fits: Sequence[Fit]
@@ -50,43 +68,80 @@ class LongTailMatrix(RatingMatrix):
         before = store(movies, f"{folder}/0")
         for number in count(1):
             with scratch_scope():
-                users = materialize(self._users(before, rank, fit), "users")
-                from_blocks = self._head.shares(self._of_head(before, rank), fit)
-                shares = self._shares(users, "movie_id", fit).union(from_blocks)
-                solved = solve_shares(shares, rank, [fit.reg]).withColumnRenamed("id", "movie_id")
-                after = store(solved, f"{folder}/{number}")
+                solved = solve_shares(self._shares(before, rank, fit), rank, [fit.reg])
+                after = store(solved.withColumnRenamed("id", "movie_id"), f"{folder}/{number}")
             sums = after.agg(*map(F.sum, ("n_ratings", "squared_error", "penalty"))).fillna(0)
             state = before, after, rank, fit
             model, errors = partial(self._model, *state), partial(self._errors, *state)
             yield Iteration(*sums.first(), model, errors)
             before = after
 
+    def _shares(self, before: DataFrame, rank: int, fit: Fit) -> DataFrame:
+        shares = self._head.shares(self._with_tail(rank, before), self._of_head(before, rank), fit)
+        return shares.union(self._heavy.shares(before, rank, fit)) if self._heavy else shares
+
     def _model(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> FactorModel:
-        in_blocks = self._head.users(self._of_head(before, rank), fit)
-        users = self._users(before, rank, fit).union(in_blocks)
+        users = self._head.users(self._with_tail(rank, before), self._of_head(before, rank), fit)
+        if self._heavy:
+            users = users.union(self._heavy.users(before, rank, fit))
         return FactorModel(users, after.select("movie_id", "n_ratings", "features"), rank)
 
     def _errors(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> HeldOutErrors:
+        around = (self._of_head(movies, rank)[None] for movies in (before, after))
+        parts = self._head.errors(self._with_tail(rank, before, after), *around, [fit])
+        if self._heavy:
+            parts.append(self._heavy.errors(before, after, rank, fit))
+        return HeldOutErrors(*map(sum, zip(*parts)))
+
+    def _of_head(self, movies: DataFrame, rank: int) -> np.ndarray:
+        head = movies.join(self._head.movie_ids, "movie_id", "left_semi")
+        return self._head.by_place(head.select("movie_id", "features").toArrow(), rank)
+
+    def _with_tail(self, rank: int, *tables: DataFrame) -> DataFrame:
+        """The blocks with their ``tail_vectors`` from each table; NaN where it has none."""
+        unknown = F.array_repeat(F.lit(math.nan), rank)
+        extended = F.concat("values", F.coalesce("features", unknown))
+        routed = self._routes.withColumn("values", F.array().cast("array<double>"))
+        for movies in tables:
+            found = routed.join(movies.select("movie_id", "features"), "movie_id", "left")
+            routed = found.withColumn("values", extended).drop("features")
+        in_order = F.sort_array(F.collect_list(F.struct("movie_id", "values")))
+        by_block = self._by_block(routed).groupBy("first_user")
+        vectors = by_block.agg(F.flatten(in_order["values"]).alias("tail_vectors"))
+        return self.blocks.join(vectors.hint("merge"), "first_user", "left")
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """Partitioned alike, vectors join the cached blocks without moving them."""
+        return rows.repartition(self._head.partitions, "first_user")
+
+
+class _JoinedCells:
+    """All cells of the heavy users, with one sample that shows every join their hot keys."""
+
+    def __init__(self, cells: DataFrame):
+        self._cells = materialize(cells, "heavy-cells")
+        self._sample = cells.sparkSession.createDataFrame(sample_rows(self._cells.select(*PAIR)))
+
+    def users(self, before: DataFrame, rank: int, fit: Fit) -> DataFrame:
+        """These users' best vectors."""
+        solved = solve_shares(self._equations(before, "user_id", fit), rank, [fit.reg])
+        return solved.selectExpr("id AS user_id", "n_ratings", "features")
+
+    def shares(self, before: DataFrame, rank: int, fit: Fit) -> DataFrame:
+        """Their shares of the movies' equations."""
+        return self._equations(materialize(self.users(before, rank, fit), "users"), "movie_id", fit)
+
+    def errors(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> HeldOutErrors:
+        """The errors of their held-out cells."""
         prediction, (n, total, squares) = F.col("prediction"), map(F.col, CELL_SUMS)
         terms = (n, total, squares, squares - prediction * (2 * total - prediction * n))
         scored_sums = (F.sum(F.when(prediction.isNotNull(), term)) for term in terms)
         test = self._cells.where(F.col("part") == fit.held_out)
         with scratch_scope():
-            model = FactorModel(self._users(before, rank, fit), after, rank).materialized()
+            model = FactorModel(self.users(before, rank, fit), after, rank).materialized()
             predicted = predict(model, test, keep_unscored=True, row_id=PAIR)
-            joined = predicted.agg(F.sum(n), *scored_sums).fillna(0).first()
-        around = (self._of_head(movies, rank)[None] for movies in (before, after))
-        [in_blocks] = self._head.errors(*around, [fit])
-        return HeldOutErrors(*map(sum, zip(joined, in_blocks)))
+            return HeldOutErrors(*predicted.agg(F.sum(n), *scored_sums).fillna(0).first())
 
-    def _users(self, before: DataFrame, rank: int, fit: Fit) -> DataFrame:
-        solved = solve_shares(self._shares(before, "user_id", fit), rank, [fit.reg])
-        return solved.selectExpr("id AS user_id", "n_ratings", "features")
-
-    def _shares(self, fixed: DataFrame, key: str, fit: Fit) -> DataFrame:
+    def _equations(self, fixed: DataFrame, key: str, fit: Fit) -> DataFrame:
         train = self._cells.where(F.col("part") != fit.held_out)
         return joined_shares(train, fixed, key, keys_like=self._sample)
-
-    def _of_head(self, movies: DataFrame, rank: int) -> np.ndarray:
-        head = movies.join(self._head.movie_ids, "movie_id", "left_semi")
-        return self._head.by_place(head.toArrow(), rank)

@@ -24,7 +24,7 @@ from reelgrove.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, best_vectors, usable_ratings, vectors
 from tests.comparing import rows_of
-from tests.helpers import Stopped, records, spy_on, stop_at_call
+from tests.helpers import Stopped, physical_plan, records, spy_on, stop_at_call
 
 
 def saved_movies(data_dir: str) -> dict:
@@ -76,10 +76,11 @@ def test_many_tasks_blocks_and_batches_change_nothing(
         check_two_iterations(spark, odd_dir)
 
 
-def test_stray_movie_ids_send_only_their_raters_through_joins(spark):
+def test_a_long_tail_with_light_and_heavy_raters_changes_no_number(spark):
     rows = spark.range(2000).selectExpr(
         "if(id % 3 = 0, 0, id % 101) AS user_id",
-        "if(id % 101 < 4, id + 1000, id % 13) AS movie_id",
+        "CASE WHEN id % 101 < 4 OR id % 70 = 0 THEN id + 1000 "
+        "WHEN id % 11 = 0 THEN 100 + id % 47 ELSE id % 13 END AS movie_id",
         "double(1 + id % 7 % 5) AS rating",
         "id % 10 = 0 AS is_test",
     )
@@ -99,6 +100,20 @@ def test_stray_movie_ids_send_only_their_raters_through_joins(spark):
     assert_same_vectors(tail_movies, movies)
 
 
+def test_tail_vectors_come_to_blocks_that_stay_in_place(spark):
+    rows = spark.range(400).selectExpr("id % 97 AS user_id", "id % 60 AS movie_id", "3D AS rating")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "640"}):
+        with rating_matrix(rows, 3) as matrix:
+            assert matrix._heavy is None
+            movies = matrix.movie_ids.withColumn("features", F.lit([1.0, 2.0, 3.0]))
+            supplied = matrix._with_tail(3, movies)
+            above_the_cache, cache, _ = physical_plan(supplied).partition("InMemoryTableScan")
+            assert cache and "Exchange" not in above_the_cache
+            n_sent = supplied.agg(F.sum(F.size("tail_vectors")) / 3).first()[0]
+            assert 40 <= n_sent <= 40 * matrix.blocks.count()
+            assert matrix.fit(AlsSettings(3, 1, 0.1)).n_ratings == 400
+
+
 def test_every_stage_of_an_iteration_has_several_tasks(spark, supplied_dir):
     context = spark.sparkContext
     with rating_matrix(usable_log(spark, supplied_dir), 5) as matrix:
