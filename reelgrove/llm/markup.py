@@ -3,13 +3,19 @@
 The lines do not depend on the line breaks of the source, so minified pages work too. The tags that
 wrap a part of the page leave blank lines, and that is all that menus, adverts and other page
 furniture leave.
+
+Some sites put the whole page into a form, or into a wrapper named like "content-sidebar-wrap". Such
+a *frame* is told from furniture by holding both the headline and most of the text.
 """
 
 import re
 from collections import Counter
+from collections.abc import Set
 from html import unescape
 from typing import NamedTuple
 
+MIN_FRAME_CHARS = 400
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -72,11 +78,27 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_header: bool = False
     in_furniture: bool = False
+    in_code: bool = False
+
+
+class _Progress(NamedTuple):
+    """Where an element opens in the source, and the text and headlines that came before it."""
+
+    at: int
+    n_chars: int
+    n_headlines: int
 
 
 def page_lines(html: str, gap: int) -> list[Line]:
     """The lines of a page. ``gap`` blank lines set off each article or main part."""
-    layout, at = _Layout(gap), 0
+    layout = _lay_out(html, gap, frames=set())
+    if frames := layout.frames():
+        layout = _lay_out(html, gap, frames)
+    return layout.lines
+
+
+def _lay_out(html: str, gap: int, frames: Set[int]) -> "_Layout":
+    layout, at = _Layout(gap, frames), 0
     for markup in _MARKUP.finditer(html):
         if at < markup.start():
             layout.add_text(html[at : markup.start()])
@@ -84,16 +106,16 @@ def page_lines(html: str, gap: int) -> list[Line]:
         if markup["end"]:
             layout.close(markup["tag"].lower())
         elif markup["tag"]:
-            layout.open(markup["tag"].lower(), markup["attributes"])
+            layout.open(markup["tag"].lower(), markup["attributes"], markup.start())
     layout.add_text(html[at:])
-    layout.end_line()
-    return layout.lines
+    layout.finish()
+    return layout
 
 
 class _Layout:
     """The open elements and the lines so far. Missing and stray end tags are forgiven."""
 
-    def __init__(self, gap: int):
+    def __init__(self, gap: int, frames: Set[int]):
         self.lines: list[Line] = []
         self._gap = gap
         self._open = [_Element()]
@@ -103,9 +125,22 @@ class _Layout:
         self._landmark = ""
         self._after_break = False
         self._bare_text_at: int | None = None
+        self._frames = frames
+        self._opened: list[_Progress] = []
+        self._n_chars = self._n_headlines = 0
+        self._shows_headline = False
+        self._headed_furniture_chars: dict[int, int] = {}
+
+    def frames(self) -> set[int]:
+        """Where the frames open that were taken for furniture and so hid the article."""
+        if self._shows_headline or any(line.landmark for line in self.lines):
+            return set()
+        enough = max(self._n_chars / 2, MIN_FRAME_CHARS)
+        return {at for at, n_chars in self._headed_furniture_chars.items() if n_chars > enough}
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
+        self._n_chars += 0 if element.in_link else len(raw.strip())
         is_headline = element.landmark and element.block in _HEADINGS
         if element.in_furniture or (element.in_header and not is_headline):
             return
@@ -115,7 +150,7 @@ class _Layout:
         self._link_chars += len(text.strip()) if element.in_link else 0
         self._after_break = self._after_break and text.isspace()
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, at: int) -> None:
         if tag == "br":
             # One line break is white space, and two in a row part paragraphs.
             if self._after_break:
@@ -128,16 +163,14 @@ class _Layout:
                 self.close(block)
             self._pass_edge(tag)
         if tag not in _EMPTY and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._open.append(_child(self._open[-1], tag, attributes))
-            self._open_tags[tag] += 1
+            self._push(_child(self._open[-1], tag, attributes, at in self._frames), at)
 
     def close(self, tag: str) -> None:
         if tag == "p":
             self.end_line()
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            closed = self._pop()
             if closed in _BLOCKS:
                 self._pass_edge(closed)
 
@@ -149,6 +182,27 @@ class _Layout:
         self._texts, self._link_chars = [], 0
         return bool(text)
 
+    def finish(self) -> None:
+        """End the page, and with it whatever is still open."""
+        self.end_line()
+        while self._opened:
+            self._pop()
+
+    def _push(self, element: _Element, at: int) -> None:
+        self._open.append(element)
+        self._opened.append(_Progress(at, self._n_chars, self._n_headlines))
+        self._open_tags[element.tag] += 1
+        if element.tag == "h1":
+            self._n_headlines += 1
+            self._shows_headline |= not (element.in_furniture or element.in_header)
+
+    def _pop(self) -> str:
+        element, opened = self._open.pop(), self._opened.pop()
+        self._open_tags[element.tag] -= 1
+        if element.in_furniture and self._n_headlines > opened.n_headlines:
+            self._headed_furniture_chars[opened.at] = self._n_chars - opened.n_chars
+        return element.tag
+
     def _pass_edge(self, tag: str) -> None:
         """End the line at the start or end of a block, and leave the blank lines of its tag."""
         had_text, around = self.end_line(), self._open[-1].landmark
@@ -163,10 +217,14 @@ class _Layout:
             self.lines.append(Line())
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, is_frame: bool) -> _Element:
     holds_the_page = tag in ("html", "body", "main")
-    marks = _marks(attributes) if attributes and not parent.in_furniture else set()
-    is_furniture = parent.in_furniture or tag in _FURNITURE or bool(marks & _FURNITURE_WORDS)
+    # Classes in a listing name its syntax, such as "comment", and a heading's id repeats its words.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    naming = () if is_frame or parent.in_code else naming
+    marks = _marks(attributes, naming) if attributes and not parent.in_furniture else set()
+    has_furniture_tag = tag in _FURNITURE and not (is_frame and tag == "form")
+    is_furniture = parent.in_furniture or has_furniture_tag or bool(marks & _FURNITURE_WORDS)
     is_header = parent.in_header or tag == "header" or "header" in marks
     return _Element(
         tag=tag,
@@ -175,17 +233,18 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
         in_header=is_header and not holds_the_page and tag != "article",
         in_furniture=is_furniture and not holds_the_page,
+        in_code=tag in ("code", "pre") or (parent.in_code and tag not in _BLOCKS),
     )
 
 
-def _marks(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and ``hidden`` if it is not shown."""
+def _marks(attributes: str, naming: tuple[str, ...]) -> set[str]:
+    """The words of an element's ``naming`` attributes, and ``hidden`` if it is not shown."""
     marks = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             marks.add("hidden")
-        elif name in ("class", "id", "role"):
+        elif name in naming:
             for label in value.split():
                 words = {word.lower() for word in _NAME_WORD.findall(label)}
                 marks |= set() if words & _DESCRIBING_WORDS else words

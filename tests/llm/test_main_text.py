@@ -43,6 +43,17 @@ LAYOUTS = {
         f"<article><header><h1>{BLOCKS[0]}</h1><p>By nobody</p></header>"
         + "".join(f"<p>{block}" for block in BLOCKS[1:])
     ),
+    "all in a form": f"<form><nav>{MENU}</nav><div>{FRONT}{BACK}</div><button>Send</button></form>",
+    "frames named like furniture": (
+        f'<header><h1>Site</h1></header><form><div class="content-sidebar-wrap"><article>{FRONT}'
+        f'{BACK}</article><div class="sidebar">{CHATTER}</div>'
+    ),
+    "article named like furniture": (
+        f'{MENU}<article class="post comments-open">{FRONT}{BACK}</article><div>Imprint</div>'
+    ),
+    "comments with a headline": (
+        f'<div>{FRONT}{BACK}</div><div class="comments"><h1>Replies</h1>{CHATTER}</div>'
+    ),
 }
 
 
@@ -76,8 +87,12 @@ def test_layouts(layout):
         ("<div><p>one</div><div><p>two</div><div><p>no</div>", "one\n\ntwo"),
         ("<nav>only a menu</nav>", ""),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
+        ('<h2 id="side-effects">Side effects</h2><p>None', "Side effects\n\nNone"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre><p class=ad>no', "x = 1 # one"),
+        ("<form><h1>Sign in</h1><p>Your name</form>", ""),
+        (f"<div hidden><h1>Offer</h1>{CHATTER}</div>", ""),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_markup(page, text):
     assert main_text(page) == text
