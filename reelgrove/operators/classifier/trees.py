@@ -23,10 +23,9 @@ from reelgrove.operators.partitioning import (
     lookup_join,
     sized,
 )
-from reelgrove.operators.tuning import best_trial
 from reelgrove.sources import files
 from reelgrove.sources.scratch import materialize, store
-from reelgrove.sources.tables import N_NUMERIC, local_table
+from reelgrove.sources.tables import N_NUMERIC
 
 CLASS_NAMES = ("ephemeral", "evergreen")
 VERDICT_COLUMNS = ("line_id", "url", "prediction", "class_name")
@@ -139,10 +138,9 @@ def compare_trees(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     """:func:`auc` of every tree in one pass. The highest ``is_best``, and the newest on ties."""
     trees = nodes.select("tree_no").distinct()
     results = trees.join(auc(route(pages, nodes), "tree_no"), "tree_no", "left")
-    rows = sorted(results.fillna(0, ["tp", "fp", "tn", "fn"]).collect())
-    best = best_trial([row.auc for row in rows], maximize=True)
-    marked = [(*row, place == best) for place, row in enumerate(rows)]
-    return local_table(pages.sparkSession, marked, f"{results.schema.toDDL()}, is_best boolean")
+    results = materialize(results.fillna(0, ["tp", "fp", "tn", "fn"]), "trees")
+    [best] = results.agg(F.max(F.struct("auc", "tree_no"))["tree_no"]).first()
+    return results.withColumn("is_best", F.col("tree_no") == best)
 
 
 def roc_curve(pages: DataFrame, nodes: DataFrame) -> DataFrame:
