@@ -7,6 +7,18 @@ import re
 # DER tags (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The OpenSSH ciphers that leave an authentication tag after the private part, and its size.
+_AUTHENTICATING_CIPHERS = (b"aes128-gcm", b"aes256-gcm", b"chacha20-poly1305")
+_AUTHENTICATION_BYTES = 16
+# The tag of an OpenPGP secret-key packet, and the versions that it may begin with (RFC 9580).
+_SECRET_KEY_PACKET = 5
+_PGP_KEY_VERSIONS = (b"\3", b"\4", b"\5", b"\6")
+
+# Patterns that mean the same to Python and the JVM. The bounds on headers keep matching linear.
+_ARMOUR_HEADERS = r"(?:(?:\s|\\[nr])++[A-Za-z-]++: [^\n\\]{0,200}+){0,8}+"
+_ARMOUR_BEGIN = rf"-----BEGIN [A-Z0-9 ]++-----{_ARMOUR_HEADERS}"
+ARMOURED_BLOCK = rf"{_ARMOUR_BEGIN}[A-Za-z0-9+/=\\\s]++-----END [A-Z0-9 ]++-----"
+THREE_PART_TOKEN = r"(?<![\w-])e[wy][\w-]++\.[\w-]*+\.[\w-]++"
 
 # The signature sizes, in bytes, that each algorithm of a signed token allows (RFC 7518, RFC 8037).
 _RSA_SIZES = range(128, 2049, 64)
@@ -21,13 +33,19 @@ _SIGNATURE_SIZES = {
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), _RSA_SIZES),
 }
 
-_ARMOUR = re.compile(r"-----[A-Z0-9 ]+-----|\\[nr]|\s")
+# All of a block but its data: the first lines, the last, an OpenPGP checksum and line breaks.
+_ARMOUR = re.compile(rf"{_ARMOUR_BEGIN}|-----END [A-Z0-9 ]++-----|=[A-Za-z0-9+/]{{4}}|\\[nr]|\s")
+_WRAPPED = re.compile(f"{ARMOURED_BLOCK}|{THREE_PART_TOKEN}", re.ASCII)
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2})++")
 _LOGIN = re.compile(rb"[!-9;-~]+:[ -~]+")
 
 
 def confirmed_kind(candidate: str) -> str | None:
-    """``signed_token``, ``basic_login`` or ``private_key`` if the text parses as one, else None."""
+    """``signed_token``, ``basic_login`` or ``private_key`` if the text parses as one, else None.
+
+    Encoded text, such as a key file inside a deployment manifest, has the kind of the first key or
+    token that it holds.
+    """
     try:
         if candidate.count(".") == 2:
             return "signed_token" if _is_signed_token(candidate) else None
@@ -36,12 +54,22 @@ def confirmed_kind(candidate: str) -> str | None:
             return "basic_login" if _LOGIN.fullmatch(login) else None
         body = _ARMOUR.sub("", candidate)
         data = bytes.fromhex(body) if _HEX.fullmatch(body) else _from_base64(body)
-        is_key = _is_openssh_key if data.startswith(_OPENSSH_MAGIC) else _is_der_key
-        return "private_key" if is_key(data) else None
+        return _wrapped_kind(data) or ("private_key" if _is_key(data) else None)
     except (ValueError, RecursionError):
         return None
 
 
+def _wrapped_kind(data: bytes) -> str | None:
+    kinds = map(confirmed_kind, _WRAPPED.findall(data.decode("latin-1")))
+    return next(filter(None, kinds), None)
+
+
+def _is_key(data: bytes) -> bool:
+    if data.startswith(_OPENSSH_MAGIC):
+        return _is_openssh_key(data)
+    return _is_pgp_key(data) if data[:1] >= b"\x80" else _is_der_key(data)
+
+
 def _from_base64(text: str) -> bytes:
     bare = text.rstrip("=")
     return base64.b64decode(bare + "=" * (-len(bare) % 4), altchars="-_", validate=True)
@@ -90,6 +118,33 @@ def _is_der_key(data: bytes) -> bool:
     return tags[:9] in ((_INTEGER,) * 9, (_INTEGER,) * 6)  # The numbers of RSA or DSA.
 
 
+def _pgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and contents of the OpenPGP packets that fill ``data`` exactly."""
+    packets, at = [], 0
+    while at < len(data):
+        header, first = data[at : at + 2]
+        # The length is ``base`` plus the number in ``width`` bytes, ``skip`` bytes into the packet.
+        if header < 0xC0:
+            tag, skip, width, base = header >> 2 & 0x0F, 1, 1 << (header & 3), 0
+        elif first < 192:
+            tag, skip, width, base = header & 0x3F, 1, 1, 0
+        elif first < 224:
+            tag, skip, width, base = header & 0x3F, 2, 1, 192 + 256 * (first - 192)
+        else:
+            tag, skip, width, base = header & 0x3F, 2, 4, 0
+        start = at + skip + width
+        at = start + base + int.from_bytes(data[start - width : start])
+        if header < 0x80 or at > len(data):
+            raise ValueError("A packet has no header, or is longer than what encloses it.")
+        packets.append((tag, data[start:at]))
+    return packets
+
+
+def _is_pgp_key(data: bytes) -> bool:
+    (tag, content), *_ = _pgp_packets(data)
+    return tag == _SECRET_KEY_PACKET and content.startswith(_PGP_KEY_VERSIONS)
+
+
 def _ssh_string(data: bytes) -> tuple[bytes, bytes]:
     """A string that follows its 32-bit length, and the rest."""
     end = 4 + int.from_bytes(data[:4])
@@ -108,4 +163,5 @@ def _is_openssh_key(data: bytes) -> bool:
     key_type, _ = _ssh_string(public_key)
     # Unless it is encrypted, the private part begins with the same check number twice.
     is_consistent = cipher != b"none" or private_part[:4] == private_part[4:8]
-    return n_keys == 1 and bool(key_type and private_part) and is_consistent and not rest
+    n_left = _AUTHENTICATION_BYTES if cipher.startswith(_AUTHENTICATING_CIPHERS) else 0
+    return n_keys == 1 and bool(key_type and private_part) and is_consistent and len(rest) == n_left

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrove.llm.columns import as_columns, or_empty, record
-from reelgrove.llm.key_formats import confirmed_kind
+from reelgrove.llm.key_formats import ARMOURED_BLOCK, THREE_PART_TOKEN, confirmed_kind
 from reelgrove.llm.spans import find_matches, mask_spans
 
 MIN_ASSIGNED_CHARS = 6
@@ -27,8 +27,8 @@ BASE_PATTERNS = {
 # An armoured block, a token of three parts, an HTTP login, and any long run of base64 or hex.
 _CANDIDATE = "|".join(
     (
-        r"-----BEGIN [A-Z0-9 ]++-----[A-Za-z0-9+/=\\\s]++-----END [A-Z0-9 ]++-----",
-        r"(?<![\w-])e[wy][\w-]++\.[\w-]*+\.[\w-]++",
+        ARMOURED_BLOCK,
+        THREE_PART_TOKEN,
         r"Basic [A-Za-z0-9+/]{8,}+={0,2}",
         r"[\w+/-]{60,}+={0,2}",
     )

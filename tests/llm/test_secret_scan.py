@@ -39,18 +39,30 @@ def ssh_strings(*values: bytes) -> bytes:
     return b"".join(len(value).to_bytes(4) + value for value in values)
 
 
+def ssh_key(cipher: bytes) -> bytes:
+    return (
+        b"openssh-key-v1\0"
+        + ssh_strings(cipher, b"none", b"")
+        + (1).to_bytes(4)
+        + ssh_strings(ssh_strings(b"ssh-ed25519", FILLER[:32]), b"samesame" + FILLER)
+    )
+
+
+def pgp_block(data: bytes) -> str:
+    block = armoured("PGP PRIVATE KEY BLOCK", data).replace("\n-----END", "\n=AbCd\n-----END")
+    return block.replace("\n", "\nComment: made up (v1.0)\n\n", 1)
+
+
 FILLER = bytes(range(1, 65))
 ALGORITHM = der(0x30, der(0x06, b"\x2b\x65\x70"))
 RSA_KEY = der(0x30, der(2, b"\0"), *[der(2, FILLER)] * 8)
 WRAPPED_KEY = der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, FILLER[:32])))
 CURVE_KEY = der(0x30, der(2, b"\1"), der(4, FILLER[:32]), der(0xA0, der(6, FILLER[:8])))
 PUBLIC_KEY = der(0x30, ALGORITHM, der(3, FILLER))
-SSH_KEY = (
-    b"openssh-key-v1\0"
-    + ssh_strings(b"none", b"none", b"")
-    + (1).to_bytes(4)
-    + ssh_strings(ssh_strings(b"ssh-ed25519", FILLER[:32]), b"samesame" + FILLER)
-)
+SSH_KEY = ssh_key(b"none")
+PGP_USER = b"\xcd\x06nobody"
+OLD_PGP_KEY = b"\x95\x00\x41\x04" + FILLER + PGP_USER
+NEW_PGP_KEY = b"\xc5\xc0\x41\x04" + FILLER * 4 + PGP_USER + b"\xc2\xff\0\0\0\x40" + FILLER
 
 
 def test_query_matches_brute_force(spark, supplied_dir, supplied_texts):
@@ -64,6 +76,7 @@ def test_base_spans_match_the_plain_patterns_on_random_scraps(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices([*scraps, *"  ==:\"'\n"], k=60)) for _ in range(400)]
     texts += ["f" * 300_000, "ey" * 150_000, "token=abcdef " * 20_000, "-----BEGIN A-----" * 9_000]
+    texts += ["-----BEGIN A----- B: " * 9_000, "-----BEGIN A-----" + " \\n" * 100_000]
     rows = sorted(find_secrets(documents(spark, texts)).collect())
     found = [[(s.kind, s.start, s.end) for s in row.spans if s.is_base] for row in rows]
     assert found == [base_spans(text, SECRETS) for text in texts]
@@ -79,6 +92,11 @@ def test_only_candidates_that_parse_are_reported(spark):
         WRAPPED_KEY.hex().upper(): "[PRIVATE_KEY]",
         signed_token({"alg": "HS256"}, 32): "[SIGNED_TOKEN]",
         "Basic " + encoded(b"nobody:nothing"): "[BASIC_LOGIN]",
+        encoded(ssh_key(b"aes256-gcm@openssh.com") + FILLER[:16]): "[PRIVATE_KEY]",
+        pgp_block(OLD_PGP_KEY): "[PRIVATE_KEY]",
+        pgp_block(NEW_PGP_KEY).replace("\n", "\\n"): "[PRIVATE_KEY]",
+        encoded(json.dumps([armoured("PRIVATE KEY", WRAPPED_KEY)]).encode()): "[PRIVATE_KEY]",
+        encoded(signed_token({"alg": "HS256"}, 32).encode()): "[SIGNED_TOKEN]",
     }
     lookalikes = [
         armoured("RSA PRIVATE KEY", RSA_KEY[:-9]),
@@ -89,6 +107,10 @@ def test_only_candidates_that_parse_are_reported(spark):
         signed_token({"alg": "HS256"}, 31),
         signed_token({"typ": "JWT"}, 32),
         "Basic understanding",
+        encoded(SSH_KEY + FILLER[:16]),
+        pgp_block(OLD_PGP_KEY[:-1]),
+        pgp_block(b"\xc6" + NEW_PGP_KEY[1:]),
+        encoded(armoured("PUBLIC KEY", PUBLIC_KEY).encode()),
     ]
     cases = confirmed | {text: text for text in lookalikes}
     masked = sorted(mask_secrets(documents(spark, [f"é {text} !" for text in cases])).collect())
@@ -97,7 +119,7 @@ def test_only_candidates_that_parse_are_reported(spark):
 
 @given(st.binary(max_size=40), st.integers(0, 60))
 def test_damaged_keys_never_raise(noise, place):
-    for key in (RSA_KEY, WRAPPED_KEY, CURVE_KEY, SSH_KEY):
+    for key in (RSA_KEY, WRAPPED_KEY, CURVE_KEY, SSH_KEY, OLD_PGP_KEY, NEW_PGP_KEY):
         damaged = key[:place] + noise + key[place + len(noise) :]
         assert confirmed_kind(encoded(damaged)) in ("private_key", None)
     assert confirmed_kind(f"{encoded(noise)}.{encoded(noise)}.") is None
