@@ -15,7 +15,7 @@ _SECRET_KEY_PACKET = 5
 _PGP_KEY_VERSIONS = (b"\3", b"\4", b"\5", b"\6")
 
 # Patterns that mean the same to Python and the JVM. The bounds on headers keep matching linear.
-_ARMOUR_HEADERS = r"(?:(?:\s|\\[nr])++[A-Za-z-]++: [^\n\\]{0,200}+){0,8}+"
+_ARMOUR_HEADERS = r"(?:(?:\s|\\++[nr])++[A-Za-z-]++: [^\n\\]{0,200}+){0,8}+"
 _ARMOUR_BEGIN = rf"-----BEGIN [A-Z0-9 ]++-----{_ARMOUR_HEADERS}"
 ARMOURED_BLOCK = rf"{_ARMOUR_BEGIN}[A-Za-z0-9+/=\\\s]++-----END [A-Z0-9 ]++-----"
 THREE_PART_TOKEN = r"(?<![\w-])e[wy][\w-]++\.[\w-]*+\.[\w-]++"
@@ -33,8 +33,12 @@ _SIGNATURE_SIZES = {
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), _RSA_SIZES),
 }
 
-# All of a block but its data: the first lines, the last, an OpenPGP checksum and line breaks.
-_ARMOUR = re.compile(rf"{_ARMOUR_BEGIN}|-----END [A-Z0-9 ]++-----|=[A-Za-z0-9+/]{{4}}|\\[nr]|\s")
+# All of a block but its data: the first lines, the last, an OpenPGP checksum, breaks and escapes.
+_ARMOUR = re.compile(rf"{_ARMOUR_BEGIN}|-----END [A-Z0-9 ]++-----|=[A-Za-z0-9+/]{{4}}|\\++[nr]?|\s")
+# The header of a key that is encrypted as a whole ends with one cipher block in hex (RFC 1421).
+_ENCRYPTION_HEADER = re.compile(
+    r"PRIVATE KEY-----.{0,80}?DEK-Info: [A-Z0-9-]{1,20}-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b", re.DOTALL
+)
 _WRAPPED = re.compile(f"{ARMOURED_BLOCK}|{THREE_PART_TOKEN}", re.ASCII)
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2})++")
 _LOGIN = re.compile(rb"[!-9;-~]+:[ -~]+")
@@ -47,13 +51,16 @@ def confirmed_kind(candidate: str) -> str | None:
     token that it holds.
     """
     try:
-        if candidate.count(".") == 2:
+        if re.fullmatch(THREE_PART_TOKEN, candidate):
             return "signed_token" if _is_signed_token(candidate) else None
         if candidate.startswith("Basic "):
             login = _from_base64(candidate.removeprefix("Basic "))
             return "basic_login" if _LOGIN.fullmatch(login) else None
         body = _ARMOUR.sub("", candidate)
         data = bytes.fromhex(body) if _HEX.fullmatch(body) else _from_base64(body)
+        if header := _ENCRYPTION_HEADER.search(candidate):
+            n_blocks, n_left = divmod(len(data), len(bytes.fromhex(header[1])))
+            return "private_key" if n_blocks and not n_left else None
         return _wrapped_kind(data) or ("private_key" if _is_key(data) else None)
     except (ValueError, RecursionError):
         return None

@@ -6,6 +6,7 @@ import random
 import textwrap
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -53,6 +54,11 @@ def pgp_block(data: bytes) -> str:
     return block.replace("\n", "\nComment: made up (v1.0)\n\n", 1)
 
 
+def encrypted_block(data: bytes, cipher: str = "AES-128-CBC", iv_bytes: int = 16) -> str:
+    headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{'A1' * iv_bytes}\n\n"
+    return armoured("RSA PRIVATE KEY", data).replace("\n", headers, 1)
+
+
 FILLER = bytes(range(1, 65))
 ALGORITHM = der(0x30, der(0x06, b"\x2b\x65\x70"))
 RSA_KEY = der(0x30, der(2, b"\0"), *[der(2, FILLER)] * 8)
@@ -63,6 +69,14 @@ SSH_KEY = ssh_key(b"none")
 PGP_USER = b"\xcd\x06nobody"
 OLD_PGP_KEY = b"\x95\x00\x41\x04" + FILLER + PGP_USER
 NEW_PGP_KEY = b"\xc5\xc0\x41\x04" + FILLER * 4 + PGP_USER + b"\xc2\xff\0\0\0\x40" + FILLER
+SLASHED_BLOCK = armoured("EC PRIVATE KEY", der(0x30, der(2, b"\1"), der(4, b"\xff" * 32)))
+DRESSED_KEYS = {
+    "two dots in a header": pgp_block(OLD_PGP_KEY).replace("v1.0", "v2.0.22"),
+    "escaped slashes": SLASHED_BLOCK.replace("\n", "\\n").replace("/", "\\/"),
+    "escaped twice": pgp_block(NEW_PGP_KEY).replace("\n", "\\\\n"),
+    "encrypted": encrypted_block(FILLER * 2),
+    "encrypted in short blocks": encrypted_block(FILLER + FILLER[:8], "DES-EDE3-CBC", 8),
+}
 
 
 def test_query_matches_brute_force(spark, supplied_dir, supplied_texts):
@@ -97,6 +111,7 @@ def test_only_candidates_that_parse_are_reported(spark):
         pgp_block(NEW_PGP_KEY).replace("\n", "\\n"): "[PRIVATE_KEY]",
         encoded(json.dumps([armoured("PRIVATE KEY", WRAPPED_KEY)]).encode()): "[PRIVATE_KEY]",
         encoded(signed_token({"alg": "HS256"}, 32).encode()): "[SIGNED_TOKEN]",
+        **dict.fromkeys(DRESSED_KEYS.values(), "[PRIVATE_KEY]"),
     }
     lookalikes = [
         armoured("RSA PRIVATE KEY", RSA_KEY[:-9]),
@@ -111,12 +126,19 @@ def test_only_candidates_that_parse_are_reported(spark):
         pgp_block(OLD_PGP_KEY[:-1]),
         pgp_block(b"\xc6" + NEW_PGP_KEY[1:]),
         encoded(armoured("PUBLIC KEY", PUBLIC_KEY).encode()),
+        encrypted_block(FILLER + FILLER[:8]),
+        encrypted_block(FILLER * 2, iv_bytes=4),
     ]
     cases = confirmed | {text: text for text in lookalikes}
     masked = sorted(mask_secrets(documents(spark, [f"é {text} !" for text in cases])).collect())
     assert [row.text for row in masked] == [f"é {text} !" for text in cases.values()]
 
 
+@pytest.mark.parametrize("dress", DRESSED_KEYS)
+def test_headers_escapes_and_encryption_hide_no_key(dress):
+    assert confirmed_kind(DRESSED_KEYS[dress]) == "private_key"
+
+
 @given(st.binary(max_size=40), st.integers(0, 60))
 def test_damaged_keys_never_raise(noise, place):
     for key in (RSA_KEY, WRAPPED_KEY, CURVE_KEY, SSH_KEY, OLD_PGP_KEY, NEW_PGP_KEY):
