@@ -28,6 +28,16 @@ SUPPORTING_WORDS = {
 }
 OPPOSING_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# The countries whose account numbers end on a full group of four, by their length (ISO 13616).
+# Only that length tells the last group from a short word or number after it.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 
 def passes_luhn(value: Column) -> Column:
     """Whether the value has 14 to 19 digits whose last is their Luhn check digit."""
@@ -61,6 +71,12 @@ def _has_byte_parts(value: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _has_eight_groups(value: Column) -> Column:
+    """One double colon in an IPv6 address may stand for any of them."""
+    n_groups, n_gaps = F.size(F.split(value, ":+")), F.regexp_count(value, F.lit("::"))
+    return n_gaps == (n_groups < 8).cast("int")
+
+
 def _has_phone_length(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
@@ -92,9 +108,19 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _DIGIT_RUN = r"[0-9](?:[ -]?[0-9])++"
 _INTERNATIONAL_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # Fixed layouts also find a number that stands right beside another one.
-_GROUPED_CARD = r"(?<![0-9])(?:[0-9]{15,16}|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"
+_CARD_GROUPS = r"[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})"
+_GROUPED_CARD = rf"(?<![0-9])(?:[0-9]{{15,16}}|{_CARD_GROUPS})(?![0-9])"
 _GROUPED_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-_IBAN = r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"
+_FOUR = r"(?: [A-Z0-9]{4})"
+_ACCOUNT_LAYOUTS = (
+    *(rf"(?<=(?:{codes})..){_FOUR}{{{n // 4 - 1}}}" for n, codes in FULL_GROUP_IBANS.items()),
+    rf"{_FOUR}{{2,7}}(?: [A-Z0-9]{{1,3}})?",
+    r"[A-Z0-9]{11,30}",
+)
+_IBAN = rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join(_ACCOUNT_LAYOUTS)})\b"
+# The first group is that of a global, a private or a link-local address.
+_IPV6_START = r"(?<![\w:])(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)"
+_IPV6 = rf"(?i){_IPV6_START}(?:::?[0-9a-f]{{1,4}}){{2,7}}+(?!:{{0,2}}\w)"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 RECOGNIZERS = (
@@ -102,6 +128,7 @@ RECOGNIZERS = (
     Recognizer("ip", _IP, 0.6, _has_byte_parts, is_base=True),
     Recognizer("card", _DIGIT_RUN, 0.7, passes_luhn, is_base=True),
     Recognizer("phone", _INTERNATIONAL_PHONE, 0.7, _has_phone_length, is_base=True),
+    Recognizer("ip", _IPV6, 0.9, _has_eight_groups, cue=":"),
     Recognizer("card", _GROUPED_CARD, 0.7, passes_luhn),
     Recognizer("phone", rf"\+[0-9]{{1,3}}[ .-]?{_GROUPED_PHONE}", 0.7),
     Recognizer("phone", rf"(?<![0-9]){_GROUPED_PHONE}", 0.4),

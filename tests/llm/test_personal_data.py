@@ -55,6 +55,27 @@ def test_checksums_and_context_decide_the_added_spans(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_numbers_are_masked_apart_from_what_follows_them(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC": "[IBAN] BIC",
+        "AT61 1904 3002 3457 3201 2500 EUR": "[IBAN] 2500 EUR",
+        "ES91 2100 0418 4502 0005 1332 BE68 5390 0754 7034": "[IBAN] [IBAN]",
+        "BE68 5390 0754 7035 BIC": "BE68 5390 0754 7035 BIC",
+        "3782 822463 10005 12/29": "[CARD] 12/29",
+    }
+    masked = sorted(mask_personal_data(documents(spark, cases)).collect())
+    assert [row.text for row in masked] == list(cases.values())
+
+
+def test_ipv6_addresses_are_told_from_other_runs_of_colons(spark):
+    addresses = ["2001:db8:0:1:2:3:4:ABCD", "2001:db8::8a2e:370:7334", "fe80::1ff:fe23:4567:890a"]
+    others = ["2001:db8:0:1:2:3:4", "2001::db8::1", "2001:db8:0:1:2:3:4:5:6", "2024:12:30:45"]
+    others += ["x[2000::2]", "face::add::bed", "2a:00:11:22:33:44:55:66"]
+    docs = documents(spark, [f"from {text}: ok" for text in addresses + others])
+    masked = [row.text for row in sorted(mask_personal_data(docs).collect())]
+    assert masked == [f"from {text}: ok" for text in ["[IP]"] * len(addresses) + others]
+
+
 def test_long_runs_and_many_spans_take_linear_time(spark):
     texts = ["7" * 300_000, "a" * 300_000 + " @", "x@" + "a." * 100_000, "é a@b.co " * 30_000]
     assert [len(spans) for spans in spans_of(spark, texts)] == [0, 0, 1, 30_000]
