@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The blocks from a page's first surge to the dive after its last, joined by blank lines.
 
-    Character references are decoded, and white space inside a block becomes one space.
+    If they have no headline, one that stands just before them is kept too. Character references are
+    decoded, and white space inside a block becomes one space.
     """
     lines = page_lines(html, gap=blocks.window)
     lengths = _counted_lengths(lines, blocks)
@@ -62,8 +63,14 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     most = max(amounts, default=0)
     enough = min(most, max(blocks.surge_share * most, blocks.surge_chars))
     surges = [number for number, amount in enumerate(amounts) if amount >= enough]
-    kept = stretches[surges[0] : surges[-1] + 1] if surges else []
-    return "\n\n".join(line.text for stretch in kept for line in lines[stretch] if line.text)
+    if not surges:
+        return ""
+    kept = stretches[surges[0] : surges[-1] + 1]
+    article = [line for stretch in kept for line in lines[stretch] if line.text]
+    before = next((line for line in reversed(lines[: kept[0].start]) if line.text), Line())
+    if before.is_headline and not any(line.is_headline for line in article):
+        article.insert(0, before)
+    return "\n\n".join(line.text for line in article)
 
 
 def _counted_lengths(lines: Sequence[Line], blocks: LineBlocks) -> list[float]:

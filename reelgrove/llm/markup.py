@@ -2,12 +2,14 @@
 
 The lines do not depend on the line breaks of the source, so minified pages work too. The tags that
 wrap a part of the page leave blank lines, and that is all that menus, adverts and other page
-furniture leave.
+furniture leave. Furniture is known by its tag, by its name, or by a title such as "3 comments".
 
 Some sites put the whole page into a form, or into a wrapper named like "content-sidebar-wrap". Such
-a *frame* is told from furniture by holding both the headline and most of the text.
+a *frame* is told from furniture by holding the headline, and by holding most of the text too unless
+it is an ``article``.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Set
@@ -46,6 +48,15 @@ _FURNITURE_WORDS = _names(
 )
 # Words by which a class describes the content, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = _names("category has no tag with without")
+# Blocks that only label an advert, and titles that make furniture of the part which they open.
+_ADVERT_LABEL = re.compile(r"advertisements?|sponsored(?: content| links)?", re.IGNORECASE)
+_COMMENTS = r"(?:comments?|repl(?:y|ies)|responses?)"
+_FURNITURE_TITLE = re.compile(
+    rf"(?:{_ADVERT_LABEL.pattern}|[0-9]+ {_COMMENTS}|{_COMMENTS} \([0-9]+\)|leave a {_COMMENTS}"
+    r"|reader comments|related (?:articles|posts|stories)|most (?:popular|read)"
+    r"|you m(?:ay|ight) also like|(?P<outside_articles>comments)):?",
+    re.IGNORECASE,
+)
 
 # Whatever is left open runs to the end of the page, which keeps matching linear.
 _MARKUP = re.compile(
@@ -69,6 +80,7 @@ class Line(NamedTuple):
     text: str = ""
     link_chars: int = 0
     landmark: str = ""
+    is_headline: bool = False
 
 
 class _Element(NamedTuple):
@@ -82,11 +94,12 @@ class _Element(NamedTuple):
 
 
 class _Progress(NamedTuple):
-    """Where an element opens in the source, and the text and headlines that came before it."""
+    """Where an element opens in the source, and the text, headlines and lines before it."""
 
     at: int
     n_chars: int
     n_headlines: int
+    n_lines: int
 
 
 def page_lines(html: str, gap: int) -> list[Line]:
@@ -122,14 +135,14 @@ class _Layout:
         self._open_tags = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
-        self._landmark = ""
+        self._holder = _Element()
         self._after_break = False
         self._bare_text_at: int | None = None
         self._frames = frames
         self._opened: list[_Progress] = []
         self._n_chars = self._n_headlines = 0
         self._shows_headline = False
-        self._headed_furniture_chars: dict[int, int] = {}
+        self._headed_furniture_chars: dict[int, float] = {}
 
     def frames(self) -> set[int]:
         """Where the frames open that were taken for furniture and so hid the article."""
@@ -146,7 +159,7 @@ class _Layout:
             return
         text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self._texts.append(text)
-        self._landmark = element.landmark
+        self._holder = element
         self._link_chars += len(text.strip()) if element.in_link else 0
         self._after_break = self._after_break and text.isspace()
 
@@ -171,14 +184,18 @@ class _Layout:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._pop()
+            if closed in _HEADINGS and closed != "h1" and self._titles_furniture():
+                self._open[-1], self._texts = self._open[-1]._replace(in_furniture=True), []
             if closed in _BLOCKS:
                 self._pass_edge(closed)
 
     def end_line(self) -> bool:
         """Finish the current line, and say whether it had any text."""
-        text = " ".join("".join(self._texts).split())
+        text, holder = self._line_text(), self._holder
+        if _ADVERT_LABEL.fullmatch(text) and holder.block not in ("h1", "li", "td", "th"):
+            text = ""
         if text:
-            self.lines.append(Line(text, self._link_chars, self._landmark))
+            self.lines.append(Line(text, self._link_chars, holder.landmark, holder.block == "h1"))
         self._texts, self._link_chars = [], 0
         return bool(text)
 
@@ -188,9 +205,22 @@ class _Layout:
         while self._opened:
             self._pop()
 
+    def _line_text(self) -> str:
+        return " ".join("".join(self._texts).split())
+
+    def _titles_furniture(self) -> bool:
+        """Whether the current line is the first of its part of the page, and calls it furniture."""
+        part = self._open[-1]
+        if part.tag not in ("div", "section") or self._opened[-1].at in self._frames:
+            return False
+        title = _FURNITURE_TITLE.fullmatch(self._line_text())
+        if not title or (title["outside_articles"] and part.landmark == "article"):
+            return False
+        return self._opened[-1].n_lines == len(self.lines)
+
     def _push(self, element: _Element, at: int) -> None:
         self._open.append(element)
-        self._opened.append(_Progress(at, self._n_chars, self._n_headlines))
+        self._opened.append(_Progress(at, self._n_chars, self._n_headlines, len(self.lines)))
         self._open_tags[element.tag] += 1
         if element.tag == "h1":
             self._n_headlines += 1
@@ -200,7 +230,8 @@ class _Layout:
         element, opened = self._open.pop(), self._opened.pop()
         self._open_tags[element.tag] -= 1
         if element.in_furniture and self._n_headlines > opened.n_headlines:
-            self._headed_furniture_chars[opened.at] = self._n_chars - opened.n_chars
+            n_chars = math.inf if element.tag == "article" else self._n_chars - opened.n_chars
+            self._headed_furniture_chars[opened.at] = n_chars
         return element.tag
 
     def _pass_edge(self, tag: str) -> None:

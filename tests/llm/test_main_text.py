@@ -54,6 +54,22 @@ LAYOUTS = {
     "comments with a headline": (
         f'<div>{FRONT}{BACK}</div><div class="comments"><h1>Replies</h1>{CHATTER}</div>'
     ),
+    "comments known by their title": (
+        f"<div>{FRONT}{BACK}</div><div><h3>3 Comments</h3><div>{CHATTER}</div></div>"
+    ),
+    "comments as articles": (
+        f"<main><article>{FRONT}{BACK}</article><section><h2>Comments</h2><article>{CHATTER}"
+    ),
+    "titled parts inside": (
+        f"<article>{FRONT}<div><h4>Related stories</h4>{CHATTER}</div>{BACK}"
+        f"<section><h2>Responses (12)</h2>{CHATTER}</section></article>"
+    ),
+    "advert labels": f"<article><div><div>ADVERTISEMENT</div>{FRONT}<p>Sponsored</p>{BACK}</div>",
+    "frame under a furniture title": f"<div><h4>Advertisement</h4>{FRONT}{BACK}</div>",
+    "headline set apart": (
+        f"<div>{MENU}</div><div><div>{FRONT.replace('</h1>', '</h1></div></div><div><div>')}{BACK}"
+    ),
+    "site name set apart": f"<div><h1>Site</h1></div><div>{FRONT}{BACK}</div>",
 }
 
 
@@ -91,8 +107,12 @@ def test_layouts(layout):
         ('<pre>x = 1 <span class="comment"># one</span></pre><p class=ad>no', "x = 1 # one"),
         ("<form><h1>Sign in</h1><p>Your name</form>", ""),
         (f"<div hidden><h1>Offer</h1>{CHATTER}</div>", ""),
+        ('<article class="share-enabled"><h1>Brief</h1><p>One line', "Brief\n\nOne line"),
+        ("<article><section><h2>Comments</h2><p>Start with #", "Comments\n\nStart with #"),
+        (f"<div><h1>Site</h1></div>{MENU}<div><p>{BLOCKS[1]}</div>", BLOCKS[1]),
+        ("<div><h1>Advertisement</h1><li>Sponsored", "Advertisement\n\nSponsored"),
     ],
-    ids=range(13),
+    ids=range(17),
 )
 def test_markup(page, text):
     assert main_text(page) == text
