@@ -17,13 +17,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrove.functions.vectors import array_constant
-from reelgrove.operators.partitioning import hot_keys, sample_rows, shuffle_partitions, slice_count
+from reelgrove.operators.partitioning import (
+    broadcast_rows,
+    collect_within,
+    hot_keys,
+    sample_rows,
+    shuffle_partitions,
+    slice_count,
+)
 from reelgrove.sources.scratch import materialize
 
 MIN_ROWS_PER_FILE = 20_000
 # Spark numbers part files with five digits; beyond that their names no longer sort.
 MAX_ORDERED_FILES = 100_000
 
+# Room for a run's counts and a long file path.
+_BYTES_PER_RUN = 1024
+
 _RANGE = "_range"
 _OFFSET = "_offset"
 _SERIAL = "_serial"
@@ -36,9 +46,7 @@ class InputOrder:
         self._order_by = order_by
         sample = sample_rows(rows.select(order_by)) if sample is None else sample
         self._ranged = _with_range(rows, order_by, sample)
-        sizes = dict(self._ranged.groupBy(_RANGE).count().collect())
-        ranges = range(max(sizes, default=0) + 1)
-        self._offsets = [0, *accumulate(sizes.get(number, 0) for number in ranges)]
+        self._offsets = _range_offsets(self._ranged.groupBy(_RANGE).count())
 
     @property
     def size(self) -> int:
@@ -99,17 +107,14 @@ def number_sorted(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFr
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a number from 1 that follows the ``run`` columns, then the physical row order.
 
-    A run is a stretch of consecutive rows of one task, such as a file split, so there are no more
-    runs than Spark itself lists to plan the scan. The rows are stored first: counting and numbering
-    then see the same order even if executors come and go.
+    A run is a stretch of consecutive rows of one task, such as a file split. The sizes of the runs
+    are collected only within the broadcast limit, and beyond it are summed range by range. The rows
+    are stored first: counting and numbering then see the same order even if executors come and go.
     """
     stored = materialize(rows.withColumn(_SERIAL, F.monotonically_increasing_id()), "ordered")
     runs = stored.groupBy(*run).agg(F.count("*").alias("size"), F.max(_SERIAL).alias("last"))
-    runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
-    shift = np.cumsum(runs["size"]) - np.asarray(runs["last"])
-    offsets = rows.sparkSession.createDataFrame(runs.select(run).append_column(_OFFSET, [shift]))
     number = (F.col(_SERIAL) + F.col(_OFFSET)).alias(name)
-    return stored.join(offsets, list(run)).select(*rows.columns, number)
+    return stored.join(_run_offsets(runs, run), list(run)).select(*rows.columns, number)
 
 
 def sort_for_files(rows: DataFrame, order_by: Sequence[str], n_rows: int) -> DataFrame:
@@ -124,6 +129,27 @@ def first_rows(rows: DataFrame, n: int, order_by: str = "line_id") -> DataFrame:
     return rows.orderBy(order_by).limit(n)
 
 
+def _run_offsets(runs: DataFrame, run: Sequence[str]) -> DataFrame:
+    """What to add to a run's serials, so that its ``last`` becomes the total ``size`` so far."""
+    spark = runs.sparkSession
+    few = collect_within(runs, broadcast_rows(spark, _BYTES_PER_RUN))
+    if few is not None:
+        few = few.sort_by([(column, "ascending") for column in run])
+        shift = np.cumsum(few["size"]) - np.asarray(few["last"])
+        return spark.createDataFrame(few.select(run).append_column(_OFFSET, [shift]))
+    ranged = runs.repartitionByRange(slice_count(spark), *run)
+    ranged = materialize(ranged.withColumn(_RANGE, F.spark_partition_id()), "runs")
+    earlier = array_constant(_range_offsets(ranged.groupBy(_RANGE).sum("size")), "bigint")
+    within = F.sum("size").over(Window.partitionBy(_RANGE).orderBy(*run))
+    return ranged.select(*run, (earlier[F.col(_RANGE)] + within - F.col("last")).alias(_OFFSET))
+
+
+def _range_offsets(range_sizes: DataFrame) -> list[int]:
+    """The rows before each range, and then all rows. There are no more ranges than slices."""
+    sizes = dict(range_sizes.collect())
+    return [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+
+
 def _with_range(rows: DataFrame, order_by: str, sample: pa.Table) -> DataFrame:
     values = np.sort(np.asarray(sample[order_by], dtype=np.float64))
     step = max(1, math.ceil(len(values) / slice_count(rows.sparkSession)))

@@ -23,7 +23,7 @@ def page_line(url: str, category: str, first_measure: str, *label: str) -> str:
     return "\t".join([url, "1", '"{""a"": 1}"', category, first_measure, *['"2"'] * 21, *label])
 
 
-def test_lines_are_numbered_across_files_splits_and_compression(spark, tmp_path):
+def test_lines_are_numbered_across_files_splits_and_compression(spark, tmp_path, either_route):
     first, second = [f"a{i}" if i % 7 else "" for i in range(3000)], ["b1", "", "b3"]
     write_lines(tmp_path / "a.txt", first)
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(second).encode()))
@@ -33,7 +33,7 @@ def test_lines_are_numbered_across_files_splits_and_compression(spark, tmp_path)
     assert lines == list(enumerate(first + second, 1))
 
 
-def test_paths_are_read_in_the_order_given(spark, tmp_path):
+def test_paths_are_read_in_the_order_given(spark, tmp_path, either_route):
     paths = [write_lines(tmp_path / name, [name]) for name in "bcaa"]
     lines = rows_of(read_numbered_lines(spark, paths).select("line_id", "line"))
     assert lines == list(enumerate("bcaa", 1))
