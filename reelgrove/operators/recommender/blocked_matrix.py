@@ -4,13 +4,14 @@ Cells are cached in blocks of whole users and never move again. A user has at mo
 movie and part, so even the heaviest fits in a block. In one pass a task solves its users and sums
 its share of the movies' equations. Only those shares are shuffled, so the shuffle does not grow
 with a movie's popularity, and no table of user vectors exists until a model is asked for. One pass
-advances as many fits as the limits on broadcasts and on a task's sums allow.
+advances as many fits as the limits on broadcasts and on sums allow. Its tasks divide the fits
+before the ratings, because each slice of the ratings sends a fit's sums once more.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -39,6 +40,8 @@ MIN_TASKS = 2
 MIN_WORK_PER_TASK = 1_500_000
 # Blocks are cached in enough partitions for a pass with this much work per rating.
 HEAVY_WORK_PER_RATING = 125
+# Ratings are cut into more slices only while a pass would keep fewer of its cores busy.
+MIN_BUSY_SHARE = 0.8
 MAX_SUMMED_BYTES = 256 << 20
 SHARE_BYTES_PER_BATCH = 8 << 20
 
@@ -162,9 +165,21 @@ class BlockedMatrix(RatingMatrix):
     def _shares(
         self, blocks: DataFrame, shared: Broadcast, rank: int, fits: Sequence[Fit]
     ) -> DataFrame:
-        tasks = self._tasks(rank * len(fits))
-        shares = partial(_movie_shares, shared, fits, self._summed_movies(rank, tasks))
-        return blocks.coalesce(tasks).mapInArrow(shares, SHARE_SCHEMA)
+        tasks, numbered = self._tasks(rank * len(fits)), list(enumerate(fits))
+        slices = self._slices(tasks, len(fits))
+        sliced, n_summed = blocks.coalesce(slices), self._summed_movies(rank, slices)
+        groups = [[fit] for fit in numbered] if slices < tasks else [numbered]
+        kernels = (partial(_movie_shares, shared, dict(group), n_summed) for group in groups)
+        return reduce(DataFrame.union, (sliced.mapInArrow(k, SHARE_SCHEMA) for k in kernels))
+
+    def _slices(self, tasks: int, n_fits: int) -> int:
+        """The fewest slices of whole partitions that, with a task per fit, replace ``tasks``."""
+        cores = min(tasks, self._spark.sparkContext.defaultParallelism)
+        for slices in range(self._tasks(work_per_rating=0), tasks):
+            duration = math.ceil(slices * n_fits / cores) * math.ceil(self.partitions / slices)
+            if self.partitions * n_fits >= MIN_BUSY_SHARE * cores * duration:
+                return slices
+        return tasks
 
     def _summed_movies(self, rank: int, tasks: int) -> int:
         """A movie with few ratings per task is cheaper to send as cells than as equations."""
@@ -270,24 +285,24 @@ def _batch_slices(first: int, stop: int, values_per_row: int) -> Iterator[slice]
 
 
 def _movie_shares(
-    shared: Broadcast, fits: Sequence[Fit], n_summed: int, batches: Batches
+    shared: Broadcast, fits: Mapping[int, Fit], n_summed: int, batches: Batches
 ) -> Batches:
     """Sum the equations of the first ``n_summed`` movies over a task; pass on the others' cells."""
     share_ids, before = shared.value
     rank = before.shape[2]
     all_sums = np.zeros((len(fits), n_summed, equations_width(rank)))
     for block in _blocks(batches):
-        for fit, ids, movie_vectors, sums in zip(fits, share_ids, before, all_sums):
-            trains, vectors = _solve_users(block, movie_vectors, fit)
+        for (number, fit), sums in zip(fits.items(), all_sums):
+            trains, vectors = _solve_users(block, before[number], fit)
             users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
             cut = np.searchsorted(movies, n_summed)
             for stack, rows in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
                 sums[stack] += rows
-            ids = np.append(ids, block.tail_ids)
+            ids = np.append(share_ids[number], block.tail_ids)
             for part in _batch_slices(cut, len(cells), rank + len(CELL_SUMS)):
                 numbers = np.hstack([cells[part], vectors[users[part]]])
                 yield share_batch(ids[movies[part]], numbers, summed=False)
-    for ids, sums in zip(share_ids, all_sums):
+    for ids, sums in zip(share_ids[list(fits)], all_sums):
         rated = np.flatnonzero(sums[:, -1])
         for part in _batch_slices(0, len(rated), equations_width(rank)):
             yield share_batch(ids[rated[part]], sums[rated[part]], summed=True)

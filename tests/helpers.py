@@ -1,9 +1,12 @@
 """Small tools for the tests."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Stopped(Exception):
@@ -35,6 +38,22 @@ def spy_on(monkeypatch, owner, name: str) -> list[tuple]:
     return calls
 
 
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    infos = map(status.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    stages += [store.lastStageAttempt(i.stageId) for i in infos if i and i.numCompletedTasks]
+
+
 def records(data_dir: str, table: str) -> list[dict]:
     """A stored table's rows, read without Spark, in the order of its first column."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")

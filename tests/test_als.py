@@ -24,7 +24,7 @@ from reelgrove.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, best_vectors, usable_ratings, vectors
 from tests.comparing import rows_of
-from tests.helpers import Stopped, physical_plan, records, spy_on, stop_at_call
+from tests.helpers import Stopped, finished_stages, physical_plan, records, spy_on, stop_at_call
 
 
 def saved_movies(data_dir: str) -> dict:
@@ -147,6 +147,23 @@ def test_fits_in_shared_passes_equal_separate_ones(
     assert len(solved) == passes
 
 
+def test_fits_in_shared_passes_shuffle_fewer_sums_than_separate_ones(spark, monkeypatch):
+    monkeypatch.setattr(blocked_matrix, "MIN_WORK_PER_TASK", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    rows = spark.range(6000).selectExpr(
+        "id div 20 AS user_id", "id % 20 AS movie_id", "double(1 + id % 7 % 5) AS rating"
+    )
+    fits = [Fit(reg) for reg in (0.05, 0.1, 1.0, 5.0, 10.0)]
+    with rating_matrix(rows, 3) as matrix:
+        alone = [matrix.fit(AlsSettings(3, 1, fit.reg)).loss for fit in fits]
+        steps = matrix.iterate_together(3, fits)
+        with finished_stages(spark) as stages:
+            together = next(steps)
+    assert [step.loss for step in together] == pytest.approx(alone, rel=1e-12)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 2 * 20 * len(fits)
+    assert max(stage.numTasks() for stage in stages) == 10
+
+
 def test_a_high_rank_does_not_choose_the_layout_of_lower_ones(spark):
     rows = spark.range(300).selectExpr("id % 7 AS user_id", "id % 40 AS movie_id", "3D AS rating")
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(40 * 8 * 26)}):
