@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelgrove.functions.draws import DEFAULT_SEED
 from reelgrove.operators.partitioning import collect_within
+from reelgrove.operators.recommender import routed_matrix
 from reelgrove.operators.recommender.blocked_matrix import BlockedMatrix, max_broadcast_movies
 from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import rating_cells
@@ -30,24 +31,32 @@ def rating_layouts(
 ) -> Iterator[Callable[[int], RatingMatrix]]:
     """Give the block a function from a rank to a layout of usable ratings for fits of that rank.
 
-    All ranks whose movie vectors pass the size check for a broadcast share one layout, and each
-    higher rank gets its own; all give the same numbers. ``part`` numbers the ratings that a fit may
-    hold out, from 1. Models stay valid after the block.
+    All ranks at which a task's movie vectors pass the size check for a broadcast share one layout,
+    and each higher rank gets its own; all give the same numbers. ``part`` numbers the ratings that
+    a fit may hold out, from 1. Models stay valid after the block.
     """
     spark = ratings.sparkSession
     cells = rating_cells(ratings, (F.lit(0) if part is None else part).cast("int").alias("part"))
     catalogue = collect_within(ratings.groupBy("movie_id").count(), max_broadcast_movies(spark, 1))
     layouts, lock = {}, threading.Lock()
 
+    def laid_out(layout: type[RatingMatrix], head: int | None = None) -> RatingMatrix:
+        if (layout, head) not in layouts:
+            matrix = layout(cells, head or catalogue)
+            caches.enter_context(cached(matrix.blocks)).count()
+            layouts[layout, head] = matrix
+        return layouts[layout, head]
+
     def layout_for(rank: int) -> RatingMatrix:
-        limit = max_broadcast_movies(spark, rank)
-        head = limit if catalogue is None or len(catalogue) > limit else None
+        limit, max_collected = max_broadcast_movies(spark, rank), routed_matrix.MAX_COLLECTED_MOVIES
         with lock:
-            if head not in layouts:
-                matrix = LongTailMatrix(cells, head) if head else BlockedMatrix(cells, catalogue)
-                caches.enter_context(cached(matrix.blocks)).count()
-                layouts[head] = matrix
-            return layouts[head]
+            if catalogue is not None and len(catalogue) <= min(limit, max_collected):
+                return laid_out(BlockedMatrix)
+            if catalogue is not None and max_collected < limit:
+                matrix = laid_out(routed_matrix.RoutedMatrix)
+                if matrix.movies_per_task <= limit:
+                    return matrix
+            return laid_out(LongTailMatrix, limit)
 
     with shuffles_freed(spark), ExitStack() as caches:
         yield layout_for

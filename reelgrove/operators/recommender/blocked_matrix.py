@@ -29,6 +29,7 @@ from reelgrove.operators.recommender.fitting import (
     SHARE_SCHEMA,
     Batches,
     share_batch,
+    solution_totals,
     solve_shares,
 )
 from reelgrove.operators.recommender.matrix import Fit, HeldOutErrors, Iteration, RatingMatrix
@@ -45,7 +46,7 @@ MIN_BUSY_SHARE = 0.8
 MAX_SUMMED_BYTES = 256 << 20
 SHARE_BYTES_PER_BATCH = 8 << 20
 
-_BLOCK_SCHEMA = "first_user bigint, tail_ids array<bigint>, block binary"
+_BLOCK_SCHEMA = "lead bigint, first_user bigint, tail_ids array<bigint>, block binary"
 _USER_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>"
 _ERRORS = HeldOutErrors._fields
 _ERRORS_SCHEMA = "fit bigint, " + ", ".join(f"{name} double" for name in _ERRORS)
@@ -91,6 +92,11 @@ class BlockedMatrix(RatingMatrix):
         pack = partial(_pack_blocks, self._ids, cells_per_block or CELLS_PER_BLOCK)
         self.blocks = ordered.mapInArrow(pack, _BLOCK_SCHEMA)
 
+    @property
+    def movies_per_task(self) -> int:
+        """The most movies whose vectors a task holds at a time."""
+        return len(self._ids)
+
     def by_place(self, movies: pa.Table, rank: int) -> np.ndarray:
         """One vector per movie of the catalogue; NaN for those that ``movies`` lacks."""
         vectors = np.full((len(self._ids), rank), np.nan)
@@ -100,7 +106,7 @@ class BlockedMatrix(RatingMatrix):
 
     def users(self, blocks: DataFrame, before: np.ndarray, fit: Fit) -> DataFrame:
         """The users' best vectors."""
-        shared = self._spark.sparkContext.broadcast(before)
+        shared = self._spark.sparkContext.broadcast(before[None])
         return blocks.mapInArrow(partial(_user_rows, shared, fit), _USER_SCHEMA)
 
     def shares(self, blocks: DataFrame, before: np.ndarray, fit: Fit) -> DataFrame:
@@ -112,7 +118,7 @@ class BlockedMatrix(RatingMatrix):
         self, blocks: DataFrame, before: np.ndarray, after: np.ndarray, fits: Sequence[Fit]
     ) -> list[HeldOutErrors]:
         """The errors of the held-out cells. They lie with their users, so this needs no join."""
-        shared = self._spark.sparkContext.broadcast((before, after))
+        shared = self._spark.sparkContext.broadcast(np.concatenate([before, after]))
         blocks = blocks.coalesce(self._tasks(before.shape[2] * len(fits)))
         per_task = blocks.mapInArrow(partial(_task_errors, shared, fits), _ERRORS_SCHEMA)
         numbers, *sums = (column.to_numpy() for column in per_task.toArrow().columns)
@@ -123,25 +129,24 @@ class BlockedMatrix(RatingMatrix):
     def _iterate(
         self, movies: DataFrame, rank: int, fits: Sequence[Fit]
     ) -> Iterator[Sequence[Iteration]]:
-        start = self.by_place(movies.toArrow(), rank)
-        by_vectors = max_broadcast_movies(self._spark, rank) // max(len(start), 1)
+        by_vectors = max_broadcast_movies(self._spark, rank) // max(self.movies_per_task, 1)
         by_sums = max_summed_movies(rank) // max(self._summed_movies(rank, MIN_TASKS), 1)
         size = max(1, min(by_vectors, by_sums))
-        groups = [self._advance(start, fits[n : n + size]) for n in range(0, len(fits), size)]
-        return (list(chain(*steps)) for steps in zip(*groups))
+        runs = [self._advance(movies, rank, fits[n : n + size]) for n in range(0, len(fits), size)]
+        return (list(chain(*steps)) for steps in zip(*runs))
 
-    def _advance(self, start: np.ndarray, fits: Sequence[Fit]) -> Iterator[list[Iteration]]:
+    def _advance(
+        self, movies: DataFrame, rank: int, fits: Sequence[Fit]
+    ) -> Iterator[list[Iteration]]:
         """Iterate some fits with one pass for all of them."""
-        before = np.stack([start] * len(fits))
+        before = np.stack([self.by_place(movies.toArrow(), rank)] * len(fits))
         while True:
             solved = self._solve_movies(before, fits)
-            after = np.stack([self.by_place(movies, start.shape[1]) for movies in solved])
+            after = np.stack([self.by_place(movies, rank) for movies in solved])
             all_errors = cache(partial(self.errors, self.blocks, before, after, fits))
             yield [
                 Iteration(
-                    n_ratings=int(np.sum(movies["n_ratings"])),
-                    squared_error=math.fsum(movies["squared_error"].to_numpy()),
-                    penalty=math.fsum(movies["penalty"].to_numpy()),
+                    *solution_totals(movies),
                     model=partial(self._model, before[n], movies, fits[n]),
                     held_out_errors=lambda n=n, all_errors=all_errors: all_errors()[n],
                 )
@@ -150,11 +155,8 @@ class BlockedMatrix(RatingMatrix):
             before = after
 
     def _solve_movies(self, before: np.ndarray, fits: Sequence[Fit]) -> list[pa.Table]:
-        n_fits, n_movies, rank = before.shape
-        share_ids = np.arange(n_movies * n_fits).reshape(n_movies, n_fits).T
-        shared = self._spark.sparkContext.broadcast((share_ids, before))
-        tasks = self._tasks(rank * n_fits)
-        solvers = max(MIN_TASKS, min(tasks // 2, share_ids.size))
+        n_fits, _, rank = before.shape
+        shared, solvers = self._broadcast_for_pass(before), self._solvers(rank, n_fits)
         shares = self._shares(self.blocks, shared, rank, fits)
         solved = solve_shares(shares, rank, [fit.reg for fit in fits], solvers).toArrow()
         shared.destroy()
@@ -162,6 +164,15 @@ class BlockedMatrix(RatingMatrix):
         solved = solved.append_column("movie_id", [self._ids[places]])
         return [solved.filter(numbers == number) for number in range(n_fits)]
 
+    def _broadcast_for_pass(self, before: np.ndarray) -> Broadcast:
+        """Some fits' vectors, and an id for each fit and movie in which the fits take turns."""
+        n_movies, n_fits = len(self._ids), len(before)
+        share_ids = np.arange(n_movies * n_fits).reshape(n_movies, n_fits).T
+        return self._spark.sparkContext.broadcast((share_ids, before))
+
+    def _solvers(self, rank: int, n_fits: int) -> int:
+        return max(MIN_TASKS, min(self._tasks(rank * n_fits) // 2, len(self._ids) * n_fits))
+
     def _shares(
         self, blocks: DataFrame, shared: Broadcast, rank: int, fits: Sequence[Fit]
     ) -> DataFrame:
@@ -200,6 +211,9 @@ class _Block(NamedTuple):
 
     Few cells differ in their three sums, so each names one of the distinct ``sums`` by its kind.
     With integers no wider than needed, a cell takes about a dozen bytes of cache.
+
+    ``lead`` is the first user of the block's partition. If a task holds only some of the
+    catalogue's vectors, ``vector_rows`` gives the row of each place among them.
     """
 
     user_ids: np.ndarray
@@ -210,7 +224,14 @@ class _Block(NamedTuple):
     parts: np.ndarray
     by_movie: np.ndarray
     tail_ids: np.ndarray
+    lead: int
+    parcel: pa.StructArray | None = None
     tail_vectors: np.ndarray | None = None
+    vector_rows: np.ndarray | None = None
+
+    def rows_of(self, movies: np.ndarray) -> np.ndarray:
+        """Where the task holds the vectors of some movies."""
+        return movies if self.vector_rows is None else self.vector_rows.take(movies, mode="clip")
 
     def with_tail(self, vectors: np.ndarray, is_after: bool = False) -> np.ndarray:
         """The catalogue's vectors, followed by those of the block's other movies."""
@@ -246,10 +267,12 @@ def _pack_blocks(movie_ids: np.ndarray, cells_per_block: int, batches: Batches)
         numbers = map(_narrow, (kinds.indices, users, movies, cells["part"], by_movie))
         block = user_ids, unpack_rows(kinds.dictionary), *numbers, tail_ids
         label = {"first_user": [int(user_ids[0])], "tail_ids": to_lists(tail_ids[None])}
-        return pa.record_batch({**label, "block": [pickle.dumps(block)]})
+        return pa.record_batch({"lead": [lead], **label, "block": [pickle.dumps(block)]})
 
     held = []
     for batch in batches:
+        if not held:
+            lead = batch["user_id"][0].as_py()
         if sum(map(len, held)) >= cells_per_block:
             last_user = held[-1]["user_id"][-1].as_py()
             cut = np.searchsorted(batch["user_id"], last_user, side="right")
@@ -261,21 +284,50 @@ def _pack_blocks(movie_ids: np.ndarray, cells_per_block: int, batches: Batches)
         yield pack(pa.Table.from_batches(held))
 
 
-def _blocks(batches: Batches) -> Iterator[_Block]:
+def unpack_blocks(batches: Batches) -> Iterator[_Block]:
+    """The blocks in a task's rows."""
     for batch in batches:
         for row, packed in enumerate(batch["block"]):
-            block = _Block(*pickle.loads(packed.as_buffer()))
+            block = _Block(*pickle.loads(packed.as_buffer()), batch["lead"][row].as_py())
+            if "parcel" in batch.column_names:
+                block = block._replace(parcel=batch["parcel"][row].values)
             if len(block.tail_ids):
                 block = block._replace(tail_vectors=np.asarray(batch["tail_vectors"][row].values))
             yield block
 
 
+def _supplied_blocks(batches: Batches, shared: np.ndarray) -> Iterator[tuple[_Block, np.ndarray]]:
+    """Each block with layers of vectors: the ``shared`` ones, then its partition's ``parcel``.
+
+    The last row is then NaN, and stands for every movie that has no vector.
+    """
+    (n_layers, n_shared, rank), lead = shared.shape, None
+    for block in unpack_blocks(batches):
+        if block.parcel is None:
+            yield block, shared
+            continue
+        if block.lead == block.user_ids[0]:
+            layers, places, features = block.parcel.flatten()
+            places, rows = np.unique(places, return_inverse=True)
+            places, lead = np.append(np.arange(n_shared), places), block.lead
+            vectors = np.full((n_layers, len(places) + 1, rank), np.nan)
+            vectors[:, :n_shared] = shared
+            vectors[np.asarray(layers), n_shared + rows] = to_matrix(features).reshape(-1, rank)
+            vector_rows = np.full(places.max(initial=0) + 2, len(places))
+            vector_rows[places] = np.arange(len(places))
+        if block.lead != lead:
+            raise RuntimeError("A block was parted from the first block of its partition.")
+        yield block._replace(vector_rows=vector_rows), vectors
+
+
 def _solve_users(block: _Block, movies: np.ndarray, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
     """Which of a block's cells train, and its users' vectors (NaN without such cells)."""
     trains = block.parts != fit.held_out
     vectors = np.full((len(block.user_ids), movies.shape[1]), np.nan)
-    for users, solved in solve_owners(*block.select(trains), block.with_tail(movies), fit.reg):
-        vectors[users] = solved
+    users, places, cells = block.select(trains)
+    partners = block.rows_of(places)
+    for stack, solved in solve_owners(users, partners, cells, block.with_tail(movies), fit.reg):
+        vectors[stack] = solved
     return trains, vectors
 
 
@@ -288,10 +340,10 @@ def _movie_shares(
     shared: Broadcast, fits: Mapping[int, Fit], n_summed: int, batches: Batches
 ) -> Batches:
     """Sum the equations of the first ``n_summed`` movies over a task; pass on the others' cells."""
-    share_ids, before = shared.value
-    rank = before.shape[2]
+    share_ids, shared_vectors = shared.value
+    rank = shared_vectors.shape[2]
     all_sums = np.zeros((len(fits), n_summed, equations_width(rank)))
-    for block in _blocks(batches):
+    for block, before in _supplied_blocks(batches, shared_vectors):
         for (number, fit), sums in zip(fits.items(), all_sums):
             trains, vectors = _solve_users(block, before[number], fit)
             users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
@@ -309,8 +361,8 @@ def _movie_shares(
 
 
 def _user_rows(shared: Broadcast, fit: Fit, batches: Batches) -> Batches:
-    for block in _blocks(batches):
-        trains, vectors = _solve_users(block, shared.value, fit)
+    for block, [before] in _supplied_blocks(batches, shared.value):
+        trains, vectors = _solve_users(block, before, fit)
         counts = np.bincount(block.users, block.sums[block.kinds, 0] * trains).astype(np.int64)
         users = {"user_id": block.user_ids, "n_ratings": counts, "features": to_lists(vectors)}
         yield pa.record_batch(users).filter(counts > 0)
@@ -319,11 +371,12 @@ def _user_rows(shared: Broadcast, fit: Fit, batches: Batches) -> Batches:
 def _task_errors(shared: Broadcast, fits: Sequence[Fit], batches: Batches) -> Batches:
     """For each fit, one row of sums over a task's held-out cells."""
     all_sums = np.zeros((len(fits), len(_ERRORS)))
-    for block in _blocks(batches):
-        for fit, before, after, sums in zip(fits, *shared.value, all_sums):
+    for block, layers in _supplied_blocks(batches, shared.value):
+        for fit, before, after, sums in zip(fits, *np.split(layers, 2), all_sums):
             trains, vectors = _solve_users(block, before, fit)
             users, movies, cells = block.select(~trains)
-            predictions = np.vecdot(vectors[users], block.with_tail(after, is_after=True)[movies])
+            partners = block.with_tail(after, is_after=True)[block.rows_of(movies)]
+            predictions = np.vecdot(vectors[users], partners)
             scored = ~np.isnan(predictions)
             (n, total, squares), predictions = cells[scored].T, predictions[scored]
             squared_error = squares - predictions * (2 * total - predictions * n)

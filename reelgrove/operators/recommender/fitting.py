@@ -30,6 +30,7 @@ SHARE_SCHEMA = "id bigint, summed boolean, numbers binary"
 SOLUTION_SCHEMA = (
     "id bigint, n_ratings bigint, features array<double>, squared_error double, penalty double"
 )
+SOLUTION_FIGURES = ("n_ratings", "squared_error", "penalty")
 
 Batches = Iterator[pa.RecordBatch]
 Equations = tuple[np.ndarray, np.ndarray]
@@ -73,10 +74,21 @@ def solve_shares(
 
     Several fits are solved at once if their ids take turns: an id gets ``regs[id % len(regs)]``.
     """
+    solve = partial(solve_sorted_shares, rank, np.array(regs))
+    return sorted_shares(shares, tasks).mapInArrow(solve, SOLUTION_SCHEMA)
+
+
+def sorted_shares(shares: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each id's shares next to each other, in a repeatable order."""
     tagged = shares.withColumn("origin", F.monotonically_increasing_id())
     by_id = tagged.repartition(tasks, "id") if tasks else tagged.repartition("id")
-    ordered = by_id.sortWithinPartitions("id", "origin")
-    return ordered.mapInArrow(partial(_solve_sorted_shares, rank, np.array(regs)), SOLUTION_SCHEMA)
+    return by_id.sortWithinPartitions("id", "origin")
+
+
+def solution_totals(solved: pa.Table) -> tuple[int, float, float]:
+    """The sums of the ``SOLUTION_FIGURES``."""
+    n_ratings, squared_error, penalty = (solved[name].to_numpy() for name in SOLUTION_FIGURES)
+    return int(n_ratings.sum()), math.fsum(squared_error), math.fsum(penalty)
 
 
 def equation_sums(rank: int) -> Column:
@@ -107,7 +119,8 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_R
     return solved.selectExpr("id AS user_id", "n_ratings", "features")
 
 
-def _solve_sorted_shares(rank: int, regs: np.ndarray, batches: Batches) -> Batches:
+def solve_sorted_shares(rank: int, regs: np.ndarray, batches: Batches) -> Batches:
+    """The solutions of one task's :func:`sorted_shares`."""
     width = equations_width(rank)
     rows_per_part = max(1, VALUES_PER_PART // width)
 

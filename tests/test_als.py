@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelgrove.operators.partitioning import BROADCAST_LIMIT_SETTING
-from reelgrove.operators.recommender import blocked_matrix
+from reelgrove.operators.recommender import blocked_matrix, routed_matrix
 from reelgrove.operators.recommender.als import rating_layouts, rating_matrix, train_als
 from reelgrove.operators.recommender.factors import FactorModel, predict, rmse
 from reelgrove.operators.recommender.matrix import AlsSettings, Fit
@@ -164,6 +164,46 @@ def test_fits_in_shared_passes_shuffle_fewer_sums_than_separate_ones(spark, monk
     assert max(stage.numTasks() for stage in stages) == 10
 
 
+def with_rare_movies(spark, n_rare: int):
+    """Ratings of 13 popular movies, and of others that are rated once."""
+    return spark.range(2000 + n_rare).selectExpr(
+        "id AS line_id",
+        "id % 101 AS user_id",
+        "if(id < 2000, id % 13, id) AS movie_id",
+        "double(1 + id % 7 % 5) AS rating",
+    )
+
+
+def test_an_iteration_does_not_collect_the_vectors_of_rare_movies(spark):
+    n_rare, rank = 20_000, 20
+    with rating_matrix(with_rare_movies(spark, n_rare), rank) as matrix:
+        with finished_stages(spark) as stages:
+            assert matrix.fit(AlsSettings(rank, 1, 0.1)).n_ratings == 2000 + n_rare
+    assert sum(stage.resultSize() for stage in stages) < 8 * rank * n_rare / 4
+
+
+@pytest.mark.parametrize("max_collected", [0, 5])
+def test_routing_vectors_between_tasks_changes_no_number(spark, monkeypatch, max_collected):
+    monkeypatch.setattr(blocked_matrix, "MAX_RATINGS_PER_TASK", 800)
+    monkeypatch.setattr(blocked_matrix, "CELLS_PER_BLOCK", 50)
+    rows, fits = with_rare_movies(spark, 200), [Fit(0.05, 1), Fit(2.0, 2)]
+
+    def fit() -> tuple:
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+            with rating_matrix(rows, 3, part=rows.line_id % 5) as matrix:
+                _, steps = islice(matrix.iterate_together(3, fits), 2)
+                figures = [x for s in steps for x in (s.n_ratings, s.loss, *s.held_out_errors())]
+        return type(matrix), figures, *sides_of(steps[1].model().as_table())
+
+    _, figures, users, movies = fit()
+    monkeypatch.setattr(routed_matrix, "MAX_COLLECTED_MOVIES", max_collected)
+    layout, routed_figures, routed_users, routed_movies = fit()
+    assert layout is routed_matrix.RoutedMatrix
+    assert routed_figures == pytest.approx(figures, rel=1e-12)
+    assert_same_vectors(routed_users, users)
+    assert_same_vectors(routed_movies, movies)
+
+
 def test_a_high_rank_does_not_choose_the_layout_of_lower_ones(spark):
     rows = spark.range(300).selectExpr("id % 7 AS user_id", "id % 40 AS movie_id", "3D AS rating")
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(40 * 8 * 26)}):
