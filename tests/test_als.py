@@ -14,6 +14,7 @@ from reelgrove.operators.recommender import blocked_matrix, routed_matrix
 from reelgrove.operators.recommender.als import rating_layouts, rating_matrix, train_als
 from reelgrove.operators.recommender.factors import FactorModel, predict, rmse
 from reelgrove.operators.recommender.matrix import AlsSettings, Fit
+from reelgrove.operators.recommender.tuning import cross_validate_als
 from reelgrove.operators.splits import random_split, union_splits
 from reelgrove.plans import recommender as jobs
 from reelgrove.queries import streams
@@ -182,6 +183,14 @@ def test_an_iteration_does_not_collect_the_vectors_of_rare_movies(spark):
     assert sum(stage.resultSize() for stage in stages) < 8 * rank * n_rare / 4
 
 
+def test_folds_do_not_collect_the_vectors_of_rare_movies(spark):
+    n_rare, rank = 20_000, 20
+    with finished_stages(spark) as stages:
+        folds = cross_validate_als(with_rare_movies(spark, n_rare), AlsSettings(rank, 1, 0.1))
+    assert [fold.n_test for fold in folds.collect()] == [4400] * 5
+    assert sum(stage.resultSize() for stage in stages) < 8 * rank * n_rare
+
+
 @pytest.mark.parametrize("max_collected", [0, 5])
 def test_routing_vectors_between_tasks_changes_no_number(spark, monkeypatch, max_collected):
     monkeypatch.setattr(blocked_matrix, "MAX_RATINGS_PER_TASK", 800)
