@@ -94,10 +94,14 @@ def _stacks(
             stack = members[first : first + stack_size]
             filled = steps < sizes[stack, None]
             places = starts[stack, None] + steps * filled
-            design = vectors.take(partners[places], axis=0)
-            design *= (weights[places] * filled)[..., None]
-            target = (targets[places] * filled)[..., None]
-            yield owners[starts[stack]], design, target, totals[stack]
+            design = vectors.take(partners.take(places.ravel()), axis=0)
+            scales = (weights.take(places) * filled).ravel()
+            # Most cells are single ratings, whose rows need no scaling.
+            design[np.flatnonzero(scales == 0)] = 0
+            repeated = np.flatnonzero(scales > 1)
+            design[repeated] *= scales[repeated, None]
+            target = (targets.take(places) * filled)[..., None]
+            yield owners[starts[stack]], design.reshape(*places.shape, rank), target, totals[stack]
 
 
 def _solve_ridge(systems: np.ndarray, right: np.ndarray, ridge: np.ndarray) -> np.ndarray:

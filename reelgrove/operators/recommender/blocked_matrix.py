@@ -88,7 +88,8 @@ class BlockedMatrix(RatingMatrix):
         self.partitions = self._tasks(HEAVY_WORK_PER_RATING)
 
         by_user = cells.repartition(self.partitions, "user_id")
-        ordered = by_user.sortWithinPartitions("user_id", "movie_id", "part")
+        # Spark sorts much faster by one number alone, and each block orders its own cells.
+        ordered = by_user.sortWithinPartitions("user_id")
         pack = partial(_pack_blocks, self._ids, cells_per_block or CELLS_PER_BLOCK)
         self.blocks = ordered.mapInArrow(pack, _BLOCK_SCHEMA)
 
@@ -242,7 +243,9 @@ class _Block(NamedTuple):
 
     def select(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The users, movies and sums of some cells."""
-        return self.users[which], self.movies[which], self.sums.take(self.kinds[which], axis=0)
+        which = np.flatnonzero(which) if which.dtype == bool else which.astype(np.intp)
+        sums = self.sums.take(self.kinds.take(which), axis=0)
+        return self.users.take(which), self.movies.take(which), sums
 
 
 def _places_in(ids: np.ndarray, wanted: pa.ChunkedArray) -> np.ndarray:
@@ -259,6 +262,7 @@ def _pack_blocks(movie_ids: np.ndarray, cells_per_block: int, batches: Batches)
     """Turn cells sorted by user into rows that each hold some whole users."""
 
     def pack(cells: pa.Table) -> pa.RecordBatch:
+        cells = cells.take(np.lexsort([cells[key] for key in ("part", "movie_id", "user_id")]))
         user_ids, users = np.unique(cells["user_id"], return_inverse=True)
         tail_ids = np.sort(np.setdiff1d(cells["movie_id"].unique(), movie_ids)).astype(np.int64)
         movies = _places_in(np.append(movie_ids, tail_ids), cells["movie_id"])
@@ -346,7 +350,7 @@ def _movie_shares(
     for block, before in _supplied_blocks(batches, shared_vectors):
         for (number, fit), sums in zip(fits.items(), all_sums):
             trains, vectors = _solve_users(block, before[number], fit)
-            users, movies, cells = block.select(block.by_movie[trains[block.by_movie]])
+            users, movies, cells = block.select(block.by_movie[trains.take(block.by_movie)])
             cut = np.searchsorted(movies, n_summed)
             for stack, rows in build_equations(movies[:cut], users[:cut], cells[:cut], vectors):
                 sums[stack] += rows

@@ -106,7 +106,7 @@ def answer_requests(
 
     A list is computed once per target, however many requests ask for it. Ranking users means
     reading them all, so a caller with many batches can pass the stored result of
-    :func:`recommend_users` as ``movie_lists``.
+    :func:`recommend_users`, for at least the requested movies, as ``movie_lists``.
     """
     choice = F.col("choice")
     asked = requests.select("request_id", "choice", _target().alias("target")).dropna()

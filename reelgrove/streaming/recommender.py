@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from reelgrove.operators.recommender.fitting import DEFAULT_REG, equation_sums,
 from reelgrove.operators.recommender.lists import (
     ANSWER_SCHEMA,
     LIST_LENGTH,
+    USERS_FOR_MOVIE,
     answer_requests,
     recommend_users,
     unanswered_requests,
@@ -181,6 +183,29 @@ def track_user_factors(
     return Stream(start_batches(sums, output, process, every, "update"), {"users": users})
 
 
+class _MovieLists:
+    """One model's best users for the movies requested so far. No movie is ranked twice.
+
+    Ranking all users for all movies in advance would grow with the product of the two.
+    """
+
+    def __init__(self, model: FactorModel, k: int, slot: ScratchSlot):
+        self._model, self._k, self._slot = model, k, slot
+        self._known: DataFrame | None = None
+
+    def covering(self, requests: DataFrame) -> DataFrame:
+        """The stored lists, after adding those that some requests need."""
+        asked = requests.where(F.col("choice") == USERS_FOR_MOVIE).select("movie_id").distinct()
+        new = self._model.movies.join(asked, "movie_id", "left_semi")
+        if self._known is not None:
+            new = new.join(self._known, "movie_id", "left_anti")
+            if new.isEmpty():
+                return self._known
+        lists = recommend_users(replace(self._model, movies=new), self._k)
+        self._known = self._slot.replace(lists if self._known is None else self._known.union(lists))
+        return self._known
+
+
 def _serve(
     requests: DataFrame,
     model_for: Callable[[int | None], FactorModel],
@@ -195,16 +220,16 @@ def _serve(
     current_lists = ScratchSlot(requests.sparkSession, "movie-lists")
 
     @lru_cache(maxsize=1)
-    def prepared(version: int | None) -> tuple[FactorModel, DataFrame]:
+    def prepared(version: int | None) -> tuple[FactorModel, _MovieLists]:
         model = model_for(version)
-        return model, current_lists.replace(recommend_users(model, k))
+        return model, _MovieLists(model, k, current_lists)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if batch.count():
                 version = newest_version()
                 model, movie_lists = prepared(version)
-                lists = answer_requests(model, batch, titles, k, movie_lists)
+                lists = answer_requests(model, batch, titles, k, movie_lists.covering(batch))
                 lists = lists.withColumn("model_version", F.lit(version).cast("bigint"))
                 answers.add(lists, batch_id)
                 # After a stop, the stored answers may be those of an older model.

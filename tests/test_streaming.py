@@ -16,7 +16,7 @@ from reelgrove.streaming import pages, ratings, recommender, words
 from reelgrove.streaming.feeds import read_inbox, read_text_inbox, replay, replay_in_waves
 from tests.brute_force import ranked, usable_ratings, vectors
 from tests.comparing import assert_same_table, rows_of
-from tests.helpers import Stopped, stop_at_call, write_lines
+from tests.helpers import Stopped, spy_on, stop_at_call, write_lines
 
 # Each stream's table, and how to get the arguments that stand between its rows and its output.
 STREAMS = {
@@ -190,3 +190,32 @@ def test_later_requests_are_answered_by_later_models(spark, odd_dir):
     versions = [version for *_, version in answers]
     assert versions == sorted(versions) and set(versions) == {1, 2, 3}
     assert [rank for _, rank, _ in answers] == list(range(1, 11)) * (len(answers) // 10)
+
+
+def test_serving_ranks_users_only_for_requested_movies_and_only_once(spark, tmp_path, monkeypatch):
+    def factors(key: str):
+        return spark.range(1, 30).selectExpr(f"id AS {key}", "array(float(id), 1F) AS features")
+
+    inbox, schema = str(tmp_path / "inbox"), SCHEMAS["rec_requests"]
+    for batch, movie_ids in enumerate([(3, 4), (4, 5), (3, 99)]):
+        rows = [(2 * batch + n, None, "2", None, movie) for n, movie in enumerate(movie_ids)]
+        local_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+    ranked_movies, recommend_users = [], recommender.recommend_users
+
+    def recording(model: FactorModel, k: int):
+        ranked_movies.extend(row.movie_id for row in model.movies.collect())
+        return recommend_users(model, k)
+
+    monkeypatch.setattr(recommender, "recommend_users", recording)
+    batches = spy_on(monkeypatch, recommender, "answer_requests")
+    model = FactorModel(factors("user_id"), factors("movie_id"), 2)
+    requests = read_inbox(spark, inbox, schema, 1)
+    movies = local_table(spark, [], SCHEMAS["movies"])
+    stream = recommender.serve_requests(requests, model, movies, str(tmp_path / "out"), k=2)
+    answers = stream.finish()["answers"].select("request_id", "movie_id", "rank", "user_id")
+    assert len(batches) == 3 and sorted(ranked_movies) == [3, 4, 5]
+    assert rows_of(answers) == [
+        (request, movie, rank, 30 - rank)
+        for request, movie in enumerate([3, 4, 4, 5, 3])
+        for rank in (1, 2)
+    ]
