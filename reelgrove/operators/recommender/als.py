@@ -21,7 +21,7 @@ from reelgrove.operators.recommender.factors import FactorModel
 from reelgrove.operators.recommender.fitting import rating_cells
 from reelgrove.operators.recommender.long_tail_matrix import LongTailMatrix
 from reelgrove.operators.recommender.matrix import AlsSettings, RatingMatrix
-from reelgrove.session import cached, shuffles_freed
+from reelgrove.session import cached, shuffles_freed, small_batches
 from reelgrove.sources.tables import local_table
 
 
@@ -58,7 +58,7 @@ def rating_layouts(
                     return matrix
             return laid_out(LongTailMatrix, limit)
 
-    with shuffles_freed(spark), ExitStack() as caches:
+    with shuffles_freed(spark), small_batches(spark), ExitStack() as caches:
         yield layout_for
 
 

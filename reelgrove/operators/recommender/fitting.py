@@ -23,7 +23,7 @@ from reelgrove.sources.scratch import materialize
 
 DEFAULT_REG = 0.1
 CELL_SUMS = ("n", "total", "squares")
-VALUES_PER_PART = 1 << 22
+VALUES_PER_PART = 1 << 19
 
 # A share of one id's ratings: their equations if `summed`, else one cell and its partner's vector.
 SHARE_SCHEMA = "id bigint, summed boolean, numbers binary"

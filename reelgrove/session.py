@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+SMALL_BATCH_BYTES = 2 << 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -68,6 +71,11 @@ def shuffles_freed(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand large rows to Python a few at a time, so that its memory does not follow a partition."""
+    return session_settings(spark, {_BATCH_BYTES: str(SMALL_BATCH_BYTES)})
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable, items: Iterable, parallelism: int
 ) -> list:
