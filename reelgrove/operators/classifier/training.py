@@ -17,6 +17,8 @@ from reelgrove.sources.tables import local_table
 
 # Keeps rounding noise from passing for a gain.
 MIN_INFO_GAIN = 1e-12
+# In deeper trees each page remembers its node, so that no level sends the tree so far to all tasks.
+MAX_WALKED_DEPTH = 10
 # Says that there are two classes, even if the training pages show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _SAVED_NODE_SCHEMA = (
@@ -108,6 +110,7 @@ def train_tree(
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInfoGain=MIN_INFO_GAIN,
+        cacheNodeIds=settings.max_depth > MAX_WALKED_DEPTH,
         seed=seed,
     )
     started = time.perf_counter()
