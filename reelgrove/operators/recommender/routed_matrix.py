@@ -37,7 +37,7 @@ _LEADS_FIELD = "leads array<bigint>"
 
 
 class _Vectors(NamedTuple):
-    """The movies of some fits. A ``stored`` id is the place times the fits, plus the fit's number."""
+    """Some fits' movies. A ``stored`` id is the place times the fits, plus the fit's number."""
 
     popular: np.ndarray
     stored: DataFrame
@@ -178,7 +178,7 @@ def _addressed(routes: Broadcast, n_fits: int, vectors: pa.RecordBatch) -> pa.Re
 def _solve_and_address(
     routes: Broadcast, n_popular: int, rank: int, regs: np.ndarray, batches: Batches
 ) -> Batches:
-    """The solved movies, and in rows of place -1 the summed figures of those that are not popular."""
+    """The solved movies, and in rows of place -1 the summed figures of all but the popular."""
     n_fits = len(regs)
     totals = np.zeros((len(SOLUTION_FIGURES), n_fits))
     addressed = None
