@@ -12,7 +12,8 @@ import math
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache, partial, reduce
-from itertools import chain
+from itertools import chain, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,7 @@ MAX_SUMMED_BYTES = 256 << 20
 SHARE_BYTES_PER_BATCH = 8 << 20
 
 _BLOCK_SCHEMA = "lead bigint, first_user bigint, tail_ids array<bigint>, block binary"
+_NEEDS_SCHEMA = "lead bigint, movie_id bigint, place bigint"
 _USER_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>"
 _ERRORS = HeldOutErrors._fields
 _ERRORS_SCHEMA = "fit bigint, " + ", ".join(f"{name} double" for name in _ERRORS)
@@ -105,6 +107,10 @@ class BlockedMatrix(RatingMatrix):
             vectors[_places_in(self._ids, movies["movie_id"])] = to_matrix(movies["features"])
         return vectors
 
+    def needs(self, blocks: DataFrame) -> DataFrame:
+        """The catalogue's movies that each partition names, with its ``lead`` and their places."""
+        return blocks.mapInArrow(partial(_needed_movies, self._ids), _NEEDS_SCHEMA)
+
     def users(self, blocks: DataFrame, before: np.ndarray, fit: Fit) -> DataFrame:
         """The users' best vectors."""
         shared = self._spark.sparkContext.broadcast(before[None])
@@ -231,8 +237,15 @@ class _Block(NamedTuple):
     vector_rows: np.ndarray | None = None
 
     def rows_of(self, movies: np.ndarray) -> np.ndarray:
-        """Where the task holds the vectors of some movies."""
-        return movies if self.vector_rows is None else self.vector_rows.take(movies, mode="clip")
+        """Where the vectors of some movies lie among those of :meth:`with_tail`."""
+        if self.vector_rows is None:
+            return movies
+        rows = self.vector_rows.take(movies, mode="clip")
+        if len(self.tail_ids):
+            # The tail has the highest places, and its vectors follow the last of the task's rows.
+            last_in_catalogue = int(self.movies.max()) - len(self.tail_ids)
+            rows += np.maximum(movies.astype(np.intp) - last_in_catalogue, 0)
+        return rows
 
     def with_tail(self, vectors: np.ndarray, is_after: bool = False) -> np.ndarray:
         """The catalogue's vectors, followed by those of the block's other movies."""
@@ -295,11 +308,21 @@ def unpack_blocks(batches: Batches) -> Iterator[_Block]:
             block = _Block(*pickle.loads(packed.as_buffer()), batch["lead"][row].as_py())
             if "parcel" in batch.column_names:
                 block = block._replace(parcel=batch["parcel"][row].values)
-            if len(block.tail_ids):
+            if len(block.tail_ids) and "tail_vectors" in batch.column_names:
                 block = block._replace(tail_vectors=np.asarray(batch["tail_vectors"][row].values))
             yield block
 
 
+def _needed_movies(movie_ids: np.ndarray, batches: Batches) -> Batches:
+    for lead, blocks in groupby(unpack_blocks(batches), attrgetter("lead")):
+        is_needed = np.zeros(len(movie_ids), dtype=bool)
+        for block in blocks:
+            is_needed[block.movies[block.movies < len(movie_ids)]] = True
+        places = np.flatnonzero(is_needed)
+        leads = np.full(len(places), lead)
+        yield pa.record_batch({"lead": leads, "movie_id": movie_ids[places], "place": places})
+
+
 def _supplied_blocks(batches: Batches, shared: np.ndarray) -> Iterator[tuple[_Block, np.ndarray]]:
     """Each block with layers of vectors: the ``shared`` ones, then its partition's ``parcel``.
 

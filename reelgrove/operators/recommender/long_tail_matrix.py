@@ -1,8 +1,9 @@
 """The layout of the rating matrix for more movies than may be broadcast.
 
-The most rated movies, as many as fit, form the *head* and are broadcast. Cells are laid out once in
-blocks of users, and each block is sent the vectors of just those other movies that it names. So an
-iteration moves only vectors, and its extra cost follows the weight of the long tail.
+The most rated movies, as many as a task may hold, form the *head*. Cells are laid out once in
+blocks of users. Each partition is sent one *parcel* with the head's vectors that it names, and each
+block the vectors of just those other movies that it names. So an iteration moves only vectors, from
+task to task without collecting any, and its extra cost follows the weight of the long tail.
 
 A *heavy* user, such as a shared account, rated more of the tail than one block may be sent. Only
 such users' cells meet their vectors in salted joins, which spread them over many tasks.
@@ -10,11 +11,11 @@ such users' cells meet their vectors in salted joins, which spread them over man
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrove.operators.partitioning import lookup_join, sample_rows
@@ -55,7 +56,10 @@ class LongTailMatrix(RatingMatrix):
         # Stored, the blocks keep the cuts that the routes rely on when an executor is lost.
         blocks = materialize(self._head.blocks, "blocks")
         self._routes = blocks.select("first_user", F.explode("tail_ids").alias("movie_id"))
-        self.blocks = self._by_block(blocks.drop("tail_ids")).sortWithinPartitions("first_user")
+        led = blocks.select("first_user", "block").join(self._leads(blocks), "first_user")
+        self.blocks = self._by_block(led).sortWithinPartitions("first_user")
+        needs = self._head.needs(self.blocks).groupBy("movie_id", "place")
+        self._head_routes = materialize(needs.agg(F.collect_list("lead").alias("leads")), "routes")
         self.movie_ids = per_movie.select("movie_id")
 
     def _iterate(
@@ -77,25 +81,40 @@ class LongTailMatrix(RatingMatrix):
             before = after
 
     def _shares(self, before: DataFrame, rank: int, fit: Fit) -> DataFrame:
-        shares = self._head.shares(self._with_tail(rank, before), self._of_head(before, rank), fit)
+        shares = self._head.shares(self._with_vectors(rank, before), np.empty((0, rank)), fit)
         return shares.union(self._heavy.shares(before, rank, fit)) if self._heavy else shares
 
     def _model(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> FactorModel:
-        users = self._head.users(self._with_tail(rank, before), self._of_head(before, rank), fit)
+        users = self._head.users(self._with_vectors(rank, before), np.empty((0, rank)), fit)
         if self._heavy:
             users = users.union(self._heavy.users(before, rank, fit))
         return FactorModel(users, after.select("movie_id", "n_ratings", "features"), rank)
 
     def _errors(self, before: DataFrame, after: DataFrame, rank: int, fit: Fit) -> HeldOutErrors:
-        around = (self._of_head(movies, rank)[None] for movies in (before, after))
-        parts = self._head.errors(self._with_tail(rank, before, after), *around, [fit])
+        blocks, none_shared = self._with_vectors(rank, before, after), np.empty((1, 0, rank))
+        parts = self._head.errors(blocks, none_shared, none_shared, [fit])
         if self._heavy:
             parts.append(self._heavy.errors(before, after, rank, fit))
         return HeldOutErrors(*map(sum, zip(*parts)))
 
-    def _of_head(self, movies: DataFrame, rank: int) -> np.ndarray:
-        head = movies.join(self._head.movie_ids, "movie_id", "left_semi")
-        return self._head.by_place(head.select("movie_id", "features").toArrow(), rank)
+    def _leads(self, blocks: DataFrame) -> DataFrame:
+        """One row per block, with the ``lead`` user of the partition that it will lie in."""
+        placed = self._by_block(blocks.select("first_user"))
+        placed = placed.withColumn("partition", F.spark_partition_id())
+        lead = F.min("first_user").over(Window.partitionBy("partition"))
+        return F.broadcast(materialize(placed.select("first_user", lead.alias("lead")), "leads"))
+
+    def _with_vectors(self, rank: int, *tables: DataFrame) -> DataFrame:
+        """:meth:`_with_tail`, with each partition's ``parcel`` in its first block."""
+        routes = self._head_routes.hint("merge")
+        # With the same columns as for the tail, one shuffle of a table serves both joins.
+        found = (table.select("movie_id", "features").join(routes, "movie_id") for table in tables)
+        layers = (head.withColumn("layer", F.lit(layer)) for layer, head in enumerate(found))
+        sent = reduce(DataFrame.union, layers).withColumn("first_user", F.explode("leads"))
+        parcel = F.collect_list(F.struct("layer", "place", "features")).alias("parcel")
+        parcels = self._by_block(sent).groupBy("first_user").agg(parcel).hint("merge")
+        joined = self._with_tail(rank, *tables).join(parcels, "first_user", "left")
+        return joined.withColumn("parcel", F.coalesce("parcel", F.array()))
 
     def _with_tail(self, rank: int, *tables: DataFrame) -> DataFrame:
         """The blocks with their ``tail_vectors`` from each table; NaN where it has none."""
@@ -103,7 +122,9 @@ class LongTailMatrix(RatingMatrix):
         extended = F.concat("values", F.coalesce("features", unknown))
         routed = self._routes.withColumn("values", F.array().cast("array<double>"))
         for movies in tables:
-            found = routed.join(movies.select("movie_id", "features"), "movie_id", "left")
+            # Spark would collect a small table of vectors in order to broadcast it.
+            known = movies.select("movie_id", "features").hint("merge")
+            found = routed.join(known, "movie_id", "left")
             routed = found.withColumn("values", extended).drop("features")
         in_order = F.sort_array(F.collect_list(F.struct("movie_id", "values")))
         by_block = self._by_block(routed).groupBy("first_user")

@@ -191,6 +191,20 @@ def test_folds_do_not_collect_the_vectors_of_rare_movies(spark):
     assert sum(stage.resultSize() for stage in stages) < 8 * rank * n_rare
 
 
+def test_folds_collect_no_vectors_when_a_task_cannot_hold_its_movies(spark):
+    n_head, rank = 5000, 20
+    rows = spark.range(40_000).selectExpr(
+        "id AS line_id", "id % 101 AS user_id", "id % 7001 AS movie_id", "1D + id % 7 % 5 AS rating"
+    )
+    settings = AlsSettings(rank, 1, 0.1)
+    expected = rows_of(cross_validate_als(rows, settings, folds=2))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(8 * (rank + 1) * n_head)}):
+        with finished_stages(spark) as stages:
+            folds = cross_validate_als(rows, settings, folds=2)
+    assert rows_of(folds) == [pytest.approx(fold, rel=1e-9) for fold in expected]
+    assert max(stage.resultSize() for stage in stages) < 8 * rank * n_head / 2
+
+
 @pytest.mark.parametrize("max_collected", [0, 5])
 def test_routing_vectors_between_tasks_changes_no_number(spark, monkeypatch, max_collected):
     monkeypatch.setattr(blocked_matrix, "MAX_RATINGS_PER_TASK", 800)
